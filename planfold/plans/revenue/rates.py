@@ -58,7 +58,7 @@ def _choose(rows: DataFrame, rates: DataFrame, candidates: dict[str, Column]) ->
 
 
 def _product(segment: Column) -> Column:
-    return F.try_element_at("product_rates", segment)
+    return F.when(F.col("product") != "", F.try_element_at("product_rates", segment))
 
 
 def _general(segment: Column) -> Column:
