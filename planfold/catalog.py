@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from planfold import plans, streaming
 
-Job = Callable[..., DataFrame]
+type Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import ColumnOrName, as_column, first_match, recode
 from planfold.functions.months import PORTUGUESE_MONTHS
 from planfold.functions.numbers import round_half_up
-from planfold.functions.text import ColumnOrName, as_column, first_match, matches
+from planfold.functions.text import matches
 
 # Power of ten, its letter and the decimals shown, largest first.
 MAGNITUDES = ((12, "T", 1), (9, "B", 1), (6, "M", 1), (3, "K", 0))
@@ -54,15 +55,10 @@ def version_label(title: ColumnOrName, *, strict: bool = False) -> Column:
     """
     title = F.trim(title)
     words = F.array_remove(F.split(F.regexp_replace(title, _FORECAST_PREFIX, ""), r"\s+"), "")
-    names = F.lit([name.lower() for name in PORTUGUESE_MONTHS])
-    number = F.array_position(names, F.lower(F.get(words, 0)))
-    label = F.concat_ws(
-        " ",
-        F.format_string("Forecast %d+%d", number - 1, 13 - number),
-        F.slice(words, 2, F.size(words)),
-    )
-    named = (number > 0) & title.rlike(_FORECAST_PREFIX) if strict else number > 0
-    return F.when(named, label)
+    versions = {name.lower(): f"Forecast {n}+{12 - n}" for n, name in enumerate(PORTUGUESE_MONTHS)}
+    version = recode(F.lower(F.get(words, 0)), versions)
+    named = version.isNotNull() & title.rlike(_FORECAST_PREFIX) if strict else version.isNotNull()
+    return F.when(named, F.concat_ws(" ", version, F.slice(words, 2, F.size(words))))
 
 
 def actual_months_of(scenario: ColumnOrName) -> Column:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from planfold.functions.text import ColumnOrName, as_column, first_match, matches
+from planfold.functions.columns import ColumnOrName, as_column, recode
+from planfold.functions.text import matches
 
 # Each month's abbreviations in English, Portuguese and Spanish.
 MONTH_NAMES = (
@@ -83,8 +84,7 @@ def shift_month(month: ColumnOrName, months: int) -> Column:
 
 def quarter_name(month: ColumnOrName) -> Column:
     """'Q1' to 'Q4'; null for closing periods such as month 13."""
-    number = month_number(month)
-    return first_match((number.between(3 * q - 2, 3 * q), f"Q{q}") for q in (1, 2, 3, 4))
+    return recode(month_number(month), {n: f"Q{(n + 2) // 3}" for n in MONTH_NUMBERS})
 
 
 def six_digit_month(text: ColumnOrName) -> Column:
@@ -96,8 +96,7 @@ def six_digit_month(text: ColumnOrName) -> Column:
 def number_of_month_name(name: ColumnOrName) -> Column:
     """1 to 12 for an abbreviation in any case and any of the three languages, else null."""
     numbers = {name: number for number, names in enumerate(MONTH_NAMES, 1) for name in names}
-    entries = ", ".join(f"'{name}', {number}" for name, number in numbers.items())
-    return F.try_element_at(F.expr(f"map({entries})"), F.lower(name))
+    return recode(F.lower(name), numbers)
 
 
 def parse_month_name(text: ColumnOrName, year: int) -> Column:
@@ -117,6 +116,13 @@ def parse_month_label(text: ColumnOrName) -> Column:
     return F.when(is_month_label(label), F.coalesce((2000 + digits % 100) * 100 + named, digits))
 
 
+def parse_any_month(text: ColumnOrName, year: int) -> Column:
+    """For tabs of unknown make: a month label, '2025-01', 'Feb-25', 'fev/25' or a bare name."""
+    label = F.regexp_replace(F.trim(text), r"\A(\d{4})-(\d\d)\z", "$1$2")
+    label = F.regexp_replace(label, r"\A(\p{L}{3})[-/](?:20)?(\d\d)\z", "$1 $2")
+    return F.coalesce(parse_month_label(label), parse_month_name(text, year))
+
+
 def short_label(month: ColumnOrName) -> Column:
     """'01/25'."""
     return F.format_string("%02d/%02d", month_number(month), year_of(month) % 100)
@@ -124,5 +130,5 @@ def short_label(month: ColumnOrName) -> Column:
 
 def named_label(month: ColumnOrName) -> Column:
     """'Fev/25'."""
-    name = F.get(F.lit(list(PORTUGUESE_MONTHS)), month_number(month) - 1)
+    name = recode(month_number(month), dict(enumerate(PORTUGUESE_MONTHS, 1)))
     return F.format_string("%s/%02d", name, year_of(month) % 100)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from planfold.functions.text import ColumnOrName, as_column, matches
+from planfold.functions.columns import ColumnOrName, as_column
+from planfold.functions.text import matches
 
 MONEY = "decimal(38,6)"
 
@@ -16,9 +17,14 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def sum_where(number: ColumnOrName, where: Column | None) -> Column:
+    """The sum of the rows that meet `where`; null if there is nothing to sum."""
+    return F.sum(number if where is None else F.when(where, as_column(number)))
+
+
 def money_sum(amount: ColumnOrName = "amount", where: Column | None = None) -> Column:
-    """The exact sum of the rows that meet `where`; null if there is nothing to sum."""
-    return money(F.sum(amount if where is None else F.when(where, as_column(amount))))
+    """`sum_where` in the one decimal type that all money is reported in."""
+    return money(sum_where(amount, where))
 
 
 def money_total(amount: ColumnOrName = "amount", where: Column | None = None) -> Column:

@@ -1,15 +1,9 @@
-"""Missing text, placeholders and ordered rules."""
-
-from collections.abc import Iterable, Mapping
+"""Missing text, placeholders and patterns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+from planfold.functions.columns import ColumnOrName, as_column
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -38,18 +32,6 @@ def replace_placeholder(text: ColumnOrName, replacement: str) -> Column:
     return F.when(or_empty(text).isin("", "-"), replacement).otherwise(as_column(text))
 
 
-def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
-    """The value of the first rule whose condition holds, else `default`."""
-    (condition, value), *later = rules
-    choice = F.when(condition, value)
-    for condition, value in later:
-        choice = choice.when(condition, value)
-    return choice.otherwise(default)
-
-
-def recode(value: ColumnOrName, codes: Mapping[object, object], default: object = None) -> Column:
-    """Look a value up in a short, fixed dictionary."""
-    if not codes:
-        return F.lit(default)
-    value = as_column(value)
-    return first_match(((value == key, code) for key, code in codes.items()), default)
+def position_of(names: ColumnOrName, name: Column | str) -> Column:
+    """Where a list of names first has `name`, from 0; -1 if it doesn't."""
+    return (F.array_position(names, name) - 1).cast("int")

@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Neighbours are reduced by `min`, never collected, so a hub costs no more than its links.
     """
     edges = checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component"))
+    labels = edges.groupBy("a").agg(F.min(F.least("a", "b"))).toDF("node", "component")
     while True:
         labels = checkpoint(labels)
         merges = checkpoint(_merges(edges, labels))

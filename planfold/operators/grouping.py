@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planfold.functions.text import recode
+from planfold.functions.columns import recode
 
 
 def aggregate_grains(

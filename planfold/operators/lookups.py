@@ -7,25 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planfold.errors import DataQualityError
+from planfold.functions.columns import recode
 from planfold.storage import Location
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+INLINE_LIMIT_ROWS = 200
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the files behind a lookup are known to stay under the broadcast limit."""
-    files = lookup.inputFiles()
-    size = 0
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if the files behind it are known to be small enough.
+
+    Otherwise Spark plans a shuffle join, and splits its heavy keys at run time.
+    """
+    files, size = lookup.inputFiles(), 0
     for uri in files:
         size += Location(lookup.sparkSession, unquote(uri)).size()
         if size > BROADCAST_LIMIT_BYTES:
-            return False
-    return bool(files)
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if its size allows; otherwise Spark plans a shuffle join."""
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+            return lookup
+    return F.broadcast(lookup) if files else lookup
 
 
 def require_unique(lookup: DataFrame, keys: Sequence[str], what: str) -> None:
@@ -37,29 +36,50 @@ def require_unique(lookup: DataFrame, keys: Sequence[str], what: str) -> None:
 
 
 class Vocabulary:
-    """One of the spelling dictionaries in `dim_aliases`."""
+    """One of the spelling dictionaries in `dim_aliases`.
+
+    A short one is written into the plan as literals, which spares a join for every column
+    translated. A longer one stays on the cluster and is joined.
+    """
 
-    def __init__(self, aliases: DataFrame, name: str):
+    def __init__(self, aliases: DataFrame, name: str, inline_limit: int = INLINE_LIMIT_ROWS):
         self._entries = aliases.where(F.col("vocabulary") == name)
-        self._small = fits_broadcast(aliases)
+        fetched = self._entries.take(inline_limit + 1)
+        self._inlined = fetched if len(fetched) <= inline_limit else None
 
-    def look_up(self, frame: DataFrame, dimension: str, spelling: Column, into: str) -> DataFrame:
-        """Add column `into`: the canonical form of `spelling`, or null without an entry."""
-        entries = self._entries.where(F.col("dim_name") == dimension).select(
-            F.col("raw_value").alias("_spelling"), F.col("canonical").alias(into)
-        )
-        if self._small:
-            entries = F.broadcast(entries)
-        return frame.join(entries, spelling == F.col("_spelling"), "left").drop("_spelling")
+    def look_up(self, frame: DataFrame, dimension: str, spelling: str, into: str) -> DataFrame:
+        """Add column `into`: the canonical form of column `spelling`, or null without an entry."""
+        joined, canonical = self._canonical(frame, dimension, spelling)
+        return joined.withColumn(into, canonical).drop(_found(spelling))
 
-    def translate(self, frame: DataFrame, *kept: str, **fallbacks: Column | str | None) -> DataFrame:
+    def translate(
+        self, frame: DataFrame, *kept: str, **fallbacks: Column | str | None
+    ) -> DataFrame:
         """Replace columns, each named after its dimension, by their canonical form.
 
         A value without an entry stays as it is in the columns listed in `kept`, and gives way
         to the stated fallback in those passed by keyword.
         """
+        translated = {}
         for name, fallback in ({name: F.col(name) for name in kept} | fallbacks).items():
-            frame = self.look_up(frame, name, F.col(name), into="_canonical")
-            frame = frame.withColumn(name, F.coalesce("_canonical", F.lit(fallback)))
-            frame = frame.drop("_canonical")
-        return frame
+            frame, canonical = self._canonical(frame, name, name)
+            translated[name] = F.coalesce(canonical, F.lit(fallback))
+        return frame.withColumns(translated).drop(*map(_found, translated))
+
+    def _canonical(
+        self, frame: DataFrame, dimension: str, spelling: str
+    ) -> tuple[DataFrame, Column]:
+        """The canonical form as an expression, and the frame on which it can be evaluated."""
+        if self._inlined is not None:
+            codes = {e.raw_value: e.canonical for e in self._inlined if e.dim_name == dimension}
+            return frame, recode(spelling, codes).cast("string")
+        entries = self._entries.where(F.col("dim_name") == dimension).select(
+            F.col("raw_value").alias("_spelling"), F.col("canonical").alias(_found(spelling))
+        )
+        matching = F.col(spelling) == F.col("_spelling")
+        joined = frame.join(broadcast_if_small(entries), matching, "left")
+        return joined.drop("_spelling"), F.col(_found(spelling))
+
+
+def _found(spelling: str) -> str:
+    return f"_canonical_{spelling}"

@@ -21,15 +21,16 @@ def top_per_group(
 
 
 def top_overall(frame: DataFrame, size: str, name: str, count: int, rank: str) -> DataFrame:
-    """The `count` rows of greatest `size`, ties going by `name`, numbered from 1 in `rank`."""
-    order = F.struct((-F.col(size)).alias("size"), name).alias("order")
+    """The `count` rows of greatest `size`, ties going by their unique `name`, with `rank`."""
+
+    def compare(a: Column, b: Column) -> Column:
+        ahead = (a[size] > b[size]) | ((a[size] == b[size]) & (a[name] < b[name]))
+        return F.when(ahead, -1).otherwise(1)
+
     leaders = frame.orderBy(F.desc(size), name).limit(count)
-    listed = F.array_sort(
-        F.collect_list(F.struct(order, F.struct("*").alias("row"))),
-        lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0),
-    )
+    listed = F.array_sort(F.collect_list(F.struct("*")), compare)
     return (
         leaders.agg(listed.alias("leaders"))
         .select(F.posexplode("leaders").alias("place", "leader"))
-        .select("leader.row.*", (F.col("place") + 1).alias(rank))
+        .select("leader.*", (F.col("place") + 1).alias(rank))
     )

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import ColumnOrName, constant
 from planfold.functions.months import MONTH_NUMBERS, month_number
-from planfold.functions.text import ColumnOrName
 
 # Wider scans lose columnar batches, and their generated code outgrows what the JVM compiles.
 METRICS_PER_SCAN = 44
@@ -25,7 +25,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def each_of(values: Iterable) -> Column:
     """Repeats a row once for each of a fixed list of values."""
-    return F.explode(F.lit(list(values)))
+    return F.explode(constant(values))
 
 
 def gather_map(key: ColumnOrName, value: ColumnOrName, where: Column | None = None) -> Column:
@@ -57,7 +57,7 @@ def unpivot_sparse(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]
 def metric_name(frame: DataFrame, metrics: Sequence[str]) -> Column:
     """The column name behind the `metric_no` of `unpivot_sparse` with the same arguments."""
     names = [name for group in _scan_groups(frame, metrics) for name in group]
-    return F.get(F.split(F.lit("\n".join(names)), "\n"), "metric_no")
+    return F.get(constant(names), "metric_no")
 
 
 def _scan_groups(frame: DataFrame, metrics: Sequence[str]) -> list[list[str]]:
@@ -78,7 +78,7 @@ def densify(frame: DataFrame, keys: Sequence[str], axes: Mapping[str, Sequence])
     without a row. A row off the grid only makes its key appear.
     """
     measures = [name for name in frame.columns if name not in (*keys, *axes)]
-    on_grid = reduce(operator.and_, (F.col(axis).isin(*axes[axis]) for axis in axes))
+    on_grid = reduce(operator.and_, (F.array_contains(constant(axes[a]), F.col(a)) for a in axes))
     grid = frame.groupBy(*keys).agg(
         gather_map(F.struct(*axes), F.struct(*measures), on_grid).alias("points")
     )

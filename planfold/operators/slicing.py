@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 ALL = "ALL"
 
-Selection = str | Sequence[str] | None
+type Selection = str | Sequence[str] | None
 
 
 def chosen(selection: Selection) -> list[str]:

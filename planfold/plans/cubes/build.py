@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import LAST_CLOSED_MONTH, OTHER, PLAN_YEAR
+from planfold.functions.columns import constant, recode
 from planfold.functions.months import short_label
-from planfold.functions.text import recode
 from planfold.operators.lookups import Vocabulary
 from planfold.operators.reshape import gather_map, union_all
 from planfold.plans.cubes.cells import (
@@ -50,7 +50,7 @@ def scenario_cube_build(
     series = figures.measure(
         cube_series(cells, list(GRAINS), cube_months(year)), {"keys": _keys_found()}
     )
-    months = F.lit(cube_months(year))
+    months = constant(cube_months(year))
     body = F.struct(
         months.cast("array<string>").alias("months"),
         F.transform(months, short_label).alias("labels"),
@@ -125,7 +125,6 @@ def revision_cells(exports: DataFrame, aliases: DataFrame, year: int) -> DataFra
     )
     lines = Vocabulary(aliases, "refresh").translate(lines, **dict.fromkeys(DIMENSIONS))
     cells = amount_cells(lines.replace(OTHER, None, list(DIMENSIONS)))
-    cells = cells.where(F.col("yyyymm").isin(cube_months(year)))
     # A file without a single volume still replaces the scenario, by a total of zeros.
     return union_all([cells, files.select("territory_id")])
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import LAST_CLOSED_MONTH, OTHER, PLAN_YEAR
+from planfold.functions.columns import first_match, recode
 from planfold.functions.months import months_of_years
 from planfold.functions.numbers import money_sum
-from planfold.functions.text import first_match, recode
 from planfold.operators.lookups import Vocabulary
 from planfold.sources.exports import amount_cells, current_files, data_lines
 from planfold.sources.tables import Source, read_table
@@ -49,7 +49,7 @@ def actual_cells(
     """The non-zero amounts of closed months in the pivoted actuals, not yet summed."""
     vocabulary = Vocabulary(aliases, "pivot")
     lines = data_lines(current_files(exports, "actual_pivot"), DIMENSIONS, trimmed=True)
-    lines = vocabulary.look_up(lines, "bu", F.col("product"), into="bu_of_product")
+    lines = vocabulary.look_up(lines, "bu", "product", into="bu_of_product")
     lines = vocabulary.translate(
         lines.withColumn("bu", F.coalesce(_unless_empty("bu"), "bu_of_product", F.lit(""))),
         product=OTHER,
@@ -63,14 +63,15 @@ def actual_cells(
 
 def version_cells(exports: DataFrame, aliases: DataFrame, year: int) -> DataFrame:
     """The non-zero amounts of each version's own months in the planning export, not yet summed."""
-    versions = versions_of(year)
+    scenarios = {version.title: version.scenario for version in versions_of(year)}
+    first_months = {version.title: version.first_own_month(year) for version in versions_of(year)}
     meanings = [*DIMENSIONS, "version", "book"]
     lines = (
         data_lines(current_files(exports, "versions"), meanings, trimmed=True)
         .withColumns(
             {
-                "scenario": recode("version", {v.title: v.scenario for v in versions}),
-                "first_month": recode("version", {v.title: v.first_own_month(year) for v in versions}),
+                "scenario": recode("version", scenarios),
+                "first_month": recode("version", first_months),
                 "portfolio": portfolio_of(F.col("book"), F.col("portfolio")),
             }
         )

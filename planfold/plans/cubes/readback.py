@@ -56,17 +56,23 @@ def cube_document_check(
     def this_month(series: Column | str) -> Column:
         return or_zero(F.get(series, "position"))
 
+    per_scenario = ["territory_id", "scenario", "months", "total"]
     summed = F.aggregate("series", money(F.lit(0)), lambda so_far, one: so_far + this_month(one))
     return (
         document_scenarios(documents, ["total", *breakdowns], MONEY)
-        .unpivot(["territory_id", "scenario", "months", "total"], list(breakdowns), "grain", "by_key")
+        .unpivot(per_scenario, list(breakdowns), "grain", "by_key")
         .withColumn("series", F.coalesce(F.map_values("by_key"), F.array()))
         .select("*", F.posexplode("months").alias("position", "yyyymm"))
         .withColumns({"total_amount": this_month("total"), "breakdown_amount": summed})
         .withColumn("difference", F.col("total_amount") - F.col("breakdown_amount"))
         .where(F.abs("difference") > F.size("series"))
         .select(
-            *("territory_id", "scenario", "grain", "yyyymm"),
-            *("total_amount", "breakdown_amount", "difference"),
+            "territory_id",
+            "scenario",
+            "grain",
+            "yyyymm",
+            "total_amount",
+            "breakdown_amount",
+            "difference",
         )
     )

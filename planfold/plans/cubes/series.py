@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import constant
 from planfold.functions.numbers import or_zero
 from planfold.operators.reshape import gather_map
 from planfold.sources.documents import GRAINS, SERIES_KEY
@@ -14,19 +15,24 @@ def cube_series(cells: DataFrame, grains: Sequence[str], months: Sequence[int])
     """One row per series, whose `amounts` are the sums of the `months` in whole numbers.
 
     A cell without a value for a dimension stays out of the grains that use it, but counts in
-    the others. Series of nothing but zeros are dropped, except for the total.
+    the others. Series of nothing but zeros are dropped, except for the total. The months become
+    columns first, so that what is repeated for every grain is a whole line and not each cell.
     """
-    amounts = F.transform(F.lit(list(months)), lambda m: or_zero(F.try_element_at("by_month", m)))
+    dimensions = dict.fromkeys(name for grain in grains for name in GRAINS[grain])
+    line = ("territory_id", "scenario", *dimensions)
+    amounts = ", ".join(f"bround(sum(amounts[{index}]))" for index in range(len(months)))
+    by_position = F.transform(constant(months), lambda m: or_zero(F.try_element_at("by_month", m)))
     return (
-        cells.withColumn("series", F.explode(F.array(*map(_series_of_cell, grains))))
-        .where(F.col("series").isNotNull())
-        .select("territory_id", "scenario", "series.*", "yyyymm", "amount")
-        .groupBy(*SERIES_KEY, "yyyymm")
-        .agg(F.bround(F.sum("amount")).cast("bigint").alias("amount"))
-        .groupBy(*SERIES_KEY)
+        cells.groupBy(*line, "yyyymm")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy(*line)
         .agg(gather_map("yyyymm", "amount", where=F.col("amount") != 0).alias("by_month"))
-        .where((F.col("grain") == "total") | (F.size("by_month") > 0))
-        .select(*SERIES_KEY, amounts.alias("amounts"))
+        .withColumn("amounts", by_position)
+        .selectExpr("*", f"inline(array({', '.join(map(_series_of_line, grains))}))")
+        .where("has_keys")
+        .groupBy(*SERIES_KEY)
+        .agg(F.expr(f"CAST(array({amounts}) AS array<bigint>) AS amounts"))
+        .where("grain = 'total' OR array_min(amounts) <> 0 OR array_max(amounts) <> 0")
     )
 
 
@@ -43,13 +49,11 @@ def nest_series(series: DataFrame, grains: Sequence[str]) -> DataFrame:
     return nested.select("territory_id", "scenario", F.struct(*members).alias("grains"))
 
 
-def _series_of_cell(grain: str) -> Column:
-    """The series that a cell counts in at a grain; null if it lacks one of the dimensions."""
-    key1, key2, *_ = [*map(F.col, GRAINS[grain]), F.lit(""), F.lit("")]
-    series = F.struct(F.lit(grain).alias("grain"), key1.alias("key1"), key2.alias("key2"))
-    for name in GRAINS[grain]:
-        series = F.when(F.col(name) != "", series)
-    return series
+def _series_of_line(grain: str) -> str:
+    """SQL for the series that a line counts in at a grain, provided that it `has_keys`."""
+    key1, key2, *_ = [*GRAINS[grain], "''", "''"]
+    has_keys = " AND ".join(f"{name} <> ''" for name in GRAINS[grain]) or "true"
+    return f"struct('{grain}' AS grain, {key1} AS key1, {key2} AS key2, {has_keys} AS has_keys)"
 
 
 def _without_padding(grain: str) -> Column:

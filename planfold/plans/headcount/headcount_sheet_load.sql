@@ -1,17 +1,5 @@
--- uses: sheet_cells
-WITH cells AS (
-    SELECT c.territory_id, h.cell_month AS yyyymm, coalesce(c.cell_number, 0) AS heads,
-           upper(c.row_texts[1]) IN ('PLANO', 'PLAN', 'META') AS is_plan,
-           coalesce(c.row_texts[list_position(h.row_texts, 'CANAL 1')], '') AS channel,
-           coalesce(c.row_texts[list_position(h.row_texts, 'Sub-bu')], '') AS sub_bu,
-           coalesce(c.row_texts[list_position(h.row_texts, 'Cargo')], '') AS job_title
-    FROM sheet_cells c
-    JOIN sheet_cells h USING (pull_id, column_no)
-    WHERE c.tab_name IN ('headcount_2025', 'headcount_2026') AND h.is_first_row
-        AND h.cell_month IS NOT NULL AND lower(c.row_texts[1]) <> lower(h.row_texts[1])
-)
+-- uses: headcount_sheet_cells
 SELECT territory_id, channel, sub_bu, job_title, yyyymm,
        sum(if(is_plan, heads, 0)) AS plan_heads, sum(if(is_plan, 0, heads)) AS actual_heads
-FROM cells
-WHERE channel <> '' OR job_title <> ''
+FROM headcount_sheet_cells
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """Headcount against plan, last month and last year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
@@ -35,8 +35,12 @@ def headcount_kpi_report(
         figures[f"{name}_ratio"] = or_zero(share(figures[f"{name}_change"], base))
     narrative = F.format_string(
         NARRATIVE,
-        *(month_number("yyyymm"), "fiscal_year", "actual_heads", 100 * F.col("attainment")),
-        *("mom_change", "trend"),
+        month_number("yyyymm"),
+        "fiscal_year",
+        "actual_heads",
+        100 * F.col("attainment"),
+        "mom_change",
+        "trend",
     )
     trend = sign_label("mom_ratio", above="growth", below="retraction", at_zero="stable")
     return (
@@ -64,15 +68,17 @@ def headcount_drilldown(
     ).where(F.col("yyyymm") >= (year - 1) * 100 + 12)
     sums = (F.sum(side).alias(side) for side in SIDES)
     previous = or_zero(months_earlier("actual_heads", 1, ["territory_id", "depth", *levels]))
-    bases = {"plan_ratio": F.col("plan_heads"), "mom_ratio": F.col("previous_heads")}
+
+    def growth_over(base: str) -> Column:
+        return or_zero(share(F.col("actual_heads") - F.col(base), base))
+
     return (
         drill_down(months, ["territory_id", "yyyymm"], levels, *sums, first_depth=1)
         .withColumn("previous_heads", previous)
         .where(F.col("yyyymm") > year * 100)
-        .select(
-            *("territory_id", "yyyymm", "depth", *levels, *SIDES, "previous_heads"),
-            *(or_zero(share(F.col("actual_heads") - base, base)).alias(n) for n, base in bases.items()),
-        )
+        .select("territory_id", "yyyymm", "depth", *levels, *SIDES, "previous_heads")
+        .withColumn("plan_ratio", growth_over("plan_heads"))
+        .withColumn("mom_ratio", growth_over("previous_heads"))
     )
 
 
@@ -124,7 +130,10 @@ def headcount_flat_export(
         raise ValueError(f"month must be 1 to 12, not {month}")
     posts = read_table(spark, source, "headcount_vectors").where(F.col("fiscal_year") == year)
     export = keep_selected(posts, channel=channel, sub_bu=sub_bu).select(
-        *("territory_id", "channel", "sub_bu", "job_title"),
+        "territory_id",
+        "channel",
+        "sub_bu",
+        "job_title",
         *(or_zero(F.get(side, month - 1)).alias(side) for side in SIDES),
     )
     PublishedTable(spark, target, delimited(",")).replace(export)

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
-from planfold.functions.numbers import or_zero
+from planfold.functions.columns import constant
+from planfold.functions.months import MONTH_NUMBERS, month_number, year_of
+from planfold.functions.numbers import or_zero, round_half_up, sum_where
 from planfold.functions.text import or_empty
+from planfold.operators.reshape import gather_map
 from planfold.sinks.published import PublishedTable
 from planfold.sources.sheets import (
     current_sheets,
@@ -20,40 +23,75 @@ from planfold.sources.sheets import (
 )
 from planfold.sources.tables import Source, read_table
 
-# The header names that identify a post, and the first cells that make a row a plan.
-POST_HEADERS = {"channel": "CANAL 1", "sub_bu": "Sub-bu", "job_title": "Cargo"}
+# The header names that describe a post, and the first cells that make a row a plan.
+POST_HEADERS = {
+    "channel": "CANAL 1",
+    "sub_bu": "Sub-bu",
+    "job_title": "Cargo",
+    "job_role": "Position type",
+    "variable_pay": "RV",
+}
 PLAN_WORDS = ("PLANO", "PLAN", "META")
+YEARS = (PLAN_YEAR - 1, PLAN_YEAR)
 
 
-def headcount_sheet_load(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    *,
-    years: Sequence[int] = (PLAN_YEAR - 1, PLAN_YEAR),
-) -> DataFrame:
-    """Publish the yearly headcount tabs as one table of monthly plan and actual heads per post.
+def sheet_heads(pulls: DataFrame, years: Sequence[int], by: Sequence[str]) -> DataFrame:
+    """Monthly `plan_heads` and `actual_heads` per territory and the post columns in `by`.
 
     Each tab has columns of its own, stacks its scenarios and repeats its header between them.
     """
-    pulls = read_table(spark, source, "sheet_pulls")
     sheets = (
         current_sheets(pulls, *(f"headcount_{year}" for year in years))
         .withColumn("names", first_row_captions())
         .withColumn("months", month_columns("names"))
     )
-    scenario = F.upper(text_at(0))
+    scenario, is_plan = F.upper(text_at(0)), F.col("is_plan")
     rows = (
         sheet_rows(sheets)
+        .where(scenario != F.upper(or_empty(F.get("names", 0))))
         .withColumns({name: text_under(header, "names") for name, header in POST_HEADERS.items()})
         .withColumn("is_plan", scenario.isin(*PLAN_WORDS))
-        .where(scenario != F.upper(or_empty(F.get("names", 0))))
         .where("channel <> '' OR job_title <> ''")
     )
-    sides = {"plan_heads": F.col("is_plan"), "actual_heads": ~F.col("is_plan")}
-    heads = (
+    return (
         month_cells(rows)
-        .groupBy("territory_id", *POST_HEADERS, "yyyymm")
-        .agg(*(or_zero(F.sum(F.when(side, F.col("amount")))).alias(name) for name, side in sides.items()))
+        .groupBy("territory_id", *by, "yyyymm")
+        .agg(
+            or_zero(sum_where("amount", is_plan)).alias("plan_heads"),
+            or_zero(sum_where("amount", ~is_plan)).alias("actual_heads"),
+        )
     )
+
+
+def headcount_sheet_load(
+    spark: SparkSession, source: Source, target: str | None = None, *, years: Sequence[int] = YEARS
+) -> DataFrame:
+    """Publish the yearly headcount tabs as one table of monthly plan and actual heads per post."""
+    pulls = read_table(spark, source, "sheet_pulls")
+    heads = sheet_heads(pulls, years, ["channel", "sub_bu", "job_title"])
     return PublishedTable(spark, target).replace(heads).read()
+
+
+def headcount_vector_build(
+    spark: SparkSession, source: Source, target: str | None = None, *, years: Sequence[int] = YEARS
+) -> DataFrame:
+    """Publish the headcount tabs in the shape of `headcount_vectors`, which the reports read.
+
+    Each post and year gets twelve plan and twelve actual figures, rounded to whole heads.
+    """
+    sides = ("plan_heads", "actual_heads")
+
+    def vector(side: str) -> Column:
+        def heads_in(month: Column) -> Column:
+            return round_half_up(or_zero(F.try_element_at("months", month)[side])).cast("int")
+
+        return F.transform(constant(MONTH_NUMBERS), heads_in)
+
+    posts = (
+        sheet_heads(read_table(spark, source, "sheet_pulls"), years, list(POST_HEADERS))
+        .groupBy("territory_id", year_of("yyyymm").alias("fiscal_year"), *POST_HEADERS)
+        .agg(gather_map(month_number("yyyymm"), F.struct(*sides)).alias("months"))
+        .withColumns({side: vector(side) for side in sides})
+        .drop("months")
+    )
+    return PublishedTable(spark, target).replace(posts).read()

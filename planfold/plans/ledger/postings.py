@@ -16,10 +16,17 @@ REPORTED_VERSIONS = ("Actual Sin Distribuir", "Realizado", "Plan", "Forecast", "
 ACCOUNT_LEVELS = ("pyl0", "pyl1", "pyl2", "pyl3", "pyl4")
 MANAGEMENT_LEVELS = ("mng1", "mng2", "mng3", "mng4")
 EXTRACT_COLUMNS = (
-    *("sub_bu", "product", "macro_bu", "yyyymm", "fiscal_year", "quarter_name"),
+    "sub_bu",
+    "product",
+    "macro_bu",
+    "yyyymm",
+    "fiscal_year",
+    "quarter_name",
     *ACCOUNT_LEVELS,
     *MANAGEMENT_LEVELS,
-    *("scenario", "local_ebit", "amount"),
+    "scenario",
+    "local_ebit",
+    "amount",
 )
 FEED_COLUMNS = tuple(name for name in EXTRACT_COLUMNS if name not in ACCOUNT_LEVELS)
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from planfold.defaults import PNL_FIRST_DATE, PNL_FIRST_MONTH, PNL_LAST_DATE
 from planfold.errors import DataQualityError
+from planfold.functions.columns import first_match
 from planfold.functions.numbers import money_sum, money_total, or_zero
-from planfold.functions.text import first_match
 from planfold.operators.reshape import union_all
 from planfold.plans.pnl.cube import read_cube, slug_totals
 from planfold.plans.pnl.fields import (

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PNL_FIRST_DATE, PNL_LAST_DATE
+from planfold.functions.columns import first_match
 from planfold.functions.months import first_day, month_after
 from planfold.functions.numbers import money_sum
-from planfold.functions.text import first_match
 from planfold.plans.pnl.mapping import FIELD_MAP, read_mapping
 from planfold.plans.pnl.statement import PNL_ORDER, managerial_pnl
 from planfold.sinks.published import PublishedTable

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PNL_FIRST_MONTH, PNL_LAST_DATE
+from planfold.functions.columns import first_match
 from planfold.functions.months import first_day
 from planfold.functions.numbers import money_sum, money_total, ratio
-from planfold.functions.text import first_match, is_blank
+from planfold.functions.text import is_blank
 from planfold.plans.pnl.fields import dated
 from planfold.plans.pnl.mapping import (
     CUBE_MAP,
@@ -98,7 +99,12 @@ def pnl_cube_detail(
     detail = classify_slugs(totals, read_mapping(spark, source, CUBE_MAP)).select(
         *CUBE_DIMENSIONS,
         portfolio_group(F.col("portfolio")).alias("portfolio_group"),
-        *("line_class", "line_no", "line_name", *LEVELS, "note", "amount"),
+        "line_class",
+        "line_no",
+        "line_name",
+        *LEVELS,
+        "note",
+        "amount",
     )
     order = ("sub_bu", "line_no", "pnl_slug")
     table = PublishedTable(spark, target, divided_by="yyyymm", ordered_by=order)

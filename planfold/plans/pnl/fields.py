@@ -35,7 +35,11 @@ DEVICE_SALES = Split(
     ("sales_tax_amt", "sales_tax_adj_amt", "sales_force_amt"),
     {"volume_segment": "Device Sale"},
 )
-BLOCKED_BALANCES = Split("_blocked", ("term_cost_amt",), {"site_id": "S01", "product": "DEBIT CARD"})
+BLOCKED_BALANCES = Split(
+    "_blocked",
+    ("term_cost_amt",),
+    {"site_id": "S01", "product": "DEBIT CARD"},
+)
 SPLITS = (DEVICE_SALES, BLOCKED_BALANCES)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PNL_FIRST_DATE, PNL_LAST_DATE
+from planfold.functions.columns import first_match
 from planfold.functions.numbers import money_sum
-from planfold.functions.text import first_match
 from planfold.operators.reshape import union_all
 from planfold.plans.pnl.fields import DIMENSIONS, apply_splits, dated, field_names, nonzero_totals
 from planfold.plans.pnl.mapping import FIELD_MAP, classify_fields, read_mapping

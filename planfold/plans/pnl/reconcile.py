@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PNL_FIRST_DATE, PNL_FIRST_MONTH, PNL_LAST_DATE
+from planfold.functions.columns import first_match
 from planfold.functions.months import first_day
 from planfold.functions.numbers import money_sum, money_total, or_zero
-from planfold.functions.text import first_match
 from planfold.operators.reshape import each_of, union_all
 from planfold.plans.pnl.cube import LINE_KEY, cube_line_amounts, read_cube, slug_totals
 from planfold.plans.pnl.fields import dated
@@ -57,7 +57,11 @@ def margin_walk(
             money_total(where=is_class(RESIDUAL)).alias("residual"),
         )
         .select(
-            *(*keys, "margin", "lines_amount", "cumulative", "control_amount"),
+            *keys,
+            "margin",
+            "lines_amount",
+            "cumulative",
+            "control_amount",
             (F.col("control_amount") - F.col("cumulative")).alias("difference"),
             "residual",
         )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planfold.functions.text import first_match
+from planfold.functions.columns import first_match
+from planfold.functions.numbers import or_zero
 from planfold.operators.lookups import broadcast_if_small
 from planfold.operators.ranking import top_per_group
-from planfold.operators.reshape import metric_name, union_all, unpivot_sparse
+from planfold.operators.reshape import metric_name, unpivot_sparse
 from planfold.plans.pnl.fields import apply_splits, declared_fields, field_names
 from planfold.plans.pnl.mapping import (
     CUBE_MAP,
@@ -21,12 +22,16 @@ from planfold.sources.tables import Source, read_table
 from planfold.storage import checkpoint
 
 FIELD = ("map_name", "field_name")
+LINE_DETAILS = ("line_name", "n1")
+
 # How much a shared trait of each kind says, before its rarity is taken into account.
 TRAIT_WEIGHTS = {"word": 1.0, "letters": 0.25, "sign": 1.0, "size": 0.5}
 # A heading's words describe all the lines under it, and so say less about any one.
 HEADING_WEIGHT = 0.5
 # The share of positive values from which a field is income, and up to which it is cost.
 INCOME_SHARE, COST_SHARE = 0.7, 0.3
+# The scores from which a suggestion earns each label.
+CONFIDENCE = ((0.6, "strong"), (0.2, "fair"), (0.0, "weak"))
 
 
 def pnl_line_suggestion(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,8 +39,9 @@ def pnl_line_suggestion(spark: SparkSession, source: Source) -> DataFrame:
 
     A field is described by the words and letter triples of its name and by the sign and size of
     its values. The suggestion is the line whose mapped fields, in either mapping, are most
-    alike. `score` runs from 0 to 1, and `evidence` lists the shared traits for the person who
-    decides. A field that resembles nothing has no suggestion.
+    alike; a cost is all but barred from an income line, however well the names fit. `score` runs
+    from 0 to 1, and `evidence` lists the shared traits for the person who decides. A 'weak'
+    suggestion rests on little more than behaviour, and a field that resembles nothing has none.
     """
     operations, cube = (read_table(spark, source, name) for name in ("unit_economics", "pnl_cube"))
     mapping = read_mapping(spark, source, FIELD_MAP, CUBE_MAP)
@@ -72,45 +78,56 @@ def suggest_lines(behaviour: DataFrame, mapping: DataFrame) -> DataFrame:
         F.col("line_class").isNull() | is_class(RESIDUAL, UNDER_REVIEW)
     )
     placed = mapping.where(is_class(SUMMABLE) & ~F.col("line_no").startswith("Z"))
-    lines = placed.groupBy("line_no").agg(F.min("line_name").alias("line_name"), F.min("n1").alias("n1"))
-    centroids = _centroids(placed.join(behaviour, list(FIELD), "left"))
-
-    # A trait that no line has weighs in the field's length as if one line had it.
-    weight = F.col("weight") * F.coalesce("rarity", F.lit(1.0))
-    own_traits = unplaced.select(*FIELD, "line_class", F.inline(_traits()))
-    shared = own_traits.join(centroids, "trait", "left").withColumn("weight", weight)
-    once = F.col("weight") ** 2 / F.coalesce("line_count", F.lit(1))
-    shown = F.when(~F.col("trait").startswith("letters"), F.col("trait"))
-    scores = (
-        shared.withColumn("length", F.sqrt(F.sum(once).over(Window.partitionBy(*FIELD))))
-        .groupBy(*FIELD, "line_class", "line_no")
-        .agg(
-            F.round(F.sum(F.col("weight") * F.col("line_weight") / F.col("length")), 6).alias("score"),
-            F.array_join(F.sort_array(F.collect_list(shown)), ", ").alias("evidence"),
-        )
-    )
+    lines = placed.groupBy("line_no").agg(*(F.min(name).alias(name) for name in LINE_DETAILS))
+    scores = _similarities(unplaced, _centroids(placed.join(behaviour, list(FIELD), "left")))
     best = top_per_group(scores, FIELD, [F.desc("score"), "line_no"], 1, rank="place")
     return best.join(broadcast_if_small(lines), "line_no", "left").select(
         *FIELD,
         F.col("line_class").alias("current_class"),
-        *(F.col(name).alias(f"suggested_{name}") for name in ("line_no", "line_name", "n1")),
+        *(F.col(name).alias(f"suggested_{name}") for name in ("line_no", *LINE_DETAILS)),
         "score",
+        first_match((F.col("score") >= at, label) for at, label in CONFIDENCE).alias("confidence"),
         F.when(F.col("score").isNotNull(), F.col("evidence")).alias("evidence"),
     )
 
 
+def _similarities(fields: DataFrame, centroids: DataFrame) -> DataFrame:
+    """The `score` of each field with each line that shares a trait with it."""
+    # A trait that no line has weighs in the field's length as if one line had it.
+    shared = (
+        fields.select(*FIELD, "line_class", "positive_share", F.inline_outer(_traits()))
+        .join(centroids, "trait", "left")
+        .fillna(1, ["rarity", "line_count"])
+    )
+    weight = F.col("weight") * F.col("rarity")
+    length = F.sqrt(F.sum(weight**2 / F.col("line_count")).over(Window.partitionBy(*FIELD)))
+    cosine = F.sum(weight * F.col("line_weight") / F.col("length"))
+    sign_gap = or_zero(F.max(F.abs(F.col("positive_share") - F.col("line_positive_share"))))
+    telling = F.when(~F.col("trait").startswith("letters"), F.col("trait"))
+    return (
+        shared.withColumn("length", length)
+        .groupBy(*FIELD, "line_class", "line_no")
+        .agg(
+            F.round(cosine * (1 - sign_gap), 6).alias("score"),
+            F.array_join(F.sort_array(F.collect_list(telling)), ", ").alias("evidence"),
+        )
+    )
+
+
 def _centroids(placed: DataFrame) -> DataFrame:
     """Each line's traits as a vector of unit length, with every trait's `rarity` among lines."""
     headings = _weighted("word", _words(F.concat_ws(" ", "n2", "n3")), HEADING_WEIGHT)
     weight = F.col("weight") * F.col("rarity")
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("line_no")))
+    line = Window.partitionBy("line_no")
     return (
-        placed.select("line_no", F.inline(F.concat(_traits(), headings)))
-        .groupBy("line_no", "trait")
+        placed.withColumn("line_positive_share", F.avg("positive_share").over(line))
+        .select("line_no", "line_positive_share", F.inline(F.concat(_traits(), headings)))
+        .groupBy("line_no", "line_positive_share", "trait")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("line_count", F.count("*").over(Window.partitionBy("trait")))
         .withColumn("rarity", 1 / (1 + F.log("line_count")))
-        .select("line_no", "trait", "line_count", "rarity", (weight / length).alias("line_weight"))
+        .withColumn("line_weight", weight / F.sqrt(F.sum(weight**2).over(line)))
+        .drop("weight")
     )
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import ACTUAL, LAST_CLOSED_MONTH, PLAN, PLAN_YEAR, REVISED_FORECAST
+from planfold.functions.columns import named
 from planfold.functions.months import month_after
-from planfold.functions.numbers import change_pct, money_sum, or_zero
+from planfold.functions.numbers import change_pct, money_sum, money_total, or_zero, ratio
 from planfold.functions.text import has_text
+from planfold.operators.grouping import aggregate_grains
 from planfold.plans.revenue.rates import RATE_KEY, with_own_rate, with_resolved_rate
 from planfold.plans.volume.selection import Filters, read_method_volume, scenario_sum
 from planfold.sources.tables import Source, read_table
@@ -29,6 +31,25 @@ def rate_projection(
     return priced.withColumn("revenue", F.col("tpv") * F.col("rate"))
 
 
+def rate_revenue_breakdown(
+    spark: SparkSession, source: Source, *, scenario: str = ACTUAL, filters: Filters = None
+) -> DataFrame:
+    """Projected revenue by product and segment, by payment method and in total.
+
+    `unpriced_tpv` is the volume without any rate, which pulls the blended take rate down.
+    """
+    grains = {"product_segment": ("product", "segment"), "method": ("pay_method",), "total": ()}
+    figures = {
+        "tpv": money_sum("tpv"),
+        "unpriced_tpv": money_total("tpv", where=F.col("rate_source") == "none"),
+        "revenue": F.sum("revenue"),
+        "take_rate_pct": 100 * ratio(F.sum("revenue"), F.sum("tpv")),
+    }
+    priced = rate_projection(spark, source, scenario=scenario, filters=filters)
+    breakdown = aggregate_grains(priced, [], grains, *named(figures))
+    return breakdown.select("grain", "product", "segment", "pay_method", *figures)
+
+
 def rate_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """A take rate for every combination in the store, and where it was taken from."""
     combinations = (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planfold.functions.text import first_match
+from planfold.functions.columns import first_match
 from planfold.operators.lookups import broadcast_if_small
 from planfold.operators.reshape import gather_map
 

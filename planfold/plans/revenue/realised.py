@@ -24,7 +24,9 @@ def fee_operations(spark: SparkSession, tables: Source) -> DataFrame:
     )
 
 
-def take_rate_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 1000) -> DataFrame:
+def take_rate_percentiles(
+    spark: SparkSession, source: Source, *, accuracy: int = 1000
+) -> DataFrame:
     """The spread of realised fee rates per site and product.
 
     It shows how far one listed rate can stand for them. The quantiles come from mergeable
@@ -71,11 +73,14 @@ def fee_revenue_model(
     price_level = ratio(F.sum("past_fee"), F.sum(F.col("past_tpv") * F.col("product_rate")))
     cells = _with_group_figure(cells, "site_id", "price_level", price_level)
 
-    expected = or_zero(F.coalesce("product_rate", overall_rate)) * F.coalesce("price_level", F.lit(1))
+    product_rate = or_zero(F.coalesce("product_rate", overall_rate))
+    expected = product_rate * F.coalesce("price_level", F.lit(1))
     trust = F.col("past_rows") / (F.col("past_rows") + CREDIBLE_ROWS)
     rate = trust * or_zero(ratio("past_fee", "past_tpv")) + (1 - trust) * expected
     return cells.where("row_count > 0").select(
-        *(*CELL, "row_count", "actual_fee"),
+        *CELL,
+        "row_count",
+        "actual_fee",
         (F.col("tpv") * overall_rate).alias("baseline_fee"),
         (F.col("tpv") * rate).alias("predicted_fee"),
     )

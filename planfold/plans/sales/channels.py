@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
+from planfold.functions.columns import recode
 from planfold.functions.labels import sign_label, signed_percent
 from planfold.functions.months import month_number, months_of_years, year_of
-from planfold.functions.numbers import or_zero, ratio
-from planfold.functions.text import first_match, recode
+from planfold.functions.numbers import change_pct, or_zero, ratio, sum_where
 from planfold.operators.grouping import drill_down
 from planfold.operators.reshape import MONTH_COLUMNS, each_of, gather_map
 from planfold.operators.slicing import ALL, Selection, keep_selected
@@ -39,7 +39,7 @@ def channel_volume(pulls: DataFrame) -> DataFrame:
     """Read the stacked sections of the channel report. Of cells with one key, the last wins."""
     opens_section, is_header = text_at(0) == SECTION_MARKER, text_at(0) == HEADER_MARKER
     # A new section ends the reach of the header before it.
-    months = first_match([(opens_section, F.array()), (is_header, month_columns(captions("cells")))])
+    months = F.when(opens_section, F.array()).when(is_header, month_columns(captions("cells")))
     scenario = F.when(opens_section, recode(text_at(2), SCENARIO_OF_SECTION, "other"))
     rows = (
         sheet_rows(current_sheets(pulls, "channel_volume"))
@@ -57,12 +57,20 @@ def channel_volume(pulls: DataFrame) -> DataFrame:
 
 def side_by_side(volume: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum `actual` and `plan` per key; a side is null exactly if it has no figure there."""
-    return volume.groupBy(*keys).agg(
-        *(F.sum(F.when(F.col("scenario") == side, F.col("amount"))).alias(side) for side in SERIES_TITLES)
-    )
+    sums = (sum_where("amount", F.col("scenario") == side).alias(side) for side in SERIES_TITLES)
+    return volume.groupBy(*keys).agg(*sums)
+
 
+def with_channel_total(volume: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`actual_amount` and `plan_amount` per key and channel and, under a null channel, overall."""
+    sums = (F.sum(side).alias(f"{side}_amount") for side in ("actual", "plan"))
+    by_channel = side_by_side(volume, [*keys, "channel"])
+    return drill_down(by_channel, keys, ["channel"], *sums).drop("depth")
 
-def channel_volume_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+
+def channel_volume_load(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Publish the report of stacked plan and actual sections by channel, lifecycle and month."""
     volume = channel_volume(read_table(spark, source, "sheet_pulls"))
     return PublishedTable(spark, target).replace(volume).read()
@@ -73,16 +81,24 @@ def channel_overview(
 ) -> DataFrame:
     """Company-wide actual and plan per month, by channel and, under a null channel, overall."""
     volume = channel_volume(read_table(spark, source, "sheet_pulls"))
-    by_channel = side_by_side(keep_selected(volume, lifecycle=lifecycle), ["yyyymm", "channel"])
-    actual, plan = F.sum("actual"), F.sum("plan")
-    return drill_down(
-        by_channel,
-        ["yyyymm"],
-        ["channel"],
-        actual.alias("actual_amount"),
-        plan.alias("plan_amount"),
-        ratio(actual, plan).alias("attainment"),
-    ).drop("depth")
+    overview = with_channel_total(keep_selected(volume, lifecycle=lifecycle), ["yyyymm"])
+    return overview.withColumn("attainment", ratio("actual_amount", "plan_amount"))
+
+
+def channel_month_attainment(
+    spark: SparkSession, source: Source, *, lifecycle: Selection = ALL
+) -> DataFrame:
+    """Each territory's monthly volume against plan, by channel and, under a null one, overall.
+
+    A month that lacks either side has no gap and no status.
+    """
+    volume = channel_volume(read_table(spark, source, "sheet_pulls"))
+    return (
+        with_channel_total(keep_selected(volume, lifecycle=lifecycle), ["territory_id", "yyyymm"])
+        .withColumn("gap", F.col("actual_amount") - F.col("plan_amount"))
+        .withColumn("variance_pct", change_pct("actual_amount", "plan_amount"))
+        .withColumn("status", sign_label("gap"))
+    )
 
 
 def channel_paired_kpis(

@@ -4,48 +4,66 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
+from planfold.functions.columns import named
 from planfold.functions.months import named_label
-from planfold.functions.numbers import change_pct, or_zero, ratio
+from planfold.functions.numbers import change_pct, or_zero, ratio, sum_where
+from planfold.functions.text import position_of
 from planfold.operators.grouping import drill_down
 from planfold.operators.reshape import gather_map
+from planfold.plans.sheets.publish import (
+    FORECAST_TAB,
+    FORECAST_TABS,
+    OLD_FORECAST_TAB,
+    version_of_tab,
+)
 from planfold.sinks.published import PublishedTable
 from planfold.sources.sheets import (
     current_sheets,
     first_row_captions,
     month_cells,
     month_columns,
-    position_of,
     sheet_rows,
     text_at,
 )
 from planfold.sources.tables import Source, read_table
 
 PLAN_TAB, ACTUAL_TAB = "device_plan", "device_actual"
-# The plan tab's keys for the channel and the model. The actuals have them in the first two cells.
+# The plan tab's keys for the channel and the model. Other tabs have them in the first two cells.
 PLAN_KEYS = {"channel": "CANAL_DEVICE", "model": "DEVICE"}
 DEVICE_KEY = ("territory_id", "channel", "model", "yyyymm")
 
 
-def device_units(pulls: DataFrame, *tabs: str) -> DataFrame:
-    """`plan_units` and `actual_units` per channel, model and month; null where a side has no row.
+def device_cells(sheets: DataFrame) -> DataFrame:
+    """The month cells of device tabs by `channel` and `model`. Rows of totals lack one of the two.
 
-    The plan names its months in the keys and an empty cell plans 0. The actuals name theirs in
-    the first row and an empty cell is no figure at all. Rows of totals lack a channel or model.
+    The plan names its months in the keys; the actuals and forecasts name theirs in the first row.
     """
     is_plan = F.col("tab_name") == PLAN_TAB
-    sheets = current_sheets(pulls, *tabs).withColumn(
-        "months", month_columns(F.when(is_plan, F.col("keys")).otherwise(first_row_captions()))
-    )
+    header = F.when(is_plan, F.col("keys")).otherwise(first_row_captions())
     names = {
         name: F.upper(text_at(F.when(is_plan, position_of("keys", key)).otherwise(position)))
         for position, (name, key) in enumerate(PLAN_KEYS.items())
     }
+    return month_cells(
+        sheet_rows(sheets.withColumn("months", month_columns(header)))
+        .where(is_plan | (F.col("row_index") > 0))
+        .withColumns(names)
+        .where("channel <> '' AND model <> ''")
+    )
+
+
+def device_units(pulls: DataFrame, *tabs: str) -> DataFrame:
+    """`plan_units` and `actual_units` per channel, model and month; null where a side has no row.
+
+    An empty cell plans 0, but among the actuals it is no figure at all.
+    """
+    is_plan = F.col("tab_name") == PLAN_TAB
     return (
-        month_cells(sheet_rows(sheets).withColumns(names).where("channel <> '' AND model <> ''"))
+        device_cells(current_sheets(pulls, *tabs))
         .groupBy(*DEVICE_KEY)
         .agg(
-            F.sum(F.when(~is_plan, F.col("amount"))).alias("actual_units"),
-            F.sum(F.when(is_plan, or_zero("amount"))).alias("plan_units"),
+            sum_where("amount", ~is_plan).alias("actual_units"),
+            sum_where(or_zero("amount"), is_plan).alias("plan_units"),
         )
         .dropna(how="all", subset=["actual_units", "plan_units"])
     )
@@ -59,7 +77,7 @@ def device_plan_load(spark: SparkSession, source: Source, target: str | None = N
 
 
 def device_actual_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish the sparse pivot of terminals sold, whose header is its first row, as a long table."""
+    """Publish the sparse pivot of terminals sold, whose first row is its header, in long form."""
     units = device_units(read_table(spark, source, "sheet_pulls"), ACTUAL_TAB)
     actuals = units.select(*DEVICE_KEY, F.col("actual_units").alias("units"))
     return PublishedTable(spark, target).replace(actuals).read()
@@ -80,19 +98,16 @@ def device_month_attainment(
         "attainment_pct": attainment,
         "on_plan": attainment >= 100,
     }
-    return drill_down(
-        units.where(F.col("yyyymm") == closing_month),
-        ["territory_id"],
-        levels,
-        *(figure.alias(name) for name, figure in figures.items()),
-    ).select("territory_id", "depth", *levels, *figures)
+    month = units.where(F.col("yyyymm") == closing_month)
+    report = drill_down(month, ["territory_id"], levels, *named(figures))
+    return report.select("territory_id", "depth", *levels, *figures)
 
 
 def device_total_gap(spark: SparkSession, source: Source) -> DataFrame:
     """All actual months against all plan months, beside the fair comparison on shared months."""
     units = device_units(read_table(spark, source, "sheet_pulls"), PLAN_TAB, ACTUAL_TAB)
     shared = F.col("actual").isNotNull() & F.col("plan").isNotNull()
-    shared_actual, shared_plan = (_total(F.when(shared, F.col(side))) for side in ("actual", "plan"))
+    shared_actual, shared_plan = _total("actual", shared), _total("plan", shared)
     return (
         units.groupBy("territory_id", "yyyymm")
         .agg(F.sum("actual_units").alias("actual"), F.sum("plan_units").alias("plan"))
@@ -133,17 +148,43 @@ def device_timeline(spark: SparkSession, source: Source) -> DataFrame:
     figures = F.when(F.col("channel").isNull(), F.col("total")).otherwise(
         F.try_element_at("by_channel", "channel")
     )
-    shown = F.when(F.col("phase") == "actual", figures["actual_units"]).otherwise(figures["plan_units"])
+    is_actual = F.col("phase") == "actual"
+    shown = F.when(is_actual, figures["actual_units"]).otherwise(figures["plan_units"])
     return (
         months.withColumn("phase", F.explode(phases))
         .withColumn("channel", F.explode(F.concat("channels", F.array(F.lit(None)))))
         .select(
-            *("territory_id", "yyyymm", "phase", "channel"),
+            "territory_id",
+            "yyyymm",
+            "phase",
+            "channel",
             named_label("yyyymm").alias("month_label"),
             shown.alias("units"),
         )
     )
 
 
-def _total(units: Column | str) -> Column:
-    return or_zero(F.sum(units))
+def device_forecast_shift(spark: SparkSession, source: Source) -> DataFrame:
+    """How the terminal forecast moved from the old version to the current one, by model and month.
+
+    `shift` is null where only one of the two has a figure.
+    """
+    sheets = current_sheets(read_table(spark, source, "sheet_pulls"), *FORECAST_TABS)
+    figures = []
+    for age, tab in (("old", OLD_FORECAST_TAB), ("new", FORECAST_TAB)):
+        in_tab = F.col("tab_name") == tab
+        figures += [
+            F.max(F.when(in_tab, F.col("version"))).alias(f"{age}_version"),
+            sum_where("amount", in_tab).alias(f"{age}_units"),
+        ]
+    return (
+        device_cells(sheets.withColumn("version", version_of_tab()))
+        .dropna(subset="amount")
+        .groupBy(*DEVICE_KEY)
+        .agg(*figures)
+        .withColumn("shift", F.col("new_units") - F.col("old_units"))
+    )
+
+
+def _total(units: str, where: Column | None = None) -> Column:
+    return or_zero(sum_where(units, where))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import first_match, recode
 from planfold.functions.months import month_after, month_range
 from planfold.functions.numbers import or_zero, round_half_up, share
-from planfold.functions.text import first_match, recode
 from planfold.operators.ranking import top_per_group
 from planfold.operators.reshape import densify, union_all
 from planfold.sinks.published import PublishedTable
@@ -27,7 +27,10 @@ MIN_SHEET_ROWS = 4
 
 # The sheet's wording: names that mark a header, words that give away a team, and metric labels.
 HEADER_NAMES = ("CANAL_AJUSTADO", "CANAL", "MNG_4")
-TEAM_WORDS = {OWN_TEAM: ("PROPRIA", "PROPIA", "FDVP"), OUTSOURCED_TEAM: ("TERCEIRA", "TERCEROS", "FDVT")}
+TEAM_WORDS = {
+    OWN_TEAM: ("PROPRIA", "PROPIA", "FDVP"),
+    OUTSOURCED_TEAM: ("TERCEIRA", "TERCEROS", "FDVT"),
+}
 SALES_FORCE_NAME = "FUERZA DE VENTAS"
 METRIC_OF_LABEL = {"New Sellers": "NS", "TPV M0": "TPV", "TPV MÉDIO": "TMED", "TPV MEDIO": "TMED"}
 HEADCOUNT_LABEL, SPEND_LABEL = "HCs", "Investimento"
@@ -50,19 +53,16 @@ SCORECARD_INPUTS = {
 
 def classified_rows(pulls: DataFrame) -> DataFrame:
     """The first sheet row of each metric, scenario and team, with the `months` of its header."""
-    label, name, team = F.col("label"), F.col("name"), F.col("team")
-    is_header = text_at(2).isin(*HEADER_NAMES)
-    teams = [(name.rlike("|".join(words)), code) for code, words in TEAM_WORDS.items()]
-    spend = first_match([(name == SALES_FORCE_NAME, "INV_V"), (team == OWN_TEAM, "INV_PP")], "INV_TP")
-    metrics = [((label == HEADCOUNT_LABEL) & (team == OWN_TEAM), "HC"), (label == SPEND_LABEL, spend)]
+    label, scenario_text, name = text_at(0), text_at(1), text_at(2)
+    is_header = name.isin(*HEADER_NAMES)
+    is_actual = F.upper(scenario_text).contains("REALIZADO")
     rows = (
         sheet_rows(current_sheets(pulls, "field_force"))
         .withColumn("months", carried_down(F.when(is_header, month_columns(captions("cells")))))
         .where(~is_header)
-        .withColumns({"label": text_at(0), "name": F.upper(text_at(2))})
-        .withColumn("team", first_match([(name == SALES_FORCE_NAME, OWN_TEAM), *teams]))
-        .withColumn("metric_code", first_match(metrics, recode(label, METRIC_OF_LABEL)))
-        .withColumn("scenario", F.when(F.upper(text_at(1)).contains("REALIZADO"), "R").otherwise("P"))
+        .withColumns({"name": F.upper(name), "scenario": F.when(is_actual, "R").otherwise("P")})
+        .withColumn("team", _team(F.col("name")))
+        .withColumn("metric_code", _metric_code(label, F.col("name"), F.col("team")))
         .dropna(subset=["months", "team", "metric_code"])
     )
     return top_per_group(rows, SERIES_KEY, ["row_index"], 1, rank="occurrence")
@@ -97,6 +97,19 @@ def field_force_report(
     return _scorecard(densify(_scorecard_inputs(sheet, manual), ["territory_id"], grid))
 
 
+def _team(name: Column) -> Column:
+    by_word = [(name.rlike("|".join(words)), team) for team, words in TEAM_WORDS.items()]
+    return first_match([(name == SALES_FORCE_NAME, OWN_TEAM), *by_word])
+
+
+def _metric_code(label: Column, name: Column, team: Column) -> Column:
+    """Spend has a code per payee, and only the own team's heads are counted."""
+    is_own = team == OWN_TEAM
+    spend = first_match([(name == SALES_FORCE_NAME, "INV_V"), (is_own, "INV_PP")], "INV_TP")
+    special = [(label == SPEND_LABEL, spend), ((label == HEADCOUNT_LABEL) & is_own, "HC")]
+    return first_match(special, recode(label, METRIC_OF_LABEL))
+
+
 def _monthly_figures(rows: DataFrame) -> DataFrame:
     return month_cells(rows).withColumn("amount", or_zero("amount")).select(*FIGURE_COLUMNS)
 
@@ -104,7 +117,7 @@ def _monthly_figures(rows: DataFrame) -> DataFrame:
 def _scorecard_inputs(sheet: DataFrame, manual: DataFrame) -> DataFrame:
     """One column per input, by team and month: the override, else the sheet's or default figure."""
     kind = F.col("kind")
-    in_sheet = F.bool_or(kind == "sheet").over(Window.partitionBy("territory_id", "metric_code", "team"))
+    team_metric = Window.partitionBy("territory_id", "metric_code", "team")
 
     def figure(metric_code: str, scenario: str) -> Column:
         meant = (F.col("metric_code") == metric_code) & (F.col("scenario") == scenario)
@@ -114,7 +127,7 @@ def _scorecard_inputs(sheet: DataFrame, manual: DataFrame) -> DataFrame:
     return (
         union_all([sheet.withColumn("kind", F.lit("sheet")), manual])
         .repartition("territory_id")
-        .withColumn("in_sheet", in_sheet)
+        .withColumn("in_sheet", F.bool_or(kind == "sheet").over(team_metric))
         .where((kind != "default") | ~F.col("in_sheet"))
         .groupBy("territory_id", "team", "yyyymm")
         .agg(*(figure(*meaning).alias(name) for name, meaning in SCORECARD_INPUTS.items()))
@@ -125,13 +138,16 @@ def _scorecard(inputs: DataFrame) -> DataFrame:
     own_spend = F.abs(or_zero("own_spend") + or_zero("sales_force_spend"))
     spend = F.when(F.col("team") == OWN_TEAM, own_spend).otherwise(0 - or_zero("outsourced_spend"))
     heads, planned = round_half_up(or_zero("heads")), round_half_up(or_zero("planned_heads"))
+    attainment = F.coalesce("stated_attainment", or_zero(share(100 * heads, planned)))
     return inputs.select(
-        *("territory_id", "team", "yyyymm"),
+        "territory_id",
+        "team",
+        "yyyymm",
         (spend / 1e6).alias("spend_m"),
         (or_zero("volume") / 1e6).alias("volume_m"),
         (or_zero("mean_volume") / 1e3).alias("mean_volume_k"),
         (or_zero("new_sellers") / 1e3).alias("new_sellers_k"),
         heads.alias("headcount"),
         planned.alias("headcount_plan"),
-        F.coalesce("stated_attainment", or_zero(share(100 * heads, planned))).alias("attainment_pct"),
+        attainment.alias("attainment_pct"),
     )

@@ -61,7 +61,10 @@ def active_sellers_approx(
     sketches = (
         sales_of_sellers(spark, source)
         .groupBy("yyyymm", "site_id")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("seller_id", precision).alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg("seller_id", precision).alias("sketch"),
+        )
         .withColumn("fiscal_year", year_of("yyyymm"))
     )
     return aggregate_grains(

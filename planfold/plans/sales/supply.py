@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
 from planfold.functions.months import parse_month_name
+from planfold.functions.text import position_of
 from planfold.sinks.published import PublishedTable
 from planfold.sources.sheets import (
     captions,
     current_sheets,
     month_cells,
     month_columns,
-    position_of,
     sheet_rows,
     text_at,
     text_under,

@@ -39,8 +39,8 @@ def plan_method_allocation(
 
 
 def _targets(rows: DataFrame, dimension: str) -> DataFrame:
-    sums = rows.groupBy("territory_id", dimension).agg(F.sum("amount").cast("double").alias("target"))
-    return sums.where("target > 0")
+    target = F.sum("amount").cast("double").alias("target")
+    return rows.groupBy("territory_id", dimension).agg(target).where("target > 0")
 
 
 def _method_mix(facts: DataFrame) -> DataFrame:
@@ -73,9 +73,10 @@ def _fit(territories: DataFrame, sweeps: int) -> DataFrame:
     }
     amounts = fit_row(F.get("rows", "row_no"), F.col("factors"), F.col("planned.target"))
     by_method = F.map_from_arrays("methods.pay_method", amounts)
+    each_method = F.explode(by_method).alias("pay_method", "amount")
     return (
         territories.withColumns(matrix)
         .withColumn("factors", fitted_column_factors(*map(F.col, matrix), sweeps))
         .select("*", F.posexplode("channels").alias("row_no", "planned"))
-        .select("territory_id", "planned.channel", F.explode(by_method).alias("pay_method", "amount"))
+        .select("territory_id", "planned.channel", each_method)
     )

@@ -3,17 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planfold.functions.text import first_match, has_text
-from planfold.operators.ranking import latest
+from planfold.functions.columns import first_match, named
 from planfold.sinks.published import PublishedTable
-from planfold.sources.exports import (
-    FEEDS,
-    FILE_ORDER,
-    amount_cells,
-    current_files,
-    data_lines,
-    file_layouts,
-)
+from planfold.sources.exports import amount_cells, current_files, data_lines, file_layouts
 from planfold.sources.tables import Source, read_table
 
 # A thousands mark is followed by exactly three digits. Any other dot was meant as a decimal point.
@@ -21,34 +13,28 @@ _SUSPECT_DOT = r"\.(?!\d{3}(?!\d))"
 
 
 def export_load_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every delivered export: its months, its lines, its faults and whether it is in use."""
+    """Profile every delivered export: its months, lines and faults, and whether it is in use."""
     exports = read_table(spark, source, "export_files")
-    in_use = latest(exports.where(has_text("body")), ["territory_id", "feed"], FILE_ORDER)
-    months = F.col("month_columns.yyyymm")
+    in_use = current_files(exports).select("export_id", F.lit(True).alias("is_current"))
+    months, line_count = F.col("month_columns.yyyymm"), F.size("lines").cast("bigint")
     short = F.filter("lines", lambda line: F.size(F.split(line, "\t")) < F.size("header"))
+    figures = {
+        "month_columns": F.size(months),
+        "first_month": F.array_min(months),
+        "last_month": F.array_max(months),
+        "data_lines": line_count,
+        "short_lines": F.size(short).cast("bigint"),
+        "repeated_lines": line_count - F.size(F.array_distinct("lines")),
+    }
     # Files are profiled where they are read, so that no body is shuffled.
-    profiles = (
+    return (
         file_layouts(exports)
         .withColumn("lines", F.array_remove("lines", ""))
-        .select(
-            *("export_id", "territory_id", "feed"),
-            F.struct(
-                F.size(months).alias("month_columns"),
-                F.array_min(months).alias("first_month"),
-                F.array_max(months).alias("last_month"),
-                F.size("lines").cast("bigint").alias("data_lines"),
-                F.size(short).cast("bigint").alias("short_lines"),
-                (F.size("lines") - F.size(F.array_distinct("lines")))
-                .cast("bigint")
-                .alias("repeated_lines"),
-            ).alias("profile"),
-        )
+        .select("export_id", "territory_id", "feed", *named(figures))
         .distinct()
-    )
-    return (
-        profiles.join(in_use.select("export_id", F.lit(True).alias("is_current")), "export_id", "left")
+        .join(in_use, "export_id", "left")
         .fillna({"is_current": False})
-        .select("export_id", "territory_id", "feed", "is_current", "profile.*")
+        .select("export_id", "territory_id", "feed", "is_current", *figures)
     )
 
 
@@ -59,7 +45,7 @@ def export_number_rejects(
 
     '#N/A' is 'not_a_number'. '1362.75' has a 'suspect_dot', since it loads as 136275.
     """
-    files = current_files(read_table(spark, source, "export_files"), *FEEDS)
+    files = current_files(read_table(spark, source, "export_files"))
     reason = first_match(
         [
             (F.trim("raw_text").isin("", "-"), None),
@@ -70,7 +56,12 @@ def export_number_rejects(
     rejects = (
         amount_cells(data_lines(files, []))
         .select(
-            *("export_id", "line_no", "column_name", "territory_id", "feed", "raw_text"),
+            "export_id",
+            "line_no",
+            "column_name",
+            "territory_id",
+            "feed",
+            "raw_text",
             reason.alias("reason"),
         )
         .dropna(subset="reason")

@@ -25,7 +25,10 @@ def publish_volume_records(spark: SparkSession, path: str | None, facts: DataFra
         facts.where("amount <> 0")
         .fillna("", list(VOLUME_DIMENSIONS))
         .select(
-            *("territory_id", "scenario", "yyyymm", *VOLUME_DIMENSIONS),
+            "territory_id",
+            "scenario",
+            "yyyymm",
+            *VOLUME_DIMENSIONS,
             F.nullif("pay_method", F.lit("")).alias("pay_method"),
             to_cents("amount").alias("amount"),
         )

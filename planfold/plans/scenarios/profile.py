@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import ACTUAL, OTHER, OUTDATED_FORECAST, PLAN, REVISED_FORECAST
+from planfold.functions.columns import first_match
 from planfold.functions.months import month_index, year_of
 from planfold.functions.numbers import money_sum, or_zero
-from planfold.functions.text import first_match, replace_placeholder
+from planfold.functions.text import replace_placeholder
 from planfold.operators.reshape import MONTH_COLUMNS, gather_map, pivot_months
 from planfold.sources.tables import Source, read_table
 
@@ -33,7 +34,10 @@ def scenario_profile(
     territories = (
         read_table(spark, source, "scenario_facts")
         .groupBy("territory_id", "scenario", "yyyymm", "product")
-        .agg(F.count("*").alias("row_count"), F.count_if(or_zero("amount") == 0).alias("empty_rows"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(or_zero("amount") == 0).alias("empty_rows"),
+        )
         .groupBy("territory_id", "scenario")
         .agg(profile.alias("profile"))
         .groupBy("territory_id")

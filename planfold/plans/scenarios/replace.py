@@ -71,7 +71,7 @@ def apply_final(
     *,
     scenario: str = FINAL_FORECAST,
 ) -> None:
-    """Swap the final forecast's part of the store. The files of other scenarios stay as they are."""
+    """Swap the final forecast's part of the store. The files of other scenarios stay."""
     figures = RunFigures()
     rows = forecast_rows(exports, aliases, "final", scenario, figures).withColumns(
         {name: replace_placeholder(name, "") for name in PLACEHOLDER_COLUMNS}

@@ -1,4 +1,4 @@
--- The revision rounds all that is stored by then; the final forecast comes after it.
+-- The revision brings all that is stored by then to cents; the final forecast comes after it.
 -- uses: scenario_store_build, forecast_rows
 WITH store AS (
     SELECT territory_id, scenario, yyyymm,

@@ -49,10 +49,13 @@ def alias_coverage(
         spellings.join(entries, ["dim_name", "raw_value"], "left")
         .join(entries.toDF("dim_name", "tidied", "nearest"), ["dim_name", "tidied"], "left")
         .select(
-            *("dim_name", "scenario", "raw_value"),
+            "dim_name",
+            "scenario",
+            "raw_value",
             known.alias("known"),
             F.when(~known, F.col("nearest")).alias("suggestion"),
-            *("row_count", "amount"),
+            "row_count",
+            "amount",
         )
     )
 
@@ -78,7 +81,11 @@ def vocabulary_unify(spark: SparkSession, source: Source) -> DataFrame:
         groups.join(sizes, ["dim_name", "group_name"])
         .join(volume, ["dim_name", "spelling"], "left")
         .select(
-            *("dim_name", "spelling", "group_name", "group_size", "target_count"),
+            "dim_name",
+            "spelling",
+            "group_name",
+            "group_size",
+            "target_count",
             or_zero("amount").alias("amount"),
         )
     )

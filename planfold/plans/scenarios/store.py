@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import ACTUAL, FORECAST, PLAN, PLAN_YEAR
+from planfold.functions.columns import recode
 from planfold.functions.numbers import money, or_zero
-from planfold.functions.text import recode
 from planfold.operators.lookups import Vocabulary
 from planfold.sinks.counts import RunFigures
 from planfold.sinks.published import PublishedTable, delimited

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import first_match
 from planfold.functions.months import (
     is_month_label,
     parse_month_label,
@@ -10,7 +11,6 @@ from planfold.functions.months import (
     shift_month,
     short_label,
 )
-from planfold.functions.text import first_match
 from planfold.operators.ranking import top_per_group
 from planfold.sources.sheets import (
     PULL_ORDER,
@@ -63,7 +63,9 @@ def month_label_calendar(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("territory_count"))
         .withColumn("yyyymm", parse_month_label("label"))
         .select(
-            *("tab_name", "label", "yyyymm"),
+            "tab_name",
+            "label",
+            "yyyymm",
             quarter_name("yyyymm").alias("quarter_name"),
             short_label("yyyymm").alias("short_label"),
             shift_month("yyyymm", -1).alias("previous_month"),

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import recode
 from planfold.functions.labels import version_label
 from planfold.functions.months import parse_month_label
-from planfold.functions.text import recode
+from planfold.functions.text import position_of
 from planfold.operators.ranking import latest
 from planfold.sinks.published import JSON, PublishedTable
 from planfold.sources.sheets import (
@@ -19,16 +20,15 @@ from planfold.sources.sheets import (
     cell_text,
     cells_of,
     current_sheets,
-    is_text_cell,
     number_of_row,
-    position_of,
     sheet_cells,
     sheet_rows,
 )
 from planfold.sources.tables import Source, read_table
 
-# The forecast tabs, and the version shown where the title names none.
-FORECAST_TABS = {"forecast": None, "forecast_old": "Forecast Old"}
+FORECAST_TAB, OLD_FORECAST_TAB = FORECAST_TABS = ("forecast", "forecast_old")
+# The version shown where a tab's title names none.
+UNTITLED_VERSIONS = {OLD_FORECAST_TAB: "Forecast Old"}
 VERSION_KEY = "_version"
 
 # The P&L tab's columns by their header names.
@@ -59,6 +59,12 @@ def publish_tabs(table: PublishedTable, sheets: DataFrame, tabs: Sequence[str] =
     table.replace(records, parts=parts)
 
 
+def version_of_tab(*, strict: bool = False) -> Column:
+    """The version of a forecast sheet, whose first key is its title."""
+    named = version_label(F.get("keys", 0), strict=strict)
+    return F.coalesce(named, recode("tab_name", UNTITLED_VERSIONS))
+
+
 def sheet_tab_publish(
     spark: SparkSession, source: Source, target: str | None = None, *, tabs: Sequence[str] = ()
 ) -> DataFrame:
@@ -69,12 +75,15 @@ def sheet_tab_publish(
     """
     table = tabs_table(spark, target)
     publish_tabs(table, current_sheets(read_table(spark, source, "sheet_pulls"), *tabs), tabs)
-    text, is_text = cell_text(F.col("cell")), is_text_cell(F.col("cell"))
+    text, is_text = F.col("cell.text"), F.col("cell.is_text")
     return (
         sheet_cells(table.read())
         .where(text != "")
         .select(
-            *(*TAB_KEY, "sheet_row", "cell_key", "pull_id"),
+            *TAB_KEY,
+            "sheet_row",
+            "cell_key",
+            "pull_id",
             F.when(is_text, text).alias("text_value"),
             F.when(~is_text, text.try_cast("double")).alias("number_value"),
         )
@@ -89,7 +98,6 @@ def forecast_tab_publish(
     The version comes from the title in the first cell's key, and is written as `_version`.
     `strict_label` shows what remains if only titles that start with 'forecast' are trusted.
     """
-    fallback = recode("tab_name", FORECAST_TABS)
     label = F.col("version_label")
     tag = F.create_map(F.lit(VERSION_KEY), label.cast("variant"))
 
@@ -97,10 +105,7 @@ def forecast_tab_publish(
         untagged = F.map_filter(row, lambda key, _: key != VERSION_KEY)
         return F.when(label.isNull(), untagged).otherwise(F.map_concat(untagged, tag))
 
-    labels = {
-        "version_label": F.coalesce(version_label("title"), fallback),
-        "strict_label": F.coalesce(version_label("title", strict=True), fallback),
-    }
+    labels = {"version_label": version_of_tab(), "strict_label": version_of_tab(strict=True)}
     records = (
         current_sheets(read_table(spark, source, "sheet_pulls"), *FORECAST_TABS)
         .withColumn("title", F.get("keys", 0))
@@ -108,7 +113,8 @@ def forecast_tab_publish(
         .select(*TAB_KEY, "pull_id", "title", *labels, F.transform("rows", tagged).alias("rows"))
     )
     published = tabs_table(spark, target).replace(records).read()
-    return sheet_rows(published).select(*TAB_KEY, "sheet_row", "title", *labels)
+    sheet_row = F.explode(F.transform("rows", number_of_row)).alias("sheet_row")
+    return published.select(*TAB_KEY, sheet_row, "title", *labels)
 
 
 def pnl_sheet_publish(
@@ -121,12 +127,14 @@ def pnl_sheet_publish(
 ) -> DataFrame:
     """Publish the P&L tab, whose column names stand under a title, as named JSON records.
 
-    The data starts right below `header_row` unless `first_data_row` says otherwise.
+    The data starts right below `header_row` unless `first_data_row` says otherwise. A pull
+    without that header row gives nothing.
     """
     header = F.get(F.filter("rows", lambda row: number_of_row(row) == header_row), 0)
     sheets = (
         current_sheets(read_table(spark, source, "sheet_pulls"), "pnl_sheet")
         .withColumn("names", captions(cells_of(header)))
+        .withColumn("rows", F.when(F.col("names").isNotNull(), F.col("rows")))
     )
     cells = {
         name: F.get("cells", position_of("names", caption))
@@ -134,7 +142,7 @@ def pnl_sheet_publish(
     }
     records = (
         sheet_rows(sheets)
-        .where(F.col("names").isNotNull() & (F.col("sheet_row") >= (first_data_row or header_row + 1)))
+        .where(F.col("sheet_row") >= (first_data_row or header_row + 1))
         .select(
             "territory_id",
             "sheet_row",

@@ -1,11 +1,12 @@
 """Loading a tab that nobody has described, by working out what its columns are for."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
-from planfold.functions.months import is_month_label, parse_month_label, parse_month_name
-from planfold.functions.text import first_match, has_text, matches
+from planfold.functions.columns import first_match
+from planfold.functions.months import parse_any_month
+from planfold.functions.text import matches, or_empty
 from planfold.sources.sheets import (
     TAB_KEY,
     captions,
@@ -19,17 +20,21 @@ from planfold.sources.sheets import (
 from planfold.sources.tables import Source, read_table
 
 # Words that name a scenario, and those that mark a row of totals, in the tabs' languages.
-ACTUAL_WORDS = ("realizado", "real", "actual", "actuals")
-PLAN_WORDS = ("plano", "plan", "meta", "budget", "target", "forecast", "fcst")
+SCENARIO_WORDS = {
+    "actual": ("realizado", "real", "actual", "actuals"),
+    "plan": ("plano", "plan", "meta", "budget", "target", "forecast", "fcst"),
+}
 TOTAL_WORDS = ("total", "subtotal", "grand total", "soma")
+# What stands in a cell without a value: nothing, a placeholder or a formula error.
+NO_VALUE = r"(?i)|-|n/a|#\S+"
 
 METRIC, MONTH, SCENARIO, DIMENSION, IGNORED = "metric", "month", "scenario", "dimension", "ignored"
 
 
 def sheet_column_roles(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
-    """Tell for each column of every current tab whether it is a dimension, scenario, month or metric.
+    """Tell for each column of the current tabs if it is a dimension, scenario, month or metric.
 
-    This is the reading on which `sheet_role_detection` relies, laid out for review.
+    This is the reading on which `sheet_role_detection` relies, laid out for checking.
     """
     rows = figure_rows(current_sheets(read_table(spark, source, "sheet_pulls")), year)
     return column_roles(rows).select(
@@ -48,10 +53,9 @@ def sheet_role_detection(
     without a year are taken to lie in `year`.
     """
     rows = figure_rows(current_sheets(read_table(spark, source, "sheet_pulls")), year)
-    rows = rows.join(_layouts(column_roles(rows)), list(TAB_KEY))
-    own_month = F.struct(
+    month_of_row = F.struct(
         F.col("metric_position").alias("position"),
-        parse_month_label(F.get("captions", "month_position")).alias("yyyymm"),
+        parse_any_month(F.get("captions", "month_position"), year).alias("yyyymm"),
     )
     stated = F.coalesce(scenario_named_in(text_at(F.col("scenario_position"))), F.lit("actual"))
     clues = {
@@ -60,25 +64,20 @@ def sheet_role_detection(
         "tab_name": scenario_named_in(F.col("tab_name")),
         "assumed": F.lit("actual"),
     }
-    label = F.array_join(F.array_remove("dimension_values", ""), " ")
+    described = {
+        "scenario": F.coalesce(*clues.values()),
+        "scenario_source": first_match((clue.isNotNull(), name) for name, clue in clues.items()),
+        "dimension_names": F.col("dimensions.column_name"),
+        "dimension_values": F.transform("dimensions.position", text_at),
+    }
     return (
-        rows.withColumns(
-            {
-                "scenario": F.coalesce(*clues.values()),
-                "scenario_source": first_match((c.isNotNull(), name) for name, c in clues.items()),
-                "dimension_names": F.col("dimensions.column_name"),
-                "dimension_values": F.transform("dimensions.position", text_at),
-                "months": F.coalesce("months", F.array(own_month)),
-            }
-        )
-        .where((F.size("dimensions") == 0) | ~_is_total(label))
-        .select("*", F.inline_outer("months"))
-        .select(
-            *(*TAB_KEY, "sheet_row", "scenario", "scenario_source"),
-            *("dimension_names", "dimension_values", "yyyymm"),
-            F.get("numbers", "position").alias("amount"),
-        )
+        rows.join(_layouts(column_roles(rows)), list(TAB_KEY))
+        .withColumns(described)
+        .where(~_is_total(F.col("dimension_values")))
+        .select("*", F.inline(F.coalesce("months", F.array(month_of_row))))
+        .withColumn("amount", F.get("numbers", "position"))
         .dropna(subset=["yyyymm", "amount"])
+        .select(*TAB_KEY, "sheet_row", *described, "yyyymm", "amount")
     )
 
 
@@ -86,84 +85,84 @@ def scenario_named_in(text: Column) -> Column:
     """'actual' or 'plan' if a word of the text says so, else null. 'REALIZADO+FCST' is actual."""
     return first_match(
         (text.rlike(rf"(?i)(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})"), scenario)
-        for scenario, words in (("actual", ACTUAL_WORDS), ("plan", PLAN_WORDS))
+        for scenario, words in SCENARIO_WORDS.items()
     )
 
 
 def figure_rows(sheets: DataFrame, year: int) -> DataFrame:
     """The rows that hold figures, each with the `names`, `months` and `heading` in force there.
 
-    A header is a row with several months and fewer other numbers; the keys count as one too.
+    A header is a row with several different months and fewer other numbers; so can the keys be.
     Where there is no header, the last row of nothing but text names the columns.
     """
 
     def months_in(names: str) -> Column:
-        return month_columns(names, lambda n: F.coalesce(parse_month_label(n), parse_month_name(n, year)))
+        return month_columns(names, lambda name: parse_any_month(name, year))
 
     def heading_in(names: str) -> Column:
         return scenario_named_in(F.array_join(names, " "))
 
-    month_count, number_count = F.size("own_months"), F.size(F.array_compact("numbers"))
-    header, text_row = F.col("kind") == "header", F.col("kind") == "text"
-    keys_are_header = F.size("key_months") > 1
+    month_count = F.size(F.array_distinct("own_months.yyyymm"))
+    number_count = F.size(F.array_compact("numbers"))
     kinds = [
         ((month_count > 1) & (month_count * 2 > number_count), "header"),
         (number_count > 0, "figures"),
         (month_count == 0, "text"),
     ]
+    header, text_row = F.col("kind") == "header", F.col("kind") == "text"
+    keys_are_header = F.size("key_months") > 1
+    in_force = {
+        "months": F.coalesce(
+            carried_down(F.when(header, F.col("own_months"))),
+            F.when(keys_are_header, F.col("key_months")),
+        ),
+        "names": F.coalesce(
+            carried_down(F.when(header, F.col("captions"))),
+            carried_down(F.when(text_row & ~keys_are_header, F.col("captions"))),
+            "keys",
+        ),
+        "heading": F.coalesce(
+            carried_down(F.when(header | text_row, heading_in("captions"))), "title"
+        ),
+    }
+    sheets = sheets.withColumns({"key_months": months_in("keys"), "title": heading_in("keys")})
     return (
-        sheet_rows(sheets.withColumns({"key_months": months_in("keys"), "title": heading_in("keys")}))
-        .withColumns(
-            {"captions": captions(F.col("cells")), "numbers": F.transform("cells", cell_number)}
-        )
+        sheet_rows(sheets)
+        .withColumns({"captions": captions("cells"), "numbers": F.transform("cells", cell_number)})
         .withColumn("own_months", months_in("captions"))
         .withColumn("kind", first_match(kinds))
-        .withColumns(
-            {
-                "months": F.coalesce(
-                    carried_down(F.when(header, F.col("own_months"))),
-                    F.when(keys_are_header, F.col("key_months")),
-                ),
-                "names": F.coalesce(
-                    carried_down(F.when(header, F.col("captions"))),
-                    carried_down(F.when(text_row & ~keys_are_header, F.col("captions"))),
-                    "keys",
-                ),
-                "heading": F.coalesce(
-                    carried_down(F.when(header | text_row, heading_in("captions"))), "title"
-                ),
-            }
-        )
+        .withColumns(in_force)
         .where(F.col("kind") == "figures")
-        .select(*TAB_KEY, "sheet_row", "keys", "cells", "captions", "numbers", "names", "months", "heading")
     )
 
 
 def column_roles(rows: DataFrame) -> DataFrame:
-    """The `role` and `column_name` of each column, by the majority of its filled cells."""
-    caption, is_number = F.col("caption"), F.get("numbers", "position").isNotNull()
-    name = F.coalesce(F.nullif(F.get("names", "position"), F.lit("")), F.get("keys", "position"))
-    under_month = F.array_contains("months.position", F.col("position"))
-    filled = F.count_if(has_text(caption) | is_number)
-
-    def mostly(condition: Column) -> Column:
-        return F.count_if(condition) * 2 > filled
-
-    by_content = [
-        (F.bool_or(under_month), METRIC),
-        (mostly(is_month_label(caption)), MONTH),
-        (mostly(is_number), "numbers"),
-        (mostly(~is_number & scenario_named_in(caption).isNotNull()), SCENARIO),
-        (filled > 0, DIMENSION),
+    """The `column_name` and `role` of each column, by the majority of its filled cells."""
+    caption, position = F.col("caption"), F.col("position")
+    name = F.coalesce(F.nullif(F.get("names", position), F.lit("")), F.get("keys", position))
+    is_number = F.get("numbers", position).isNotNull()
+    looks_like = [
+        (F.array_contains("months.position", position), METRIC),
+        (matches(or_empty(caption), NO_VALUE), None),
+        # Beside month columns, other numbers are totals.
+        (is_number & F.col("months").isNotNull(), IGNORED),
+        (F.array_contains("own_months.position", position), MONTH),
+        (is_number, METRIC),
+        (scenario_named_in(caption).isNotNull(), SCENARIO),
+    ]
+    filled = F.count("looks_like")
+    majorities = [
+        (F.count_if(F.col("looks_like") == role) * 2 > filled, role)
+        for role in (METRIC, MONTH, SCENARIO, IGNORED)
     ]
-    # Beside month columns, other numbers are totals. Beside a column of months, they are the metric.
-    is_long = F.bool_or(F.col("role") == MONTH).over(Window.partitionBy(*TAB_KEY))
-    role = first_match([(F.col("role") != "numbers", F.col("role")), (is_long, METRIC)], IGNORED)
     return (
-        rows.select("*", F.posexplode_outer("captions").alias("position", "caption"))
+        rows.select("*", F.posexplode("captions").alias("position", "caption"))
+        .withColumns({"name": name, "looks_like": first_match(looks_like, DIMENSION)})
         .groupBy(*TAB_KEY, "position")
-        .agg(F.min_by(name, "sheet_row").alias("column_name"), first_match(by_content, IGNORED).alias("role"))
-        .withColumn("role", role)
+        .agg(
+            F.min_by("name", "sheet_row").alias("column_name"),
+            first_match([*majorities, (filled > 0, DIMENSION)], IGNORED).alias("role"),
+        )
     )
 
 
@@ -180,5 +179,8 @@ def _layouts(roles: DataFrame) -> DataFrame:
     )
 
 
-def _is_total(label: Column) -> Column:
-    return matches(label, rf"(?is)|({'|'.join(TOTAL_WORDS)})\b.*|.*\btotal")
+def _is_total(dimension_values: Column) -> Column:
+    """A row of totals says so, or leaves all of its tab's dimensions blank."""
+    label = F.array_join(F.array_remove(dimension_values, ""), " ")
+    says_so = matches(label, rf"(?is)({'|'.join(TOTAL_WORDS)})\b.*|.*\btotal")
+    return says_so | ((label == "") & (F.size(dimension_values) > 0))

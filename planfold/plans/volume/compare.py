@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import ACTUAL, LAST_CLOSED_MONTH, PLAN, PLAN_YEAR
+from planfold.functions.columns import recode
 from planfold.functions.labels import magnitude_label
 from planfold.functions.numbers import change_pct, money_sum, money_total, share
-from planfold.functions.text import has_text, recode
+from planfold.functions.text import has_text
 from planfold.plans.volume.headline import last_actual_month, named_periods
 from planfold.plans.volume.selection import CORE_SELLERS, Filters, apply_filters, read_volume
 from planfold.sources.tables import Source
 
 # 'ytd', 'ytg', the plan year or the one before as text, or a first and a last month (None: open).
-Period = str | Sequence[int | None]
+type Period = str | Sequence[int | None]
 
 BU_OF_PRODUCT = {"QR": "QR", "POS": "POS", "TTP": "POS"}
 BU_OF_OTHER_PRODUCTS = "OP"
@@ -72,7 +73,7 @@ def _within(period: Period, year: int) -> Column:
     if isinstance(period, str | int):
         periods = named_periods(year, F.col("last_actual"))
         if str(period) not in periods:
-            raise ValueError(f"unknown period {period!r}; give two months or one of {list(periods)}")
+            raise ValueError(f"period {period!r} is not two months or one of {list(periods)}")
         period = periods[str(period)]
     first, last = period
     return F.col("yyyymm") >= first if last is None else F.col("yyyymm").between(first, last)
@@ -98,5 +99,5 @@ def _report_items() -> Column:
         *(("bu", unit, F.col("bu") == unit) for unit in units),
         *(("method", name, F.col("pay_method") == code) for code, name in SHOWN_METHODS.items()),
     ]
-    entries = F.array(*(F.struct(F.lit(section), F.lit(item), test) for section, item, test in items))
-    return entries.cast("array<struct<section: string, item: string, counts: boolean>>")
+    entries = [F.struct(F.lit(section), F.lit(item), counts) for section, item, counts in items]
+    return F.array(*entries).cast("array<struct<section: string, item: string, counts: boolean>>")

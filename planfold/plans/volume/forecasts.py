@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from planfold.defaults import ACTUAL, LAST_CLOSED_MONTH, PLAN_YEAR, REVISED_FORECAST
 from planfold.functions.months import month_after, month_index, month_range
-from planfold.functions.numbers import money_sum, ratio
+from planfold.functions.numbers import money_sum, ratio, sum_where
 from planfold.operators.reshape import each_of, gather_map
 from planfold.sources.tables import Source, read_table
 
@@ -27,11 +27,12 @@ def forecast_accuracy(
     error, volume = F.col("amount") - F.col("actual"), F.sum(F.abs("actual"))
     return (
         read_table(spark, source, "scenario_facts")
-        .where(F.col("yyyymm").between(first_month, last_closed_month) & F.col("amount").isNotNull())
+        .where(F.col("yyyymm").between(first_month, last_closed_month))
+        .dropna(subset="amount")
         .fillna({"product": ""})
         .groupBy(*cell, "scenario")
         .agg(money_sum().alias("amount"))
-        .withColumn("actual", F.max(F.when(is_actual, F.col("amount"))).over(Window.partitionBy(*cell)))
+        .withColumn("actual", sum_where("amount", is_actual).over(Window.partitionBy(*cell)))
         .where(~is_actual & F.col("actual").isNotNull())
         .groupBy("scenario", "product")
         .agg(
@@ -80,7 +81,10 @@ def volume_trend_forecast(
         .where(F.col("months_used") >= min_months)
         .withColumn("yyyymm", each_of(month_range(month_after(last_closed_month), last_month)))
         .select(
-            *("territory_id", "product", "yyyymm", "months_used"),
+            "territory_id",
+            "product",
+            "yyyymm",
+            "months_used",
             F.exp("slope").alias("growth_factor"),
             F.exp(F.col("intercept") + F.col("slope") * elapsed).alias("predicted"),
             F.try_element_at("planned", "yyyymm").alias("planner_forecast"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planfold.defaults import ACTUAL, LAST_CLOSED_MONTH, PLAN, PLAN_YEAR, REVISED_FORECAST
+from planfold.functions.columns import named
 from planfold.functions.months import in_year, shift_month
 from planfold.functions.numbers import change_pct, money_sum, money_total, or_zero
 from planfold.plans.volume.selection import CORE_SELLERS, Filters, read_volume, scenario_sum
@@ -94,7 +95,7 @@ def scenario_period_totals(
     """
     territory = Window.partitionBy("territory_id")
     periods = [
-        F.struct(F.lit(key).alias("period_key"), first.alias("first_month"), last.alias("last_month"))
+        F.struct(*named({"period_key": F.lit(key), "first_month": first, "last_month": last}))
         for key, (first, last) in named_periods(year, F.col("last_actual")).items()
     ]
     return (

@@ -62,7 +62,7 @@ def method_mix_share(
         .groupBy("scenario", "method_label", "total")
         .agg(money_total(where=F.col("own_scenario") == F.col("scenario")).alias("amount"))
     )
-    return display.look_up(grid, "scenario", F.col("scenario"), into="label").select(
+    return display.look_up(grid, "scenario", "scenario", into="label").select(
         "scenario",
         "method_label",
         F.coalesce("label", "scenario").alias("scenario_label"),
@@ -101,7 +101,9 @@ def top_method_trend(
         .dropna(subset="size")
         .withColumn("amount", F.coalesce("actual", "forecast"))
         .select(
-            *("territory_id", "pay_method", "yyyymm"),
+            "territory_id",
+            "pay_method",
+            "yyyymm",
             F.dense_rank().over(ranking).alias("method_rank"),
             F.when(is_actual, "actual").otherwise("forecast").alias("origin"),
             "amount",

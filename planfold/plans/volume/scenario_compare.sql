@@ -1,8 +1,7 @@
 -- uses: volume_rows
 WITH sides AS (
     SELECT territory_id, pay_method,
-           CASE WHEN product = 'QR' THEN 'QR' WHEN product IN ('POS', 'TTP') THEN 'POS' ELSE 'OP' END
-               AS bu,
+           if(product = 'QR', 'QR', if(product IN ('POS', 'TTP'), 'POS', 'OP')) AS bu,
            if(scenario = 'ACTUAL', amount, 0) AS a, if(scenario = 'PLANO', amount, 0) AS b,
            unnest(['TPV', 'QR', 'POS', 'OP', 'CREDIT_CARD', 'DEBIT_CARD', 'ACCOUNT_MONEY', 'TICKET',
                    'BANK_TRANSFER']) AS code

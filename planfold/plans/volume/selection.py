@@ -12,7 +12,7 @@ from planfold.operators.slicing import Selection, chosen, keep_selected
 from planfold.sources.tables import Source, read_table
 
 # A selection per column of the store, such as {"product": ["QR", "POS"], "channel": "ALL"}.
-Filters = Mapping[str, Selection] | None
+type Filters = Mapping[str, Selection] | None
 
 CORE_SELLERS: Filters = {"segment": CORE_SEGMENTS}
 

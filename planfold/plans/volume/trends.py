@@ -12,6 +12,7 @@ from planfold.defaults import (
     PLAN_YEAR,
     REVISED_FORECAST,
 )
+from planfold.functions.columns import named
 from planfold.functions.months import MONTH_NUMBERS, in_year, month_number, month_range
 from planfold.functions.numbers import money_sum, or_zero, share
 from planfold.functions.text import has_text
@@ -113,10 +114,10 @@ def yoy_month_axis(
         ("final", FINAL_FORECAST, year),
         ("plan", PLAN, year),
     )
-    sums = [
-        money_sum(where=(F.col("scenario") == scenario) & in_year("yyyymm", of)).alias(f"{name}_{of}")
-        for name, scenario, of in curves
-    ]
+    sums = {
+        f"{name}_{when}": money_sum(where=(F.col("scenario") == scenario) & in_year("yyyymm", when))
+        for name, scenario, when in curves
+    }
     monthly = (
         read_volume(spark, source, filters)
         .fillna({"product": ""})
@@ -124,6 +125,6 @@ def yoy_month_axis(
         .agg(money_sum().alias("amount"))
         .repartition("product")
         .groupBy("product", month_number("yyyymm").alias("month_no"))
-        .agg(*sums)
+        .agg(*named(sums))
     )
     return densify(monthly, ["product"], {"month_no": MONTH_NUMBERS})

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import named
+
 
 class RunFigures:
     """Named aggregates over intermediate frames, available once an action has run through them."""
@@ -16,7 +18,7 @@ class RunFigures:
     def measure(self, frame: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         observation = Observation()
         self._observed.append((observation, list(aggregates)))
-        return frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        return frame.observe(observation, *named(aggregates))
 
     def values(self) -> dict[str, object]:
         """All figures. Spark drops a stage that turns out empty; its figures are then 0."""

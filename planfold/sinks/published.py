@@ -17,7 +17,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planfold.functions.text import ColumnOrName, as_column
+from planfold.functions.columns import ColumnOrName, as_column
 from planfold.sinks.counts import RunFigures
 from planfold.sinks.journal import Journal
 from planfold.storage import Location, output_folder

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import recode
 from planfold.functions.months import six_digit_month
 from planfold.functions.numbers import local_number
-from planfold.functions.text import has_text, or_empty, recode
+from planfold.functions.text import has_text, or_empty, position_of
 from planfold.operators.ranking import latest
+from planfold.operators.slicing import keep_selected
 
 FILE_ORDER = ("exported_at", "export_id")
 MONTH_HEADER = r"\A\d{6}\z"
@@ -133,8 +135,8 @@ VOLUME_MEASURE = "TPV"
 
 
 def current_files(exports: DataFrame, *feeds: str) -> DataFrame:
-    """The newest non-empty file of each territory in the given feeds."""
-    delivered = exports.where(F.col("feed").isin(*feeds) & has_text("body"))
+    """The newest non-empty file of each territory's feeds; of all feeds if none is named."""
+    delivered = keep_selected(exports, feed=feeds).where(has_text("body"))
     # Partitioning a single feed by territory alone spares later aggregations their shuffle.
     keys = ["territory_id"] if len(feeds) == 1 else ["territory_id", "feed"]
     return latest(delivered, keys, FILE_ORDER)
@@ -146,11 +148,13 @@ def file_layouts(files: DataFrame) -> DataFrame:
     A month column is its `position` in the header, from 0, and its `yyyymm`.
     """
     header_line = recode("feed", {name: feed.header_line for name, feed in FEEDS.items()}, 1)
-    pattern = recode("feed", {name: feed.month_header for name, feed in FEEDS.items()}, MONTH_HEADER)
+    patterns = {name: feed.month_header for name, feed in FEEDS.items()}
+    pattern = recode("feed", patterns, MONTH_HEADER)
 
     def month_column(name: Column, position: Column) -> Column:
         month = F.replace(name, F.lit("."), F.lit("")).try_cast("int")
-        return F.when(F.regexp_like(name, pattern), _amount_column(position, month))
+        column = F.struct(position.alias("position"), month.alias("yyyymm"))
+        return F.when(F.regexp_like(name, pattern), column)
 
     return (
         files.withColumns({"lines": F.split(or_empty("body"), "\r?\n"), "header_line": header_line})
@@ -170,30 +174,32 @@ def data_lines(files: DataFrame, meanings: Sequence[str], *, trimmed: bool = Fal
     A cell that the line, the file or the feed lacks reads as ''. Files of different feeds may
     be mixed.
     """
-    meanings = [*meanings, "month"]
-    single_amount = F.array(_amount_column(_position_of("amount"), F.lit(None).cast("int")))
-    is_wide = F.col("feed").isin([n for n, feed in FEEDS.items() if "amount" not in feed.headers])
-    identity = ("export_id", "territory_id", "feed")
-    lines = (
+    meanings = ["amount", "month", *meanings]
+    # Of each meaning in turn: null if the feed has no such column, -1 if this file lacks it.
+    headers = {name: list(map(feed.headers.get, meanings)) for name, feed in FEEDS.items()}
+    positions = F.transform(recode("feed", headers), lambda name: position_of("header", name))
+    amount_columns = """CASE WHEN positions[0] IS NULL THEN month_columns
+        ELSE array(named_struct('position', positions[0], 'yyyymm', NULL)) END"""
+    text = "trim({})" if trimmed else "{}"
+    return (
         file_layouts(files)
-        .select(
-            *identity,
-            "header_line",
-            "header",
-            "lines",
-            F.when(is_wide, F.col("month_columns")).otherwise(single_amount).alias("amount_columns"),
-            F.struct(*(_position_of(name).alias(name) for name in meanings)).alias("positions"),
-        )
+        .withColumn("positions", positions)
         .select("*", F.posexplode_outer("lines").alias("offset", "line"))
-        .where(F.col("line") != "")
+        .where("line <> ''")
         .withColumn("cells", F.split("line", "\t"))
-    )
-    texts = {name: or_empty(F.get("cells", F.col("positions")[name])) for name in meanings}
-    return lines.select(
-        *identity,
-        (F.col("header_line") + F.col("offset") + 1).alias("line_no"),
-        *((F.trim(text) if trimmed else text).alias(name) for name, text in texts.items()),
-        *("header", "cells", "amount_columns"),
+        .selectExpr(
+            "export_id",
+            "territory_id",
+            "feed",
+            "header_line + offset + 1 AS line_no",
+            *(
+                text.format(f"coalesce(get(cells, positions[{index}]), '')") + f" AS {meaning}"
+                for index, meaning in enumerate(meanings[1:], 1)
+            ),
+            "header",
+            "cells",
+            f"{amount_columns} AS amount_columns",
+        )
     )
 
 
@@ -216,13 +222,3 @@ def amount_cells(lines: DataFrame) -> DataFrame:
         .withColumn("amount", local_number("raw_text"))
         .drop("header", "cells", "amount_columns", "position", "month")
     )
-
-
-def _position_of(meaning: str) -> Column:
-    """Where the file keeps a meaning; null or negative if it doesn't have it."""
-    headers = {name: feed.headers[meaning] for name, feed in FEEDS.items() if meaning in feed.headers}
-    return (F.array_position("header", recode("feed", headers)) - 1).cast("int")
-
-
-def _amount_column(position: Column, month: Column) -> Column:
-    return F.struct(position.alias("position"), month.alias("yyyymm"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from planfold.functions.months import parse_month_label
 from planfold.functions.numbers import plain_number
-from planfold.functions.text import or_empty
+from planfold.functions.text import or_empty, position_of
 from planfold.operators.ranking import latest
 
 TAB_KEY = ("territory_id", "tab_name")
@@ -49,19 +49,28 @@ def parse_sheets(readable_pulls: DataFrame) -> DataFrame:
 
 
 def sheet_rows(sheets: DataFrame) -> DataFrame:
-    """One row per sheet row: its `row_index` from 0, its number `sheet_row` and its `cells`."""
-    return (
-        sheets.select("*", F.posexplode_outer("rows").alias("row_index", "row"))
-        .withColumns({"sheet_row": number_of_row(F.col("row")), "cells": cells_of(F.col("row"))})
-        .drop("rows", "row")
-    )
+    """One row per sheet row: its `row_index` from 0, its number `sheet_row` and its `cells`.
+
+    Cells are read before the rows are unrolled. Afterwards, every filter on a cell would be
+    pushed down with its own copy of that work.
+    """
+
+    def read(row: Column, index: Column) -> Column:
+        return F.struct(
+            index.alias("row_index"),
+            number_of_row(row).alias("sheet_row"),
+            cells_of(row).alias("cells"),
+        )
+
+    return sheets.select("*", F.inline(F.transform("rows", read))).drop("rows")
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per `cell`, with its `sheet_row` and `cell_key`."""
+    cells = F.transform_values("row", lambda _, value: _as_cell(value))
     return (
         sheets.withColumn("row", F.explode_outer("rows"))
-        .withColumn("sheet_row", number_of_row(F.col("row")))
+        .withColumns({"sheet_row": number_of_row(F.col("row")), "row": cells})
         .select("*", F.explode_outer("row").alias("cell_key", "cell"))
         .where(F.col("cell_key") != ROW_NUMBER)
         .drop("rows", "row")
@@ -83,29 +92,25 @@ def number_of_row(row: Column) -> Column:
 
 
 def cells_of(row: Column) -> Column:
-    return F.map_values(F.map_filter(row, lambda key, _: key != ROW_NUMBER))
+    """A parsed row's cells in column order, each as its `text` and whether it `is_text` in JSON."""
+    return F.transform(F.map_values(F.map_filter(row, lambda key, _: key != ROW_NUMBER)), _as_cell)
 
 
 def cell_text(cell: Column) -> Column:
     """A cell as text: null is '' and a whole number is its digits."""
-    return or_empty(cell.cast("string"))
-
-
-def is_text_cell(cell: Column) -> Column:
-    return F.schema_of_variant(cell) == "STRING"
+    return or_empty(cell["text"])
 
 
 def cell_number(cell: Column) -> Column:
     """A JSON number, or text that is a number with a decimal point or comma; else null."""
-    text = cell.cast("string")
-    with_exponent = F.when(text.contains("E") & ~is_text_cell(cell), text.try_cast("double"))
-    return F.coalesce(plain_number(text), with_exponent)
+    text = cell["text"]
+    return F.when(cell["is_text"], plain_number(text)).otherwise(text.try_cast("double"))
 
 
 def cell_label(cell: Column) -> Column:
     """A cell as a trimmed caption. A fractional number is a figure, never a caption."""
-    text = F.trim(cell.cast("string"))
-    return F.when(~text.contains(".") | is_text_cell(cell), text)
+    text = cell["text"]
+    return F.when(cell["is_text"] | ~text.contains("."), F.trim(text))
 
 
 def text_at(position: Column | int) -> Column:
@@ -127,11 +132,6 @@ def first_row_captions() -> Column:
     return captions(cells_of(F.get("rows", 0)))
 
 
-def position_of(names: Column | str, name: str) -> Column:
-    """Where a list of names first has `name`, from 0; negative if it doesn't."""
-    return (F.array_position(names, name) - 1).cast("int")
-
-
 def month_columns(
     names: Column | str, read_month: Callable[[Column], Column] = parse_month_label
 ) -> Column:
@@ -147,3 +147,8 @@ def carried_down(value: Column) -> Column:
     """The last non-null value at or above a sheet row: how headers apply to the rows below."""
     above = Window.partitionBy(*TAB_KEY).orderBy("row_index")
     return F.last(value, ignorenulls=True).over(above.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _as_cell(value: Column) -> Column:
+    is_text = F.schema_of_variant(value) == "STRING"
+    return F.struct(value.cast("string").alias("text"), is_text.alias("is_text"))

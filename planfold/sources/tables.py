@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planfold.sources.landing import LANDED_TABLES, landed_files
 from planfold.storage import Location
 
 # Where a job finds its input: a folder with one `<table>.parquet` file or directory per table,
-# or the tables themselves by name, for instance from a catalog.
-Source = str | Mapping[str, DataFrame]
+# or the tables themselves by name, for instance from a catalog. In a folder, exports and pulls
+# may also lie as the delivered files (see `landing`).
+type Source = str | Mapping[str, DataFrame]
 
 # `unit_economics` is absent on purpose: its metric columns come and go, and a fixed list would
 # silently leave a new one out of the P&L.
@@ -53,6 +55,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
         return source[name]
+    if _is_landed(spark, source, name):
+        return landed_files(spark.read, f"{source}/{name}", name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.option("mergeSchema", True).parquet(f"{source}/{name}.parquet")
 
@@ -61,9 +65,17 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of a table as they land. The schema is declared when the stream starts."""
-    reader = spark.readStream.schema(SCHEMAS.get(name) or read_table(spark, folder, name).schema)
+    # By default, a file stream passes over files that are a week older than its newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_landed(spark, folder, name):
+        return landed_files(reader, f"{folder}/{name}", name)
+    reader = reader.schema(SCHEMAS.get(name) or read_table(spark, folder, name).schema)
     table = Location(spark, f"{folder}/{name}.parquet")
     # A file stream takes a directory or a pattern, so a lone file is named by a pattern.
     return reader.parquet(table.path if table.is_folder() else f"{folder}/{{{name}.parquet}}")
+
+
+def _is_landed(spark: SparkSession, folder: str, name: str) -> bool:
+    return name in LANDED_TABLES and Location(spark, f"{folder}/{name}").exists()

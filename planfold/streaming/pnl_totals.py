@@ -43,7 +43,8 @@ def pnl_totals_stream(
 
     def apply_batch(cells: DataFrame, batch_id: int) -> None:
         sums = cells.groupBy(*KEYS, "metric_no").agg(money_sum().alias("amount"))
-        add_once(totals, classify_fields(sums.withColumn("field_name", field_name), mapping), batch_id)
+        classified = classify_fields(sums.withColumn("field_name", field_name), mapping)
+        add_once(totals, classified, batch_id)
 
     process_landed(unpivot_sparse(operations, KEYS, fields), folder, apply_batch)
     return totals.read(schema=TOTALS_SCHEMA).where("amount <> 0")

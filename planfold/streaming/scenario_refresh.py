@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planfold.functions.numbers import MONEY, money, money_sum
-from planfold.functions.text import recode
+from planfold.functions.columns import recode
+from planfold.functions.numbers import MONEY, money_sum
 from planfold.operators.lookups import Vocabulary
 from planfold.operators.ranking import latest
 from planfold.plans.scenarios.store import (
@@ -64,10 +64,11 @@ class RefreshedStore:
         if not parts:
             return
         stored = self.read(parts)
-        new = base_scenario_rows(files, vocabulary, first_month).withColumn("amount", money("amount"))
-        rows = new.select(stored.columns).unionByName(stored.join(files, SLOT, "left_anti"))
+        new = base_scenario_rows(files, vocabulary, first_month).select(stored.columns)
+        rows = stored.join(files, SLOT, "left_anti").unionByName(new)
         self._rows.replace(rows, parts=parts, notes={"buckets": self._buckets})
-        self._applied.replace(latest(files.select(applied.columns).union(applied), SLOT, FILE_ORDER))
+        now_applied = applied.union(files.select(applied.columns))
+        self._applied.replace(latest(now_applied, SLOT, FILE_ORDER))
 
 
 def scenario_refresh_stream(
