@@ -4,26 +4,28 @@ from pathlib import Path
 import pytest
 
 from planfold.session import build_session
+from tests.support.tables import Tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    """A folder with all the input tables at a moderate size."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture(scope="session")
-def sample(data_dir) -> str:
-    return str(data_dir / "sf0.01")
+@pytest.fixture
+def tables(spark, tmp_path) -> Tables:
+    return Tables(tmp_path / "source")
 
 
-@pytest.fixture(scope="session")
-def small_sample(data_dir) -> str:
-    return str(data_dir / "sf0.001")
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "target")
