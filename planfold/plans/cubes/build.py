@@ -17,11 +17,11 @@ from planfold.plans.cubes.cells import (
     versions_of,
 )
 from planfold.plans.cubes.series import cube_series, nest_series
-from planfold.sinks.counts import RunFigures
 from planfold.sinks.published import JSON, PublishedTable
 from planfold.sources.documents import GRAINS, SERIES_KEY, document_series, is_readable
 from planfold.sources.exports import VOLUME_MEASURE, amount_cells, current_files, data_lines
 from planfold.sources.tables import SCHEMAS, Source, read_table
+from planfold.storage import output_folder
 
 # Business units that the forecasts name differently from the actuals.
 FORECAST_BU_NAMES = {"QR": "QR SELLERS"}
@@ -40,25 +40,29 @@ def scenario_cube_build(
 ) -> DataFrame:
     """Publish each territory's scenario cube of 24-month series at ten grains as a JSON document.
 
-    The actual months of each forecast are spliced in, so that it shows a full year. The keys
-    found per scenario and grain are logged and kept in the manifest. Returns the series.
+    The actual months of each forecast are spliced in, so that it shows a full year. The
+    documents go to `<target>/documents`, and the keys found per scenario and grain, for a look
+    at stray spellings, to `<target>/keys`. Returns the published series.
     """
+    folder = output_folder(spark, target)
     exports, aliases = (read_table(spark, source, name) for name in ("export_files", "dim_aliases"))
     actuals = lend_to_forecasts(actual_cells(exports, aliases, year, last_closed_month), year)
     cells = actuals.unionByName(version_cells(exports, aliases, year))
-    figures = RunFigures()
-    series = figures.measure(
-        cube_series(cells, list(GRAINS), cube_months(year)), {"keys": _keys_found()}
-    )
     months = constant(cube_months(year))
     body = F.struct(
         months.cast("array<string>").alias("months"),
         F.transform(months, short_label).alias("labels"),
         gather_map("scenario", "grains").alias("scenarios"),
     )
-    documents = nest_series(series, list(GRAINS)).groupBy("territory_id").agg(body.alias("body"))
-    table = PublishedTable(spark, target, JSON).replace(documents, figures=figures)
-    return document_series(read_documents(table), "bigint").select(*SERIES_KEY, "amounts")
+    scenarios = nest_series(cube_series(cells, list(GRAINS), cube_months(year)), list(GRAINS))
+    table = PublishedTable(spark, f"{folder}/documents", JSON)
+    table.replace(scenarios.groupBy("territory_id").agg(body.alias("body")))
+
+    series = document_series(read_documents(table), "bigint").select(*SERIES_KEY, "amounts")
+    territories = F.count("*").alias("territory_count")
+    keys = series.groupBy("scenario", "grain", "key1", "key2").agg(territories)
+    PublishedTable(spark, f"{folder}/keys", JSON).replace(keys)
+    return series
 
 
 def cube_scenario_refresh(
@@ -71,12 +75,12 @@ def cube_scenario_refresh(
 ) -> DataFrame:
     """Rebuild one forecast from its newest export and replace it inside the cube documents.
 
-    Everything else in a document is carried over as it is, known to this job or not. A `target`
-    without documents starts from the readable ones of `cube_documents`. Returns the series
-    that have at most one key.
+    Everything else in a document is carried over as it is, known to this job or not. If
+    `<target>/documents` is still empty, it starts from the readable ones of `cube_documents`.
+    Returns the series that have at most one key.
     """
     exports, aliases = (read_table(spark, source, name) for name in ("export_files", "dim_aliases"))
-    table = PublishedTable(spark, target, JSON)
+    table = PublishedTable(spark, f"{output_folder(spark, target)}/documents", JSON)
     stored = read_documents(table) if table.exists else read_table(spark, source, "cube_documents")
     cells = revision_cells(exports, aliases, year).withColumn("scenario", F.lit(scenario))
     series = cube_series(cells, SINGLE_KEY_GRAINS, cube_months(year))
@@ -132,9 +136,3 @@ def revision_cells(exports: DataFrame, aliases: DataFrame, year: int) -> DataFra
 def _with_member(members: Column, name: str, value: Column) -> Column:
     others = F.map_filter(members, lambda key, _: key != name)
     return F.map_concat(others, F.create_map(F.lit(name), F.to_variant_object(value)))
-
-
-def _keys_found() -> Column:
-    """Keys are names from the planning vocabulary, so their number doesn't grow with the data."""
-    keys = (F.nullif(key, F.lit("")) for key in ("key1", "key2"))
-    return F.sort_array(F.collect_set(F.concat_ws("/", "scenario", "grain", *keys)))

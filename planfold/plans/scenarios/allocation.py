@@ -71,12 +71,12 @@ def _fit(territories: DataFrame, sweeps: int) -> DataFrame:
         "row_targets": F.col("channels.target"),
         "column_targets": scaled_to(F.col("methods.target"), F.col("channels.target")),
     }
-    amounts = fit_row(F.get("rows", "row_no"), F.col("factors"), F.col("planned.target"))
+    amounts = fit_row(F.col("row"), F.col("factors"), F.col("planned.target"))
     by_method = F.map_from_arrays("methods.pay_method", amounts)
     each_method = F.explode(by_method).alias("pay_method", "amount")
     return (
         territories.withColumns(matrix)
         .withColumn("factors", fitted_column_factors(*map(F.col, matrix), sweeps))
-        .select("*", F.posexplode("channels").alias("row_no", "planned"))
+        .select("*", F.inline(F.arrays_zip("channels", "rows")).alias("planned", "row"))
         .select("territory_id", "planned.channel", each_method)
     )

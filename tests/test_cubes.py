@@ -8,7 +8,7 @@ from planfold.plans.cubes.build import SINGLE_KEY_GRAINS, cube_scenario_refresh,
 from planfold.plans.cubes.readback import cube_document_check, cube_document_explode
 from planfold.sinks.published import PublishedTable
 from tests.support.compare import assert_meets_spec, assert_same_rows
-from tests.support.outputs import json_records, manifest
+from tests.support.outputs import json_records
 from tests.support.tables import alias, export
 
 DOCUMENT = {
@@ -40,14 +40,15 @@ def test_a_cube_splices_actuals_and_nests_its_grains(spark, tables, target):
     series = scenario_cube_build(spark, tables.path, target)
     assert_meets_spec(series, "scenario_cube_build", tables.path)
 
-    (record,) = json_records(target)
+    (record,) = json_records(f"{target}/documents")
     document = record["body"]
     assert (document["months"][14], document["labels"][14]) == ("202603", "03/26")
     forecast = document["scenarios"]["f39"]
     assert forecast["total"][14:16] == [2, 7]
     assert forecast["by_bu_by_seg"] == {"QR SELLERS": {"SMB": [0] * 14 + [2] + [0] * 9}}
     assert document["scenarios"]["actual"]["by_bu"]["QR"][14:16] == [2, 4]
-    assert "f48/by_bu/QR SELLERS" in manifest(target)["keys"]
+    keys = [tuple(key.values()) for key in json_records(f"{target}/keys")]
+    assert ("f48", "by_bu", "QR SELLERS", "", 1) in keys
 
 
 def test_a_refresh_changes_one_scenario_and_nothing_else(spark, documents, target):
@@ -71,8 +72,8 @@ def test_a_refresh_changes_one_scenario_and_nothing_else(spark, documents, targe
     }
     for _ in range(2):
         series = cube_scenario_refresh(spark, documents.path, target)
-        written = {record["territory_id"]: record["body"] for record in json_records(target)}
-        assert written == expected
+        written = json_records(f"{target}/documents")
+        assert {record["territory_id"]: record["body"] for record in written} == expected
     assert_meets_spec(series, "cube_scenario_refresh", documents.path)
 
 
