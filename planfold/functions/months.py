@@ -118,9 +118,12 @@ def parse_month_label(text: ColumnOrName) -> Column:
 
 def parse_any_month(text: ColumnOrName, year: int) -> Column:
     """For tabs of unknown make: a month label, '2025-01', 'Feb-25', 'fev/25' or a bare name."""
-    label = F.regexp_replace(F.trim(text), r"\A(\d{4})-(\d\d)\z", "$1$2")
+    text = F.trim(text)
+    label = F.regexp_replace(text, r"\A(\d{4})-(\d\d)\z", "$1$2")
     label = F.regexp_replace(label, r"\A(\p{L}{3})[-/](?:20)?(\d\d)\z", "$1 $2")
-    return F.coalesce(parse_month_label(label), parse_month_name(text, year))
+    month = F.coalesce(parse_month_label(label), parse_month_name(text, year))
+    # Most cells are figures, which this one test turns away.
+    return F.when(text.rlike(r"\A(20|\p{L})"), month)
 
 
 def short_label(month: ColumnOrName) -> Column:

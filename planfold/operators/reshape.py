@@ -1,8 +1,6 @@
 """Moving between wide, long and gap-free shapes."""
 
-import math
 import operator
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -12,9 +10,6 @@ from pyspark.sql import functions as F
 from planfold.functions.columns import ColumnOrName, constant
 from planfold.functions.months import MONTH_NUMBERS, month_number
 
-# Wider scans lose columnar batches, and their generated code outgrows what the JVM compiles.
-METRICS_PER_SCAN = 44
-
 MONTH_COLUMNS = tuple(f"m{number:02}" for number in MONTH_NUMBERS)
 
 
@@ -34,43 +29,6 @@ def gather_map(key: ColumnOrName, value: ColumnOrName, where: Column | None = No
     return F.map_from_entries(F.collect_list(entry if where is None else F.when(where, entry)))
 
 
-def unpivot_sparse(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """One row per non-null metric cell: the keys, `metric_no` and `amount`.
-
-    `metric_no` stands for the column's name, which `metric_name` gives back, so that
-    aggregating hashes a number per cell. When most cells are null this is several times
-    cheaper than one sum per column, which touches every running total for every row.
-    Each metric column is read once, together with others of its type.
-    """
-    scans, first_no = [], 0
-    for group in _scan_groups(frame, metrics):
-        cells = ", ".join("`{}`".format(name.replace("`", "``")) for name in group)
-        scans.append(
-            frame.selectExpr(*keys, f"posexplode(array({cells})) AS (place, amount)")
-            .where("amount IS NOT NULL")
-            .selectExpr(*keys, f"place + {first_no} AS metric_no", "amount")
-        )
-        first_no += len(group)
-    return reduce(DataFrame.union, scans)
-
-
-def metric_name(frame: DataFrame, metrics: Sequence[str]) -> Column:
-    """The column name behind the `metric_no` of `unpivot_sparse` with the same arguments."""
-    names = [name for group in _scan_groups(frame, metrics) for name in group]
-    return F.get(constant(names), "metric_no")
-
-
-def _scan_groups(frame: DataFrame, metrics: Sequence[str]) -> list[list[str]]:
-    types, by_type = dict(frame.dtypes), defaultdict(list)
-    for name in metrics:
-        by_type[types[name]].append(name)
-    groups = []
-    for names in by_type.values():
-        size = math.ceil(len(names) / math.ceil(len(names) / METRICS_PER_SCAN))
-        groups += [names[start : start + size] for start in range(0, len(names), size)]
-    return groups
-
-
 def densify(frame: DataFrame, keys: Sequence[str], axes: Mapping[str, Sequence]) -> DataFrame:
     """Give every key one row for each point of a fixed grid, such as a calendar.
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planfold.functions.columns import constant
-from planfold.functions.numbers import or_zero
 from planfold.operators.reshape import gather_map
 from planfold.sources.documents import GRAINS, SERIES_KEY
 
@@ -20,8 +19,8 @@ def cube_series(cells: DataFrame, grains: Sequence[str], months: Sequence[int])
     """
     dimensions = dict.fromkeys(name for grain in grains for name in GRAINS[grain])
     line = ("territory_id", "scenario", *dimensions)
-    amounts = ", ".join(f"bround(sum(amounts[{index}]))" for index in range(len(months)))
-    by_position = F.transform(constant(months), lambda m: or_zero(F.try_element_at("by_month", m)))
+    amounts = ", ".join(_whole_sum(f"amounts[{index}]") for index in range(len(months)))
+    by_position = F.transform(constant(months), lambda month: F.try_element_at("by_month", month))
     return (
         cells.groupBy(*line, "yyyymm")
         .agg(F.sum("amount").alias("amount"))
@@ -31,7 +30,7 @@ def cube_series(cells: DataFrame, grains: Sequence[str], months: Sequence[int])
         .selectExpr("*", f"inline(array({', '.join(map(_series_of_line, grains))}))")
         .where("has_keys")
         .groupBy(*SERIES_KEY)
-        .agg(F.expr(f"CAST(array({amounts}) AS array<bigint>) AS amounts"))
+        .agg(F.expr(f"array({amounts}) AS amounts"))
         .where("grain = 'total' OR array_min(amounts) <> 0 OR array_max(amounts) <> 0")
     )
 
@@ -49,6 +48,11 @@ def nest_series(series: DataFrame, grains: Sequence[str]) -> DataFrame:
     return nested.select("territory_id", "scenario", F.struct(*members).alias("grains"))
 
 
+def _whole_sum(amount: str) -> str:
+    """SQL for a rounded sum. The filter spares the decimal arithmetic for the many empty months."""
+    return f"coalesce(bigint(bround(sum({amount}) FILTER (WHERE {amount} IS NOT NULL))), 0)"
+
+
 def _series_of_line(grain: str) -> str:
     """SQL for the series that a line counts in at a grain, provided that it `has_keys`."""
     key1, key2, *_ = [*GRAINS[grain], "''", "''"]

@@ -10,6 +10,7 @@ from planfold.errors import DataQualityError
 from planfold.functions.columns import first_match
 from planfold.functions.numbers import money_sum, money_total, or_zero
 from planfold.operators.reshape import union_all
+from planfold.operators.sparse import aggregate_sparse
 from planfold.plans.pnl.cube import read_cube, slug_totals
 from planfold.plans.pnl.fields import (
     DEVICE_SALES,
@@ -17,7 +18,6 @@ from planfold.plans.pnl.fields import (
     dated,
     declared_fields,
     field_names,
-    field_totals,
 )
 from planfold.plans.pnl.mapping import CONTROL, CUBE_MAP, FIELD_MAP, read_mapping
 from planfold.sources.tables import Source, read_table
@@ -56,11 +56,10 @@ def require_same_totals(found: DataFrame, reported: DataFrame) -> None:
 
 def _source_fields(operations: DataFrame, cube: DataFrame) -> DataFrame:
     """Count and sum every field and category, including columns without a single value."""
-    totals = field_totals(apply_splits(operations), [], field_names(operations))
+    measures = (money_sum().alias("amount"), F.count("amount").alias("value_count"))
+    totals = aggregate_sparse(apply_splits(operations), [], field_names(operations), *measures)
     fields = union_all([totals, declared_fields(operations)])
-    slugs = cube.groupBy(F.col("pnl_slug").alias("field_name")).agg(
-        money_sum().alias("amount"), F.count("amount").alias("value_count")
-    )
+    slugs = cube.groupBy(F.col("pnl_slug").alias("field_name")).agg(*measures)
     return (
         fields.withColumn("map_name", F.lit(FIELD_MAP))
         .unionByName(slugs.withColumn("map_name", F.lit(CUBE_MAP)))

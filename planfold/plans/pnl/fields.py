@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planfold.functions.numbers import money_sum
-from planfold.operators.reshape import each_of, metric_name, unpivot_sparse
+from planfold.operators.reshape import each_of
+from planfold.operators.sparse import aggregate_sparse
 
 METRIC_SUFFIX = "_amt"
 DIMENSIONS = ("period_code", "site_id", "bu", "sub_bu", "product")
@@ -71,19 +72,10 @@ def apply_splits(operations: DataFrame) -> DataFrame:
     return operations.withColumns(columns)
 
 
-def field_totals(operations: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The `amount` and `value_count` of each field that has values, per key.
+def nonzero_totals(operations: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The `amount` of each field per key, unless it has cancelled out.
 
     Only the columns named are read, and only partial sums are shuffled.
     """
-    return (
-        unpivot_sparse(operations, keys, fields)
-        .groupBy(*keys, "metric_no")
-        .agg(money_sum().alias("amount"), F.count("*").alias("value_count"))
-        .select(*keys, metric_name(operations, fields).alias("field_name"), "amount", "value_count")
-    )
-
-
-def nonzero_totals(operations: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The field totals that make a P&L row: those that haven't cancelled out."""
-    return field_totals(operations, keys, fields).where("amount <> 0").drop("value_count")
+    totals = aggregate_sparse(operations, keys, fields, money_sum().alias("amount"))
+    return totals.where("amount <> 0")

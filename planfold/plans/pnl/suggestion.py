@@ -7,7 +7,7 @@ from planfold.functions.columns import first_match
 from planfold.functions.numbers import or_zero
 from planfold.operators.lookups import broadcast_if_small
 from planfold.operators.ranking import top_per_group
-from planfold.operators.reshape import metric_name, unpivot_sparse
+from planfold.operators.sparse import aggregate_sparse
 from planfold.plans.pnl.fields import apply_splits, declared_fields, field_names
 from planfold.plans.pnl.mapping import (
     CUBE_MAP,
@@ -50,19 +50,13 @@ def pnl_line_suggestion(spark: SparkSession, source: Source) -> DataFrame:
 
 def field_behaviour(operations: DataFrame, cube: DataFrame) -> DataFrame:
     """Per field of both sources, the `positive_share` and mean `magnitude` of its values."""
-    names = field_names(operations)
-    operations, amount = apply_splits(operations), F.col("amount").cast("double")
+    amount = F.col("amount").cast("double")
     behaviour = (
         F.avg(F.when(amount != 0, (amount > 0).cast("double"))).alias("positive_share"),
         F.avg(F.log10(F.abs(amount))).alias("magnitude"),
     )
-    measured = (
-        unpivot_sparse(operations, [], names)
-        .groupBy("metric_no")
-        .agg(*behaviour)
-        .withColumn("field_name", metric_name(operations, names))
-    )
-    fields = declared_fields(operations).join(measured, "field_name", "left").drop("metric_no")
+    measured = aggregate_sparse(apply_splits(operations), [], field_names(operations), *behaviour)
+    fields = declared_fields(operations).join(measured, "field_name", "left")
     slugs = cube.dropna(subset="pnl_slug").groupBy(F.col("pnl_slug").alias("field_name"))
     return fields.withColumn("map_name", F.lit(FIELD_MAP)).unionByName(
         slugs.agg(*behaviour).withColumn("map_name", F.lit(CUBE_MAP))

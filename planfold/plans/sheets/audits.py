@@ -15,8 +15,9 @@ from planfold.operators.ranking import top_per_group
 from planfold.sources.sheets import (
     PULL_ORDER,
     TAB_KEY,
-    cell_label,
+    captions,
     cell_number,
+    cells_of,
     current_sheets,
     is_readable,
     parse_sheets,
@@ -53,12 +54,12 @@ def sheet_cell_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 def month_label_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Collect every way in which the current tabs spell a month, and tie each to the calendar."""
-    cells = sheet_cells(current_sheets(read_table(spark, source, "sheet_pulls")))
-    texts = F.array(F.trim("cell_key"), cell_label(F.col("cell")))
+    sheets = current_sheets(read_table(spark, source, "sheet_pulls"))
+    in_cells = F.flatten(F.transform("rows", lambda row: captions(cells_of(row))))
+    distinct_texts = F.array_union(F.transform("keys", lambda key: F.trim(key)), in_cells)
     return (
-        cells.select(*TAB_KEY, F.explode(texts).alias("label"))
+        sheets.select("tab_name", F.explode(distinct_texts).alias("label"))
         .where(is_month_label("label"))
-        .distinct()
         .groupBy("tab_name", "label")
         .agg(F.count("*").alias("territory_count"))
         .withColumn("yyyymm", parse_month_label("label"))

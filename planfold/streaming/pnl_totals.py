@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planfold.defaults import PNL_FIRST_DATE, PNL_LAST_DATE
 from planfold.functions.numbers import MONEY, money_sum
-from planfold.operators.reshape import metric_name, unpivot_sparse
+from planfold.operators.sparse import unpivot_sparse
 from planfold.plans.pnl.fields import apply_splits, dated, field_names
 from planfold.plans.pnl.mapping import FIELD_MAP, classify_fields, read_mapping
 from planfold.sinks.published import PublishedTable
@@ -37,16 +37,14 @@ def pnl_totals_stream(
     mapping = read_mapping(spark, source, FIELD_MAP)
     totals = PublishedTable(spark, f"{folder}/totals")
     operations = stream_table(spark, source, "unit_economics", files_per_batch)
-    fields = field_names(operations)
-    operations = apply_splits(dated(operations, first_date, last_date))
-    field_name = metric_name(operations, fields)
+    operations = dated(operations, first_date, last_date)
 
-    def apply_batch(cells: DataFrame, batch_id: int) -> None:
-        sums = cells.groupBy(*KEYS, "metric_no").agg(money_sum().alias("amount"))
-        classified = classify_fields(sums.withColumn("field_name", field_name), mapping)
-        add_once(totals, classified, batch_id)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*KEYS, "field_name").agg(money_sum().alias("amount"))
+        add_once(totals, classify_fields(sums, mapping), batch_id)
 
-    process_landed(unpivot_sparse(operations, KEYS, fields), folder, apply_batch)
+    cells = unpivot_sparse(apply_splits(operations), KEYS, field_names(operations))
+    process_landed(cells, folder, apply_batch)
     return totals.read(schema=TOTALS_SCHEMA).where("amount <> 0")
 
 

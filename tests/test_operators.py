@@ -9,7 +9,8 @@ from planfold.operators.grouping import drill_down
 from planfold.operators.lookups import Vocabulary, broadcast_if_small
 from planfold.operators.periods import months_earlier
 from planfold.operators.ranking import latest, top_overall
-from planfold.operators.reshape import densify, metric_name, unpivot_sparse
+from planfold.operators.reshape import densify
+from planfold.operators.sparse import aggregate_sparse, unpivot_sparse
 from planfold.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.outputs import physical_plan
@@ -23,10 +24,12 @@ def test_sparse_unpivot_keeps_every_cell_across_scans(spark):
         "id",
         *(f"CAST(IF({n} % 3 = id, {n}, NULL) AS {types[n]}) AS `m {n}`" for n in range(100)),
     )
-    cells = unpivot_sparse(frame, ["id"], metrics)
     assert_same_rows(
-        cells.select("id", metric_name(frame, metrics), "amount"),
-        [(n % 3, f"m {n}", n) for n in range(100)],
+        unpivot_sparse(frame, ["id"], metrics), [(f"m {n}", n % 3, n) for n in range(100)]
+    )
+    assert_same_rows(
+        aggregate_sparse(frame.union(frame), [], metrics, F.sum("amount")),
+        [(f"m {n}", 2 * n) for n in range(100)],
     )
 
 
