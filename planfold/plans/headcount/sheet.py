@@ -9,12 +9,13 @@ from planfold.defaults import PLAN_YEAR
 from planfold.functions.columns import constant
 from planfold.functions.months import MONTH_NUMBERS, month_number, year_of
 from planfold.functions.numbers import or_zero, round_half_up, sum_where
-from planfold.functions.text import or_empty
 from planfold.operators.reshape import gather_map
 from planfold.sinks.published import PublishedTable
 from planfold.sources.sheets import (
+    captions,
+    cell_text,
     current_sheets,
-    first_row_captions,
+    first_row_cells,
     month_cells,
     month_columns,
     sheet_rows,
@@ -42,13 +43,15 @@ def sheet_heads(pulls: DataFrame, years: Sequence[int], by: Sequence[str]) -> Da
     """
     sheets = (
         current_sheets(pulls, *(f"headcount_{year}" for year in years))
-        .withColumn("names", first_row_captions())
+        .withColumn("header", first_row_cells())
+        .withColumn("header_start", F.upper(F.trim(cell_text(F.get("header", 0)))))
+        .withColumn("names", captions("header"))
         .withColumn("months", month_columns("names"))
     )
     scenario, is_plan = F.upper(text_at(0)), F.col("is_plan")
     rows = (
         sheet_rows(sheets)
-        .where(scenario != F.upper(or_empty(F.get("names", 0))))
+        .where(scenario != F.col("header_start"))
         .withColumns({name: text_under(header, "names") for name, header in POST_HEADERS.items()})
         .withColumn("is_plan", scenario.isin(*PLAN_WORDS))
         .where("channel <> '' OR job_title <> ''")

@@ -1,6 +1,7 @@
 -- uses: cube_rows
 WITH by_basis AS (
-    SELECT *, unnest(['ACCOUNTING', 'ECONOMIC']) AS reported FROM cube_rows
+    SELECT * REPLACE (coalesce(amount, 0) AS amount), unnest(['ACCOUNTING', 'ECONOMIC']) AS reported
+    FROM cube_rows
 ), by_margin AS (
     SELECT *, unnest(['A', 'B', 'C', 'D', 'E', 'F']) AS margin FROM by_basis
 ), counted AS (

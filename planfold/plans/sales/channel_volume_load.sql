@@ -9,7 +9,7 @@ WITH cells AS (
 )
 SELECT c.territory_id, if(s.trimmed = 'ANOMES', 'plan', 'actual') AS scenario,
        upper(c.row_texts[1]) AS channel, c.row_texts[2] AS lifecycle, h.cell_month AS yyyymm,
-       last(c.cell_number ORDER BY c.sheet_row) AS amount
+       last(c.cell_number ORDER BY c.sheet_row, c.column_no) AS amount
 FROM cells c
 JOIN cells s ON s.pull_id = c.pull_id AND s.sheet_row = c.section_row AND s.column_no = 3
 JOIN cells h ON h.pull_id = c.pull_id AND h.sheet_row = c.header_row AND h.column_no = c.column_no

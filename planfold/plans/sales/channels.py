@@ -48,10 +48,11 @@ def channel_volume(pulls: DataFrame) -> DataFrame:
         .where(F.col("scenario").isin(*SCENARIO_OF_SECTION.values()))
         .where(~is_header & (F.col("channel") != "") & F.col("lifecycle").isin(*LIFECYCLES))
     )
+    reading_order = F.col("row_index") * F.size("keys") + F.col("position")
     return (
         month_cells(rows)
         .groupBy("territory_id", "scenario", "channel", "lifecycle", "yyyymm")
-        .agg(F.max_by("amount", "row_index").alias("amount"))
+        .agg(F.max_by("amount", reading_order).alias("amount"))
     )
 
 

@@ -18,8 +18,9 @@ from planfold.plans.sheets.publish import (
 )
 from planfold.sinks.published import PublishedTable
 from planfold.sources.sheets import (
+    captions,
     current_sheets,
-    first_row_captions,
+    first_row_cells,
     month_cells,
     month_columns,
     sheet_rows,
@@ -39,7 +40,7 @@ def device_cells(sheets: DataFrame) -> DataFrame:
     The plan names its months in the keys; the actuals and forecasts name theirs in the first row.
     """
     is_plan = F.col("tab_name") == PLAN_TAB
-    header = F.when(is_plan, F.col("keys")).otherwise(first_row_captions())
+    header = F.when(is_plan, F.col("keys")).otherwise(captions(first_row_cells()))
     names = {
         name: F.upper(text_at(F.when(is_plan, position_of("keys", key)).otherwise(position)))
         for position, (name, key) in enumerate(PLAN_KEYS.items())

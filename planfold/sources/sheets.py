@@ -127,9 +127,9 @@ def captions(cells: Column | str) -> Column:
     return F.transform(cells, cell_label)
 
 
-def first_row_captions() -> Column:
-    """The column names of a sheet whose real header is its first row."""
-    return captions(cells_of(F.get("rows", 0)))
+def first_row_cells() -> Column:
+    """Where most tabs keep their real header, the keys being a title and filler."""
+    return cells_of(F.get("rows", 0))
 
 
 def month_columns(

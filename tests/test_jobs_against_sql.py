@@ -1,4 +1,4 @@
-"""Every job on the sample tables: its rows against its SQL statement, and the shape of its plan."""
+"""Every job on the sample plus odd rows: its result against its SQL, and the shape of its plan."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,7 @@ from planfold.catalog import all_jobs
 from planfold.sql_specs import has_spec, spec_sql
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.outputs import physical_plan
+from tests.support.roughen import write_rough_copy
 
 JOBS = all_jobs()
 SPECIFIED = [name for name in JOBS if has_spec(name)]
@@ -23,11 +24,18 @@ class Outcome:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, sample):
+def rough_sample(sample, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_copy(sample, folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, rough_sample):
     """The selected jobs, run a few at a time because small jobs spend most of it on planning."""
 
     def run(name: str) -> Outcome:
-        result = JOBS[name](spark, sample)
+        result = JOBS[name](spark, rough_sample)
         return Outcome(result.columns, result.collect(), physical_plan(result))
 
     tests = [item for item in request.session.items if item.module is request.module]
@@ -38,9 +46,9 @@ def outcomes(request, spark, sample):
 
 
 @pytest.mark.parametrize("job", SPECIFIED)
-def test_rows_equal_the_sql_statement(job, outcomes, sample):
+def test_rows_equal_the_sql_statement(job, outcomes, rough_sample):
     outcome = outcomes[job].result()
-    columns, rows = run_sql(sample, spec_sql(job))
+    columns, rows = run_sql(rough_sample, spec_sql(job))
     assert rows, "the sample should exercise every job"
     assert outcome.columns == columns
     assert_same_rows(outcome.rows, rows)

@@ -43,7 +43,9 @@ def channel_report(tables):
         ["SUM de TPV", "", "TIM_MONTH"],
         ["CANAL", "", 202603, 202601],
         ["INDICAÇÃO", "M0", 1, 1],
-        ["INDICAÇÃO", "M0", 25, ""],
+        ["INDICAÇÃO", "M0", 2, ""],
+        ["CANAL", "", 202603, "Mar 26"],
+        ["INDICAÇÃO", "M0", 99, 25],
     )
     tables.add("sheet_pulls", pull(1, "channel_volume", body))
     return tables.path
