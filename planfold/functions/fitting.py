@@ -15,14 +15,15 @@ def fitted_column_factors(
     """
     if sweeps < 1:
         raise ValueError("fitting needs at least one sweep")
-
-    def step(factors: Column, number: Column) -> Column:
-        return F.when(number % 2 == 1, _factors(columns, factors, column_targets)).otherwise(
-            _factors(rows, factors, row_targets)
-        )
-
+    sweep = F.array(
+        F.struct(columns.alias("lines"), column_targets.alias("targets")),
+        F.struct(rows.alias("lines"), row_targets.alias("targets")),
+    )
+    steps = F.slice(F.flatten(F.array_repeat(sweep, sweeps)), 1, 2 * sweeps - 1)
     unscaled = F.array_repeat(F.lit(1.0), F.size(rows)).cast("array<double>")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * sweeps - 1)), unscaled, step)
+    return F.aggregate(
+        steps, unscaled, lambda factors, step: _factors(step["lines"], factors, step["targets"])
+    )
 
 
 def fit_row(row: Column, column_factors: Column, target: Column) -> Column:

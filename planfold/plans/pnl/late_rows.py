@@ -30,16 +30,17 @@ def pnl_late_rows_merge(
 ) -> DataFrame:
     """Merge newly loaded rows into the stored P&L and list the figures that changed.
 
-    The table remembers up to which load time it is complete. If `target` holds no such table,
-    it is first built from the rows loaded before `cut_off`. A second run on the same input
-    finds nothing new and changes nothing.
+    The table remembers its dates and up to which load time it is complete. If `target` holds no
+    such table for these dates, it is first built from the rows loaded before `cut_off`, or before
+    the load time it had reached. A second run on the same input changes nothing.
     """
     operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
     mapping = read_mapping(spark, source, FIELD_MAP)
-    table = pnl_table(spark, target)
-    if "loaded_before" not in table.notes:
-        on_time = operations.where(F.col("loaded_at") < _load_time(cut_off.isoformat()))
-        table.replace(managerial_pnl(on_time, mapping), notes={"loaded_before": cut_off})
+    table, dates = pnl_table(spark, target), f"{first_date}/{last_date}"
+    if table.notes.get("dates") != dates:
+        notes = {"loaded_before": cut_off.isoformat(), **table.notes, "dates": dates}
+        on_time = operations.where(F.col("loaded_at") < _load_time(notes["loaded_before"]))
+        table.replace(managerial_pnl(on_time, mapping), notes=notes)
     return merge_late_rows(table, operations, mapping)
 
 
@@ -51,8 +52,8 @@ def merge_late_rows(table: PublishedTable, operations: DataFrame, mapping: DataF
     periods = {period or "" for period in newest_load}
     before = table.read(periods)
     if periods:
-        loaded_before = max(newest_load.values()) + timedelta(microseconds=1)
-        late = late.where(F.col("loaded_at") < _load_time(loaded_before.isoformat()))
+        loaded_before = (max(newest_load.values()) + timedelta(microseconds=1)).isoformat()
+        late = late.where(F.col("loaded_at") < _load_time(loaded_before))
         totals = (
             nonzero_totals(apply_splits(late), DIMENSIONS, field_names(late))
             .unionByName(before.select(*FIGURE_KEY, "amount"))

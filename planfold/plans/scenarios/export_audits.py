@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.functions.columns import first_match, named
+from planfold.functions.text import has_text
+from planfold.operators.ranking import latest
 from planfold.sinks.published import PublishedTable
-from planfold.sources.exports import amount_cells, current_files, data_lines, file_layouts
+from planfold.sources.exports import (
+    FILE_ORDER,
+    amount_cells,
+    current_files,
+    data_lines,
+    file_layouts,
+)
 from planfold.sources.tables import Source, read_table
 
 # A thousands mark is followed by exactly three digits. Any other dot was meant as a decimal point.
@@ -15,7 +23,7 @@ _SUSPECT_DOT = r"\.(?!\d{3}(?!\d))"
 def export_load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every delivered export: its months, lines and faults, and whether it is in use."""
     exports = read_table(spark, source, "export_files")
-    in_use = current_files(exports).select("export_id", F.lit(True).alias("is_current"))
+    identity = ("export_id", "territory_id", "feed")
     months, line_count = F.col("month_columns.yyyymm"), F.size("lines").cast("bigint")
     short = F.filter("lines", lambda line: F.size(F.split(line, "\t")) < F.size("header"))
     figures = {
@@ -26,15 +34,18 @@ def export_load_audit(spark: SparkSession, source: Source) -> DataFrame:
         "short_lines": F.size(short).cast("bigint"),
         "repeated_lines": line_count - F.size(F.array_distinct("lines")),
     }
-    # Files are profiled where they are read, so that no body is shuffled.
-    return (
+    # Files are profiled where they are read, so that each body is read once and never shuffled.
+    profiles = (
         file_layouts(exports)
         .withColumn("lines", F.array_remove("lines", ""))
-        .select("export_id", "territory_id", "feed", *named(figures))
+        .select(*identity, "exported_at", has_text("body").alias("usable"), *named(figures))
         .distinct()
-        .join(in_use, "export_id", "left")
+    )
+    newest = latest(profiles, ["territory_id", "feed"], ["usable", *FILE_ORDER])
+    return (
+        profiles.join(newest.selectExpr("export_id", "usable AS is_current"), "export_id", "left")
         .fillna({"is_current": False})
-        .select("export_id", "territory_id", "feed", "is_current", *figures)
+        .select(*identity, "is_current", *figures)
     )
 
 

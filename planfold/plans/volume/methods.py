@@ -11,6 +11,7 @@ from planfold.operators.ranking import top_overall
 from planfold.operators.reshape import each_of, gather_map
 from planfold.plans.volume.selection import Filters, read_method_volume, scenario_sum
 from planfold.sources.tables import Source, read_table
+from planfold.storage import checkpoint
 
 
 def method_same_period(
@@ -43,7 +44,7 @@ def method_mix_share(
     Every scenario lists every method that was ever used, so that the stacked bars line up.
     """
     display = Vocabulary(read_table(spark, source, "dim_aliases"), "display")
-    sums = (
+    sums = checkpoint(
         read_method_volume(spark, source, filters)
         .groupBy("scenario", "pay_method")
         .agg(money_sum(where=in_year("yyyymm", year)).alias("amount"))

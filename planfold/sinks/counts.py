@@ -7,7 +7,10 @@ from planfold.functions.columns import named
 
 
 class RunFigures:
-    """Named aggregates over intermediate frames, available once an action has run through them."""
+    """Named aggregates over intermediate frames, available once an action has run through them.
+
+    They are for reporting: before a shuffle, work that is redone for a lost executor counts again.
+    """
 
     def __init__(self) -> None:
         self._observed: list[tuple[Observation, list[str]]] = []

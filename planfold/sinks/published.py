@@ -49,10 +49,21 @@ def delimited(separator: str) -> FileFormat:
     )
 
 
+def _json_lines(*, with_nulls: bool) -> FileFormat:
+    """Times keep their microseconds, and a damaged line fails a read instead of turning null."""
+    return FileFormat(
+        "json",
+        {
+            "ignoreNullFields": str(not with_nulls).lower(),
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+            "mode": "FAILFAST",
+        },
+    )
+
+
 PARQUET = FileFormat("parquet")
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-JSON = FileFormat("json", {"ignoreNullFields": "false", **_MICROSECONDS})
-JSON_WITHOUT_NULLS = FileFormat("json", {"ignoreNullFields": "true", **_MICROSECONDS})
+JSON = _json_lines(with_nulls=True)
+JSON_WITHOUT_NULLS = _json_lines(with_nulls=False)
 
 
 class PublishedTable:
@@ -121,22 +132,24 @@ class PublishedTable:
         """Make `rows` the whole table, or just the named `parts`, which may thereby vanish.
 
         `notes` are committed together with the data, so a job can keep its progress in them.
+        Earlier notes describe earlier data, and so outlive only a replacement of parts.
         `figures` taken on the way to `rows` are logged and kept in the manifest.
         """
         figures = figures or RunFigures()
         written = self._write_release(rows, figures)
-        kept = {}
+        kept, kept_notes = {}, {}
         if parts is not None:
             replaced = set(parts)
             if stray := written.keys() - replaced:
                 raise ValueError(f"rows fall outside the parts being replaced: {sorted(stray)}")
             kept = {part: folder for part, folder in self.parts.items() if part not in replaced}
+            kept_notes = self.notes
         measured = figures.values()
         self._journal.append(
             {
                 "last_updated": datetime.now(UTC).isoformat(timespec="seconds"),
                 **measured,
-                "notes": {**self.notes, **(notes or {})},
+                "notes": {**kept_notes, **(notes or {})},
                 "format": self._format.name,
                 "options": dict(self._format.options),
                 "schema": rows.schema.toDDL(),
@@ -165,9 +178,8 @@ class PublishedTable:
         rows = figures.count(rows, "row_count")
         if self._ordered_by:
             rows = rows.sortWithinPartitions(*division, *self._ordered_by)
-        rows.write.save(
-            folder.path, self._format.name, partitionBy=division or None, **self._format.options
-        )
+        writer = rows.write.format(self._format.name).options(**self._format.options)
+        writer.save(folder.path, partitionBy=division or None)
         if not division:
             return {"": release}
         return {_part_name(name): f"{release}/{name}" for name in folder.names(f"{_PART}=*")}

@@ -58,3 +58,16 @@ def test_rows_equal_the_sql_statement(job, outcomes, rough_sample):
 def test_plan_has_no_cross_join_and_stays_in_the_jvm(job, outcomes):
     plan = outcomes[job].result().plan
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_every_window_is_partitioned(job, outcomes):
+    windows = re.findall(r"windowspecdefinition\(([^,]*),", outcomes[job].result().plan)
+    assert not [first for first in windows if re.search(" ASC | DESC |specifiedwindowframe", first)]
+
+
+@pytest.mark.parametrize("job", ["export_load_audit", "method_mix_share", "sheet_role_detection"])
+def test_input_that_is_used_twice_is_scanned_once(job, outcomes):
+    executed = re.findall(r"(?s)== Final Plan ==(.*?)== Initial Plan", outcomes[job].result().plan)
+    scans = re.findall(r"Scan \w+", "".join(executed))
+    assert scans == ["Scan parquet"] or set(scans) == {"Scan ExistingRDD"}, "reuse or checkpoint"

@@ -167,6 +167,21 @@ def test_late_rows_restate_only_their_periods_and_only_once(spark, books, target
     assert manifest(target) == merged
 
 
+def test_late_rows_count_once_after_a_rebuild_or_a_change_of_dates(spark, books, target):
+    def stored_after_merge(**options):
+        pnl_late_rows_merge(spark, books.path, target, **options)
+        return PublishedTable(spark, target).read().select("period_code", "amount")
+
+    days = ("2025-03-01", "2023-12-01")
+    books.add("unit_economics", *(operation(day, merchant_fee_amt=1) for day in days))
+    stored_after_merge()
+    books.add("unit_economics", operation("2025-03-02", "2026-08-01", merchant_fee_amt=10))
+    pnl_unit_economics(spark, books.path, target)
+    assert_same_rows(stored_after_merge(), [("202503", 11)])
+    widened = stored_after_merge(first_date=date(2023, 1, 1))
+    assert_same_rows(widened, [("202503", 11), ("202312", 1)])
+
+
 def test_off_cube_rows_have_the_columns_of_the_main_table(spark, sample):
     operations = read_table(spark, sample, "unit_economics")
     mapping = read_table(spark, sample, "pnl_mapping")
