@@ -49,11 +49,14 @@ def parse_options(job: Job, settings: Sequence[str]) -> dict[str, object]:
 def _parse_value(text: str, default: object) -> object:
     if isinstance(default, date):
         return type(default).fromisoformat(text)
-    if text.startswith(("[", "{")) or not isinstance(default, str | tuple):
+    if text.startswith(("[", "{")):
         return json.loads(text)
-    # One name on its own stands for a list of one.
-    is_name_list = isinstance(default, tuple) and all(isinstance(item, str) for item in default)
-    return [text] if is_name_list else text
+    if isinstance(default, tuple) and all(isinstance(item, str) for item in default):
+        # One name on its own stands for a list of one.
+        return [text] if text else []
+    if isinstance(default, str | tuple):
+        return text
+    return json.loads(text)
 
 
 def _as_typed(default: object) -> str:

@@ -1,4 +1,4 @@
-"""Errors that stop a job before it publishes anything."""
+"""Errors by which a job refuses to go on."""
 
 
 class DataQualityError(ValueError):

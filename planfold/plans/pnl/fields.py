@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from planfold.functions.numbers import money_sum
 from planfold.operators.reshape import each_of
 from planfold.operators.sparse import aggregate_sparse
+from planfold.sources.tables import METRIC_SUFFIX
 
-METRIC_SUFFIX = "_amt"
 DIMENSIONS = ("period_code", "site_id", "bu", "sub_bu", "product")
 
 

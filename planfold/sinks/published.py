@@ -96,7 +96,10 @@ class PublishedTable:
 
     @property
     def manifest(self) -> dict:
-        """`last_updated`, the `row_count` last written, the folders in use and the job's notes."""
+        """`last_updated`, the folders in use, the job's notes and figures, and the `row_count`.
+
+        After a replacement of parts it has `rows_written`, of just those, instead of `row_count`.
+        """
         if self._journal.last is None:
             raise FileNotFoundError(f"nothing has been published at {self._root.path}")
         return self._journal.last
@@ -136,7 +139,8 @@ class PublishedTable:
         `figures` taken on the way to `rows` are logged and kept in the manifest.
         """
         figures = figures or RunFigures()
-        written = self._write_release(rows, figures)
+        counted_as = "row_count" if parts is None else "rows_written"
+        written = self._write_release(rows, figures, counted_as)
         kept, kept_notes = {}, {}
         if parts is not None:
             replaced = set(parts)
@@ -152,7 +156,7 @@ class PublishedTable:
                 "notes": {**kept_notes, **(notes or {})},
                 "format": self._format.name,
                 "options": dict(self._format.options),
-                "schema": rows.schema.toDDL(),
+                "schema": rows.schema.toNullable().toDDL(),
                 "parts": kept | written,
             }
         )
@@ -165,7 +169,9 @@ class PublishedTable:
         releases = self._root / "releases"
         return [f"{releases.path}/{name}" for name in releases.names() if name not in in_use]
 
-    def _write_release(self, rows: DataFrame, figures: RunFigures) -> dict[str, str]:
+    def _write_release(
+        self, rows: DataFrame, figures: RunFigures, counted_as: str
+    ) -> dict[str, str]:
         release = f"releases/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         folder = self._root / release
         division = []
@@ -175,7 +181,7 @@ class PublishedTable:
             # Unlike a repartition, a rebalance spreads a heavy part over several tasks.
             rows = rows.hint("rebalance", _PART)
         # Counted in the writing stage itself, where a retried task is never counted twice.
-        rows = figures.count(rows, "row_count")
+        rows = figures.count(rows, counted_as)
         if self._ordered_by:
             rows = rows.sortWithinPartitions(*division, *self._ordered_by)
         writer = rows.write.format(self._format.name).options(**self._format.options)

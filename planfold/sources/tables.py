@@ -12,8 +12,14 @@ from planfold.storage import Location
 # may also lie as the delivered files (see `landing`).
 type Source = str | Mapping[str, DataFrame]
 
-# `unit_economics` is absent on purpose: its metric columns come and go, and a fixed list would
-# silently leave a new one out of the P&L.
+# `unit_economics` has these columns and any number of metrics. The metrics are taken from the
+# files, because a fixed list would silently leave a new one out of the P&L.
+OPERATION_COLUMNS = """
+    operation_id bigint, seller_id bigint, ue_date date, loaded_at timestamp_ntz,
+    period_code string, site_id string, bu string, sub_bu string, product string,
+    volume_segment string, tpv decimal(18,2)"""
+METRIC_SUFFIX = "_amt"
+
 SCHEMAS = {
     "pnl_cube": """
         yyyymm int, month_date date, sub_bu string, portfolio string, pnl_slug string,
@@ -64,18 +70,24 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of a table as they land. The schema is declared when the stream starts."""
+    """The files of a table as they land, under a schema that is fixed when the stream starts."""
     # By default, a file stream passes over files that are a week older than its newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_landed(spark, folder, name):
         return landed_files(reader, f"{folder}/{name}", name)
-    reader = reader.schema(SCHEMAS.get(name) or read_table(spark, folder, name).schema)
+    reader = reader.schema(SCHEMAS.get(name) or _operations_schema(spark, folder))
     table = Location(spark, f"{folder}/{name}.parquet")
     # A file stream takes a directory or a pattern, so a lone file is named by a pattern.
     return reader.parquet(table.path if table.is_folder() else f"{folder}/{{{name}.parquet}}")
 
 
+def _operations_schema(spark: SparkSession, folder: str) -> str:
+    landed = read_table(spark, folder, "unit_economics").dtypes
+    metrics = (f"`{name}` {kind}" for name, kind in landed if name.endswith(METRIC_SUFFIX))
+    return ", ".join([OPERATION_COLUMNS, *metrics])
+
+
 def _is_landed(spark: SparkSession, folder: str, name: str) -> bool:
     return name in LANDED_TABLES and Location(spark, f"{folder}/{name}").exists()

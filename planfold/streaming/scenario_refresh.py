@@ -77,17 +77,18 @@ def scenario_refresh_stream(
     target: str | None = None,
     *,
     first_month: int = FIRST_MONTH,
-    buckets: int = 4,
+    buckets: int | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Refresh the scenario store from newly landed exports, and summarise it by month and product.
 
     Each file replaces just its territory's scenario. The outcome is that of
-    `scenario_store_build`, whatever the order of arrival, the batching or the restarts.
+    `scenario_store_build`, whatever the order of arrival, the batching or the restarts. A new
+    store gets one bucket of territories per core of the cluster unless `buckets` is given.
     """
     folder = output_folder(spark, target)
     vocabulary = Vocabulary(read_table(spark, source, "dim_aliases"), STORE_VOCABULARY)
-    store = RefreshedStore(spark, folder, buckets)
+    store = RefreshedStore(spark, folder, buckets or spark.sparkContext.defaultParallelism)
     exports = stream_table(spark, source, "export_files", files_per_batch)
     process_landed(
         exports.where(F.col("feed").isin(*SCENARIO_OF_FEED)),

@@ -11,11 +11,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from planfold.sources.tables import SCHEMAS
+from planfold.sources.tables import OPERATION_COLUMNS, SCHEMAS
 
-OPERATIONS_SCHEMA = """
-    seller_id bigint, ue_date date, loaded_at timestamp_ntz, period_code string, site_id string,
-    bu string, sub_bu string, product string, volume_segment string, tpv decimal(18,2),
+OPERATIONS_SCHEMA = f"""{OPERATION_COLUMNS},
     merchant_fee_amt decimal(18,2), sales_tax_amt decimal(18,2), term_cost_amt decimal(18,2),
     novel_amt decimal(28,6), ctl_income_amt decimal(18,6)"""
 

@@ -8,6 +8,7 @@ from planfold.errors import DataQualityError
 from planfold.plans.pnl.audits import pnl_mapping_coverage, require_same_totals
 from planfold.plans.pnl.backfill import pnl_quarterly_backfill, quarters_between
 from planfold.plans.pnl.cube import pnl_cube_detail
+from planfold.plans.pnl.fields import DIMENSIONS
 from planfold.plans.pnl.late_rows import pnl_late_rows_merge
 from planfold.plans.pnl.reconcile import pnl_margin_reconcile
 from planfold.plans.pnl.statement import (
@@ -15,10 +16,12 @@ from planfold.plans.pnl.statement import (
     off_cube_pnl,
     pnl_off_cube_fields,
     pnl_selected_lines,
+    pnl_statement_lines,
     pnl_unit_economics,
 )
 from planfold.sinks.published import PublishedTable
 from planfold.sources.tables import read_table
+from planfold.streaming.pnl_totals import pnl_totals_stream
 from tests.support.compare import assert_same_rows
 from tests.support.outputs import manifest, physical_plan, stopped_at_commit
 from tests.support.tables import mapped, operation
@@ -92,6 +95,17 @@ def test_selected_lines_read_only_their_own_metric_columns(spark, sample):
     assert "GreaterThanOrEqual(ue_date,2024-01-01)" in plan
 
 
+def test_a_table_partitioned_by_date_is_pruned_and_may_gain_metrics(spark, books):
+    for day, metric in (("2023-06-01", "z_amt"), ("2025-03-01", "a_amt"), ("2025-03-02", "b_amt")):
+        empty = dict.fromkeys([*DIMENSIONS, "volume_segment"], F.lit(""))
+        row = spark.range(1).withColumns(empty | {metric: F.lit(1).cast("decimal(18,2)")})
+        row.write.parquet(f"{books.path}/unit_economics.parquet/ue_date={day}")
+    lines = pnl_statement_lines(spark, books.path)
+    assert re.search(r"PartitionFilters: \[.*ue_date#\d+ >= 2024-01-01", physical_plan(lines))
+    assert_same_rows(lines.select("n4", "amount"), [("a_amt", 1), ("b_amt", 1)])
+    assert_same_rows(pnl_totals_stream(spark, books.path).select("amount"), [(2,)])
+
+
 def test_a_line_takes_its_sub_lines_but_not_longer_numbers(spark, books):
     books.add(
         "unit_economics",
@@ -160,7 +174,7 @@ def test_late_rows_restate_only_their_periods_and_only_once(spark, books, target
         [("202501", 1, 3, "updated"), ("202502", 1, None, "deleted"), (None, None, 7, "inserted")],
     )
     merged = manifest(target)
-    assert merged["row_count"] == 2, "March must not have been written again"
+    assert merged["rows_written"] == 2, "March must not have been written again"
     assert_same_rows(PublishedTable(spark, target).read(), pnl_unit_economics(spark, books.path))
 
     assert pnl_late_rows_merge(spark, books.path, target).collect() == []

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from planfold.errors import ConcurrentRunError
 from planfold.sinks.published import JSON, PublishedTable
@@ -46,6 +47,18 @@ def test_a_stopped_run_leaves_the_previous_table_and_nothing_is_deleted(spark, r
     assert all(map(Path.exists, old_files))
 
 
+def test_a_retried_task_is_written_and_counted_once(spark, target):
+    def lost_halfway(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a lost executor, made up for the test")
+
+    numbers = spark.range(100, numPartitions=2)
+    table = PublishedTable(spark, target).replace(numbers.mapInArrow(lost_halfway, numbers.schema))
+    assert table.manifest["row_count"] == 100
+    assert_same_rows(table.read(), numbers)
+
+
 def test_the_slower_of_two_runs_is_refused(spark, rows, target):
     faster, slower = PublishedTable(spark, target), PublishedTable(spark, target)
     faster.replace(rows("('faster', 1)"))
