@@ -22,12 +22,18 @@ NARRATIVE = (
 )
 
 
+def read_posts(
+    spark: SparkSession, tables: Source, channel: Selection, sub_bu: Selection
+) -> DataFrame:
+    posts = read_table(spark, tables, "headcount_vectors")
+    return keep_selected(posts, channel=channel, sub_bu=sub_bu)
+
+
 def headcount_kpi_report(
     spark: SparkSession, source: Source, *, channel: Selection = ALL, sub_bu: Selection = ALL
 ) -> DataFrame:
     """Monthly headcount against plan, last month and last year, with a written summary."""
-    posts = read_table(spark, source, "headcount_vectors")
-    report = monthly_heads(keep_selected(posts, channel=channel, sub_bu=sub_bu), ["territory_id"])
+    report = monthly_heads(read_posts(spark, source, channel, sub_bu), ["territory_id"])
     figures = {"attainment": or_zero(share(*SIDES))}
     for name, months in (("mom", 1), ("yoy", 12)):
         base = or_zero(months_earlier("actual_heads", months, ["territory_id"]))
@@ -60,8 +66,7 @@ def headcount_drilldown(
     sub_bu: Selection = ALL,
 ) -> DataFrame:
     """A year's headcount by channel and sub-unit, against plan and against the month before."""
-    posts = read_table(spark, source, "headcount_vectors")
-    posts = keep_selected(posts, channel=channel, sub_bu=sub_bu)
+    posts = read_posts(spark, source, channel, sub_bu)
     levels = ("channel", "sub_bu")
     months = monthly_heads(
         posts.where(F.col("fiscal_year").between(year - 1, year)), ["territory_id", *levels]
@@ -82,20 +87,29 @@ def headcount_drilldown(
     )
 
 
-def headcount_top_channels(spark: SparkSession, source: Source, *, top: int = 5) -> DataFrame:
+def headcount_top_channels(
+    spark: SparkSession,
+    source: Source,
+    *,
+    top: int = 5,
+    channel: Selection = ALL,
+    sub_bu: Selection = ALL,
+) -> DataFrame:
     """The channels with most heads in each territory and month, with their plan alongside."""
-    posts = read_table(spark, source, "headcount_vectors").fillna({"channel": ""})
+    posts = read_posts(spark, source, channel, sub_bu).fillna({"channel": ""})
     keys = ("territory_id", "yyyymm")
     months = monthly_heads(posts, ["territory_id", "channel"])
     ranked = top_per_group(months, keys, [F.desc("actual_heads"), "channel"], top, "channel_rank")
     return ranked.select(*keys, "channel_rank", "channel", *SIDES)
 
 
-def headcount_mean_kpis(spark: SparkSession, source: Source) -> DataFrame:
+def headcount_mean_kpis(
+    spark: SparkSession, source: Source, *, channel: Selection = ALL, sub_bu: Selection = ALL
+) -> DataFrame:
     """Mean plan, mean actual, mean gap and attainment for each year and job role."""
     actual, plan = F.sum("actual_heads"), F.sum("plan_heads")
     posts = (
-        read_table(spark, source, "headcount_vectors")
+        read_posts(spark, source, channel, sub_bu)
         .where(~(is_blank("channel") & is_blank("job_title")))
         .withColumn("job_role", F.trim(or_empty("job_role")))
     )
@@ -128,8 +142,8 @@ def headcount_flat_export(
     """
     if month not in MONTH_NUMBERS:
         raise ValueError(f"month must be 1 to 12, not {month}")
-    posts = read_table(spark, source, "headcount_vectors").where(F.col("fiscal_year") == year)
-    export = keep_selected(posts, channel=channel, sub_bu=sub_bu).select(
+    posts = read_posts(spark, source, channel, sub_bu).where(F.col("fiscal_year") == year)
+    export = posts.select(
         "territory_id",
         "channel",
         "sub_bu",

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
-from planfold.functions.columns import named
+from planfold.functions.columns import constant, named
 from planfold.functions.months import named_label
 from planfold.functions.numbers import change_pct, or_zero, ratio, sum_where
 from planfold.functions.text import position_of
 from planfold.operators.grouping import drill_down
 from planfold.operators.reshape import gather_map
+from planfold.operators.slicing import keep_selected
 from planfold.plans.sheets.publish import (
     FORECAST_TAB,
     FORECAST_TABS,
@@ -123,45 +124,27 @@ def device_total_gap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def device_timeline(spark: SparkSession, source: Source) -> DataFrame:
+def device_timeline(spark: SparkSession, source: Source, *, drill_into: str = "") -> DataFrame:
     """Terminals by channel along one timeline: actual months, overlapping and future plan months.
 
-    Every entry lists all the territory's channels, and their total under a null channel.
+    Every entry lists all the territory's channels, and their total under a null channel. Given
+    a channel to `drill_into`, it lists that channel's models instead.
     """
     units = device_units(read_table(spark, source, "sheet_pulls"), PLAN_TAB, ACTUAL_TAB)
-    sums = [F.sum(side).alias(side) for side in ("actual_units", "plan_units")]
-    # A territory has just its two current tabs, so one shuffle by territory serves all steps.
-    months = (
-        units.repartition("territory_id")
-        .groupBy("territory_id", "yyyymm", "channel")
-        .agg(*sums)
-        .withColumn("channels", F.collect_set("channel").over(Window.partitionBy("territory_id")))
-        .groupBy("territory_id", "yyyymm")
-        .agg(
-            F.first("channels").alias("channels"),
-            gather_map("channel", F.struct("actual_units", "plan_units")).alias("by_channel"),
-            F.struct(*sums).alias("total"),
-        )
-    )
-    has_actual, has_plan = (F.col(f"total.{side}_units").isNotNull() for side in ("actual", "plan"))
+    dimension = "model" if drill_into else "channel"
+    months = _months_by_member(keep_selected(units, channel=drill_into), dimension)
+
+    has_actual, has_plan = (F.col(f"total.{side}").isNotNull() for side in ("actual", "plan"))
     plan_phase = F.when(has_actual, "plano_overlap").otherwise("plano")
     phases = F.array_compact(F.array(F.when(has_actual, "actual"), F.when(has_plan, plan_phase)))
-    figures = F.when(F.col("channel").isNull(), F.col("total")).otherwise(
-        F.try_element_at("by_channel", "channel")
-    )
-    is_actual = F.col("phase") == "actual"
-    shown = F.when(is_actual, figures["actual_units"]).otherwise(figures["plan_units"])
+    is_total = F.col(dimension).isNull()
+    sides = F.when(is_total, F.col("total")).otherwise(F.try_element_at("by_member", dimension))
+    shown = F.when(F.col("phase") == "actual", sides["actual"]).otherwise(sides["plan"])
     return (
         months.withColumn("phase", F.explode(phases))
-        .withColumn("channel", F.explode(F.concat("channels", F.array(F.lit(None)))))
-        .select(
-            "territory_id",
-            "yyyymm",
-            "phase",
-            "channel",
-            named_label("yyyymm").alias("month_label"),
-            shown.alias("units"),
-        )
+        .withColumn(dimension, F.explode(F.concat("members", constant([None]))))
+        .withColumns({"month_label": named_label("yyyymm"), "units": shown})
+        .select("territory_id", "yyyymm", "phase", dimension, "month_label", "units")
     )
 
 
@@ -187,5 +170,24 @@ def device_forecast_shift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _months_by_member(units: DataFrame, dimension: str) -> DataFrame:
+    """Per territory and month: both sides in `total` and `by_member`, and all months' `members`.
+
+    A territory has just its two current tabs, so one shuffle by territory serves all steps.
+    """
+    return (
+        units.repartition("territory_id")
+        .groupBy("territory_id", "yyyymm", dimension)
+        .agg(F.sum("actual_units").alias("actual"), F.sum("plan_units").alias("plan"))
+        .withColumn("members", F.collect_set(dimension).over(Window.partitionBy("territory_id")))
+        .groupBy("territory_id", "yyyymm")
+        .agg(
+            F.first("members").alias("members"),
+            gather_map(dimension, F.struct("actual", "plan")).alias("by_member"),
+            F.struct(F.sum("actual").alias("actual"), F.sum("plan").alias("plan")).alias("total"),
+        )
+    )
+
+
 def _total(units: str, where: Column | None = None) -> Column:
     return or_zero(sum_where(units, where))

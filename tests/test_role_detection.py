@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from planfold.plans.sheets.kpis import sheet_kpi_cards
 from planfold.plans.sheets.roles import sheet_column_roles, sheet_role_detection
 from planfold.sql_specs import spec_sql
 from tests.support.compare import assert_same_rows, run_sql
@@ -51,6 +52,27 @@ def test_unknown_tabs_load_as_plan_and_actual_rows(spark, unknown_tabs):
     )
 
 
+def test_kpi_cards_compare_only_months_that_both_sides_have(spark, tables):
+    body = sheet(
+        ["Region", "Tipo", "Dec 25", "Jan 26", "Feb 26"],
+        ["North", "Meta", "", 10, 30],
+        ["north ", "Real", 4, 2],
+        ["NORTH", "Real", None, 3],
+        ["South", "Real", "", "", 1],
+        ["West", "Meta", "", 0],
+    )
+    tables.add("sheet_pulls", pull(1, "leads", body))
+    assert_same_rows(
+        sheet_kpi_cards(spark, tables.path).drop("territory_id", "tab_name"),
+        [
+            ("NORTH", 2025, None, 4.0, None, None, 202512, 4.0, None, 1),
+            ("NORTH", 2026, 20.0, 5.0, -5.0, 50.0, 202601, 5.0, 25.0, 2),
+            ("SOUTH", 2026, None, 1.0, None, None, 202602, 1.0, None, 1),
+            ("WEST", 2026, 0.0, None, None, None, None, None, None, None),
+        ],
+    )
+
+
 @pytest.fixture(scope="module")
 def detected(spark, sample):
     return sheet_role_detection(spark, sample).collect()

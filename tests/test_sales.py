@@ -5,7 +5,7 @@ from planfold.plans.sales.channels import (
     channel_series_export,
     channel_volume_load,
 )
-from planfold.plans.sales.devices import device_month_attainment
+from planfold.plans.sales.devices import device_month_attainment, device_timeline
 from planfold.plans.sales.field_force import field_force_report
 from planfold.plans.sales.supply import stock_cover_load
 from tests.support.compare import assert_same_rows
@@ -105,11 +105,31 @@ def test_defaults_stand_in_and_overrides_correct(spark, tables, use_overrides, p
     )
 
 
-def test_attainment_of_another_closing_month(spark, tables):
+@pytest.fixture
+def device_tabs(tables):
     plan = sheet(["202602", "DEVICE", "CANAL_DEVICE"], [4, "slate ", "web"], [4, "", "Total"])
     actual = sheet("abc", ["CANAL", "MODEL", "2026-Feb"], ["WEB", "Slate", 3], ["WEB", "New", 1])
     tables.add("sheet_pulls", pull(1, "device_plan", plan), pull(2, "device_actual", actual))
-    report = device_month_attainment(spark, tables.path, closing_month=202602)
+    return tables.path
+
+
+def test_the_timeline_drills_into_the_models_of_a_channel(spark, device_tabs):
+    timeline = device_timeline(spark, device_tabs, drill_into="WEB")
+    assert_same_rows(
+        timeline.select("phase", "model", "units"),
+        [
+            ("actual", "SLATE", 3.0),
+            ("actual", "NEW", 1.0),
+            ("actual", None, 4.0),
+            ("plano_overlap", "SLATE", 4.0),
+            ("plano_overlap", "NEW", None),
+            ("plano_overlap", None, 4.0),
+        ],
+    )
+
+
+def test_attainment_of_another_closing_month(spark, device_tabs):
+    report = device_month_attainment(spark, device_tabs, closing_month=202602)
     assert_same_rows(
         report.select("depth", "model", "attainment_pct", "on_plan"),
         [
