@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planfold.storage import checkpoint
+from planfold.storage import write_through
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,11 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     their new leader's leader, so that long chains close in a logarithmic number of passes.
     Neighbours are reduced by `min`, never collected, so a hub costs no more than its links.
     """
-    edges = checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
+    edges = write_through(links.select("a", "b").union(links.select("b", "a")).distinct())
     labels = edges.groupBy("a").agg(F.min(F.least("a", "b"))).toDF("node", "component")
     while True:
-        labels = checkpoint(labels)
-        merges = checkpoint(_merges(edges, labels))
+        labels = write_through(labels)
+        merges = write_through(_merges(edges, labels))
         if merges.isEmpty():
             return labels
         labels = _relabel(labels, merges)

@@ -107,7 +107,7 @@ def pnl_cube_detail(
         "amount",
     )
     order = ("sub_bu", "line_no", "pnl_slug")
-    table = PublishedTable(spark, target, divided_by="yyyymm", ordered_by=order)
+    table = PublishedTable(spark, target, divided_by="yyyymm", gather_parts=True, ordered_by=order)
     return table.replace(detail).read()
 
 

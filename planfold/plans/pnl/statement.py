@@ -61,7 +61,9 @@ def off_cube_pnl(operations: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def pnl_table(spark: SparkSession, path: str | None) -> PublishedTable:
-    return PublishedTable(spark, path, divided_by="period_code", ordered_by=PNL_ORDER)
+    return PublishedTable(
+        spark, path, divided_by="period_code", gather_parts=True, ordered_by=PNL_ORDER
+    )
 
 
 def pnl_unit_economics(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from planfold.functions.columns import first_match
 from planfold.functions.numbers import or_zero
+from planfold.functions.text import or_empty
 from planfold.operators.lookups import broadcast_if_small
 from planfold.operators.ranking import top_per_group
 from planfold.operators.sparse import aggregate_sparse
@@ -25,23 +26,24 @@ FIELD = ("map_name", "field_name")
 LINE_DETAILS = ("line_name", "n1")
 
 # How much a shared trait of each kind says, before its rarity is taken into account.
-TRAIT_WEIGHTS = {"word": 1.0, "letters": 0.25, "sign": 1.0, "size": 0.5}
+TRAIT_WEIGHTS = {"name": 1.0, "word": 1.0, "letters": 0.25, "sign": 1.0, "size": 0.5}
 # A heading's words describe all the lines under it, and so say less about any one.
 HEADING_WEIGHT = 0.5
 # The share of positive values from which a field is income, and up to which it is cost.
 INCOME_SHARE, COST_SHARE = 0.7, 0.3
 # The scores from which a suggestion earns each label.
-CONFIDENCE = ((0.6, "strong"), (0.2, "fair"), (0.0, "weak"))
+CONFIDENCE = ((0.6, "strong"), (0.15, "fair"), (0.0, "weak"))
 
 
 def pnl_line_suggestion(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a P&L line for each residual, unmapped or disputed field and cube category.
 
-    A field is described by the words and letter triples of its name and by the sign and size of
-    its values. The suggestion is the line whose mapped fields, in either mapping, are most
-    alike; a cost is all but barred from an income line, however well the names fit. `score` runs
-    from 0 to 1, and `evidence` lists the shared traits for the person who decides. A 'weak'
-    suggestion rests on little more than behaviour, and a field that resembles nothing has none.
+    A field is described by its name, that name's words and letter triples, and the sign and size
+    of its values. The suggestion is the line whose mapped fields, in either mapping, are most
+    alike. A cost is all but barred from an income line, unless it is one of that line's fields
+    spelled differently. `score` runs from 0 to 1, and `evidence` lists the shared traits for the
+    person who decides. A 'weak' suggestion rests on little more than behaviour, and a field that
+    resembles nothing has none.
     """
     operations, cube = (read_table(spark, source, name) for name in ("unit_economics", "pnl_cube"))
     mapping = read_mapping(spark, source, FIELD_MAP, CUBE_MAP)
@@ -97,12 +99,13 @@ def _similarities(fields: DataFrame, centroids: DataFrame) -> DataFrame:
     length = F.sqrt(F.sum(weight**2 / F.col("line_count")).over(Window.partitionBy(*FIELD)))
     cosine = F.sum(weight * F.col("line_weight") / F.col("length"))
     sign_gap = or_zero(F.max(F.abs(F.col("positive_share") - F.col("line_positive_share"))))
+    respelled = F.bool_or(F.col("trait").startswith("name"))
     telling = F.when(~F.col("trait").startswith("letters"), F.col("trait"))
     return (
         shared.withColumn("length", length)
         .groupBy(*FIELD, "line_class", "line_no")
         .agg(
-            F.round(cosine * (1 - sign_gap), 6).alias("score"),
+            F.round(cosine * F.when(respelled, 1).otherwise(1 - sign_gap), 6).alias("score"),
             F.array_join(F.sort_array(F.collect_list(telling)), ", ").alias("evidence"),
         )
     )
@@ -127,7 +130,7 @@ def _centroids(placed: DataFrame) -> DataFrame:
 
 def _traits() -> Column:
     words = _words(F.col("field_name"))
-    triples = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?=(\p{L}{3}))"))
+    name = F.nullif(F.array_join(words, " "), F.lit(""))
     share = F.col("positive_share")
     sign = first_match([(share >= INCOME_SHARE, "income"), (share <= COST_SHARE, "cost")])
     # Sizes compare only within a source. Two overlapping bands let near sizes share one.
@@ -135,7 +138,13 @@ def _traits() -> Column:
         F.concat("map_name", F.lit(" 1e"), (F.floor(F.col("magnitude") * 2) + step) / 2)
         for step in (0, 1)
     ]
-    values = {"word": words, "letters": triples, "sign": F.array(sign), "size": F.array(*bands)}
+    values = {
+        "name": F.array(name),
+        "word": words,
+        "letters": F.regexp_extract_all(or_empty(name), F.lit(r"(?=(\p{L}{3}))")),
+        "sign": F.array(sign),
+        "size": F.array(*bands),
+    }
     return F.concat(*(_weighted(kind, values[kind], TRAIT_WEIGHTS[kind]) for kind in values))
 
 

@@ -34,6 +34,8 @@ def plan_method_allocation(
     )
     methods = _listed(_targets(by_method, "pay_method"), "methods")
     channels = _targets(facts.where(F.col("scenario") == PLAN), "channel")
+    # A channel has one row per territory. Adaptive execution broadcasts the mix if it turns out
+    # small, and otherwise splits the common channels over several tasks.
     channels = _listed(channels.join(_method_mix(facts), "channel", "left"), "channels")
     return _fit(channels.join(methods, "territory_id"), sweeps)
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
-from planfold.functions.columns import first_match
+from planfold.functions.columns import first_match, named
 from planfold.functions.months import parse_any_month
-from planfold.functions.text import matches, or_empty
+from planfold.functions.text import has_text, matches, or_empty
 from planfold.sources.sheets import (
     TAB_KEY,
     captions,
@@ -15,7 +15,6 @@ from planfold.sources.sheets import (
     current_sheets,
     month_columns,
     sheet_rows,
-    text_at,
 )
 from planfold.sources.tables import Source, read_table
 
@@ -36,8 +35,8 @@ def sheet_column_roles(spark: SparkSession, source: Source, *, year: int = PLAN_
 
     This is the reading on which `sheet_role_detection` relies, laid out for checking.
     """
-    rows = figure_rows(current_sheets(read_table(spark, source, "sheet_pulls")), year)
-    return column_roles(rows).select(
+    tabs = analyse_tabs(current_sheets(read_table(spark, source, "sheet_pulls")), year)
+    return tabs.select(*TAB_KEY, F.inline("columns")).select(
         *TAB_KEY, (F.col("position") + 1).alias("column_no"), "column_name", "role"
     )
 
@@ -52,12 +51,16 @@ def sheet_role_detection(
     tab's name, and `scenario_source` tells which. Rows of totals are left out. Month names
     without a year are taken to lie in `year`.
     """
-    rows = figure_rows(current_sheets(read_table(spark, source, "sheet_pulls")), year)
+    tabs = analyse_tabs(current_sheets(read_table(spark, source, "sheet_pulls")), year)
+    layout = {"dimensions": _columns_with(DIMENSION)} | {
+        f"{role}_position": F.get(_columns_with(role), 0)["position"]
+        for role in (SCENARIO, MONTH, METRIC)
+    }
     month_of_row = F.struct(
         F.col("metric_position").alias("position"),
         parse_any_month(F.get("captions", "month_position"), year).alias("yyyymm"),
     )
-    stated = F.coalesce(scenario_named_in(text_at(F.col("scenario_position"))), F.lit("actual"))
+    stated = F.coalesce(scenario_named_in(F.get("captions", "scenario_position")), F.lit("actual"))
     clues = {
         "column": F.when(F.col("scenario_position").isNotNull(), stated),
         "heading": F.col("heading"),
@@ -68,10 +71,13 @@ def sheet_role_detection(
         "scenario": F.coalesce(*clues.values()),
         "scenario_source": first_match((clue.isNotNull(), name) for name, clue in clues.items()),
         "dimension_names": F.col("dimensions.column_name"),
-        "dimension_values": F.transform("dimensions.position", text_at),
+        "dimension_values": F.transform(
+            "dimensions.position", lambda position: or_empty(F.get("captions", position))
+        ),
     }
     return (
-        rows.join(_layouts(column_roles(rows)), list(TAB_KEY))
+        tabs.withColumns(layout)
+        .select(*TAB_KEY, *layout, F.inline("rows"))
         .withColumns(described)
         .where(~_is_total(F.col("dimension_values")))
         .select("*", F.inline(F.coalesce("months", F.array(month_of_row))))
@@ -81,6 +87,40 @@ def sheet_role_detection(
     )
 
 
+def analyse_tabs(sheets: DataFrame, year: int) -> DataFrame:
+    """Per tab, its `rows` of figures and its `columns`, whose roles go by their cells' majority.
+
+    The rows gathered here all come from one pull.
+    """
+
+    def votes_of(_: Column, position: Column) -> Column:
+        return F.array_compact(F.transform("votes", lambda row: F.get(row, position)))
+
+    def described(votes: Column, position: Column) -> Column:
+        majorities = [
+            (F.size(F.array_remove(votes, role)) * 2 < F.size(votes), role)
+            for role in (METRIC, MONTH, SCENARIO, IGNORED)
+        ]
+        role = first_match([*majorities, (F.size(votes) > 0, DIMENSION)], IGNORED)
+        caption = F.get("names", position)
+        name = F.when(has_text(caption), caption).otherwise(F.get("keys", position))
+        return F.struct(*named({"position": position, "column_name": name, "role": role}))
+
+    row = F.struct("sheet_row", "captions", "numbers", "months", "heading")
+    return (
+        _figure_rows(sheets, year)
+        .withColumn("votes", F.transform("captions", _apparent_role))
+        .groupBy(*TAB_KEY)
+        .agg(
+            F.collect_list(row).alias("rows"),
+            F.collect_list("votes").alias("votes"),
+            F.min_by("names", "sheet_row").alias("names"),
+            F.first("keys").alias("keys"),
+        )
+        .withColumn("columns", F.transform(F.transform("keys", votes_of), described))
+    )
+
+
 def scenario_named_in(text: Column) -> Column:
     """'actual' or 'plan' if a word of the text says so, else null. 'REALIZADO+FCST' is actual."""
     return first_match(
@@ -89,7 +129,7 @@ def scenario_named_in(text: Column) -> Column:
     )
 
 
-def figure_rows(sheets: DataFrame, year: int) -> DataFrame:
+def _figure_rows(sheets: DataFrame, year: int) -> DataFrame:
     """The rows that hold figures, each with the `names`, `months` and `heading` in force there.
 
     A header is a row with several different months and fewer other numbers; so can the keys be.
@@ -136,47 +176,23 @@ def figure_rows(sheets: DataFrame, year: int) -> DataFrame:
     )
 
 
-def column_roles(rows: DataFrame) -> DataFrame:
-    """The `column_name` and `role` of each column, by the majority of its filled cells."""
-    caption, position = F.col("caption"), F.col("position")
-    name = F.coalesce(F.nullif(F.get("names", position), F.lit("")), F.get("keys", position))
+def _apparent_role(caption: Column, position: Column) -> Column:
+    """The role that one cell of a row of figures speaks for; null if it holds no value."""
     is_number = F.get("numbers", position).isNotNull()
-    looks_like = [
+    rules = [
         (F.array_contains("months.position", position), METRIC),
-        (matches(or_empty(caption), NO_VALUE), None),
         # Beside month columns, other numbers are totals.
         (is_number & F.col("months").isNotNull(), IGNORED),
         (F.array_contains("own_months.position", position), MONTH),
         (is_number, METRIC),
+        (matches(or_empty(caption), NO_VALUE), None),
         (scenario_named_in(caption).isNotNull(), SCENARIO),
     ]
-    filled = F.count("looks_like")
-    majorities = [
-        (F.count_if(F.col("looks_like") == role) * 2 > filled, role)
-        for role in (METRIC, MONTH, SCENARIO, IGNORED)
-    ]
-    return (
-        rows.select("*", F.posexplode("captions").alias("position", "caption"))
-        .withColumns({"name": name, "looks_like": first_match(looks_like, DIMENSION)})
-        .groupBy(*TAB_KEY, "position")
-        .agg(
-            F.min_by("name", "sheet_row").alias("column_name"),
-            first_match([*majorities, (filled > 0, DIMENSION)], IGNORED).alias("role"),
-        )
-    )
+    return first_match(rules, DIMENSION)
 
 
-def _layouts(roles: DataFrame) -> DataFrame:
-    """Per tab, its `dimensions` and the position of the first column of each other role."""
-    role = F.col("role")
-    dimension = F.when(role == DIMENSION, F.struct("position", "column_name"))
-    return roles.groupBy(*TAB_KEY).agg(
-        F.sort_array(F.collect_list(dimension)).alias("dimensions"),
-        *(
-            F.min(F.when(role == name, F.col("position"))).alias(f"{name}_position")
-            for name in (SCENARIO, MONTH, METRIC)
-        ),
-    )
+def _columns_with(role: str) -> Column:
+    return F.filter("columns", lambda column: column["role"] == role)
 
 
 def _is_total(dimension_values: Column) -> Column:

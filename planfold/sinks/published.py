@@ -72,6 +72,9 @@ class PublishedTable:
     `divided_by` gives each of its values a folder of its own, a *part*, which can be read or
     replaced alone. It is meant for few values, such as months or scenarios. Null and '' share
     the part named ''. `ordered_by` sorts the rows inside every file.
+
+    Every task writes a file for each part that it meets. With dozens of parts those get too small,
+    and `gather_parts` spends a shuffle on bringing each part's rows together first.
     """
 
     def __init__(
@@ -81,12 +84,14 @@ class PublishedTable:
         file_format: FileFormat = PARQUET,
         *,
         divided_by: ColumnOrName | None = None,
+        gather_parts: bool = False,
         ordered_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._root = Location(spark, output_folder(spark, path))
         self._format = file_format
         self._divided_by = divided_by
+        self._gather_parts = gather_parts
         self._ordered_by = ordered_by
         self._journal = Journal(self._root / "manifests")
 
@@ -178,6 +183,7 @@ class PublishedTable:
         if self._divided_by is not None:
             division = [_PART]
             rows = rows.withColumn(_PART, as_column(self._divided_by))
+        if self._gather_parts:
             # Unlike a repartition, a rebalance spreads a heavy part over several tasks.
             rows = rows.hint("rebalance", _PART)
         # Counted in the writing stage itself, where a retried task is never counted twice.

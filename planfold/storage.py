@@ -83,3 +83,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def write_through(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but for loops: the frame is written as a table and read back.
+
+    A checkpoint inherits the plan's size estimate, which every join multiplies. After ten passes
+    it has millions of digits and planning stalls. A written table has its true size.
+    """
+    spark = frame.sparkSession
+    folder = output_folder(spark, None)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -41,10 +41,11 @@ class RefreshedStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int):
-        self._buckets = PublishedTable(spark, f"{folder}/store").notes.get("buckets", buckets)
+        path = f"{folder}/store"
+        self._buckets = PublishedTable(spark, path).notes.get("buckets", buckets)
         self._part = F.concat_ws("-", "scenario", F.pmod(F.xxhash64("territory_id"), self._buckets))
         self._rows = PublishedTable(
-            spark, f"{folder}/store", divided_by=self._part, ordered_by=STORE_ORDER
+            spark, path, divided_by=self._part, gather_parts=True, ordered_by=STORE_ORDER
         )
         self._applied = PublishedTable(spark, f"{folder}/applied_files")
 

@@ -154,6 +154,7 @@ def test_held_out_fields_are_suggested_their_own_line(spark, sample):
     assert len(hits) > 30 and sum(hits) / len(hits) > 0.8
     assert all(row.score is None or 0 < row.score <= 1 for row in suggested.values())
     assert suggested["dispute_handling_amt"].suggested_line_no.startswith("C.9.")
+    assert suggested["MERCHANT_FEE"].suggested_line_name == "Merchant fee"
     assert suggested["instant_payout_cost_amt"].suggested_line_name != "Payout fee"
 
 

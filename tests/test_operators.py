@@ -91,7 +91,7 @@ def test_only_lookups_of_a_known_small_size_are_broadcast(spark, sample, monkeyp
 
 def test_components_equal_those_of_merging_sets(spark):
     chance = random.Random(7)
-    chain = chance.sample(range(60), 60)
+    chain = chance.sample(range(1000, 4000), 3000)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 430)), (900, 900)]
     links += [(chance.randrange(100, 200), chance.randrange(100, 200)) for _ in range(60)]
     groups = {node: {node} for link in links for node in link}

@@ -67,14 +67,26 @@ def test_the_slower_of_two_runs_is_refused(spark, rows, target):
     assert_same_rows(PublishedTable(spark, target).read(), [("faster", 1)])
 
 
-def test_files_of_a_divided_table_are_sorted(spark, target):
-    shuffled = spark.range(2000).selectExpr("string(id % 3) AS name", "hash(id) AS value")
-    PublishedTable(spark, target, divided_by="name", ordered_by=["value"]).replace(shuffled)
+@pytest.mark.parametrize("gather_parts", [False, True])
+def test_files_of_a_divided_table_are_sorted(spark, target, gather_parts):
+    shuffled = spark.range(0, 2000, 1, 4).selectExpr("string(id % 3) AS name", "hash(id) AS value")
+    layout = {"divided_by": "name", "gather_parts": gather_parts, "ordered_by": ["value"]}
+    PublishedTable(spark, target, **layout).replace(shuffled)
+    assert len(data_files(target)) == (3 if gather_parts else 3 * 4)
     for file in data_files(target):
         values = pq.ParquetFile(file).read()["value"].to_pylist()
         assert len(values) > 1 and values == sorted(values)
 
 
+def test_a_heavy_part_is_written_by_several_tasks(spark, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(0, 200_000, 1, 8).selectExpr("IF(id < 5, 'light', 'heavy') name", "id")
+    PublishedTable(session, target, divided_by="name", gather_parts=True).replace(rows)
+    folders = [file.parent.name for file in data_files(target)]
+    assert folders.count("part=light") == 1 and folders.count("part=heavy") >= 4
+
+
 def test_an_empty_result_is_published_with_its_schema(spark, rows, target):
     nothing = rows("('a', 1)").where("value < 0")
     table = PublishedTable(spark, target, divided_by="name").replace(nothing)

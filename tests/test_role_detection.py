@@ -19,7 +19,7 @@ def unknown_tabs(tables):
         ["North", "Real", 202501, "-", 202501],
         ["Total", "Real", 202501, 0, 202501],
     )
-    long = sheet("abc", ["Score", "When", "Team"], [7, "jan./26", "Blue"], ["n/a", 202602, "Red"])
+    long = sheet("abc", ["Score", "When", "Team"], [7.5, "jan./26", "Blue"], ["n/a", 202602, "Red"])
     tables.add("sheet_pulls", pull(1, "leads", wide), pull(2, "nps_target", long))
     tables.add("sheet_pulls", pull(3, "without cells", "[{}]"))
     return tables.path
@@ -47,7 +47,7 @@ def test_unknown_tabs_load_as_plan_and_actual_rows(spark, unknown_tabs):
             ("plan", "column", ["Region"], ["North"], 202502, 10.0),
             ("plan", "column", ["Region"], ["North"], 202503, 1.5),
             ("actual", "column", ["Region"], ["North"], 202502, 202501.0),
-            ("plan", "tab_name", ["Team"], ["Blue"], 202601, 7.0),
+            ("plan", "tab_name", ["Team"], ["Blue"], 202601, 7.5),
         ],
     )
 
