@@ -15,7 +15,7 @@ def cube_series(cells: DataFrame, grains: Sequence[str], months: Sequence[int])
 
     A cell without a value for a dimension stays out of the grains that use it, but counts in
     the others. Series of nothing but zeros are dropped, except for the total. The months become
-    columns first, so that what is repeated for every grain is a whole line and not each cell.
+    a list first, so that what is repeated for every grain is a whole line and not each cell.
     """
     dimensions = dict.fromkeys(name for grain in grains for name in GRAINS[grain])
     line = ("territory_id", "scenario", *dimensions)
@@ -41,9 +41,10 @@ def nest_series(series: DataFrame, grains: Sequence[str]) -> DataFrame:
     A scenario comes from at most two export files, which bounds what is gathered here.
     """
     nested = series.withColumnRenamed("amounts", "inner").repartition("territory_id")
-    for depth in (4, 3, 2):
-        gathered = gather_map(SERIES_KEY[depth], "inner").alias("inner")
-        nested = nested.groupBy(*SERIES_KEY[:depth]).agg(gathered)
+    *outer, key = SERIES_KEY
+    while key != "scenario":
+        nested = nested.groupBy(*outer).agg(gather_map(key, "inner").alias("inner"))
+        *outer, key = outer
     members = [_without_padding(grain).alias(grain) for grain in grains]
     return nested.select("territory_id", "scenario", F.struct(*members).alias("grains"))
 

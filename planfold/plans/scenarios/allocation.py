@@ -22,8 +22,8 @@ def plan_method_allocation(
     """Spread each territory's plan over channels and payment methods so that both plans hold.
 
     Iterative proportional fitting starts from the company's actual method mix per channel. It
-    ends on the channels, so each channel's amounts add up to its plan exactly, and the methods
-    keep the proportions of theirs. A territory's matrix has one cell per channel and method
+    ends on the channels, so each channel's amounts add up to its plan exactly, while the methods
+    converge on the proportions of theirs. A territory's matrix has one cell per channel and method
     however many rows lie behind it, so it is fitted within a single row, without further shuffles.
     """
     facts = read_table(spark, source, "scenario_facts").where(in_year("yyyymm", year))
@@ -59,6 +59,7 @@ def _method_mix(facts: DataFrame) -> DataFrame:
 
 
 def _listed(targets: DataFrame, name: str) -> DataFrame:
+    """One row per territory, with its targets as the list `name`."""
     entry = F.struct(*(column for column in targets.columns if column != "territory_id"))
     return targets.groupBy("territory_id").agg(F.collect_list(entry).alias(name))
 
@@ -67,18 +68,19 @@ def _fit(territories: DataFrame, sweeps: int) -> DataFrame:
     def seed(channel: Column, method: Column) -> Column:
         return SEED_FLOOR + or_zero(F.try_element_at(channel["mix"], method["pay_method"]))
 
-    matrix = {
+    problem = {
         "rows": F.transform("channels", lambda c: F.transform("methods", lambda m: seed(c, m))),
         "columns": F.transform("methods", lambda m: F.transform("channels", lambda c: seed(c, m))),
         "row_targets": F.col("channels.target"),
         "column_targets": scaled_to(F.col("methods.target"), F.col("channels.target")),
     }
+    factors = fitted_column_factors(**{name: F.col(name) for name in problem}, sweeps=sweeps)
     amounts = fit_row(F.col("row"), F.col("factors"), F.col("planned.target"))
     by_method = F.map_from_arrays("methods.pay_method", amounts)
     each_method = F.explode(by_method).alias("pay_method", "amount")
     return (
-        territories.withColumns(matrix)
-        .withColumn("factors", fitted_column_factors(*map(F.col, matrix), sweeps))
+        territories.withColumns(problem)
+        .withColumn("factors", factors)
         .select("*", F.inline(F.arrays_zip("channels", "rows")).alias("planned", "row"))
         .select("territory_id", "planned.channel", each_method)
     )

@@ -95,13 +95,14 @@ def scenario_store_build(
     """Combine the wide forecast export and the long plan and actual exports into one table.
 
     The table goes to `<target>/store`, divided by scenario, and a tab-separated copy for the
-    planners to `<target>/store_text`. Rows and months per scenario are logged and kept in the
-    store's manifest.
+    planners, ordered from its first file to its last, to `<target>/store_text`. Rows and months
+    per scenario are logged and kept in the store's manifest.
     """
     folder = output_folder(spark, target)
     exports, aliases = (read_table(spark, source, name) for name in ("export_files", "dim_aliases"))
     store = store_table(spark, f"{folder}/store")
     build_store(store, exports, aliases, first_month)
-    text = PublishedTable(spark, f"{folder}/store_text", delimited("\t"), ordered_by=STORE_ORDER)
-    text.replace(store.read())
+    # The territory breaks ties, so that a common combination can span several files.
+    in_order = store.read().orderBy(*STORE_ORDER, "territory_id")
+    PublishedTable(spark, f"{folder}/store_text", delimited("\t")).replace(in_order)
     return store.read()

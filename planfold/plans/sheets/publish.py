@@ -61,8 +61,8 @@ def publish_tabs(table: PublishedTable, sheets: DataFrame, tabs: Sequence[str] =
 
 def version_of_tab(*, strict: bool = False) -> Column:
     """The version of a forecast sheet, whose first key is its title."""
-    named = version_label(F.get("keys", 0), strict=strict)
-    return F.coalesce(named, recode("tab_name", UNTITLED_VERSIONS))
+    titled = version_label(F.get("keys", 0), strict=strict)
+    return F.coalesce(titled, recode("tab_name", UNTITLED_VERSIONS))
 
 
 def sheet_tab_publish(

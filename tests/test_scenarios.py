@@ -11,9 +11,9 @@ from planfold.plans.scenarios.export_audits import export_load_audit, export_num
 from planfold.plans.scenarios.extracts import dashboard_volume_extract
 from planfold.plans.scenarios.replace import scenario_final_replace, scenario_revision_replace
 from planfold.plans.scenarios.splice import scenario_splice
-from planfold.plans.scenarios.store import scenario_store_build
+from planfold.plans.scenarios.store import STORE_ORDER, scenario_store_build
 from tests.support.compare import assert_meets_spec, assert_same_rows
-from tests.support.outputs import json_records, manifest, stopped_at_commit, text_lines
+from tests.support.outputs import data_files, json_records, manifest, stopped_at_commit, text_lines
 from tests.support.tables import alias, export, fact
 
 WIDE_HEADER = "PRODUTO|CANAL|MEIO_PAGO|P&L|202512|202601|Total geral"
@@ -66,6 +66,16 @@ def test_the_store_takes_current_files_in_any_layout(spark, planning, target):
     assert_same_rows(lines, [map(str, row) for row in store.collect()])
 
 
+def test_the_text_copy_is_ordered_across_its_files(spark, sample, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    scenario_store_build(session, sample, target)
+    lines = csv.DictReader(text_lines(f"{target}/store_text"), delimiter="\t")
+    keys = [[line[name] for name in STORE_ORDER] for line in lines if line["yyyymm"].isdigit()]
+    assert len(data_files(f"{target}/store_text")) > 1
+    assert keys == sorted(keys)
+
+
 def test_a_revision_replaces_renames_and_can_be_repeated(spark, planning, target):
     expected = [
         (1, "FORECAST 4+8", "", "", 0),
