@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from planfold.catalog import Job, all_jobs
@@ -14,8 +14,8 @@ from planfold.sinks.published import JSON, PARQUET, PublishedTable, delimited
 RESULT_FORMATS = {"parquet": PARQUET, "json": JSON, "csv": delimited(","), "tsv": delimited("\t")}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = _parser(sorted(jobs))
     request = parser.parse_args(arguments)
     if request.command == "list":

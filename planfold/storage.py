@@ -43,12 +43,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Make a file that appears whole or not at all. An existing file is never replaced."""
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._handle, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft._handle, self._handle):
