@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from planfold.llm.alignment import common_subsequence
 from planfold.llm.html_lines import Standing, page_lines
-from planfold.llm.tasks import map_texts, materialize, row_key, text_slices
+from planfold.llm.tasks import map_texts, materialize, text_slices
 from planfold.llm.urls import host_of, path_of
 
 # A neighbour with this share of a page's text, furniture aside, is a copy and shows no template.
@@ -35,18 +35,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Also returns `page_id`, `url`, `partner_id` and `n_shared_lines`. The partner is the page
     before or after it in the host's path order, whichever has more of the path in common (the
-    earlier on a tie) and is not a copy. A page without one is judged by its markup alone.
+    earlier on a tie) and is not a copy. A page without one is judged by its markup alone. Equal
+    pages under one path take a single place in that order.
 
     Null html gives empty text, and URLs without a host have no partner. Repeated rows each get
     their result, and other columns are ignored. Only line hashes are sorted, by ranges, so that a
     huge host spreads over many tasks; the text is shuffled once, compressed.
     """
-    spark, key = pages.sparkSession, row_key("page_id", "url", "html").alias("key")
-    outlines = pages.where(host_of("url") != "").select(
-        key,
-        host_of("url").alias("host"),
-        path_of("url").alias("path"),
-        map_texts(spark, _outlines, _OUTLINE, "html").alias("outline"),
+    spark, host, path = pages.sparkSession, host_of("url"), path_of("url")
+    key = F.struct(F.xxhash64(host, path), F.xxhash64("html")).alias("key")
+    outline = map_texts(spark, _outlines, _OUTLINE, "html").alias("outline")
+    outlines = (
+        pages.where(host != "")
+        .select("page_id", host.alias("host"), path.alias("path"), key, outline)
+        .groupBy(*_URL_ORDER, "outline")
+        .agg(F.min("page_id").alias("id"))
     )
 
     @F.arrow_udf("struct<side: int, n_shared: long, deleted: array<int>>")
@@ -61,7 +64,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 yield pa.array(map(_kept_text, packed[rows], deleted[rows]), pa.string())
 
     differences = (
-        _with_neighbours(materialize(outlines.distinct()))
+        _with_neighbours(materialize(outlines))
         .withColumn("found", compare("page", "earlier", "later"))
         .select(
             "key",
@@ -72,10 +75,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     lines = map_texts(spark, _packed_lines, "binary", "html").alias("lines")
     return (
-        pages.select(key, "url", lines)
+        pages.select(key, "page_id", "url", lines)
         .join(materialize(differences), "key", "left")
         .select(
-            F.col("key.id").alias("page_id"),
+            "page_id",
             "url",
             join_kept("lines", "deleted").alias("text"),
             "partner_id",
@@ -90,7 +93,7 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     Every range lends its first and last page to the ranges next to it.
     """
     ranged = outlines.repartitionByRange(*_URL_ORDER).withColumn("range", F.spark_partition_id())
-    page = F.struct(F.col("key.id").alias("id"), "path", "outline.*").alias("page")
+    page = F.struct("id", "path", "outline.*").alias("page")
     ranged = materialize(ranged.select("range", *_URL_ORDER, page))
     row = F.struct(*_URL_ORDER, "page")
     # The bounds of the ranges are keys of pages, so none but the last can be empty.
