@@ -10,6 +10,7 @@ from datetime import date
 from planfold.catalog import Job, all_jobs
 from planfold.session import build_session
 from planfold.sinks.published import JSON, PARQUET, PublishedTable, delimited
+from planfold.sources.tables import with_tables
 
 RESULT_FORMATS = {"parquet": PARQUET, "json": JSON, "csv": delimited(","), "tsv": delimited("\t")}
 
@@ -56,7 +57,7 @@ def _parse_value(text: str, default: object) -> object:
         return [text] if text else []
     if isinstance(default, str | tuple):
         return text
-    return json.loads(text)
+    return json.loads(text) if text else None
 
 
 def _as_typed(default: object) -> str:
@@ -72,10 +73,11 @@ def _run(job: Job, request: argparse.Namespace, options: dict[str, object]) -> N
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("planfold").setLevel(logging.INFO)
     spark = build_session(request.master)
+    source = with_tables(request.source, **dict(own.partition("=")[::2] for own in request.table))
     if "target" in inspect.signature(job).parameters:
-        result = job(spark, request.source, request.target, **options)
+        result = job(spark, source, request.target, **options)
     else:
-        result = job(spark, request.source, **options)
+        result = job(spark, source, **options)
         if request.target:
             PublishedTable(spark, request.target, RESULT_FORMATS[request.format]).replace(result)
     if not request.target:
@@ -91,6 +93,13 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     for command in (show, run):
         command.add_argument("job", choices=job_names, metavar="JOB")
     run.add_argument("--source", required=True, help="the folder of the input tables")
+    run.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        metavar="NAME=PATH",
+        help="a table that lies elsewhere, such as one that another job has published",
+    )
     run.add_argument("--target", help="where to publish; without it the first rows are shown")
     run.add_argument(
         "--format",

@@ -1,10 +1,14 @@
 """Figures taken while a job's rows flow by, at no extra pass over the data."""
 
+from threading import Thread
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from planfold.functions.columns import named
 
+WAIT_SECONDS = 60
+
 
 class RunFigures:
     """Named aggregates over intermediate frames, available once an action has run through them.
@@ -24,8 +28,17 @@ class RunFigures:
         return frame.observe(observation, *named(aggregates))
 
     def values(self) -> dict[str, object]:
-        """All figures. Spark drops a stage that turns out empty; its figures are then 0."""
+        """The figures that arrive within `WAIT_SECONDS`; a busy cluster may drop their message.
+
+        Spark leaves out a stage that turns out empty; its figures are then 0.
+        """
         figures = {}
-        for observation, names in self._observed:
-            figures |= dict.fromkeys(names, 0) | observation.get
-        return figures
+
+        def fetch() -> None:
+            for observation, names in self._observed:
+                figures.update(dict.fromkeys(names, 0) | observation.get)
+
+        waiting = Thread(target=fetch, daemon=True)
+        waiting.start()
+        waiting.join(WAIT_SECONDS)
+        return dict(figures)

@@ -62,6 +62,8 @@ def _json_lines(*, with_nulls: bool) -> FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# Like the planning tools' own exports: nothing is quoted, so no cell may hold a tab or line end.
+PLAIN_TSV = FileFormat("csv", {**delimited("\t").options, "quote": "", "emptyValue": ""})
 JSON = _json_lines(with_nulls=True)
 JSON_WITHOUT_NULLS = _json_lines(with_nulls=False)
 
@@ -103,7 +105,7 @@ class PublishedTable:
     def manifest(self) -> dict:
         """`last_updated`, the folders in use, the job's notes and figures, and the `row_count`.
 
-        After a replacement of parts it has `rows_written`, of just those, instead of `row_count`.
+        After a change of parts it has `rows_written`, of just those, instead of `row_count`.
         """
         if self._journal.last is None:
             raise FileNotFoundError(f"nothing has been published at {self._root.path}")
@@ -122,12 +124,10 @@ class PublishedTable:
         """The table or some of its parts. Given a `schema`, a table not yet published is empty."""
         schema = schema or self.manifest["schema"]
         wanted = self.parts.keys() if parts is None else self.parts.keys() & set(parts)
-        folders = sorted(f"{self._root.path}/{self.parts[part]}" for part in wanted)
-        if not folders:
+        if not wanted:
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.load(
-            folders, self.manifest["format"], schema, **self.manifest["options"]
-        )
+        stored_format = FileFormat(self.manifest["format"], self.manifest["options"])
+        return self._load([self.parts[part] for part in wanted], stored_format, schema)
 
     def replace(
         self,
@@ -145,38 +145,54 @@ class PublishedTable:
         """
         figures = figures or RunFigures()
         counted_as = "row_count" if parts is None else "rows_written"
-        written = self._write_release(rows, figures, counted_as)
-        kept, kept_notes = {}, {}
-        if parts is not None:
-            replaced = set(parts)
-            if stray := written.keys() - replaced:
-                raise ValueError(f"rows fall outside the parts being replaced: {sorted(stray)}")
-            kept = {part: folder for part, folder in self.parts.items() if part not in replaced}
-            kept_notes = self.notes
-        measured = figures.values()
+        written, measured = self._write_release(rows, figures, counted_as)
+        if parts is None:
+            return self._commit(rows, written, notes or {}, measured)
+        replaced = set(parts)
+        if stray := written.keys() - replaced:
+            raise ValueError(f"rows fall outside the parts being replaced: {sorted(stray)}")
+        kept = {part: folder for part, folder in self.parts.items() if part not in replaced}
+        return self._commit(rows, kept | written, {**self.notes, **(notes or {})}, measured)
+
+    def add(self, rows: DataFrame, *, notes: Mapping | None = None) -> "PublishedTable":
+        """Add `rows`, all of which fall into parts that the table doesn't have yet."""
+        written, measured = self._write_release(rows, RunFigures(), "rows_written")
+        if taken := written.keys() & self.parts.keys():
+            raise ValueError(f"rows fall into parts that exist already: {sorted(taken)}")
+        return self._commit(rows, self.parts | written, {**self.notes, **(notes or {})}, measured)
+
+    def unused_folders(self) -> list[str]:
+        """Releases that the manifest doesn't name: superseded, abandoned or still in progress."""
+        in_use = {folder.split("/")[1] for folder in self.parts.values()}
+        releases = self._root / "releases"
+        return [f"{releases.path}/{name}" for name in releases.names() if name not in in_use]
+
+    def _commit(
+        self, rows: DataFrame, parts: dict[str, str], notes: Mapping, measured: dict[str, object]
+    ) -> "PublishedTable":
         self._journal.append(
             {
                 "last_updated": datetime.now(UTC).isoformat(timespec="seconds"),
                 **measured,
-                "notes": {**kept_notes, **(notes or {})},
+                "notes": dict(notes),
                 "format": self._format.name,
                 "options": dict(self._format.options),
                 "schema": rows.schema.toNullable().toDDL(),
-                "parts": kept | written,
+                "parts": parts,
             }
         )
         logger.info("published %s: %s", self._root.path, measured)
         return self
 
-    def unused_folders(self) -> list[str]:
-        """Releases that the manifest doesn't name: superseded, abandoned or still in progress."""
-        in_use = {folder.split("/")[1] for folder in self.parts.values()}
-        releases = self._root / "releases"
-        return [f"{releases.path}/{name}" for name in releases.names() if name not in in_use]
+    def _load(self, folders: Iterable[str], file_format: FileFormat, schema: str) -> DataFrame:
+        paths = sorted(f"{self._root.path}/{folder}" for folder in folders)
+        return self._spark.read.load(paths, file_format.name, schema, **file_format.options)
 
     def _write_release(
         self, rows: DataFrame, figures: RunFigures, counted_as: str
-    ) -> dict[str, str]:
+    ) -> tuple[dict[str, str], dict[str, object]]:
+        """The folder of each part written, and the figures with the count of the rows."""
+        schema = rows.schema.toNullable().toDDL()
         release = f"releases/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         folder = self._root / release
         division = []
@@ -192,9 +208,13 @@ class PublishedTable:
             rows = rows.sortWithinPartitions(*division, *self._ordered_by)
         writer = rows.write.format(self._format.name).options(**self._format.options)
         writer.save(folder.path, partitionBy=division or None)
-        if not division:
-            return {"": release}
-        return {_part_name(name): f"{release}/{name}" for name in folder.names(f"{_PART}=*")}
+        written = {"": release}
+        if division:
+            written = {_part_name(name): f"{release}/{name}" for name in folder.names(f"{_PART}=*")}
+        measured = figures.values()
+        if counted_as not in measured:
+            measured[counted_as] = self._load(written.values(), self._format, schema).count()
+        return written, measured
 
 
 def _part_name(folder_name: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 LANDED_TABLES = {
     "export_files": ("export_id", "feed", "exported_at"),
     "sheet_pulls": ("pull_id", "tab_name", "pulled_at"),
+    "adhoc_pulls": ("pull_id", "tab_name", "pulled_at"),
 }
 
 _BYTE_ORDER_MARK = "\ufeff"

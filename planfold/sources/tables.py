@@ -1,16 +1,21 @@
 """The input tables and their schemas."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from planfold.sinks.keyed import read_published
+from planfold.sinks.published import PublishedTable
 from planfold.sources.landing import LANDED_TABLES, landed_files
 from planfold.storage import Location
 
-# Where a job finds its input: a folder with one `<table>.parquet` file or directory per table,
-# or the tables themselves by name, for instance from a catalog. In a folder, exports and pulls
-# may also lie as the delivered files (see `landing`).
-type Source = str | Mapping[str, DataFrame]
+# Where a job finds its input. A folder holds each table as a `<table>.parquet` file or directory,
+# or in a directory `<table>` as published by a job or as the delivered files (see `landing`).
+# A mapping gives tables by name, as frames or as locations, and may name a folder for the rest.
+type Source = str | Mapping[str, DataFrame | str]
+OTHER_TABLES = "*"
 
 # `unit_economics` has these columns and any number of metrics. The metrics are taken from the
 # files, because a fixed list would silently leave a new one out of the P&L.
@@ -19,6 +24,8 @@ OPERATION_COLUMNS = """
     period_code string, site_id string, bu string, sub_bu string, product string,
     volume_segment string, tpv decimal(18,2)"""
 METRIC_SUFFIX = "_amt"
+# The note by which a published table says that its parts' names begin with the month of `ue_date`.
+BY_MONTH = "parts_by_month"
 
 SCHEMAS = {
     "pnl_cube": """
@@ -46,6 +53,9 @@ SCHEMAS = {
     "sheet_pulls": """
         pull_id bigint, territory_id bigint, tab_name string, pulled_at timestamp_ntz,
         body string""",
+    "adhoc_pulls": """
+        pull_id bigint, territory_id bigint, tab_name string, pulled_at timestamp_ntz,
+        body string""",
     "manual_figures": """
         territory_id bigint, kind string, metric_code string, scenario string, team string,
         yyyymm int, amount double""",
@@ -58,36 +68,86 @@ SCHEMAS = {
 }
 
 
+def with_tables(source: Source, **tables: DataFrame | str) -> Source:
+    """The source with some tables given anew, as when a job is to read another's output."""
+    return {**(source if isinstance(source, Mapping) else {OTHER_TABLES: source}), **tables}
+
+
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    given = with_tables(source)
+    return name in given or (OTHER_TABLES in given and find_table(spark, source, name).exists())
+
+
+def find_table(spark: SparkSession, source: Source, name: str) -> DataFrame | Location:
+    given = with_tables(source)
+    if name in given or OTHER_TABLES not in given:
+        return Location(spark, given[name]) if isinstance(given[name], str) else given[name]
+    folder = Location(spark, f"{given[OTHER_TABLES]}/{name}")
+    return folder if folder.exists() else Location(spark, f"{folder.path}.parquet")
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    if isinstance(source, Mapping):
-        return source[name]
-    if _is_landed(spark, source, name):
-        return landed_files(spark.read, f"{source}/{name}", name)
+    table = find_table(spark, source, name)
+    if not isinstance(table, Location):
+        return table
+    if _is_published(table):
+        # Published documents are nested JSON, which the jobs take as text.
+        as_text = SCHEMAS[name] if name == "cube_documents" else None
+        return read_published(spark, table.path, as_text)
+    if _is_landed(table, name):
+        return landed_files(spark.read, table.path, name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.option("mergeSchema", True).parquet(f"{source}/{name}.parquet")
+    return reader.option("mergeSchema", name == "unit_economics").parquet(table.path)
+
+
+def read_operations(
+    spark: SparkSession, source: Source, first_date: date, last_date: date
+) -> DataFrame:
+    """The rows of `unit_economics` in a range of dates.
+
+    If the table is divided by date, no file of another month is opened, not even for its schema.
+    """
+    table, first, last = find_table(spark, source, "unit_economics"), first_date, last_date
+    in_range = F.col("ue_date").between(first, last)
+    if isinstance(table, Location) and _is_published(table):
+        published = PublishedTable(spark, table.path)
+        months = [part for part in published.parts if f"{first:%Y%m}" <= part[:6] <= f"{last:%Y%m}"]
+        return published.read(months if published.notes.get(BY_MONTH) else None).where(in_range)
+    days = table.names("ue_date=*") if isinstance(table, Location) else []
+    if days := [day for day in days if f"ue_date={first}" <= day <= f"ue_date={last}"]:
+        reader = spark.read.options(basePath=table.path, mergeSchema=True)
+        return reader.parquet(*(f"{table.path}/{day}" for day in days)).where(in_range)
+    return read_table(spark, source, "unit_economics").where(in_range)
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of a table as they land, under a schema that is fixed when the stream starts."""
+    table = find_table(spark, source, name)
+    if not isinstance(table, Location) or _is_published(table):
+        raise ValueError(f"to be read as a stream, {name} must be a place where files land")
     # By default, a file stream passes over files that are a week older than its newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_landed(spark, folder, name):
-        return landed_files(reader, f"{folder}/{name}", name)
-    reader = reader.schema(SCHEMAS.get(name) or _operations_schema(spark, folder))
-    table = Location(spark, f"{folder}/{name}.parquet")
+    if _is_landed(table, name):
+        return landed_files(reader, table.path, name)
+    reader = reader.schema(SCHEMAS.get(name) or _operations_schema(spark, source))
     # A file stream takes a directory or a pattern, so a lone file is named by a pattern.
-    return reader.parquet(table.path if table.is_folder() else f"{folder}/{{{name}.parquet}}")
+    folder, _, file = table.path.rpartition("/")
+    return reader.parquet(table.path if table.is_folder() else f"{folder}/{{{file}}}")
 
 
-def _operations_schema(spark: SparkSession, folder: str) -> str:
-    landed = read_table(spark, folder, "unit_economics").dtypes
+def _operations_schema(spark: SparkSession, source: Source) -> str:
+    landed = read_table(spark, source, "unit_economics").dtypes
     metrics = (f"`{name}` {kind}" for name, kind in landed if name.endswith(METRIC_SUFFIX))
     return ", ".join([OPERATION_COLUMNS, *metrics])
 
 
-def _is_landed(spark: SparkSession, folder: str, name: str) -> bool:
-    return name in LANDED_TABLES and Location(spark, f"{folder}/{name}").exists()
+def _is_published(table: Location) -> bool:
+    return table.exists() and table.is_folder() and (table / "manifests").exists()
+
+
+def _is_landed(table: Location, name: str) -> bool:
+    return name in LANDED_TABLES and not table.path.endswith(".parquet")

@@ -16,11 +16,9 @@ TABLES = ("unit_economics", *SCHEMAS)
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 

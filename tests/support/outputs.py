@@ -1,6 +1,7 @@
 """Looking at what a job has written, and stopping it halfway."""
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -36,6 +37,11 @@ def physical_plan(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def metrics_read(frame: DataFrame) -> set[str]:
+    scans = re.findall("ReadSchema: .*", physical_plan(frame))
+    return set(re.findall(r"\w+_amt", " ".join(scans)))
+
+
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
     """Expect the enclosed job to be stopped just before it writes its `number`th record."""

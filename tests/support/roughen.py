@@ -31,7 +31,8 @@ REQUIRED = {
 
 def write_rough_copy(sample: str, folder: Path, seed: int) -> None:
     chance = random.Random(seed)
-    damages = {"export_files": _export, "sheet_pulls": _pull, "cube_documents": _document}
+    damages = {"export_files": _export, "cube_documents": _document}
+    damages |= dict.fromkeys(("sheet_pulls", "adhoc_pulls"), _pull)
     for name in TABLES:
         table = pq.read_table(f"{sample}/{name}.parquet")
         added = []

@@ -15,6 +15,7 @@ from planfold.sources.tables import OPERATION_COLUMNS, SCHEMAS
 
 OPERATIONS_SCHEMA = f"""{OPERATION_COLUMNS},
     merchant_fee_amt decimal(18,2), sales_tax_amt decimal(18,2), term_cost_amt decimal(18,2),
+    sales_tax_adj_amt decimal(18,2), sales_force_amt decimal(18,2), own_crew_amt decimal(18,2),
     novel_amt decimal(28,6), ctl_income_amt decimal(18,6)"""
 
 

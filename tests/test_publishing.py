@@ -1,11 +1,15 @@
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 
 from planfold.errors import ConcurrentRunError
+from planfold.sinks import counts
+from planfold.sinks.keyed import KeyedTable, read_published
 from planfold.sinks.published import JSON, PublishedTable
 from planfold.storage import shared_folder
 from tests.support.compare import assert_same_rows
@@ -59,6 +63,28 @@ def test_a_retried_task_is_written_and_counted_once(spark, target):
     assert_same_rows(table.read(), numbers)
 
 
+def test_a_count_that_never_arrives_is_taken_from_the_files(spark, rows, target, monkeypatch):
+    monkeypatch.setattr(counts, "WAIT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    table = PublishedTable(spark, target, divided_by="name").replace(rows("('a', 1), ('b', 2)"))
+    assert table.manifest["row_count"] == 2
+
+
+def test_a_keyed_table_shows_each_keys_newest_rows_before_and_after_compaction(spark, target):
+    table = KeyedTable(spark, target, ["key"], ["day"], required="value")
+    batches = [
+        "('a', 1, 1), ('a', 1, 1), ('b', 1, 2), ('c', 1, 3)",
+        "('a', 1, 1), ('a', 1, 1), ('b', 3, NULL), ('c', 2, 4)",
+        "('b', 2, 5)",
+    ]
+    for number, values in enumerate(batches):
+        for _ in range(2):
+            table.put(spark.sql(f"FROM VALUES {values} t(key, day, value)"), number)
+        table.compact(max_parts=1 if number < 2 else 2)
+    assert_same_rows(read_published(spark, target), [("a", 1, 1), ("a", 1, 1), ("c", 2, 4)])
+    assert PublishedTable(spark, target).read().count() == 5
+
+
 def test_the_slower_of_two_runs_is_refused(spark, rows, target):
     faster, slower = PublishedTable(spark, target), PublishedTable(spark, target)
     faster.replace(rows("('faster', 1)"))
