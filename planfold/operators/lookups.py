@@ -7,11 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planfold.errors import DataQualityError
-from planfold.functions.columns import recode
-from planfold.storage import Location
+from planfold.storage import Location, write_through
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
-INLINE_LIMIT_ROWS = 200
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -27,6 +25,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if files else lookup
 
 
+def broadcast_if_measured_small(summary: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, but a summary of large files is written to learn its own size."""
+    marked = broadcast_if_small(summary)
+    return broadcast_if_small(write_through(summary)) if marked is summary else marked
+
+
 def require_unique(lookup: DataFrame, keys: Sequence[str], what: str) -> None:
     """Refuse a lookup that repeats a key, since joining it would multiply amounts."""
     examples = lookup.groupBy(*keys).count().where("count > 1").select(*keys).take(5)
@@ -36,21 +40,19 @@ def require_unique(lookup: DataFrame, keys: Sequence[str], what: str) -> None:
 
 
 class Vocabulary:
-    """One of the spelling dictionaries in `dim_aliases`.
+    """One of the spelling dictionaries in `dim_aliases`. One that repeats a spelling is refused."""
 
-    A short one is written into the plan as literals, which spares a join for every column
-    translated. A longer one stays on the cluster and is joined.
-    """
-
-    def __init__(self, aliases: DataFrame, name: str, inline_limit: int = INLINE_LIMIT_ROWS):
-        self._entries = aliases.where(F.col("vocabulary") == name)
-        fetched = self._entries.take(inline_limit + 1)
-        self._inlined = fetched if len(fetched) <= inline_limit else None
+    def __init__(self, aliases: DataFrame, name: str):
+        entries = aliases.where(F.col("vocabulary") == name)
+        require_unique(entries, ["dim_name", "raw_value"], f"vocabulary {name}")
+        # All dimensions are looked up in the same table, so that one broadcast serves them all.
+        key = _entry_key(F.col("dim_name"), "raw_value")
+        self._entries = broadcast_if_small(entries.select(key, "canonical"))
 
     def look_up(self, frame: DataFrame, dimension: str, spelling: str, into: str) -> DataFrame:
         """Add column `into`: the canonical form of column `spelling`, or null without an entry."""
-        joined, canonical = self._canonical(frame, dimension, spelling)
-        return joined.withColumn(into, canonical).drop(_found(spelling))
+        keyed = frame.withColumn("_entry", _entry_key(F.lit(dimension), spelling))
+        return keyed.join(self._entries.toDF("_entry", into), "_entry", "left").drop("_entry")
 
     def translate(
         self, frame: DataFrame, *kept: str, **fallbacks: Column | str | None
@@ -62,23 +64,13 @@ class Vocabulary:
         """
         translated = {}
         for name, fallback in ({name: F.col(name) for name in kept} | fallbacks).items():
-            frame, canonical = self._canonical(frame, name, name)
-            translated[name] = F.coalesce(canonical, F.lit(fallback))
+            frame = self.look_up(frame, name, name, into=_found(name))
+            translated[name] = F.coalesce(_found(name), F.lit(fallback))
         return frame.withColumns(translated).drop(*map(_found, translated))
 
-    def _canonical(
-        self, frame: DataFrame, dimension: str, spelling: str
-    ) -> tuple[DataFrame, Column]:
-        """The canonical form as an expression, and the frame on which it can be evaluated."""
-        if self._inlined is not None:
-            codes = {e.raw_value: e.canonical for e in self._inlined if e.dim_name == dimension}
-            return frame, recode(spelling, codes).cast("string")
-        entries = self._entries.where(F.col("dim_name") == dimension).select(
-            F.col("raw_value").alias("_spelling"), F.col("canonical").alias(_found(spelling))
-        )
-        matching = F.col(spelling) == F.col("_spelling")
-        joined = frame.join(broadcast_if_small(entries), matching, "left")
-        return joined.drop("_spelling"), F.col(_found(spelling))
+
+def _entry_key(dimension: Column, spelling: str) -> Column:
+    return F.concat(dimension, F.lit("\0"), spelling)
 
 
 def _found(spelling: str) -> str:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planfold.operators.lookups import broadcast_if_measured_small
+
 
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by the `order` columns; copies count once."""
@@ -12,6 +14,36 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return top_per_group(frame, keys, newest_first, 1, rank="_recency").drop("_recency")
 
 
+def without_superseded(
+    deliveries: DataFrame, keys: Sequence[str], order: Sequence[str], usable: Column, count: int = 1
+) -> DataFrame:
+    """Usable deliveries, among them the last `count` of each key by the `order` columns.
+
+    The ranking reads only the keys and the order, and `usable` is tried on just its winners. Older
+    deliveries are tried only for a key whose winner fails, so a long history of large bodies is
+    not parsed, sorted or, while the keys can be broadcast, shuffled.
+    """
+    recency = F.struct(*order)
+    stamps = deliveries.select(*keys, recency.alias("recency"))
+    if count == 1:
+        cuts = stamps.groupBy(*keys).agg(F.max("recency").alias("_since"))
+    else:
+        newest = top_per_group(stamps.distinct(), keys, [F.desc("recency")], count, rank="age")
+        cuts = newest.groupBy(*keys).agg(F.min("recency").alias("_since"))
+    is_recent = recency >= F.col("_since")
+    verdicts = (
+        deliveries.join(broadcast_if_measured_small(cuts), list(keys))
+        .where(is_recent)
+        .groupBy(*keys, "_since")
+        .agg(F.bool_and(usable).alias("_settled"))
+    )
+    return (
+        deliveries.join(broadcast_if_measured_small(verdicts), list(keys))
+        .where(F.when(F.col("_settled"), is_recent).otherwise(usable))
+        .select(deliveries.columns)
+    )
+
+
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from planfold.functions.columns import recode
 from planfold.functions.numbers import money, or_zero
 from planfold.operators.lookups import Vocabulary
 from planfold.sinks.counts import RunFigures
-from planfold.sinks.published import PublishedTable, delimited
+from planfold.sinks.published import PLAIN_TSV, PublishedTable
 from planfold.sources.exports import amount_cells, current_files, data_lines
 from planfold.sources.tables import Source, read_table
 from planfold.storage import output_folder
@@ -104,5 +104,5 @@ def scenario_store_build(
     build_store(store, exports, aliases, first_month)
     # The territory breaks ties, so that a common combination can span several files.
     in_order = store.read().orderBy(*STORE_ORDER, "territory_id")
-    PublishedTable(spark, f"{folder}/store_text", delimited("\t")).replace(in_order)
+    PublishedTable(spark, f"{folder}/store_text", PLAIN_TSV).replace(in_order)
     return store.read()

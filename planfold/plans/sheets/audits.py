@@ -11,7 +11,7 @@ from planfold.functions.months import (
     shift_month,
     short_label,
 )
-from planfold.operators.ranking import top_per_group
+from planfold.operators.ranking import without_superseded
 from planfold.sources.sheets import (
     PULL_ORDER,
     TAB_KEY,
@@ -31,11 +31,16 @@ def sheet_cell_changes(spark: SparkSession, source: Source) -> DataFrame:
 
     A refresh overwrites silently; this is its audit trail. 5, 5.0 and '5,0' are the same number.
     """
-    pulls = read_table(spark, source, "sheet_pulls").where(is_readable()).distinct()
+    pulls = read_table(spark, source, "sheet_pulls")
+    tab = Window.partitionBy(*TAB_KEY)
+    newest_first = tab.orderBy(*map(F.desc, PULL_ORDER))
+    is_copy = F.lag("pull_id").over(newest_first).eqNullSafe(F.col("pull_id"))
     last_two = (
-        top_per_group(pulls, TAB_KEY, [F.desc(name) for name in PULL_ORDER], 2, rank="age")
-        .withColumn("pull_count", F.count("*").over(Window.partitionBy(*TAB_KEY)))
-        .where("pull_count = 2")
+        without_superseded(pulls, TAB_KEY, PULL_ORDER, is_readable(), count=2)
+        .withColumn("age", F.dense_rank().over(newest_first))
+        .where("age <= 2")
+        .withColumns({"is_copy": is_copy, "pull_count": F.max("age").over(tab)})
+        .where("pull_count = 2 AND NOT is_copy")
     )
     old, new = F.col("old_value"), F.col("new_value")
     kind = first_match([(old.isNull(), "added"), (new.isNull(), "removed")], "changed")

@@ -14,7 +14,7 @@ from planfold.functions.columns import recode
 from planfold.functions.months import six_digit_month
 from planfold.functions.numbers import local_number
 from planfold.functions.text import has_text, or_empty, position_of
-from planfold.operators.ranking import latest
+from planfold.operators.ranking import latest, without_superseded
 from planfold.operators.slicing import keep_selected
 
 FILE_ORDER = ("exported_at", "export_id")
@@ -136,10 +136,11 @@ VOLUME_MEASURE = "TPV"
 
 def current_files(exports: DataFrame, *feeds: str) -> DataFrame:
     """The newest non-empty file of each territory's feeds; of all feeds if none is named."""
-    delivered = keep_selected(exports, feed=feeds).where(has_text("body"))
+    delivered = keep_selected(exports, feed=feeds)
     # Partitioning a single feed by territory alone spares later aggregations their shuffle.
     keys = ["territory_id"] if len(feeds) == 1 else ["territory_id", "feed"]
-    return latest(delivered, keys, FILE_ORDER)
+    usable = without_superseded(delivered, keys, FILE_ORDER, has_text("body"))
+    return latest(usable, keys, FILE_ORDER)
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
@@ -188,7 +189,7 @@ def data_lines(files: DataFrame, meanings: Sequence[str], *, trimmed: bool = Fal
         .where("line <> ''")
         .withColumn("cells", F.split("line", "\t"))
         .selectExpr(
-            "export_id",
+            *FILE_ORDER,
             "territory_id",
             "feed",
             "header_line + offset + 1 AS line_no",

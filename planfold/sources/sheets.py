@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from planfold.functions.months import parse_month_label
 from planfold.functions.numbers import plain_number
 from planfold.functions.text import or_empty, position_of
-from planfold.operators.ranking import latest
+from planfold.operators.ranking import latest, without_superseded
 
 TAB_KEY = ("territory_id", "tab_name")
 PULL_ORDER = ("pulled_at", "pull_id")
@@ -35,7 +35,8 @@ def current_sheets(pulls: DataFrame, *tabs: str) -> DataFrame:
         pulls = pulls.where(F.col("tab_name").isin(*tabs))
     # Partitioning a single tab by territory alone spares later aggregations their shuffle.
     keys = ["territory_id"] if len(tabs) == 1 else TAB_KEY
-    return parse_sheets(latest(pulls.where(is_readable()), keys, PULL_ORDER))
+    readable = without_superseded(pulls, keys, PULL_ORDER, is_readable())
+    return parse_sheets(latest(readable, keys, PULL_ORDER))
 
 
 def parse_sheets(readable_pulls: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def sheet_rows(sheets: DataFrame) -> DataFrame:
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per `cell`, with its `sheet_row` and `cell_key`."""
-    cells = F.transform_values("row", lambda _, value: _as_cell(value))
+    cells = F.transform_values("row", lambda _, value: as_cell(value))
     return (
         sheets.withColumn("row", F.explode_outer("rows"))
         .withColumns({"sheet_row": number_of_row(F.col("row")), "row": cells})
@@ -93,7 +94,12 @@ def number_of_row(row: Column) -> Column:
 
 def cells_of(row: Column) -> Column:
     """A parsed row's cells in column order, each as its `text` and whether it `is_text` in JSON."""
-    return F.transform(F.map_values(F.map_filter(row, lambda key, _: key != ROW_NUMBER)), _as_cell)
+    return F.transform(values_of(row), as_cell)
+
+
+def values_of(row: Column) -> Column:
+    """A parsed row's JSON values in column order."""
+    return F.map_values(F.map_filter(row, lambda key, _: key != ROW_NUMBER))
 
 
 def cell_text(cell: Column) -> Column:
@@ -149,6 +155,6 @@ def carried_down(value: Column) -> Column:
     return F.last(value, ignorenulls=True).over(above.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _as_cell(value: Column) -> Column:
+def as_cell(value: Column) -> Column:
     is_text = F.schema_of_variant(value) == "STRING"
     return F.struct(value.cast("string").alias("text"), is_text.alias("is_text"))

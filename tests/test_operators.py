@@ -3,12 +3,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from planfold.errors import DataQualityError
 from planfold.operators import lookups
 from planfold.operators.components import connected_components
 from planfold.operators.grouping import drill_down
 from planfold.operators.lookups import Vocabulary, broadcast_if_small
 from planfold.operators.periods import months_earlier
-from planfold.operators.ranking import latest, top_overall
+from planfold.operators.ranking import latest, top_overall, without_superseded
 from planfold.operators.reshape import densify
 from planfold.operators.sparse import aggregate_sparse, unpivot_sparse
 from planfold.sources.tables import read_table
@@ -58,14 +59,31 @@ def test_latest_breaks_ties_and_discards_losers_before_the_shuffle(spark):
     assert_same_rows(newest, [(True, 2, 9), (False, 0, 0)])
 
 
+@pytest.mark.parametrize("count, of_a", [(1, [3]), (2, [2, 3])])
+def test_older_deliveries_are_tried_only_where_a_newer_one_fails(spark, count, of_a):
+    bodies = {"a": ["never tried", "good", "good"], "b": ["good", "good", "bad"], "c": ["bad"]}
+    rows = [(key, at, body) for key in bodies for at, body in enumerate(bodies[key], 1)]
+    usable = F.expr("IF(body = 'never tried', raise_error('a superseded body'), body = 'good')")
+    deliveries = spark.createDataFrame(rows, "key string, at int, body string")
+    kept = without_superseded(deliveries, ["key"], ["at"], usable, count)
+    assert_same_rows(kept.drop("body"), [("b", 1), ("b", 2), *(("a", at) for at in of_a)])
+
+
 def test_top_overall_ranks_ties_by_name(spark):
     frame = spark.sql("FROM VALUES ('d', 5), ('b', 5), ('c', 5), ('z', 9), ('a', 1) t(name, size)")
     top = top_overall(frame, "size", "name", 3, rank="place")
     assert_same_rows(top, [("z", 9, 1), ("b", 5, 2), ("c", 5, 3)])
 
 
-@pytest.mark.parametrize("inline_limit", [200, 1], ids=["inlined", "joined"])
-def test_vocabularies_translate_once(spark, tables, inline_limit):
+@pytest.mark.parametrize("size", [0, 300])
+def test_a_vocabulary_that_repeats_a_spelling_is_refused_at_any_size(spark, tables, size):
+    spellings = ["twice", "twice", *map(str, range(size))]
+    tables.add("dim_aliases", *(alias("v", "product", spelling, "X") for spelling in spellings))
+    with pytest.raises(DataQualityError, match="product/twice"):
+        Vocabulary(read_table(spark, tables.path, "dim_aliases"), "v")
+
+
+def test_vocabularies_translate_once(spark, tables):
     tables.add(
         "dim_aliases",
         alias("v", "product", "A", "B"),
@@ -73,7 +91,7 @@ def test_vocabularies_translate_once(spark, tables, inline_limit):
         alias("v", "channel", "A", ""),
         alias("w", "product", "X", "wrong"),
     )
-    vocabulary = Vocabulary(read_table(spark, tables.path, "dim_aliases"), "v", inline_limit)
+    vocabulary = Vocabulary(read_table(spark, tables.path, "dim_aliases"), "v")
     frame = spark.sql("SELECT v product, v channel, v bu FROM VALUES ('A'), ('X'), (NULL) t(v)")
     assert_same_rows(
         vocabulary.translate(frame, "product", channel="other", bu=None),
