@@ -7,6 +7,7 @@ covers, so that a rerun gives the same figures.
 from datetime import date
 
 PLAN_YEAR = 2026
+PLAN_FIRST_MONTH, PLAN_LAST_MONTH = PLAN_YEAR * 100 + 1, PLAN_YEAR * 100 + 12
 LAST_CLOSED_MONTH = 202604
 
 PNL_FIRST_DATE = date(2024, 1, 1)

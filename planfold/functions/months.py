@@ -72,6 +72,11 @@ def in_year(month: ColumnOrName, year: int) -> Column:
     return as_column(month).between(year * 100 + 1, year * 100 + 12)
 
 
+def in_months(month: ColumnOrName, first: int | None, last: int | None) -> Column:
+    """Whether a month lies in a range, either end of which may be open."""
+    return as_column(month).between(first or 0, last or 999_999)
+
+
 def month_index(month: ColumnOrName) -> Column:
     """A count of months that runs on across year ends."""
     return year_of(month) * 12 + month_number(month) - 1

@@ -1,10 +1,14 @@
 """Dashboard-style selections, in which choosing nothing means choosing everything."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import named
+
 ALL = "ALL"
 
 type Selection = str | Sequence[str] | None
@@ -26,12 +30,19 @@ def keep_selected(frame: DataFrame, **selections: Selection) -> DataFrame:
     return frame
 
 
-def unless_complete(frame: DataFrame, name: str, selection: Selection) -> Selection:
-    """'ALL' if the selection names every choice that the column offers, else the selection.
+def complete_lists(frame: DataFrame, lists: Mapping[str, Sequence[str]]) -> set[str]:
+    """The columns whose list names every choice that they offer; null and '' are no choices.
 
-    Null and '' are no choices. The search stops at the first value that was left out.
+    One search serves all lists, and stops at the first value that any of them leaves out. The
+    frame is therefore read to its end at most once, and only if some list is complete.
     """
-    values = chosen(selection)
-    if not values or frame.where(~F.col(name).isin("", *values)).isEmpty():
-        return ALL
-    return selection
+    left_out = {
+        name: ~F.col(name).cast("string").isin("", *map(str, values))
+        for name, values in lists.items()
+    }
+    while left_out:
+        found = frame.where(reduce(or_, left_out.values())).select(*named(left_out)).first()
+        if found is None:
+            break
+        left_out = {name: test for name, test in left_out.items() if not found[name]}
+    return set(left_out)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planfold.defaults import ACTUAL, LAST_CLOSED_MONTH, PLAN, PLAN_YEAR
+from planfold.defaults import ACTUAL, CORE_SEGMENTS, LAST_CLOSED_MONTH, PLAN, PLAN_YEAR
 from planfold.functions.columns import recode
 from planfold.functions.labels import magnitude_label
 from planfold.functions.numbers import change_pct, money_sum, money_total, share
 from planfold.functions.text import has_text
+from planfold.operators.slicing import Selection, keep_selected
 from planfold.plans.volume.headline import last_actual_month, named_periods
-from planfold.plans.volume.selection import CORE_SELLERS, Filters, apply_filters, read_volume
+from planfold.plans.volume.selection import Filters, passes, read_volume
 from planfold.sources.tables import Source
 
 # 'ytd', 'ytg', the plan year or the one before as text, or a first and a last month (None: open).
@@ -39,11 +40,12 @@ def scenario_compare(
     period_b: Period = str(PLAN_YEAR),
     year: int = PLAN_YEAR,
     last_closed_month: int = LAST_CLOSED_MONTH,
-    filters: Filters = CORE_SELLERS,
+    segments: Selection = CORE_SEGMENTS,
+    filters: Filters = None,
 ) -> DataFrame:
     """Compare two scenario periods per territory: total, business units and payment methods."""
     everything = read_volume(spark, source)
-    volume = apply_filters(everything, filters)
+    volume = keep_selected(everything.where(passes(filters, everything)), segment=segments)
     if "ytd" in (period_a, period_b) or "ytg" in (period_a, period_b):
         volume = _with_last_actual(volume, everything, last_closed_month)
     in_a = (F.col("scenario") == scenario_a) & _within(period_a, year)

@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planfold.defaults import ACTUAL, LAST_CLOSED_MONTH, PLAN, PLAN_YEAR, REVISED_FORECAST
+from planfold.defaults import (
+    ACTUAL,
+    CORE_SEGMENTS,
+    LAST_CLOSED_MONTH,
+    PLAN,
+    PLAN_FIRST_MONTH,
+    PLAN_LAST_MONTH,
+    PLAN_YEAR,
+    REVISED_FORECAST,
+)
 from planfold.functions.columns import named
-from planfold.functions.months import in_year, shift_month
+from planfold.functions.months import in_months, shift_month
 from planfold.functions.numbers import change_pct, money_sum, money_total, or_zero
-from planfold.plans.volume.selection import CORE_SELLERS, Filters, read_volume, scenario_sum
+from planfold.operators.slicing import Selection, keep_selected
+from planfold.plans.volume.selection import Filters, blank_unselected, read_volume, scenario_sum
 from planfold.sources.tables import Source
 
 
@@ -30,21 +40,29 @@ def volume_kpi_card(
     spark: SparkSession,
     source: Source,
     *,
-    year: int = PLAN_YEAR,
+    first_month: int | None = PLAN_FIRST_MONTH,
+    last_month: int | None = PLAN_LAST_MONTH,
     forecast: str = REVISED_FORECAST,
-    filters: Filters = CORE_SELLERS,
+    segments: Selection = CORE_SEGMENTS,
+    filters: Filters = None,
 ) -> DataFrame:
-    """Full-year forecast against plan, and actual to date against the plan of the same months."""
+    """Full-year forecast against plan, and actual to date against the plan of the same months.
+
+    The card is about the sellers of exactly these `segments`. `filters` narrow its amounts
+    further, but not the months that count as having actuals.
+    """
     forecast_year, plan_year, actual_ytd = map(money_total, ("forecast", "plan", "actual"))
-    plan_same_period = money_total("plan", where=F.col("actual").isNotNull())
+    plan_same_period = money_total("plan", where=F.col("has_actuals"))
     return (
-        read_volume(spark, source, filters)
-        .where(in_year("yyyymm", year))
+        keep_selected(blank_unselected(read_volume(spark, source), filters), segment=segments)
+        .where(in_months("yyyymm", first_month, last_month))
         .groupBy("territory_id", "yyyymm")
         .agg(
             scenario_sum(ACTUAL).alias("actual"),
             scenario_sum(forecast).alias("forecast"),
             scenario_sum(PLAN).alias("plan"),
+            F.bool_or(F.col("scenario") == ACTUAL).alias("has_actuals"),
+            F.count("amount").alias("selected_rows"),
         )
         .groupBy("territory_id")
         .agg(
@@ -52,10 +70,13 @@ def volume_kpi_card(
             plan_year.alias("plan_year"),
             change_pct(forecast_year, plan_year).alias("forecast_vs_plan_pct"),
             actual_ytd.alias("actual_ytd"),
-            F.count("actual").cast("int").alias("actual_months"),
+            F.count_if("has_actuals").cast("int").alias("actual_months"),
             plan_same_period.alias("plan_same_period"),
             change_pct(actual_ytd, plan_same_period).alias("actual_vs_plan_pct"),
+            F.sum("selected_rows").alias("selected_rows"),
         )
+        .where("selected_rows > 0")
+        .drop("selected_rows")
     )
 
 
@@ -63,15 +84,17 @@ def product_scenario_table(
     spark: SparkSession,
     source: Source,
     *,
-    year: int = PLAN_YEAR,
+    first_month: int | None = PLAN_FIRST_MONTH,
+    last_month: int | None = PLAN_LAST_MONTH,
     forecast: str = REVISED_FORECAST,
     filters: Filters = None,
 ) -> DataFrame:
-    """The year's actual, forecast and plan side by side for each product and portfolio."""
+    """Actual, forecast and plan of some months side by side for each product and portfolio."""
     sides = {"actual_amount": ACTUAL, "forecast_amount": forecast, "plan_amount": PLAN}
     return (
         read_volume(spark, source, filters)
-        .where(in_year("yyyymm", year) & F.col("scenario").isin(*sides.values()))
+        .where(in_months("yyyymm", first_month, last_month))
+        .where(F.col("scenario").isin(*sides.values()))
         .fillna("", ["product", "portfolio"])
         .groupBy("territory_id", "product", "portfolio")
         .agg(*(or_zero(scenario_sum(scenario)).alias(name) for name, scenario in sides.items()))
@@ -90,8 +113,8 @@ def scenario_period_totals(
     """Year-to-date, year-to-go and full-year totals of every scenario.
 
     The year divides after each territory's own last actual month, or after `last_closed_month`
-    where it has none. Only periods with rows appear, so these are also the choices that
-    `scenario_compare` can offer.
+    where it has none, whatever the filters. Only periods with rows appear, so these are also the
+    choices that `scenario_compare` can offer.
     """
     territory = Window.partitionBy("territory_id")
     periods = [
@@ -99,11 +122,12 @@ def scenario_period_totals(
         for key, (first, last) in named_periods(year, F.col("last_actual")).items()
     ]
     return (
-        read_volume(spark, source, filters)
+        blank_unselected(read_volume(spark, source), filters)
         .groupBy("territory_id", "scenario", "yyyymm")
         .agg(money_sum().alias("amount"))
         .withColumn("last_actual", last_actual_month().over(territory))
         .fillna({"last_actual": last_closed_month})
+        .dropna(subset="amount")
         .select("*", F.inline(F.array(*periods)))
         .where("yyyymm BETWEEN first_month AND last_month")
         .groupBy("territory_id", "scenario", "period_key", "first_month", "last_month")

@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planfold.defaults import ACTUAL, PLAN, PLAN_YEAR, REVISED_FORECAST
-from planfold.functions.months import in_year, months_of_years
+from planfold.defaults import (
+    ACTUAL,
+    PLAN,
+    PLAN_FIRST_MONTH,
+    PLAN_LAST_MONTH,
+    PLAN_YEAR,
+    REVISED_FORECAST,
+)
+from planfold.functions.months import in_months, in_year, months_of_years
 from planfold.functions.numbers import money_sum, money_total, or_zero, rounded_share_pct, share
+from planfold.functions.text import has_text
 from planfold.operators.lookups import Vocabulary
 from planfold.operators.ranking import top_overall
 from planfold.operators.reshape import each_of, gather_map
-from planfold.plans.volume.selection import Filters, read_method_volume, scenario_sum
+from planfold.plans.volume.selection import (
+    Filters,
+    blank_unselected,
+    read_method_volume,
+    read_volume,
+    scenario_sum,
+)
 from planfold.sources.tables import Source, read_table
 from planfold.storage import checkpoint
 
@@ -18,28 +32,42 @@ def method_same_period(
     spark: SparkSession,
     source: Source,
     *,
-    year: int = PLAN_YEAR,
+    first_month: int | None = PLAN_FIRST_MONTH,
+    last_month: int | None = PLAN_LAST_MONTH,
     forecast: str = REVISED_FORECAST,
     filters: Filters = None,
 ) -> DataFrame:
-    """Actual, forecast and plan by payment method, over the months that already have actuals."""
+    """Actual, forecast and plan by payment method, over the months that already have actuals.
+
+    A month has them if any method has, whatever the filters.
+    """
     sides = {"actual_amount": ACTUAL, "forecast_amount": forecast, "plan_amount": PLAN}
     month = Window.partitionBy("territory_id", "yyyymm")
     return (
-        read_method_volume(spark, source, filters)
-        .where(in_year("yyyymm", year) & F.col("scenario").isin(*sides.values()))
+        blank_unselected(read_volume(spark, source), filters)
+        .where(in_months("yyyymm", first_month, last_month))
+        .where(has_text("pay_method") & F.col("scenario").isin(*sides.values()))
         .groupBy("territory_id", "yyyymm", "pay_method")
-        .agg(*(scenario_sum(scenario).alias(name) for name, scenario in sides.items()))
-        .withColumn("has_actuals", F.count("actual_amount").over(month) > 0)
+        .agg(
+            *(scenario_sum(scenario).alias(name) for name, scenario in sides.items()),
+            F.bool_or(F.col("scenario") == ACTUAL).alias("has_actuals"),
+        )
+        .withColumn("has_actuals", F.bool_or("has_actuals").over(month))
+        .dropna(how="all", subset=list(sides))
         .groupBy("territory_id", "pay_method")
         .agg(*(money_total(name, where=F.col("has_actuals")).alias(name) for name in sides))
     )
 
 
 def method_mix_share(
-    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, filters: Filters = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_month: int | None = PLAN_FIRST_MONTH,
+    last_month: int | None = PLAN_LAST_MONTH,
+    filters: Filters = None,
 ) -> DataFrame:
-    """Each scenario's payment-method mix for the year over all territories, under display names.
+    """Each scenario's payment-method mix of some months over all territories, under display names.
 
     Every scenario lists every method that was ever used, so that the stacked bars line up.
     """
@@ -47,7 +75,7 @@ def method_mix_share(
     sums = checkpoint(
         read_method_volume(spark, source, filters)
         .groupBy("scenario", "pay_method")
-        .agg(money_sum(where=in_year("yyyymm", year)).alias("amount"))
+        .agg(money_sum(where=in_months("yyyymm", first_month, last_month)).alias("amount"))
     )
     # One entry per planning version, whatever the size of the store.
     year_totals = (
@@ -77,6 +105,8 @@ def top_method_trend(
     source: Source,
     *,
     top: int = 5,
+    first_month: int | None = None,
+    last_month: int | None = None,
     forecast: str = REVISED_FORECAST,
     filters: Filters = None,
 ) -> DataFrame:
@@ -94,6 +124,7 @@ def top_method_trend(
     # A territory is down to one row per method and month before the windows share one shuffle.
     return (
         read_method_volume(spark, source, filters)
+        .where(in_months("yyyymm", first_month, last_month))
         .where(F.col("scenario").isin(ACTUAL, forecast))
         .groupBy("territory_id", "pay_method", "yyyymm")
         .agg(scenario_sum(ACTUAL).alias("actual"), scenario_sum(forecast).alias("forecast"))

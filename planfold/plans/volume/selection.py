@@ -5,21 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planfold.defaults import CORE_SEGMENTS
 from planfold.functions.numbers import money_sum
 from planfold.functions.text import has_text
-from planfold.operators.slicing import Selection, chosen, keep_selected
+from planfold.operators.slicing import Selection, chosen, complete_lists
 from planfold.sources.tables import Source, read_table
 
 # A selection per column of the store, such as {"product": ["QR", "POS"], "channel": "ALL"}.
 type Filters = Mapping[str, Selection] | None
 
-CORE_SELLERS: Filters = {"segment": CORE_SEGMENTS}
-
 
 def read_volume(spark: SparkSession, tables: Source, filters: Filters = None) -> DataFrame:
     """The store's rows that carry volume and pass the filters."""
-    return apply_filters(read_table(spark, tables, "scenario_facts").where("amount <> 0"), filters)
+    volume = read_table(spark, tables, "scenario_facts").where("amount <> 0")
+    return volume.where(passes(filters, volume))
 
 
 def read_method_volume(spark: SparkSession, tables: Source, filters: Filters = None) -> DataFrame:
@@ -27,12 +25,29 @@ def read_method_volume(spark: SparkSession, tables: Source, filters: Filters = N
     return read_volume(spark, tables, filters).where(has_text("pay_method"))
 
 
-def apply_filters(volume: DataFrame, filters: Filters) -> DataFrame:
-    """Rows without a payment method pass that filter, or it would hide most of the plan."""
-    filters = dict(filters or {})
-    if methods := chosen(filters.pop("pay_method", None)):
-        volume = volume.where(~has_text("pay_method") | F.col("pay_method").isin(methods))
-    return keep_selected(volume, **filters)
+def passes(filters: Filters, volume: DataFrame) -> Column:
+    """The one rule by which every view selects from `volume`, the unfiltered rows with volume.
+
+    A selection that is empty or 'ALL' filters nothing. A single string always filters. A list
+    filters unless it names every choice in `volume`; then rows that lack the value stay as well.
+    Rows without a payment method pass that filter, or it would hide most of the plan.
+    """
+    filters = {name: own for name, own in (filters or {}).items() if chosen(own)}
+    lists = {name: own for name, own in filters.items() if not isinstance(own, str)}
+    lists.pop("pay_method", None)
+    condition = F.lit(True)
+    for name in sorted(filters.keys() - complete_lists(volume, lists)):
+        is_chosen = F.col(name).isin(chosen(filters[name]))
+        condition &= is_chosen | ~has_text(name) if name == "pay_method" else is_chosen
+    return condition
+
+
+def blank_unselected(volume: DataFrame, filters: Filters) -> DataFrame:
+    """All rows, with a null `amount` where the filters fail.
+
+    For views that go by the months that have actuals, which no filter may move.
+    """
+    return volume.withColumn("amount", F.when(passes(filters, volume), F.col("amount")))
 
 
 def scenario_sum(scenario: str, value: str = "amount") -> Column:

@@ -1,5 +1,7 @@
 """Volume over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,29 +11,37 @@ from planfold.defaults import (
     FINAL_FORECAST,
     LAST_CLOSED_MONTH,
     PLAN,
+    PLAN_FIRST_MONTH,
+    PLAN_LAST_MONTH,
     PLAN_YEAR,
     REVISED_FORECAST,
 )
 from planfold.functions.columns import named
-from planfold.functions.months import MONTH_NUMBERS, in_year, month_number, month_range
+from planfold.functions.months import MONTH_NUMBERS, in_months, in_year, month_number, month_range
 from planfold.functions.numbers import money_sum, or_zero, share
 from planfold.functions.text import has_text
 from planfold.operators.periods import months_earlier
 from planfold.operators.reshape import densify
-from planfold.operators.slicing import ALL, Selection, unless_complete
-from planfold.plans.volume.selection import Filters, apply_filters, read_volume
+from planfold.operators.slicing import ALL, Selection, keep_selected
+from planfold.plans.volume.selection import Filters, passes, read_volume
 from planfold.sources.tables import Source, read_table
 
 FILTER_DIMENSIONS = ("product", "portfolio", "channel", "segment", "pay_method")
 
 
-def filter_options(spark: SparkSession, source: Source) -> DataFrame:
-    """The sorted choices of each dashboard filter, with their frequency and default selection."""
+def filter_options(
+    spark: SparkSession, source: Source, *, dimensions: Sequence[str] = FILTER_DIMENSIONS
+) -> DataFrame:
+    """The sorted choices of each dashboard filter, with their frequency and default selection.
+
+    With 'yyyymm' among the `dimensions` it lists the months to choose from as well.
+    """
+    columns = [F.col(name).cast("string").alias(name) for name in dimensions]
     listing = Window.partitionBy("territory_id", "dim_name").orderBy("option_value")
     preselected = (F.col("dim_name") != "segment") | F.col("option_value").isin(*CORE_SEGMENTS)
     return (
         read_volume(spark, source)
-        .unpivot("territory_id", list(FILTER_DIMENSIONS), "dim_name", "option_value")
+        .unpivot("territory_id", columns, "dim_name", "option_value")
         .where(has_text("option_value"))
         .groupBy("territory_id", "dim_name", "option_value")
         .agg(
@@ -47,8 +57,8 @@ def volume_slice_trend(
     source: Source,
     *,
     scenario: Selection = (ACTUAL, REVISED_FORECAST, FINAL_FORECAST, PLAN),
-    first_month: int = PLAN_YEAR * 100 + 1,
-    last_month: int = PLAN_YEAR * 100 + 12,
+    first_month: int | None = PLAN_FIRST_MONTH,
+    last_month: int | None = PLAN_LAST_MONTH,
     product: Selection = (),
     portfolio: Selection = "ENGAGEMENT",
     channel: Selection = ALL,
@@ -57,15 +67,19 @@ def volume_slice_trend(
 ) -> DataFrame:
     """Monthly volume per scenario under the dashboard's filters.
 
-    A selection that is empty, 'ALL' or names every choice there is filters nothing, so rows
-    that lack the value stay in as well.
+    A selection that is empty or 'ALL' filters nothing. Nor does a list that names every choice
+    there is, so rows that lack the value stay in as well. A single string always filters.
     """
-    volume = read_volume(spark, source)
-    optional = {"product": product, "portfolio": portfolio, "channel": channel, "segment": segment}
-    filters = {name: unless_complete(volume, name, values) for name, values in optional.items()}
+    filters = {
+        "product": product,
+        "portfolio": portfolio,
+        "channel": channel,
+        "segment": segment,
+        "pay_method": pay_method,
+    }
     return (
-        apply_filters(volume, {**filters, "scenario": scenario, "pay_method": pay_method})
-        .where(F.col("yyyymm").between(first_month, last_month))
+        keep_selected(read_volume(spark, source, filters), scenario=scenario)
+        .where(in_months("yyyymm", first_month, last_month))
         .groupBy("territory_id", "scenario", "yyyymm")
         .agg(F.count("*").alias("row_count"), money_sum().alias("amount"))
     )
@@ -85,7 +99,8 @@ def volume_mom_yoy(
     """
     keys = ("territory_id", "channel")
     monthly = (
-        apply_filters(read_table(spark, source, "scenario_facts"), filters)
+        read_table(spark, source, "scenario_facts")
+        .where(passes(filters, read_volume(spark, source)))
         .where((F.col("scenario") == ACTUAL) & F.col("amount").isNotNull())
         .where(F.col("yyyymm").between(first_month, last_closed_month))
         .fillna({"channel": ""})

@@ -6,7 +6,10 @@ from planfold.catalog import all_jobs
 from planfold.cli import main, parse_options
 from planfold.plans.pnl.backfill import pnl_quarterly_backfill
 from planfold.plans.volume.compare import scenario_compare
+from planfold.plans.volume.dashboard import volume_dashboard_run
+from tests.support.compare import assert_same_rows
 from tests.support.outputs import json_records
+from tests.support.tables import export
 
 
 def test_jobs_are_listed_and_described(capsys):
@@ -41,3 +44,33 @@ def test_a_report_is_published_in_the_chosen_format(spark, sample, target):
     location = ["--source", sample, "--target", target]
     main(["run", "method_evolution", *location, "--format", "json", "--set", "top=2"])
     assert len(json_records(target)) == 2 * 12
+
+
+def test_reports_read_the_store_that_an_earlier_run_has_published(spark, tables, target):
+    tables.add("dim_aliases")
+    header = "TIM_MONTH|CUST_SEGMENT_CROSS|METODO_PAGAMENTO|SUM de TPV"
+    lines = ("202601|SMB|PIX|9", "202602|SMB|PIX|1", "202603|SMB|CARD|3", "202604|SMB|CARD|0")
+    tables.add("export_files", export(1, "actual", header, *lines))
+    main(["run", "scenario_cycle_run", "--source", tables.path, "--target", target])
+    main(
+        ["run", "method_mix_share", "--source", tables.path, "--format", "json"]
+        + ["--table", f"scenario_facts={target}/store", "--target", f"{target}/mix"]
+        + ["--set", "first_month=202602", "--set", "last_month="]
+    )
+    shares = {own["method_label"]: own["share_pct"] for own in json_records(f"{target}/mix")}
+    assert shares == {"PIX": 25.0, "CARD": 75.0}
+
+    options = {"first_month": None, "last_month": 202602, "run_cycle": False}
+    figures = volume_dashboard_run(spark, tables.path, target, **options)
+    assert figures.count() == 7 + 4 + 2 * 2 + 3
+    assert_same_rows(
+        figures.where("figure_value <> 0"),
+        [
+            ("volume_kpi_card", 1, "", "", "actual_ytd", 10.0),
+            ("volume_kpi_card", 1, "", "", "actual_months", 2.0),
+            ("product_scenario_table", 1, "", "", "actual_amount", 10.0),
+            ("method_mix_share", None, "ACTUAL", "PIX", "amount", 10.0),
+            ("method_mix_share", None, "ACTUAL", "PIX", "share_pct", 100.0),
+            *(("months", 1, f"20260{month}", "", "row_count", 1.0) for month in (1, 2, 3)),
+        ],
+    )
