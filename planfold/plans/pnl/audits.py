@@ -15,19 +15,19 @@ from planfold.plans.pnl.cube import read_cube, slug_totals
 from planfold.plans.pnl.fields import (
     DEVICE_SALES,
     apply_splits,
-    dated,
     declared_fields,
     field_names,
 )
 from planfold.plans.pnl.mapping import CONTROL, CUBE_MAP, FIELD_MAP, read_mapping
-from planfold.sources.tables import Source, read_table
+from planfold.sources.tables import METRIC_SUFFIX, Source, read_operations, read_table
 from planfold.storage import checkpoint
 
 
 def pnl_mapping_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Tell which fields and categories are mapped, which are new and which mapping rows are idle.
 
-    Fails if a mapping lists a field twice or the report doesn't add up to its sources.
+    Fails if a mapping lists a field twice, or if the report doesn't add up to the plain totals of
+    its sources' columns, which are taken apart from it, without splits or unpivoting.
     """
     mapping = read_mapping(spark, source, FIELD_MAP, CUBE_MAP)
     operations, cube = (read_table(spark, source, name) for name in ("unit_economics", "pnl_cube"))
@@ -42,16 +42,39 @@ def pnl_mapping_coverage(spark: SparkSession, source: Source) -> DataFrame:
         or_zero("value_count").alias("value_count"),
         or_zero("amount").alias("amount"),
     )
-    require_same_totals(found, coverage.where(F.col("status") != "unused"))
+    _require_same_totals(_source_totals(operations, cube), coverage)
     return coverage
 
 
-def require_same_totals(found: DataFrame, reported: DataFrame) -> None:
-    """Fail unless both frames hold the same total `amount` for every `map_name`."""
-    signed = found.select("map_name", "amount").union(reported.select("map_name", -F.col("amount")))
-    gaps = signed.groupBy("map_name").agg(money_total().alias("gap")).where("gap <> 0")
-    if gap := gaps.first():
-        raise DataQualityError(f"mapping {gap.map_name} misses its source's total by {gap.gap}")
+def _require_same_totals(expected: DataFrame, reported: DataFrame) -> None:
+    """Fail unless both frames hold as many values and as much money for every `map_name`."""
+    negated = reported.select("map_name", -F.col("value_count"), -F.col("amount"))
+    gaps = (
+        expected.select("map_name", "value_count", "amount")
+        .union(negated)
+        .groupBy("map_name")
+        .agg(F.sum("value_count").alias("value_count"), money_total().alias("amount"))
+    )
+    if gap := gaps.where("value_count <> 0 OR amount <> 0").first():
+        raise DataQualityError(
+            f"the {gap.map_name} report misses its source by {gap.value_count} values"
+            f" and an amount of {gap.amount}"
+        )
+
+
+def _source_totals(operations: DataFrame, cube: DataFrame) -> DataFrame:
+    """One count and sum for each money column of the sources."""
+
+    def of_columns(table: DataFrame, map_name: str, names: list[str]) -> DataFrame:
+        totals = (
+            F.struct(F.count(name).alias("value_count"), money_total(name).alias("amount"))
+            for name in names
+        )
+        listed = table.agg(F.array(*totals).alias("totals"))
+        return listed.select(F.lit(map_name).alias("map_name"), F.inline("totals"))
+
+    metrics = [name for name in operations.columns if name.endswith(METRIC_SUFFIX)]
+    return of_columns(operations, FIELD_MAP, metrics).union(of_columns(cube, CUBE_MAP, ["amount"]))
 
 
 def _source_fields(operations: DataFrame, cube: DataFrame) -> DataFrame:
@@ -93,7 +116,7 @@ def pnl_split_audit(
     last_date: date = PNL_LAST_DATE,
 ) -> DataFrame:
     """Show how the split metrics divide into device sales, other business and no segment."""
-    operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
+    operations = read_operations(spark, source, first_date, last_date)
     keys, metrics = ["period_code", "site_id"], list(DEVICE_SALES.metrics)
     device, unassigned = DEVICE_SALES.applies(), F.col("volume_segment").isNull()
     return (

@@ -17,7 +17,7 @@ from planfold.functions.numbers import money_sum
 from planfold.plans.pnl.mapping import FIELD_MAP, read_mapping
 from planfold.plans.pnl.statement import PNL_ORDER, managerial_pnl
 from planfold.sinks.published import PublishedTable
-from planfold.sources.tables import Source, read_table
+from planfold.sources.tables import Source, read_operations
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def pnl_quarterly_backfill(
     covers other days of it. `quarters_per_pass` quarters share one scan and one commit: fewer
     lose less work to a stop, more cost less where the input isn't partitioned by date.
     """
-    operations = read_table(spark, source, "unit_economics")
+    operations = read_operations(spark, source, first_date, last_date)
     mapping = read_mapping(spark, source, FIELD_MAP)
     table = PublishedTable(spark, target, divided_by="run_quarter", ordered_by=PNL_ORDER)
     finished = table.notes.get("finished_quarters", {})

@@ -11,7 +11,6 @@ from planfold.functions.columns import first_match
 from planfold.functions.months import first_day
 from planfold.functions.numbers import money_sum, money_total, ratio
 from planfold.functions.text import is_blank
-from planfold.plans.pnl.fields import dated
 from planfold.plans.pnl.mapping import (
     CUBE_MAP,
     ECONOMIC,
@@ -28,7 +27,7 @@ from planfold.plans.pnl.mapping import (
 )
 from planfold.plans.pnl.statement import off_cube_pnl
 from planfold.sinks.published import PublishedTable
-from planfold.sources.tables import Source, read_table
+from planfold.sources.tables import Source, read_operations, read_table
 
 CUBE_DIMENSIONS = (
     "yyyymm",
@@ -172,10 +171,10 @@ def pnl_cube_completed(
 ) -> DataFrame:
     """The cube's P&L plus the cost lines that only unit economics has; no line counts twice."""
     mapping = read_mapping(spark, source, CUBE_MAP, OFF_CUBE_MAP)
-    operations = read_table(spark, source, "unit_economics")
+    operations = read_operations(spark, source, first_day(first_month), last_date)
     in_cube = cube_line_amounts(read_cube(spark, source, first_month), mapping, basis)
     beyond_cube = (
-        off_cube_pnl(dated(operations, first_day(first_month), last_date), mapping)
+        off_cube_pnl(operations, mapping)
         .join(summable_lines(mapping, CUBE_MAP), "line_no", "left_anti")
         .select(*LINE_KEY, "amount")
     )

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planfold.functions.columns import constant
 from planfold.functions.numbers import money_sum
 from planfold.operators.reshape import each_of
 from planfold.operators.sparse import aggregate_sparse
@@ -55,6 +56,16 @@ def field_names(operations: DataFrame) -> list[str]:
     return metrics + halves
 
 
+def fields_listed_in(entries: DataFrame, operations: DataFrame) -> list[str]:
+    """The table's fields that are a `field_name` of some mapping rows.
+
+    A filter on a finished P&L would not narrow the scan, so reports resolve their fields first.
+    """
+    found = entries.where(F.array_contains(constant(field_names(operations)), F.col("field_name")))
+    # At most one name per metric column comes back.
+    return sorted(name for (name,) in found.select("field_name").distinct().collect())
+
+
 def declared_fields(operations: DataFrame) -> DataFrame:
     """The same names as rows, so that a report can list fields without a single value."""
     one_row = operations.sparkSession.range(1, numPartitions=1)
@@ -77,5 +88,7 @@ def nonzero_totals(operations: DataFrame, keys: Sequence[str], fields: Sequence[
 
     Only the columns named are read, and only partial sums are shuffled.
     """
+    if not fields:
+        operations, fields = operations.limit(0), field_names(operations)[:1]
     totals = aggregate_sparse(operations, keys, fields, money_sum().alias("amount"))
     return totals.where("amount <> 0")

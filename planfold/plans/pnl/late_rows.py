@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from planfold.defaults import PNL_FIRST_DATE, PNL_LAST_DATE
 from planfold.functions.columns import first_match
 from planfold.functions.numbers import money_sum
+from planfold.functions.text import or_empty
 from planfold.operators.reshape import union_all
-from planfold.plans.pnl.fields import DIMENSIONS, apply_splits, dated, field_names, nonzero_totals
+from planfold.plans.pnl.fields import DIMENSIONS, apply_splits, field_names, nonzero_totals
 from planfold.plans.pnl.mapping import FIELD_MAP, classify_fields, read_mapping
 from planfold.plans.pnl.statement import PNL_COLUMNS, managerial_pnl, pnl_table
 from planfold.sinks.published import PublishedTable
-from planfold.sources.tables import Source, read_table
+from planfold.sources.tables import Source, read_operations
 
 FIGURE_KEY = (*DIMENSIONS, "field_name")
 FIRST_CUT_OFF = datetime(2026, 7, 1)
@@ -30,39 +31,60 @@ def pnl_late_rows_merge(
 ) -> DataFrame:
     """Merge newly loaded rows into the stored P&L and list the figures that changed.
 
-    The table remembers its dates and up to which load time it is complete. If `target` holds no
-    such table for these dates, it is first built from the rows loaded before `cut_off`, or before
-    the load time it had reached. A second run on the same input changes nothing.
+    The table remembers its dates, the load time that it has reached, and how many rows of each
+    period it holds. If `target` has no such table for these dates, it is first built from the rows
+    loaded before `cut_off`, or before the load time it had reached. Rows may land in any order,
+    and a second run on the same input changes nothing.
     """
-    operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
+    operations = read_operations(spark, source, first_date, last_date)
     mapping = read_mapping(spark, source, FIELD_MAP)
     table, dates = pnl_table(spark, target), f"{first_date}/{last_date}"
     if table.notes.get("dates") != dates:
-        notes = {"loaded_before": cut_off.isoformat(), **table.notes, "dates": dates}
-        on_time = operations.where(F.col("loaded_at") < _load_time(notes["loaded_before"]))
+        mark = table.notes.get("loaded_before", cut_off.isoformat())
+        on_time = operations.where(loaded_before(mark))
+        # One row per booking month.
+        counts = dict(on_time.groupBy(or_empty("period_code")).count().collect())
+        notes = {"dates": dates, "loaded_before": mark, "rows_by_period": counts}
         table.replace(managerial_pnl(on_time, mapping), notes=notes)
     return merge_late_rows(table, operations, mapping)
 
 
 def merge_late_rows(table: PublishedTable, operations: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add the rows that the table hasn't seen, reading and rewriting only their periods."""
-    late = operations.where(F.col("loaded_at") >= _load_time(table.notes["loaded_before"]))
+    """Add the rows that the table hasn't seen, rewriting only their periods.
+
+    Rows loaded since the table's mark are added to the stored figures. A file can also land with
+    a load time before the mark; its periods then have more such rows than the table counted, and
+    only those periods are summed anew.
+    """
+    mark, counted = table.notes["loaded_before"], table.notes.get("rows_by_period", {})
+    period = or_empty("period_code")
     # One row per booking month.
-    newest_load = dict(late.groupBy("period_code").agg(F.max("loaded_at")).collect())
-    periods = {period or "" for period in newest_load}
+    census = (
+        operations.groupBy(period.alias("period"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(loaded_before(mark)).alias("early_rows"),
+            F.max("loaded_at").alias("newest"),
+        )
+        .collect()
+    )
+    counts, early = ({row.period: row[name] for row in census} for name in ("rows", "early_rows"))
+    stale = {name for name in counted | early if counted.get(name, 0) != early.get(name, 0)}
+    periods = stale | {name for name in counts if counts[name] > early[name]}
     before = table.read(periods)
     if periods:
-        loaded_before = (max(newest_load.values()) + timedelta(microseconds=1)).isoformat()
-        late = late.where(F.col("loaded_at") < _load_time(loaded_before))
+        unseen = operations.where(~loaded_before(mark) | period.isin(sorted(stale)))
         totals = (
-            nonzero_totals(apply_splits(late), DIMENSIONS, field_names(late))
-            .unionByName(before.select(*FIGURE_KEY, "amount"))
+            nonzero_totals(apply_splits(unseen), DIMENSIONS, field_names(unseen))
+            .unionByName(table.read(periods - stale).select(*FIGURE_KEY, "amount"))
             .groupBy(*FIGURE_KEY)
             .agg(money_sum().alias("amount"))
             .where("amount <> 0")
         )
+        reached = [(row.newest + timedelta(microseconds=1)).isoformat() for row in census]
+        notes = {"loaded_before": max([mark, *reached]), "rows_by_period": counts}
         merged = classify_fields(totals, mapping).select(*PNL_COLUMNS)
-        table.replace(merged, parts=periods, notes={"loaded_before": loaded_before})
+        table.replace(merged, parts=periods, notes=notes)
     return changed_figures(before, table.read(periods))
 
 
@@ -80,6 +102,6 @@ def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _load_time(text: str) -> Column:
+def loaded_before(moment: str) -> Column:
     """Load times have no zone, so the session's must play no part in comparing them."""
-    return F.lit(text).cast("timestamp_ntz")
+    return F.col("loaded_at") < F.lit(moment).cast("timestamp_ntz")

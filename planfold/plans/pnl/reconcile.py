@@ -12,7 +12,6 @@ from planfold.functions.months import first_day
 from planfold.functions.numbers import money_sum, money_total, or_zero
 from planfold.operators.reshape import each_of, union_all
 from planfold.plans.pnl.cube import LINE_KEY, cube_line_amounts, read_cube, slug_totals
-from planfold.plans.pnl.fields import dated
 from planfold.plans.pnl.mapping import (
     ACCOUNTING,
     CONTROL,
@@ -21,13 +20,14 @@ from planfold.plans.pnl.mapping import (
     FIELD_MAP,
     RESIDUAL,
     SUMMABLE,
+    UNPLACED_LINE_NO,
     is_class,
     on_basis,
     read_mapping,
     summable_lines,
 )
 from planfold.plans.pnl.statement import managerial_pnl
-from planfold.sources.tables import Source, read_table
+from planfold.sources.tables import Source, read_operations
 
 # The margins of the statement from top to bottom. The cube stops before operating profit.
 MARGINS = ("A", "B", "C", "D", "E", "F", "H")
@@ -79,7 +79,7 @@ def pnl_margin_reconcile(
 
     A margin is 'matched', 'explained' by the residual fields, or still 'open'.
     """
-    operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
+    operations = read_operations(spark, source, first_date, last_date)
     pnl = managerial_pnl(operations, read_mapping(spark, source, FIELD_MAP))
     # 'C.' is the control of margin C; a variant such as 'C.*' controls nothing.
     control_letter = F.regexp_extract("line_no", r"\A(.)\.\z", 1)
@@ -114,11 +114,15 @@ def pnl_source_crosscheck(
 ) -> DataFrame:
     """Compare, month by month, each P&L line that both unit economics and the cube carry."""
     mapping = read_mapping(spark, source, FIELD_MAP, CUBE_MAP)
-    operations = read_table(spark, source, "unit_economics")
-    pnl = managerial_pnl(dated(operations, first_day(first_month), last_date), mapping)
+    operations = read_operations(spark, source, first_day(first_month), last_date)
+    summable = mapping.where((F.col("map_name") == FIELD_MAP) & is_class(SUMMABLE))
+    in_both = summable.fillna({"line_no": UNPLACED_LINE_NO}).join(
+        summable_lines(mapping, CUBE_MAP), "line_no", "left_semi"
+    )
+    pnl = managerial_pnl(operations, mapping, only=in_both)
     cube = cube_line_amounts(read_cube(spark, source, first_month), mapping, basis)
     sides = [
-        pnl.where(is_class(SUMMABLE)).select(*LINE_KEY, F.col("amount").alias("ue_amount")),
+        pnl.select(*LINE_KEY, F.col("amount").alias("ue_amount")),
         cube.withColumnRenamed("amount", "cube_amount"),
     ]
     return (

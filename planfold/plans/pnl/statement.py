@@ -11,7 +11,13 @@ from planfold.functions.labels import line_sort_key
 from planfold.functions.numbers import money_sum
 from planfold.operators.grouping import drill_down
 from planfold.operators.lookups import broadcast_if_small
-from planfold.plans.pnl.fields import DIMENSIONS, apply_splits, dated, field_names, nonzero_totals
+from planfold.plans.pnl.fields import (
+    DIMENSIONS,
+    apply_splits,
+    field_names,
+    fields_listed_in,
+    nonzero_totals,
+)
 from planfold.plans.pnl.mapping import (
     FIELD_MAP,
     LEVELS,
@@ -25,7 +31,7 @@ from planfold.plans.pnl.mapping import (
     read_mapping,
 )
 from planfold.sinks.published import PublishedTable
-from planfold.sources.tables import Source, read_table
+from planfold.sources.tables import Source, read_operations
 
 PNL_COLUMNS = (*DIMENSIONS, "field_name", *LINE_COLUMNS, "note", "amount")
 PNL_ORDER = (*DIMENSIONS, "line_no", "field_name")
@@ -46,17 +52,24 @@ OFF_CUBE_FIELDS = (
 
 
 def managerial_pnl(
-    operations: DataFrame, mapping: DataFrame, also_by: Sequence[str] = ()
+    operations: DataFrame,
+    mapping: DataFrame,
+    also_by: Sequence[str] = (),
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """One classified row per combination of dimensions and field with a non-zero sum."""
-    keys = (*also_by, *DIMENSIONS)
-    totals = nonzero_totals(apply_splits(operations), keys, field_names(operations))
+    """One classified row per combination of dimensions and field with a non-zero sum.
+
+    Given `only` some rows of the mapping, it reads and returns just their fields.
+    """
+    fields = field_names(operations) if only is None else fields_listed_in(only, operations)
+    totals = nonzero_totals(apply_splits(operations), (*also_by, *DIMENSIONS), fields)
     return classify_fields(totals, mapping).select(*also_by, *PNL_COLUMNS)
 
 
 def off_cube_pnl(operations: DataFrame, mapping: DataFrame) -> DataFrame:
     """The off-cube fields, each unsplit, in the columns of the managerial P&L."""
-    totals = nonzero_totals(operations, DIMENSIONS, OFF_CUBE_FIELDS)
+    fields = [name for name in OFF_CUBE_FIELDS if name in operations.columns]
+    totals = nonzero_totals(operations, DIMENSIONS, fields)
     return classify_off_cube_fields(totals, mapping).select(*PNL_COLUMNS)
 
 
@@ -79,7 +92,7 @@ def pnl_unit_economics(
     Every metric column is a field, and a field that the mapping doesn't know goes to the
     residual line, so the amounts add up to all the cells that were read.
     """
-    operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
+    operations = read_operations(spark, source, first_date, last_date)
     pnl = managerial_pnl(operations, read_mapping(spark, source, FIELD_MAP))
     return pnl_table(spark, target).replace(pnl).read()
 
@@ -96,7 +109,7 @@ def pnl_off_cube_fields(
 
     The written table has exactly the columns of the managerial P&L, so the two can be stacked.
     """
-    operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
+    operations = read_operations(spark, source, first_date, last_date)
     costs = off_cube_pnl(operations, read_mapping(spark, source, OFF_CUBE_MAP))
     table = PublishedTable(spark, target, ordered_by=PNL_ORDER).replace(costs)
     return table.read().drop("line_class", "note")
@@ -110,7 +123,7 @@ def pnl_statement_lines(
     last_date: date = PNL_LAST_DATE,
 ) -> DataFrame:
     """The P&L by statement line, with `line_order` giving the order an accountant reads it in."""
-    operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
+    operations = read_operations(spark, source, first_date, last_date)
     pnl = managerial_pnl(operations, read_mapping(spark, source, FIELD_MAP))
     statement = Window.partitionBy(*DIMENSIONS).orderBy(line_sort_key("line_no"))
     # A statement has at most one row per field, and one shuffle serves both steps below.
@@ -130,10 +143,11 @@ def pnl_hierarchy_subtotals(
     last_date: date = PNL_LAST_DATE,
 ) -> DataFrame:
     """Subtotals of the summable lines per period and site, from the total down to level four."""
-    operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
-    pnl = managerial_pnl(operations, read_mapping(spark, source, FIELD_MAP))
+    operations = read_operations(spark, source, first_date, last_date)
+    mapping = read_mapping(spark, source, FIELD_MAP)
+    pnl = managerial_pnl(operations, mapping, only=mapping.where(is_class(SUMMABLE)))
     keys, amount = ("period_code", "site_id"), money_sum().alias("amount")
-    leaves = pnl.where(is_class(SUMMABLE)).groupBy(*keys, *LEVELS).agg(amount)
+    leaves = pnl.groupBy(*keys, *LEVELS).agg(amount)
     return drill_down(leaves, keys, LEVELS, amount).select(*keys, "depth", *LEVELS, "amount")
 
 
@@ -145,19 +159,10 @@ def pnl_selected_lines(
     first_date: date = PNL_FIRST_DATE,
     last_date: date = PNL_LAST_DATE,
 ) -> DataFrame:
-    """A few P&L lines, each with its sub-lines, reading only the metric columns that feed them.
-
-    A filter on the finished P&L would not narrow the scan, so the lines are first resolved to
-    fields in the mapping.
-    """
-    operations = dated(read_table(spark, source, "unit_economics"), first_date, last_date)
-    available = field_names(operations)
+    """A few P&L lines, each with its sub-lines, reading only the metric columns that feed them."""
+    operations = read_operations(spark, source, first_date, last_date)
     members = _line_members(read_mapping(spark, source, FIELD_MAP), lines)
-    # At most one name per metric column comes back.
-    found = members.where(F.col("field_name").isin(available)).select("field_name").distinct()
-    fields = sorted(row.field_name for row in found.collect())
-    if not fields:
-        operations, fields = operations.limit(0), available[:1]
+    fields = fields_listed_in(members, operations)
     keys = ("period_code", "site_id", "sub_bu")
     return (
         nonzero_totals(apply_splits(operations), keys, fields)

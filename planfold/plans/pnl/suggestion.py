@@ -42,8 +42,8 @@ def pnl_line_suggestion(spark: SparkSession, source: Source) -> DataFrame:
     of its values. The suggestion is the line whose mapped fields, in either mapping, are most
     alike. A cost is all but barred from an income line, unless it is one of that line's fields
     spelled differently. `score` runs from 0 to 1, and `evidence` lists the shared traits for the
-    person who decides. A 'weak' suggestion rests on little more than behaviour, and a field that
-    resembles nothing has none.
+    person who decides. Behaviour only chooses among lines that share a word with the field; if
+    there are none, nothing is suggested.
     """
     operations, cube = (read_table(spark, source, name) for name in ("unit_economics", "pnl_cube"))
     mapping = read_mapping(spark, source, FIELD_MAP, CUBE_MAP)
@@ -88,7 +88,7 @@ def suggest_lines(behaviour: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def _similarities(fields: DataFrame, centroids: DataFrame) -> DataFrame:
-    """The `score` of each field with each line that shares a trait with it."""
+    """The `score` of each field with each line that shares a word with it; else nulls."""
     # A trait that no line has weighs in the field's length as if one line had it.
     shared = (
         fields.select(*FIELD, "line_class", "positive_share", F.inline_outer(_traits()))
@@ -100,14 +100,17 @@ def _similarities(fields: DataFrame, centroids: DataFrame) -> DataFrame:
     cosine = F.sum(weight * F.col("line_weight") / F.col("length"))
     sign_gap = or_zero(F.max(F.abs(F.col("positive_share") - F.col("line_positive_share"))))
     respelled = F.bool_or(F.col("trait").startswith("name"))
+    score = F.round(cosine * F.when(respelled, 1).otherwise(1 - sign_gap), 6)
+    shares_a_word = F.bool_or(F.col("trait").startswith("word"))
     telling = F.when(~F.col("trait").startswith("letters"), F.col("trait"))
     return (
         shared.withColumn("length", length)
         .groupBy(*FIELD, "line_class", "line_no")
         .agg(
-            F.round(cosine * F.when(respelled, 1).otherwise(1 - sign_gap), 6).alias("score"),
+            F.when(shares_a_word & (score > 0), score).alias("score"),
             F.array_join(F.sort_array(F.collect_list(telling)), ", ").alias("evidence"),
         )
+        .withColumn("line_no", F.when(F.col("score").isNotNull(), F.col("line_no")))
     )
 
 

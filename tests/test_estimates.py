@@ -158,11 +158,12 @@ def test_held_out_fields_are_suggested_their_own_line(spark, sample):
     assert suggested["instant_payout_cost_amt"].suggested_line_name != "Payout fee"
 
 
-def test_behaviour_decides_where_the_name_says_nothing(spark, tables):
-    tables.add("pnl_mapping", mapped("merchant_fee_amt", "A.1"), mapped("sales_tax_amt", "B.6"))
-    tables.add("unit_economics", operation(merchant_fee_amt=90, sales_tax_amt=-2, novel_amt=-3))
-    tables.add("pnl_cube", {"pnl_slug": None, "amount": 1}, {"pnl_slug": "42", "amount": None})
+def test_behaviour_chooses_among_namesakes_but_suggests_nothing_alone(spark, tables):
+    tables.add("pnl_mapping", mapped("sales_force_amt", "A.1"), mapped("sales_tax_amt", "B.6"))
+    tables.add("unit_economics", operation(sales_force_amt=90, sales_tax_amt=-2, novel_amt=-3))
+    slugs = {"SALES_LEVY": -3, None: 1, "42": None}
+    tables.add("pnl_cube", *({"pnl_slug": slug, "amount": slugs[slug]} for slug in slugs))
     suggested = {row.field_name: row for row in pnl_line_suggestion(spark, tables.path).collect()}
-    assert suggested["novel_amt"].suggested_line_no == "B.6"
-    assert "sign cost" in suggested["novel_amt"].evidence
-    assert suggested["42"].suggested_line_no is None
+    assert suggested["SALES_LEVY"].suggested_line_no == "B.6"
+    assert suggested["SALES_LEVY"].evidence == "sign cost, word sales"
+    assert suggested["novel_amt"].suggested_line_no is suggested["42"].suggested_line_no is None

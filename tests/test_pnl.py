@@ -1,14 +1,16 @@
 import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from planfold.errors import DataQualityError
-from planfold.plans.pnl.audits import pnl_mapping_coverage, require_same_totals
+from planfold.operators import sparse
+from planfold.plans.pnl.audits import pnl_mapping_coverage
 from planfold.plans.pnl.backfill import pnl_quarterly_backfill, quarters_between
 from planfold.plans.pnl.cube import pnl_cube_detail
-from planfold.plans.pnl.fields import DIMENSIONS
+from planfold.plans.pnl.fields import DIMENSIONS, Split
 from planfold.plans.pnl.late_rows import pnl_late_rows_merge
 from planfold.plans.pnl.reconcile import pnl_margin_reconcile
 from planfold.plans.pnl.statement import (
@@ -82,10 +84,21 @@ def test_a_mapping_that_lists_a_field_twice_is_refused(spark, tables, job, map_n
         job(spark, tables.path)
 
 
-def test_a_report_that_misses_the_sources_total_is_refused(spark):
-    found = spark.sql("FROM VALUES ('UE', 1.5), ('UE', 2.0) t(map_name, amount)")
-    with pytest.raises(DataQualityError, match="by 1.5"):
-        require_same_totals(found, found.where("amount = 2"))
+def test_coverage_fails_if_the_unpivot_loses_a_column(spark, books, monkeypatch):
+    books.add("unit_economics", operation(merchant_fee_amt=2, ctl_income_amt="1.5"))
+    books.add("pnl_cube")
+    all_groups = sparse._scan_groups
+    monkeypatch.setattr(sparse, "_scan_groups", lambda *given: all_groups(*given)[:-1])
+    with pytest.raises(DataQualityError, match="UE report .* 1 values and an amount of 1.5"):
+        pnl_mapping_coverage(spark, books.path)
+
+
+def test_coverage_fails_if_a_split_loses_cells_that_cancel_out(spark, books, monkeypatch):
+    books.add("unit_economics", operation(sales_tax_amt=-2), operation(sales_tax_amt=2))
+    books.add("pnl_cube")
+    monkeypatch.setattr(Split, "applies", lambda _: F.col("volume_segment") == "Device Sale")
+    with pytest.raises(DataQualityError, match="by 2 values"):
+        pnl_mapping_coverage(spark, books.path)
 
 
 def test_selected_lines_read_only_their_own_metric_columns(spark, sample):
@@ -100,10 +113,12 @@ def test_a_table_partitioned_by_date_is_pruned_and_may_gain_metrics(spark, books
         empty = dict.fromkeys([*DIMENSIONS, "volume_segment"], F.lit(""))
         row = spark.range(1).withColumns(empty | {metric: F.lit(1).cast("decimal(18,2)")})
         row.write.parquet(f"{books.path}/unit_economics.parquet/ue_date={day}")
+    assert_same_rows(pnl_totals_stream(spark, books.path).select("amount"), [(2,)])
+    for file in Path(books.path).glob("*/ue_date=2023-06-01/*.parquet"):
+        file.write_text("ruined for the test")
     lines = pnl_statement_lines(spark, books.path)
     assert re.search(r"PartitionFilters: \[.*ue_date#\d+ >= 2024-01-01", physical_plan(lines))
     assert_same_rows(lines.select("n4", "amount"), [("a_amt", 1), ("b_amt", 1)])
-    assert_same_rows(pnl_totals_stream(spark, books.path).select("amount"), [(2,)])
 
 
 def test_a_line_takes_its_sub_lines_but_not_longer_numbers(spark, books):
@@ -181,6 +196,26 @@ def test_late_rows_restate_only_their_periods_and_only_once(spark, books, target
     assert manifest(target) == merged
 
 
+def test_files_that_land_with_an_equal_or_earlier_load_time_are_merged(spark, books, target):
+    def land(*rows: tuple[int, str, int]) -> None:
+        fees = (operation(f"2025-0{month}-01", at, merchant_fee_amt=fee) for month, at, fee in rows)
+        books.add("unit_economics", *fees)
+
+    land((1, "2026-01-01", 1), (1, "2026-08-01", 2), (2, "2026-01-01", 4), (3, "2026-01-01", 8))
+    pnl_late_rows_merge(spark, books.path, target)
+    march = manifest(target)["parts"]["202503"]
+    land((1, "2026-08-01", 40), (1, "2026-09-01", 100), (2, "2025-02-01", -4), (4, "2025-05-01", 5))
+    changes = pnl_late_rows_merge(spark, books.path, target)
+    assert_same_rows(
+        changes.select("period_code", "amount_before", "amount_after"),
+        [("202501", 3, 143), ("202502", 4, None), ("202504", None, 5)],
+    )
+    merged = manifest(target)
+    assert merged["parts"]["202503"] == march
+    assert_same_rows(PublishedTable(spark, target).read(), pnl_unit_economics(spark, books.path))
+    assert pnl_late_rows_merge(spark, books.path, target).isEmpty() and manifest(target) == merged
+
+
 def test_late_rows_count_once_after_a_rebuild_or_a_change_of_dates(spark, books, target):
     def stored_after_merge(**options):
         pnl_late_rows_merge(spark, books.path, target, **options)
