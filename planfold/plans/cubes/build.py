@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import LAST_CLOSED_MONTH, OTHER, PLAN_YEAR
-from planfold.functions.columns import constant, recode
+from planfold.functions.columns import constant, first_match, recode
 from planfold.functions.months import short_label
 from planfold.operators.lookups import Vocabulary
 from planfold.operators.reshape import gather_map, union_all
@@ -54,15 +54,17 @@ def scenario_cube_build(
         F.transform(months, short_label).alias("labels"),
         gather_map("scenario", "grains").alias("scenarios"),
     )
-    scenarios = nest_series(cube_series(cells, list(GRAINS), cube_months(year)), list(GRAINS))
     table = PublishedTable(spark, f"{folder}/documents", JSON)
-    table.replace(scenarios.groupBy("territory_id").agg(body.alias("body")))
-
-    series = document_series(read_documents(table), "bigint").select(*SERIES_KEY, "amounts")
-    territories = F.count("*").alias("territory_count")
-    keys = series.groupBy("scenario", "grain", "key1", "key2").agg(territories)
-    PublishedTable(spark, f"{folder}/keys", JSON).replace(keys)
-    return series
+    series = cube_series(cells, list(GRAINS), cube_months(year)).persist()
+    try:
+        scenarios = nest_series(series, list(GRAINS))
+        table.replace(scenarios.groupBy("territory_id").agg(body.alias("body")))
+        territories = F.count("*").alias("territory_count")
+        keys = series.groupBy("scenario", "grain", "key1", "key2").agg(territories)
+        PublishedTable(spark, f"{folder}/keys", JSON).replace(keys)
+    finally:
+        series.unpersist()
+    return document_series(read_documents(table), "bigint").select(*SERIES_KEY, "amounts")
 
 
 def cube_scenario_refresh(
@@ -76,25 +78,30 @@ def cube_scenario_refresh(
     """Rebuild one forecast from its newest export and replace it inside the cube documents.
 
     Everything else in a document is carried over as it is, known to this job or not. If
-    `<target>/documents` is still empty, it starts from the readable ones of `cube_documents`.
-    Returns the series that have at most one key.
+    `<target>/documents` is still empty, it starts from `cube_documents`. A document that can't be
+    read, or whose months aren't the 24 that the new series have, stays as it is and is listed in
+    `<target>/refused`. Returns the series that have at most one key.
     """
+    folder = output_folder(spark, target)
     exports, aliases = (read_table(spark, source, name) for name in ("export_files", "dim_aliases"))
-    table = PublishedTable(spark, f"{output_folder(spark, target)}/documents", JSON)
+    table = PublishedTable(spark, f"{folder}/documents", JSON)
     stored = read_documents(table) if table.exists else read_table(spark, source, "cube_documents")
     cells = revision_cells(exports, aliases, year).withColumn("scenario", F.lit(scenario))
     series = cube_series(cells, SINGLE_KEY_GRAINS, cube_months(year))
     rebuilt = nest_series(series, SINGLE_KEY_GRAINS)
 
-    old = F.col("body")
+    old = F.col("parsed")
     scenarios = F.coalesce(old["scenarios"].try_cast(_ANY_OBJECT), F.create_map())
     new = _with_member(old, "scenarios", _with_member(scenarios, scenario, F.col("grains")))
-    documents = (
-        stored.where(is_readable())
-        .join(rebuilt, "territory_id", "left")
-        .withColumn("body", F.from_json("body", _ANY_OBJECT))
-        .select("territory_id", F.when(F.col("grains").isNull(), old).otherwise(new).alias("body"))
-    )
+    same_months = old["months"].try_cast("array<int>").eqNullSafe(constant(cube_months(year)))
+    reason = first_match([(old.isNull(), "unreadable"), (~same_months, "other months")])
+    judged = stored.withColumn("parsed", F.when(is_readable(), F.from_json("body", _ANY_OBJECT)))
+    refused = judged.select("territory_id", reason.alias("reason")).dropna(subset="reason")
+    PublishedTable(spark, f"{folder}/refused", JSON).replace(refused)
+
+    content = F.when(F.col("grains").isNotNull() & same_months, new).otherwise(old)
+    body = F.coalesce(F.to_variant_object(content), F.col("body").cast("variant")).alias("body")
+    documents = judged.join(rebuilt, "territory_id", "left").select("territory_id", body)
     published = read_documents(table.replace(documents))
     return document_series(published, "double", SINGLE_KEY_GRAINS).drop("months", "key2")
 

@@ -1,38 +1,14 @@
--- uses: document_series, export_cells, dictionary
-WITH refreshed AS (
-    SELECT territory_id FROM export_headers WHERE is_current AND feed = 'revision'
-    INTERSECT
-    SELECT territory_id FROM cube_documents WHERE json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
-), spelled AS (
-    SELECT territory_id, yyyymm, amount,
-           unnest([
-               ['total', '', ''], ['by_bu', 'bu', cell['BU']],
-               ['by_segment', 'segment', cell['SEG_OFICIAL']],
-               ['by_product', 'product', cell['PRODUTO']],
-               ['by_mop', 'pay_method', lower(cell['MEIO_PAGO'])],
-               ['by_canal', 'channel', cell['CANAL']],
-               ['by_carteira', 'portfolio', upper(cell['CARTEIRA'])]
-           ]) AS entry
-    FROM export_cells
-    WHERE feed = 'revision' AND trim(cell['P&L'], ' ') = 'TPV' AND yyyymm BETWEEN 202501 AND 202612
-    UNION ALL
-    SELECT territory_id, 202501, 0, ['total', '', ''] FROM refreshed
-), monthly AS (
-    SELECT territory_id, entry[1] AS grain,
-           canonical[concat('refresh/', entry[2], '/', trim(entry[3], ' '))] AS key1,
-           yyyymm, round_even(sum(amount), 0)::DOUBLE AS amount
-    FROM spelled JOIN refreshed USING (territory_id), dictionary
-    GROUP BY ALL
-), gathered AS (
-    SELECT territory_id, grain, key1, map_from_entries(list((yyyymm, amount))) AS by_month
-    FROM monthly
-    GROUP BY territory_id, grain, key1
-    HAVING grain = 'total' OR key1 NOT IN ('', 'OUTROS') AND bool_or(amount <> 0)
+-- uses: document_series, revision_series
+WITH accepted AS (
+    FROM revision_series
+    WHERE territory_id IN (
+        SELECT territory_id FROM cube_documents
+        WHERE TRY_CAST(TRY_CAST(body AS JSON)->'months' AS BIGINT[])
+            = range(202501, 202513) || range(202601, 202613)
+    )
 )
 SELECT territory_id, scenario, grain, key1, amounts
 FROM document_series
-WHERE scenario <> 'f48' OR territory_id NOT IN (FROM refreshed)
+WHERE scenario <> 'f48' OR territory_id NOT IN (SELECT territory_id FROM accepted)
 UNION ALL
-SELECT territory_id, 'f48', grain, coalesce(key1, ''),
-       [coalesce(by_month[m], 0) FOR m IN range(202501, 202513) || range(202601, 202613)]
-FROM gathered
+FROM accepted

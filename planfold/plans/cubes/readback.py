@@ -10,7 +10,7 @@ from planfold.functions.months import month_after
 from planfold.functions.numbers import MONEY, money, or_zero
 from planfold.plans.cubes.cells import ACTUAL_SCENARIO
 from planfold.sinks.published import PublishedTable
-from planfold.sources.documents import document_scenarios, document_series, is_readable
+from planfold.sources.documents import GRAINS, document_scenarios, document_series, is_readable
 from planfold.sources.tables import Source, read_table
 
 BREAKDOWNS = ("by_bu", "by_segment")
@@ -25,8 +25,10 @@ def cube_document_explode(
 ) -> DataFrame:
     """Read the nested cube documents into a long table of one row per series and month.
 
-    The actual of the month that is still open is incomplete, and shown as 0.
+    The actual of the month that is still open is incomplete, and shown as 0. Breakdowns by two
+    dimensions add the column `key2`.
     """
+    keys = ["key1", "key2"] if any(len(GRAINS[grain]) > 1 for grain in breakdowns) else ["key1"]
     documents = read_table(spark, source, "cube_documents")
     open_month = month_after(last_closed_month)
     is_open = (F.col("scenario") == ACTUAL_SCENARIO) & (F.col("yyyymm") == open_month)
@@ -34,7 +36,7 @@ def cube_document_explode(
         document_series(documents, MONEY, ["total", *breakdowns])
         .select("*", F.posexplode("months").alias("position", "yyyymm"))
         .withColumn("amount", or_zero(F.when(~is_open, F.get("amounts", "position"))))
-        .select("territory_id", "scenario", "grain", "key1", "yyyymm", "amount")
+        .select("territory_id", "scenario", "grain", *keys, "yyyymm", "amount")
     )
 
 
@@ -56,12 +58,17 @@ def cube_document_check(
     def this_month(series: Column | str) -> Column:
         return or_zero(F.get(series, "position"))
 
+    def all_series(grain: str) -> Column:
+        members = F.map_values(grain)
+        if len(GRAINS[grain]) > 1:
+            members = F.flatten(F.transform(F.array_compact(members), F.map_values))
+        return F.coalesce(members, F.array()).alias(grain)
+
     per_scenario = ["territory_id", "scenario", "months", "total"]
     summed = F.aggregate("series", money(F.lit(0)), lambda so_far, one: so_far + this_month(one))
     return (
         document_scenarios(documents, ["total", *breakdowns], MONEY)
-        .unpivot(per_scenario, list(breakdowns), "grain", "by_key")
-        .withColumn("series", F.coalesce(F.map_values("by_key"), F.array()))
+        .unpivot(per_scenario, list(map(all_series, breakdowns)), "grain", "series")
         .select("*", F.posexplode("months").alias("position", "yyyymm"))
         .withColumns({"total_amount": this_month("total"), "breakdown_amount": summed})
         .withColumn("difference", F.col("total_amount") - F.col("breakdown_amount"))

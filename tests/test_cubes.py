@@ -4,9 +4,12 @@ import json
 
 import pytest
 
+from planfold.functions.months import month_range
 from planfold.plans.cubes.build import SINGLE_KEY_GRAINS, cube_scenario_refresh, scenario_cube_build
+from planfold.plans.cubes.cycle import cube_cycle_run
 from planfold.plans.cubes.readback import cube_document_check, cube_document_explode
 from planfold.sinks.published import PublishedTable
+from planfold.sources.documents import GRAINS
 from tests.support.compare import assert_meets_spec, assert_same_rows
 from tests.support.outputs import json_records
 from tests.support.tables import alias, export
@@ -51,32 +54,79 @@ def test_a_cube_splices_actuals_and_nests_its_grains(spark, tables, target):
     assert ("f48", "by_bu", "QR SELLERS", "", 1) in keys
 
 
-def test_a_refresh_changes_one_scenario_and_nothing_else(spark, documents, target):
+def test_a_refresh_changes_one_scenario_and_keeps_what_it_refuses(spark, documents, target):
+    whole = DOCUMENT | {"months": list(map(str, month_range(202501, 202612)))}
+    bodies = ({"territory_id": own, "body": json.dumps(whole)} for own in (7, 8, 9))
+    documents.add("cube_documents", *bodies)
     documents.add("dim_aliases", alias("refresh", "bu", "P", "POS"))
+    lines = ("BU|P&L|202412|202501", "P| TPV|5|1,5", "unknown|TPV|5|1")
     documents.add(
         "export_files",
-        export(1, "revision", "BU|P&L|202412|202501", "P| TPV|5|1,5", "unknown|TPV|5|1"),
-        export(2, "revision", "BU|P&L|202501", territory=2),
-        export(3, "revision", "BU|P&L|202501", "P|TPV|1", territory=4),
+        *(export(own, "revision", *lines, territory=own) for own in (1, 4, 7)),
+        export(8, "revision", "BU|P&L|202501", territory=8),
     )
 
     def with_forecast(**grains) -> dict:
         forecast = dict.fromkeys(SINGLE_KEY_GRAINS, {}) | grains
-        return DOCUMENT | {"scenarios": DOCUMENT["scenarios"] | {"f48": forecast}}
+        return whole | {"scenarios": DOCUMENT["scenarios"] | {"f48": forecast}}
 
     two = [2] + [0] * 23
-    expected = {
-        1: with_forecast(total=two, by_bu={"POS": two}),
-        2: with_forecast(total=[0] * 24),
-        3: DOCUMENT,
-    }
+    other_months = dict.fromkeys((1, 2, 3), DOCUMENT)
+    unreadable = {4: json.dumps(DOCUMENT)[:-30], 5: None, 6: "[1]"}
+    refreshed = {7: with_forecast(total=two, by_bu={"POS": two}), 8: with_forecast(total=[0] * 24)}
     for _ in range(2):
         series = cube_scenario_refresh(spark, documents.path, target)
-        written = json_records(f"{target}/documents")
-        assert {record["territory_id"]: record["body"] for record in written} == expected
+        written, refused = (
+            dict(map(dict.values, json_records(f"{target}/{name}")))
+            for name in ("documents", "refused")
+        )
+        assert written == other_months | unreadable | refreshed | {9: whole}
+        assert refused == {own: "unreadable" if own > 3 else "other months" for own in range(1, 7)}
     assert_meets_spec(series, "cube_scenario_refresh", documents.path)
 
 
+def test_all_ten_grains_survive_the_round_trip(spark, tables, target):
+    tables.add("dim_aliases", alias("refresh", "bu", "P", "POS"))
+    actuals = (
+        "PRODUTO_MACRO|CUST_SEGMENT_CROSS|202.501",
+        "QR|SMB|10",
+        "QR|BIG|20",
+        "QR||40",
+        "|SMB|5",
+    )
+    tables.add(
+        "export_files",
+        export(1, "actual_pivot", *actuals),
+        export(2, "revision", "BU|P&L|202501", "P|TPV|3", "?|TPV|4"),
+    )
+    january = cube_cycle_run(spark, tables.path, target).where("yyyymm = 202501")
+    assert january.select("grain").distinct().count() == 10
+    assert_same_rows(
+        january.where("grain = 'by_bu_by_seg' OR scenario = 'f48'").drop("territory_id", "yyyymm"),
+        [
+            ("actual", "by_bu_by_seg", "QR", "SMB", 10, 70, 40),
+            ("actual", "by_bu_by_seg", "QR", "BIG", 20, 70, 40),
+            ("f48", "by_bu", "POS", "", 3, 7, 4),
+            ("f48", "total", "", "", 7, None, None),
+        ],
+    )
+
+    published, breakdowns = {"cube_documents": f"{target}/documents"}, list(GRAINS)[1:]
+    exploded = cube_document_explode(spark, published, breakdowns=breakdowns)
+    assert_same_rows(exploded.where("yyyymm = 202501"), january.select(exploded.columns))
+    findings = cube_document_check(spark, published, breakdowns=breakdowns)
+    assert_same_rows(
+        findings.where("scenario = 'actual'").select("grain", "difference"),
+        [
+            ("by_bu", 5),
+            ("by_segment", 40),
+            ("by_bu_by_seg", 45),
+            ("by_bu_by_mop", 5),
+            ("by_seg_by_mop", 40),
+        ],
+    )
+
+
 def test_short_lists_and_the_open_month_read_as_zero(spark, documents):
     rows = cube_document_explode(spark, documents.path)
     actual = rows.where("territory_id = 1 AND scenario = 'actual' AND amount <> 0")
