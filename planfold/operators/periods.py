@@ -14,4 +14,5 @@ def months_earlier(value: str, months: int, keys: Sequence[str]) -> Column:
     For frames with one row per key and yyyymm. Unlike `lag` it is not misled by gaps.
     """
     series = Window.partitionBy(*keys).orderBy(month_index("yyyymm"))
-    return F.first(value).over(series.rangeBetween(-months, -months))
+    earlier = F.first(value).over(series.rangeBetween(-months, -months))
+    return F.when(F.col("yyyymm").isNotNull(), earlier)

@@ -151,18 +151,18 @@ def device_timeline(spark: SparkSession, source: Source, *, drill_into: str = ""
 def device_forecast_shift(spark: SparkSession, source: Source) -> DataFrame:
     """How the terminal forecast moved from the old version to the current one, by model and month.
 
-    `shift` is null where only one of the two has a figure.
+    `shift` is null where only one of the two has a figure. Every row has both of its territory's
+    version labels, as far as the territory has both tabs.
     """
     sheets = current_sheets(read_table(spark, source, "sheet_pulls"), *FORECAST_TABS)
+    territory = Window.partitionBy("territory_id")
     figures = []
     for age, tab in (("old", OLD_FORECAST_TAB), ("new", FORECAST_TAB)):
-        in_tab = F.col("tab_name") == tab
-        figures += [
-            F.max(F.when(in_tab, F.col("version"))).alias(f"{age}_version"),
-            sum_where("amount", in_tab).alias(f"{age}_units"),
-        ]
+        in_tab, label = F.col("tab_name") == tab, f"{age}_version"
+        sheets = sheets.withColumn(label, F.max(F.when(in_tab, version_of_tab())).over(territory))
+        figures += [F.max(label).alias(label), sum_where("amount", in_tab).alias(f"{age}_units")]
     return (
-        device_cells(sheets.withColumn("version", version_of_tab()))
+        device_cells(sheets)
         .dropna(subset="amount")
         .groupBy(*DEVICE_KEY)
         .agg(*figures)

@@ -1,5 +1,7 @@
 """The standard figures for any tab, whatever it measures."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,41 +9,60 @@ from planfold.defaults import PLAN_YEAR
 from planfold.functions.columns import named
 from planfold.functions.months import year_of
 from planfold.functions.numbers import change_pct, ratio, sum_where
-from planfold.functions.text import or_empty
+from planfold.functions.text import or_empty, position_of
 from planfold.operators.periods import months_earlier
-from planfold.plans.sheets.roles import sheet_role_detection
+from planfold.plans.sheets.roles import is_detail, sheet_role_detection
 from planfold.sources.sheets import TAB_KEY
 from planfold.sources.tables import Source
 
 
-def sheet_kpi_cards(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
-    """Yearly KPI cards for every current tab, by the values of its first dimension.
+def sheet_kpi_cards(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dimension: str = "",
+    year: int = PLAN_YEAR,
+    tab_scenarios: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Yearly KPI cards for every metric of every current tab, by the values of one dimension.
 
-    The means run over the months that each side has, while gap and attainment compare only the
-    months that both have. `last_change_pct` sets the last actual month against the one before
-    it, and `label_rank` orders a tab's labels by their last actual, the most recent ones first.
+    That is the one named `dimension` where a tab has it, else the tab's first. Forecasts and
+    totals stay out, and figures without a month share a null year. The means run over the months
+    that each side has, while gap and attainment compare only where both have a figure for the same
+    month and the same values of all dimensions. `last_change_pct` sets the last actual month
+    against the one before it, and `label_rank` orders a metric's labels by their last actual, the
+    most recent ones first.
     """
-    series = (*TAB_KEY, "label")
-    label = F.upper(or_empty(F.get("dimension_values", 0)))
+    metric = (*TAB_KEY, "metric_name")
+    series = (*metric, "label")
+    place = F.greatest(position_of("dimension_names", dimension), F.lit(0))
+    label = F.upper(or_empty(F.get("dimension_values", place))).alias("label")
+    all_labels = F.transform("dimension_values", F.upper).alias("labels")
     sides = {side: sum_where("amount", F.col("scenario") == side) for side in ("plan", "actual")}
+    is_paired = F.isnotnull("plan") & F.isnotnull("actual")
     monthly = (
-        sheet_role_detection(spark, source, year=year)
-        .groupBy(*TAB_KEY, label.alias("label"), "yyyymm")
+        sheet_role_detection(spark, source, year=year, tab_scenarios=tab_scenarios)
+        .where(is_detail() & F.col("scenario").isin(*sides))
+        .groupBy(*metric, label, all_labels, "yyyymm")
         .agg(*named(sides))
+        .groupBy(*series, "yyyymm")
+        .agg(
+            *(F.sum(side).alias(side) for side in sides),
+            *(sum_where(side, is_paired).alias(f"paired_{side}") for side in sides),
+        )
         .withColumn("change_pct", change_pct("actual", months_earlier("actual", 1, series)))
     )
-    gap = F.col("actual") - F.col("plan")
-    paired, actual_month = gap.isNotNull(), F.when(F.col("actual").isNotNull(), F.col("yyyymm"))
+    actual_month = F.when(F.col("actual").isNotNull(), F.col("yyyymm"))
     cards = {
         "mean_plan": F.avg("plan"),
         "mean_actual": F.avg("actual"),
-        "mean_gap": F.avg(gap),
-        "attainment_pct": 100 * ratio(sum_where("actual", paired), sum_where("plan", paired)),
+        "mean_gap": F.avg(F.col("paired_actual") - F.col("paired_plan")),
+        "attainment_pct": 100 * ratio(F.sum("paired_actual"), F.sum("paired_plan")),
         "last_month": F.max(actual_month),
         "last_actual": F.max_by("actual", actual_month),
         "last_change_pct": F.max_by("change_pct", actual_month),
     }
-    ranking = Window.partitionBy(*TAB_KEY, "fiscal_year").orderBy(
+    ranking = Window.partitionBy(*metric, "fiscal_year").orderBy(
         F.desc("last_month"), F.desc("last_actual"), "label"
     )
     rank = F.when(F.col("last_actual").isNotNull(), F.row_number().over(ranking))

@@ -46,14 +46,26 @@ def tabs_table(spark: SparkSession, path: str | None) -> PublishedTable:
     return PublishedTable(spark, path, JSON, divided_by="tab_name")
 
 
+def tab_records(sheets: DataFrame) -> DataFrame:
+    row_count = F.size("rows").cast("bigint").alias("row_count")
+    return sheets.select(*TAB_KEY, *PULL_ORDER, row_count, "rows")
+
+
+def typed_values() -> list[Column]:
+    """A `cell` as `text_value` if it is a JSON string, and as `number_value` if it is a number."""
+    text, is_text = F.col("cell.text"), F.col("cell.is_text")
+    return [
+        F.when(is_text, text).alias("text_value"),
+        F.when(~is_text, text.try_cast("double")).alias("number_value"),
+    ]
+
+
 def publish_tabs(table: PublishedTable, sheets: DataFrame, tabs: Sequence[str] = ()) -> None:
     """Put each sheet in place of its territory's published tab, unless that one is newer.
 
     If the `tabs` that the sheets belong to are named, the others aren't even read.
     """
-    row_count = F.size("rows").cast("bigint").alias("row_count")
-    records = sheets.select(*TAB_KEY, *PULL_ORDER, row_count, "rows")
-    parts = tabs or None
+    records, parts = tab_records(sheets), tabs or None
     if table.exists:
         records = latest(records.unionByName(table.read(parts)), TAB_KEY, PULL_ORDER)
     table.replace(records, parts=parts)
@@ -75,19 +87,8 @@ def sheet_tab_publish(
     """
     table = tabs_table(spark, target)
     publish_tabs(table, current_sheets(read_table(spark, source, "sheet_pulls"), *tabs), tabs)
-    text, is_text = F.col("cell.text"), F.col("cell.is_text")
-    return (
-        sheet_cells(table.read())
-        .where(text != "")
-        .select(
-            *TAB_KEY,
-            "sheet_row",
-            "cell_key",
-            "pull_id",
-            F.when(is_text, text).alias("text_value"),
-            F.when(~is_text, text.try_cast("double")).alias("number_value"),
-        )
-    )
+    cells = sheet_cells(table.read()).where(F.col("cell.text") != "")
+    return cells.select(*TAB_KEY, "sheet_row", "cell_key", "pull_id", *typed_values())
 
 
 def forecast_tab_publish(

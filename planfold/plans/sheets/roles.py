@@ -1,33 +1,31 @@
-"""Loading a tab that nobody has described, by working out what its columns are for."""
+"""Loading tabs that nobody has described, without losing a figure."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.defaults import PLAN_YEAR
-from planfold.functions.columns import first_match, named
-from planfold.functions.months import parse_any_month
-from planfold.functions.text import has_text, matches, or_empty
-from planfold.sources.sheets import (
-    TAB_KEY,
-    captions,
-    carried_down,
-    cell_number,
-    current_sheets,
-    month_columns,
-    sheet_rows,
+from planfold.functions.columns import first_match, recode
+from planfold.functions.text import matches, position_of
+from planfold.operators.reshape import union_all
+from planfold.plans.sheets.layout import (
+    DIMENSION,
+    METRIC,
+    MONTH,
+    NO_VALUE,
+    SCENARIO,
+    TOTAL,
+    analyse_tabs,
+    is_total_label,
+    scenario_named_in,
 )
-from planfold.sources.tables import Source, read_table
-
-# Words that name a scenario, and those that mark a row of totals, in the tabs' languages.
-SCENARIO_WORDS = {
-    "actual": ("realizado", "real", "actual", "actuals"),
-    "plan": ("plano", "plan", "meta", "budget", "target", "forecast", "fcst"),
-}
-TOTAL_WORDS = ("total", "subtotal", "grand total", "soma")
-# What stands in a cell without a value: nothing, a placeholder or a formula error.
-NO_VALUE = r"(?i)|-|n/a|#\S+"
+from planfold.sources.sheets import TAB_KEY, current_sheets
+from planfold.sources.tables import Source, has_table, read_table
 
-METRIC, MONTH, SCENARIO, DIMENSION, IGNORED = "metric", "month", "scenario", "dimension", "ignored"
+PULL_TABLES = ("sheet_pulls", "adhoc_pulls")
+UNKNOWN = "unknown"
+CELL_KEY = (*TAB_KEY, "sheet_row", "column_no")
 
 
 def sheet_column_roles(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
@@ -35,168 +33,107 @@ def sheet_column_roles(spark: SparkSession, source: Source, *, year: int = PLAN_
 
     This is the reading on which `sheet_role_detection` relies, laid out for checking.
     """
-    tabs = analyse_tabs(current_sheets(read_table(spark, source, "sheet_pulls")), year)
-    return tabs.select(*TAB_KEY, F.inline("columns")).select(
-        *TAB_KEY, (F.col("position") + 1).alias("column_no"), "column_name", "role"
-    )
+    columns = _current_tabs(spark, source, year).select(*TAB_KEY, F.inline("columns"))
+    column_no = (F.col("position") + 1).alias("column_no")
+    return columns.select(*TAB_KEY, column_no, "column_name", "role")
 
 
 def sheet_role_detection(
-    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    year: int = PLAN_YEAR,
+    tab_scenarios: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Load every current tab as monthly plan and actual rows, with no configuration per tab.
-
-    Months may run across the columns, under any number of headers, or down one column. The
-    scenario comes from a scenario column, else from the nearest heading above, else from the
-    tab's name, and `scenario_source` tells which. Rows of totals are left out. Month names
-    without a year are taken to lie in `year`.
-    """
-    tabs = analyse_tabs(current_sheets(read_table(spark, source, "sheet_pulls")), year)
-    layout = {"dimensions": _columns_with(DIMENSION)} | {
-        f"{role}_position": F.get(_columns_with(role), 0)["position"]
-        for role in (SCENARIO, MONTH, METRIC)
-    }
-    month_of_row = F.struct(
-        F.col("metric_position").alias("position"),
-        parse_any_month(F.get("captions", "month_position"), year).alias("yyyymm"),
-    )
-    stated = F.coalesce(scenario_named_in(F.get("captions", "scenario_position")), F.lit("actual"))
-    clues = {
-        "column": F.when(F.col("scenario_position").isNotNull(), stated),
-        "heading": F.col("heading"),
-        "tab_name": scenario_named_in(F.col("tab_name")),
-        "assumed": F.lit("actual"),
-    }
-    described = {
-        "scenario": F.coalesce(*clues.values()),
-        "scenario_source": first_match((clue.isNotNull(), name) for name, clue in clues.items()),
-        "dimension_names": F.col("dimensions.column_name"),
-        "dimension_values": F.transform(
-            "dimensions.position", lambda position: or_empty(F.get("captions", position))
-        ),
-    }
-    return (
-        tabs.withColumns(layout)
-        .select(*TAB_KEY, *layout, F.inline("rows"))
-        .withColumns(described)
-        .where(~_is_total(F.col("dimension_values")))
-        .select("*", F.inline(F.coalesce("months", F.array(month_of_row))))
-        .withColumn("amount", F.get("numbers", "position"))
-        .dropna(subset=["yyyymm", "amount"])
-        .select(*TAB_KEY, "sheet_row", *described, "yyyymm", "amount")
-    )
+    """Load every figure of every current tab as one row, with no configuration per tab.
 
+    Months may run across the columns, and the metric is then named after the tab. Or they run
+    down one column, or are absent, beside any number of metrics. Month names without a year lie
+    in `year`. Totals are kept and marked `is_total`, and text that stands among a row's months,
+    such as the label of a side table, is its `row_note`.
 
-def analyse_tabs(sheets: DataFrame, year: int) -> DataFrame:
-    """Per tab, its `rows` of figures and its `columns`, whose roles go by their cells' majority.
-
-    The rows gathered here all come from one pull.
+    The scenario is 'plan', 'actual', 'forecast' or 'unknown'. It comes from a scenario column if
+    there is one, else from the title above, the tab's name or `tab_scenarios`, in that order.
+    `sheet_unloaded_figures` lists the numbers that are not loaded.
     """
+    figures = _all_figures(_current_tabs(spark, source, year), tab_scenarios or {})
+    return figures.where(F.isnull("reason")).drop("reason")
 
-    def votes_of(_: Column, position: Column) -> Column:
-        return F.array_compact(F.transform("votes", lambda row: F.get(row, position)))
 
-    def described(votes: Column, position: Column) -> Column:
-        majorities = [
-            (F.size(F.array_remove(votes, role)) * 2 < F.size(votes), role)
-            for role in (METRIC, MONTH, SCENARIO, IGNORED)
-        ]
-        role = first_match([*majorities, (F.size(votes) > 0, DIMENSION)], IGNORED)
-        caption = F.get("names", position)
-        name = F.when(has_text(caption), caption).otherwise(F.get("keys", position))
-        return F.struct(*named({"position": position, "column_name": name, "role": role}))
+def sheet_unloaded_figures(
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
+) -> DataFrame:
+    """List the numbers outside the headers that `sheet_role_detection` doesn't load, and why."""
+    figures = _all_figures(_current_tabs(spark, source, year), {})
+    return figures.where(F.isnotnull("reason")).select(*CELL_KEY, "amount", "reason")
 
-    row = F.struct("sheet_row", "captions", "numbers", "months", "heading")
-    return (
-        _figure_rows(sheets, year)
-        .withColumn("votes", F.transform("captions", _apparent_role))
-        .groupBy(*TAB_KEY)
-        .agg(
-            F.collect_list(row).alias("rows"),
-            F.collect_list("votes").alias("votes"),
-            F.min_by("names", "sheet_row").alias("names"),
-            F.first("keys").alias("keys"),
-        )
-        .withColumn("columns", F.transform(F.transform("keys", votes_of), described))
-    )
 
+def is_detail() -> Column:
+    """Whether a loaded row is no total: neither by its label, nor by leaving all labels blank."""
+    return ~F.col("is_total") & ~F.array_max("dimension_values").eqNullSafe("")
 
-def scenario_named_in(text: Column) -> Column:
-    """'actual' or 'plan' if a word of the text says so, else null. 'REALIZADO+FCST' is actual."""
-    return first_match(
-        (text.rlike(rf"(?i)(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})"), scenario)
-        for scenario, words in SCENARIO_WORDS.items()
-    )
 
+def _current_tabs(spark: SparkSession, source: Source, year: int) -> DataFrame:
+    present = [name for name in PULL_TABLES if has_table(spark, source, name)] or PULL_TABLES
+    pulls = union_all(read_table(spark, source, name) for name in present)
+    return analyse_tabs(current_sheets(pulls), year)
 
-def _figure_rows(sheets: DataFrame, year: int) -> DataFrame:
-    """The rows that hold figures, each with the `names`, `months` and `heading` in force there.
 
-    A header is a row with several different months and fewer other numbers; so can the keys be.
-    Where there is no header, the last row of nothing but text names the columns.
-    """
+def _all_figures(tabs: DataFrame, tab_scenarios: Mapping[str, str]) -> DataFrame:
+    """One row per number that is no month, with the `reason` for which it isn't loaded, if any."""
 
-    def months_in(names: str) -> Column:
-        return month_columns(names, lambda name: parse_any_month(name, year))
+    def own(cells: str) -> Column:
+        return F.get(cells, "position")
 
-    def heading_in(names: str) -> Column:
-        return scenario_named_in(F.array_join(names, " "))
+    def note(text: Column, position: Column) -> Column:
+        is_text = F.isnull(F.get("numbers", position)) & ~matches(text, NO_VALUE)
+        return F.when(is_text & F.isnotnull(F.get("heading_months", position)), text)
 
-    month_count = F.size(F.array_distinct("own_months.yyyymm"))
-    number_count = F.size(F.array_compact("numbers"))
-    kinds = [
-        ((month_count > 1) & (month_count * 2 > number_count), "header"),
-        (number_count > 0, "figures"),
-        (month_count == 0, "text"),
-    ]
-    header, text_row = F.col("kind") == "header", F.col("kind") == "text"
-    keys_are_header = F.size("key_months") > 1
-    in_force = {
-        "months": F.coalesce(
-            carried_down(F.when(header, F.col("own_months"))),
-            F.when(keys_are_header, F.col("key_months")),
-        ),
-        "names": F.coalesce(
-            carried_down(F.when(header, F.col("captions"))),
-            carried_down(F.when(text_row & ~keys_are_header, F.col("captions"))),
-            "keys",
-        ),
-        "heading": F.coalesce(
-            carried_down(F.when(header | text_row, heading_in("captions"))), "title"
-        ),
+    dimensions = F.filter("columns", lambda column: column["role"] == DIMENSION)
+    of_row = {
+        **_scenario_columns(tab_scenarios),
+        "dimension_names": dimensions["column_name"],
+        "dimension_values": F.transform(dimensions, lambda at: F.get("texts", at["position"])),
+        "row_note": F.array_join(F.transform("texts", note), " / "),
     }
-    sheets = sheets.withColumns({"key_months": months_in("keys"), "title": heading_in("keys")})
+    role, month_of_row = own("columns.role"), F.get("months", position_of("columns.role", MONTH))
+    months_run_across = F.isnotnull(F.array_max("heading_months"))
+    sums_a_row = is_total_label(own("headings"))
+    is_unnamed = F.isnotnull(own("heading_months")) | (months_run_across & sums_a_row)
+    reasons = [
+        (~F.col("is_data"), "above the first header"),
+        (~role.isin(METRIC, TOTAL), F.format_string("in a %s column", role)),
+    ]
     return (
-        sheet_rows(sheets)
-        .withColumns({"captions": captions("cells"), "numbers": F.transform("cells", cell_number)})
-        .withColumn("own_months", months_in("captions"))
-        .withColumn("kind", first_match(kinds))
-        .withColumns(in_force)
-        .where(F.col("kind") == "figures")
+        tabs.select(*TAB_KEY, "columns", F.inline("rows"))
+        .withColumns(of_row)
+        .select("*", F.posexplode("numbers").alias("position", "amount"))
+        .where(F.isnotnull("amount") & ((role != MONTH) | F.isnull(own("months"))))
+        .select(
+            *TAB_KEY,
+            "sheet_row",
+            (F.col("position") + 1).alias("column_no"),
+            F.when(is_unnamed, F.col("tab_name"))
+            .otherwise(own("columns.column_name"))
+            .alias("metric_name"),
+            *of_row,
+            (sums_a_row | F.exists("dimension_values", is_total_label)).alias("is_total"),
+            F.coalesce(own("heading_months"), month_of_row).alias("yyyymm"),
+            "amount",
+            first_match(reasons).alias("reason"),
+        )
     )
 
 
-def _apparent_role(caption: Column, position: Column) -> Column:
-    """The role that one cell of a row of figures speaks for; null if it holds no value."""
-    is_number = F.get("numbers", position).isNotNull()
-    rules = [
-        (F.array_contains("months.position", position), METRIC),
-        # Beside month columns, other numbers are totals.
-        (is_number & F.col("months").isNotNull(), IGNORED),
-        (F.array_contains("own_months.position", position), MONTH),
-        (is_number, METRIC),
-        (matches(or_empty(caption), NO_VALUE), None),
-        (scenario_named_in(caption).isNotNull(), SCENARIO),
-    ]
-    return first_match(rules, DIMENSION)
-
-
-def _columns_with(role: str) -> Column:
-    return F.filter("columns", lambda column: column["role"] == role)
-
-
-def _is_total(dimension_values: Column) -> Column:
-    """A row of totals says so, or leaves all of its tab's dimensions blank."""
-    label = F.array_join(F.array_remove(dimension_values, ""), " ")
-    says_so = matches(label, rf"(?is)({'|'.join(TOTAL_WORDS)})\b.*|.*\btotal")
-    return says_so | ((label == "") & (F.size(dimension_values) > 0))
+def _scenario_columns(tab_scenarios: Mapping[str, str]) -> dict[str, Column]:
+    """A row's `scenario`, the `scenario_text` that it was read from, and where that stands."""
+    texts = {"column": F.get("texts", position_of("columns.role", SCENARIO))}
+    for source in ("title", "tab_name"):
+        texts[source] = F.when(scenario_named_in(F.col(source)).isNotNull(), F.col(source))
+    texts["option"] = recode("tab_name", tab_scenarios).cast("string")
+    text = F.coalesce(*texts.values())
+    return {
+        "scenario": F.coalesce(scenario_named_in(text), F.lit(UNKNOWN)),
+        "scenario_text": text,
+        "scenario_source": first_match((own.isNotNull(), source) for source, own in texts.items()),
+    }

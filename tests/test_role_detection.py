@@ -1,53 +1,84 @@
 """Loading tabs without configuration. The unknown tabs here are made up for the tests."""
 
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
+from planfold.plans.sheets.dashboard import sheet_dashboard_run
 from planfold.plans.sheets.kpis import sheet_kpi_cards
-from planfold.plans.sheets.roles import sheet_column_roles, sheet_role_detection
+from planfold.plans.sheets.roles import (
+    sheet_column_roles,
+    sheet_role_detection,
+    sheet_unloaded_figures,
+)
 from planfold.sql_specs import spec_sql
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.outputs import json_records
 from tests.support.tables import pull, sheet
 
+UNNAMED = [f"col_{number}" for number in range(1, 5)]
+
 
 @pytest.fixture
 def unknown_tabs(tables):
     wide = sheet(
-        ["Region", "Tipo", "Feb-25", "2025-03", "Sum", "Notes"],
-        ["North", "Meta", 10, "1,5", 11.5],
-        ["North", "Real", 202501, "-", 202501],
-        ["Total", "Real", 202501, 0, 202501],
+        ["Team", "Tipo", "Feb-25", "2025-03", "Total", "Notes"],
+        ["Meta Norte", "Meta", 10, "1,5", 11.5],
+        ["Total Express", "Forecast 4+8", 202501, "-"],
+        ["TOTAL", "", 7],
     )
-    long = sheet("abc", ["Score", "When", "Team"], [7.5, "jan./26", "Blue"], ["n/a", 202602, "Red"])
-    tables.add("sheet_pulls", pull(1, "leads", wide), pull(2, "nps_target", long))
-    tables.add("sheet_pulls", pull(3, "without cells", "[{}]"))
+    two_metrics = sheet(
+        UNNAMED,
+        ["Budget 2026"],
+        ["", "", 99],
+        ["Leads", "When", "Team", "Revenue"],
+        [1, "jan./26", "Blue", 2],
+        ["n/a", 202602, "Red", 3],
+        ["", "soon", 12, 4],
+    )
+    one_month = sheet(["Team", "202601"], ["Meta Norte", 5], ["Team", 202601], ["Real Sul", 6])
+    no_month = sheet(["Visits", "Team"], [8, "Blue"])
+    tables.add("sheet_pulls", pull(1, "wide", wide), pull(2, "without cells", "[{}]"))
+    adhoc = {"long": two_metrics, "calls_actual": one_month, "plain": no_month}
+    tables.add("adhoc_pulls", *(pull(at, *entry) for at, entry in enumerate(adhoc.items())))
     return tables.path
 
 
 def test_roles_of_unknown_columns(spark, unknown_tabs):
-    roles = sheet_column_roles(spark, unknown_tabs)
-    assert {row.column_name: row.role for row in roles.collect()} == {
-        "Region": "dimension",
-        "Tipo": "scenario",
-        "Feb-25": "metric",
-        "2025-03": "metric",
-        "Sum": "ignored",
-        "Notes": "ignored",
-        "Score": "metric",
-        "When": "month",
-        "Team": "dimension",
-    }
-
-
-def test_unknown_tabs_load_as_plan_and_actual_rows(spark, unknown_tabs):
+    roles = sheet_column_roles(spark, unknown_tabs).select("column_name", "role").distinct()
+    metrics = ("Feb-25", "2025-03", "Leads", "Revenue", "202601", "Visits")
+    others = {"Team": "dimension", "Tipo": "scenario", "When": "month", "Total": "total"}
+    assert_same_rows(
+        roles, (dict.fromkeys(metrics, "metric") | others | {"Notes": "empty"}).items()
+    )
+
+
+def test_every_figure_is_loaded_or_listed_with_a_reason(spark, unknown_tabs):
+    loaded = sheet_role_detection(spark, unknown_tabs, tab_scenarios={"plain": "plan"})
+    columns = "metric_name scenario scenario_source dimension_values[0] is_total yyyymm amount"
     assert_same_rows(
-        sheet_role_detection(spark, unknown_tabs).drop("territory_id", "tab_name", "sheet_row"),
+        loaded.selectExpr(*columns.split()),
         [
-            ("plan", "column", ["Region"], ["North"], 202502, 10.0),
-            ("plan", "column", ["Region"], ["North"], 202503, 1.5),
-            ("actual", "column", ["Region"], ["North"], 202502, 202501.0),
-            ("plan", "tab_name", ["Team"], ["Blue"], 202601, 7.5),
+            ("wide", "plan", "column", "Meta Norte", False, 202502, 10.0),
+            ("wide", "plan", "column", "Meta Norte", False, 202503, 1.5),
+            ("wide", "plan", "column", "Meta Norte", True, None, 11.5),
+            ("wide", "forecast", "column", "Total Express", False, 202502, 202501.0),
+            ("wide", "unknown", "column", "TOTAL", True, 202502, 7.0),
+            ("Leads", "plan", "title", "Blue", False, 202601, 1.0),
+            ("Revenue", "plan", "title", "Blue", False, 202601, 2.0),
+            ("Revenue", "plan", "title", "Red", False, 202602, 3.0),
+            ("Revenue", "plan", "title", "12", False, None, 4.0),
+            ("calls_actual", "actual", "tab_name", "Meta Norte", False, 202601, 5.0),
+            ("calls_actual", "actual", "tab_name", "Real Sul", False, 202601, 6.0),
+            ("Visits", "plan", "option", "Blue", False, None, 8.0),
+        ],
+    )
+    assert_same_rows(
+        sheet_unloaded_figures(spark, unknown_tabs),
+        [
+            (1, "long", 3, 3, 99.0, "above the first header"),
+            (1, "long", 7, 3, 12.0, "in a dimension column"),
         ],
     )
 
@@ -63,7 +94,7 @@ def test_kpi_cards_compare_only_months_that_both_sides_have(spark, tables):
     )
     tables.add("sheet_pulls", pull(1, "leads", body))
     assert_same_rows(
-        sheet_kpi_cards(spark, tables.path).drop("territory_id", "tab_name"),
+        sheet_kpi_cards(spark, tables.path).drop("territory_id", "tab_name", "metric_name"),
         [
             ("NORTH", 2025, None, 4.0, None, None, 202512, 4.0, None, 1),
             ("NORTH", 2026, 20.0, 5.0, -5.0, 50.0, 202601, 5.0, 25.0, 2),
@@ -73,28 +104,85 @@ def test_kpi_cards_compare_only_months_that_both_sides_have(spark, tables):
     )
 
 
+def test_kpi_cards_keep_metrics_forecasts_and_unplanned_actuals_apart(spark, tables):
+    body = sheet(
+        ["Product", "Team", "Tipo", "When", "Leads", "Revenue"],
+        *(["QR", "Blue", side, "Jan 26", 100, 8] for side in ("Plan", "Forecast")),
+        ["QR", "Blue", "Real", "Jan 26", 100, 2],
+        ["POS", "Blue", "Real", "Jan 26", 50],
+        ["Total", "", "Real", "Jan 26", 150, 2],
+    )
+    tables.add("sheet_pulls", pull(1, "funnel", body))
+    cards = sheet_kpi_cards(spark, tables.path, dimension="Team")
+    assert_same_rows(
+        cards.select("metric_name", "label", "mean_plan", "mean_actual", "attainment_pct"),
+        [("Leads", "BLUE", 100.0, 150.0, 100.0), ("Revenue", "BLUE", 8.0, 2.0, 25.0)],
+    )
+
+
+def test_a_dashboard_shows_each_choice_and_looks_back_before_its_range(spark, tables, target):
+    body = sheet(
+        ["Team", "Product", "Tipo", "When", "Leads"],
+        ["Blue", "QR", "Real", "Dec 25", 4],
+        ["Blue", "QR", "Real", "Jan 26", 4],
+        ["Blue", "", "Real", "Jan 26", 6.5],
+        ["Blue", "QR", "Meta", "Jan 26", 10],
+        ["Blue", "QR", "Meta", "", 1],
+        ["Blue", "QR", "FCST", "Jan 26", 99],
+        ["Red", "QR", "Real", "Jul 26", 2],
+        *([team, "", "Real", "Jan 26", 99] for team in ("Total", "", "Red")),
+    )
+    tables.add("adhoc_pulls", pull(1, "funnel", body))
+    filters = {"Team": "Blue", "Product": "ALL", "Region": "North"}
+    series = sheet_dashboard_run(spark, tables.path, target, filters=filters)
+    assert_same_rows(
+        series.drop("territory_id", "tab_name", "metric_name", "dim_name", "summary"),
+        [
+            (0, "ALL", 202601, 10, Decimal("10.5"), Decimal("0.5"), Decimal("6.5"), "growth"),
+            (1, "Blue", 202601, 10, Decimal("10.5"), Decimal("0.5"), Decimal("6.5"), "growth"),
+            (2, "QR", 202601, 10, 4, -6, 0, "stable"),
+            (2, "", 202601, None, Decimal("6.5"), None, None, None),
+            *(
+                (*choice, None, 1, None, None, None, None)
+                for choice in enumerate(["ALL", "Blue", "QR"])
+            ),
+        ],
+    )
+    summary = "Leads (Team: Blue), Jan/26: actual 10.5, plan 10, growth on the month before."
+    assert summary in [record["summary"] for record in json_records(f"{target}/series")]
+    (choices,) = json_records(f"{target}/choices")
+    assert choices["months"] == [202512, 202601, 202607]
+    assert [own["values"] for own in choices["dimensions"]] == [["Blue", "Red"], ["", "QR"]]
+
+
 @pytest.fixture(scope="module")
 def detected(spark, sample):
-    return sheet_role_detection(spark, sample).collect()
+    return sheet_role_detection(spark, sample, tab_scenarios={"unit_cost": "plan"}).collect()
 
 
 @pytest.mark.parametrize(
-    "tab, scenario, load, column",
+    "tab, scenario, load, figure",
     [
         ("headcount", "plan", "headcount_sheet_load", "plan_heads"),
-        ("headcount", "actual", "headcount_sheet_load", "actual_heads"),
+        ("headcount", "actual unknown", "headcount_sheet_load", "actual_heads"),
         ("device_plan", "plan", "device_plan_load", "units"),
         ("device_actual", "actual", "device_actual_load", "units"),
+        ("pnl_sheet", "plan", "pnl_sheet_publish", "if(scenario ILIKE 'plan%', amount, 0)"),
+        ("pnl_sheet", "forecast", "pnl_sheet_publish", "if(scenario ILIKE 'f%', amount, 0)"),
+        ("stock", "unknown", "stock_cover_load", "amount"),
+        ("unit_cost", "plan", "unit_cost_plan_load", "amount"),
     ],
 )
-def test_detection_agrees_with_the_configured_load(detected, sample, tab, scenario, load, column):
+def test_detection_agrees_with_the_configured_load(detected, sample, tab, scenario, load, figure):
     totals = defaultdict(float)
     for row in detected:
-        if row.tab_name.startswith(tab) and row.scenario == scenario:
+        is_labelled = not row.is_total and any([*row.dimension_values, row.row_note])
+        if row.tab_name.startswith(tab) and row.scenario in scenario.split() and is_labelled:
             totals[row.territory_id, row.yyyymm] += row.amount
     _, configured = run_sql(
         sample,
-        f"""SELECT territory_id, yyyymm, sum({column}) AS total FROM ({spec_sql(load)})
+        f"""SELECT territory_id, yyyymm, sum({figure}) AS total FROM ({spec_sql(load)})
         GROUP BY ALL HAVING total <> 0""",
     )
+    assert configured
     assert_same_rows([(*key, total) for key, total in totals.items() if total], configured)
