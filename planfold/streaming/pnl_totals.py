@@ -10,7 +10,7 @@ from planfold.operators.sparse import unpivot_sparse
 from planfold.plans.pnl.fields import apply_splits, dated, field_names
 from planfold.plans.pnl.mapping import FIELD_MAP, classify_fields, read_mapping
 from planfold.sinks.published import PublishedTable
-from planfold.sources.tables import stream_table
+from planfold.sources.tables import Source, stream_table
 from planfold.storage import output_folder
 from planfold.streaming.runner import process_landed
 
@@ -21,7 +21,7 @@ TOTALS_SCHEMA = f"period_code string, site_id string, line_class string, n1 stri
 
 def pnl_totals_stream(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     *,
     first_date: date = PNL_FIRST_DATE,

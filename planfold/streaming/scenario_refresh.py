@@ -5,111 +5,74 @@ from pyspark.sql import functions as F
 
 from planfold.functions.columns import recode
 from planfold.functions.numbers import MONEY, money_sum
+from planfold.functions.text import has_text
 from planfold.operators.lookups import Vocabulary
 from planfold.operators.ranking import latest
+from planfold.operators.reshape import union_all
 from planfold.plans.scenarios.store import (
     FIRST_MONTH,
     SCENARIO_OF_FEED,
-    STORE_ORDER,
     STORE_VOCABULARY,
     TEXT_COLUMNS,
     base_scenario_rows,
 )
-from planfold.sinks.published import PublishedTable
-from planfold.sources.exports import FILE_ORDER, current_files
-from planfold.sources.tables import read_table, stream_table
-from planfold.storage import checkpoint, output_folder
+from planfold.sinks.keyed import MAX_PARTS, KeyedTable
+from planfold.sources.exports import FILE_ORDER
+from planfold.sources.tables import Source, read_table, stream_table
+from planfold.storage import output_folder
 from planfold.streaming.runner import process_landed
 
-SLOT = ["territory_id", "scenario"]
-APPLIED_SCHEMA = "territory_id bigint, scenario string, exported_at timestamp_ntz, export_id bigint"
-ROWS_SCHEMA = ", ".join(
-    [
-        "export_id bigint, territory_id bigint, scenario string, yyyymm int",
-        *(f"{name} string" for name in TEXT_COLUMNS),
-        f"amount {MONEY}",
-    ]
-)
-
-
-class RefreshedStore:
-    """The store's rows, and which file each territory's scenario, a *slot*, was last filled from.
-
-    The files are listed apart because one that yields no rows must still hold off older ones.
-    Rows are divided by scenario and by a hash of the territory, so that a batch rewrites only
-    the parts it touches. The number of `buckets` is fixed when the store is first written.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int):
-        path = f"{folder}/store"
-        self._buckets = PublishedTable(spark, path).notes.get("buckets", buckets)
-        self._part = F.concat_ws("-", "scenario", F.pmod(F.xxhash64("territory_id"), self._buckets))
-        self._rows = PublishedTable(
-            spark, path, divided_by=self._part, gather_parts=True, ordered_by=STORE_ORDER
-        )
-        self._applied = PublishedTable(spark, f"{folder}/applied_files")
-
-    def read(self, parts: list[str] | None = None) -> DataFrame:
-        return self._rows.read(parts, ROWS_SCHEMA)
-
-    def apply(self, exports: DataFrame, vocabulary: Vocabulary, first_month: int) -> None:
-        """Let each of the exports replace its slot, unless a newer file has been applied.
-
-        Files are marked as applied last. After a stop just before that, the replayed batch
-        replaces the same slots by the same rows.
-        """
-        applied = self._applied.read(schema=APPLIED_SCHEMA)
-        files = checkpoint(_newer_files(exports, applied))
-        # At most one name per scenario and bucket.
-        parts = [part for (part,) in files.select(self._part).distinct().collect()]
-        if not parts:
-            return
-        stored = self.read(parts)
-        new = base_scenario_rows(files, vocabulary, first_month).select(stored.columns)
-        rows = stored.join(files, SLOT, "left_anti").unionByName(new)
-        self._rows.replace(rows, parts=parts, notes={"buckets": self._buckets})
-        now_applied = applied.union(files.select(applied.columns))
-        self._applied.replace(latest(now_applied, SLOT, FILE_ORDER))
+SLOT = ("territory_id", "scenario")
+ROW_TYPES = {
+    "territory_id": "bigint",
+    "scenario": "string",
+    "yyyymm": "int",
+    **dict.fromkeys(TEXT_COLUMNS, "string"),
+    "amount": MONEY,
+    "exported_at": "timestamp_ntz",
+    "export_id": "bigint",
+}
 
 
 def scenario_refresh_stream(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     *,
     first_month: int = FIRST_MONTH,
-    buckets: int | None = None,
     files_per_batch: int | None = None,
+    max_parts: int = MAX_PARTS,
 ) -> DataFrame:
     """Refresh the scenario store from newly landed exports, and summarise it by month and product.
 
-    Each file replaces just its territory's scenario. The outcome is that of
-    `scenario_store_build`, whatever the order of arrival, the batching or the restarts. A new
-    store gets one bucket of territories per core of the cluster unless `buckets` is given.
+    Each file replaces just its territory's scenario in `<target>/store`, and a batch writes only
+    its own files' rows. The outcome is that of `scenario_store_build`, whatever the order of
+    arrival, the batching or the restarts. After `max_parts` batches the store is compacted.
     """
     folder = output_folder(spark, target)
     vocabulary = Vocabulary(read_table(spark, source, "dim_aliases"), STORE_VOCABULARY)
-    store = RefreshedStore(spark, folder, buckets or spark.sparkContext.defaultParallelism)
+    store = KeyedTable(spark, f"{folder}/store", SLOT, FILE_ORDER, required="yyyymm")
     exports = stream_table(spark, source, "export_files", files_per_batch)
     process_landed(
-        exports.where(F.col("feed").isin(*SCENARIO_OF_FEED)),
+        exports.where(F.col("feed").isin(*SCENARIO_OF_FEED) & has_text("body")),
         folder,
-        lambda batch, _: store.apply(batch, vocabulary, first_month),
+        lambda batch, batch_id: store.put(_rows_of(batch, vocabulary, first_month), batch_id),
     )
+    store.compact(max_parts)
     return (
-        store.read()
+        store.read(", ".join(map(" ".join, ROW_TYPES.items())))
         .groupBy(*SLOT, "yyyymm", "product", "export_id")
         .agg(F.count("*").alias("row_count"), money_sum().alias("amount"))
     )
 
 
-def _newer_files(exports: DataFrame, applied: DataFrame) -> DataFrame:
-    """The newest of the exports for each slot, if it is newer than the file applied there."""
-    version = F.struct(*FILE_ORDER)
-    return (
-        current_files(exports, *SCENARIO_OF_FEED)
-        .withColumn("scenario", recode("feed", SCENARIO_OF_FEED))
-        .join(applied.select(*SLOT, version.alias("applied")), SLOT, "left")
-        .where(F.col("applied").isNull() | (version > F.col("applied")))
-        .drop("applied")
-    )
+def _rows_of(exports: DataFrame, vocabulary: Vocabulary, first_month: int) -> DataFrame:
+    """The rows of each slot's newest file.
+
+    One more, without a month, lets even a file that yields no rows supersede the older ones.
+    """
+    files = latest(exports, ["territory_id", "feed"], FILE_ORDER)
+    scenario = recode("feed", SCENARIO_OF_FEED).alias("scenario")
+    marks = files.select("territory_id", scenario, *FILE_ORDER)
+    rows = union_all([base_scenario_rows(files, vocabulary, first_month), marks])
+    return rows.select(*(F.col(name).cast(kind) for name, kind in ROW_TYPES.items()))

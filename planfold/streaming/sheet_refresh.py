@@ -3,72 +3,105 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planfold.functions.numbers import or_zero
+from planfold.functions.months import month_of
+from planfold.operators.lookups import broadcast_if_small
 from planfold.operators.ranking import latest
-from planfold.plans.sheets.publish import publish_tabs, tabs_table
-from planfold.sinks.published import PublishedTable
+from planfold.plans.sheets.publish import tab_records
+from planfold.sinks.keyed import MAX_PARTS, KeyedTable
+from planfold.sinks.published import JSON
 from planfold.sources.sheets import PULL_ORDER, TAB_KEY, is_readable, parse_sheets
-from planfold.sources.tables import SCHEMAS, stream_table
-from planfold.storage import Location, output_folder
+from planfold.sources.tables import SCHEMAS, Source, stream_table
+from planfold.storage import Location, output_folder, write_through
 from planfold.streaming.runner import process_landed
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
-LOG_SCHEMA = f"{SCHEMAS['sheet_pulls']}, row_count bigint, status string"
+LOG_SCHEMA = f"{SCHEMAS['sheet_pulls']}, batch_id bigint, status string, yyyymm int"
+STATE_SCHEMA = """
+    territory_id bigint, tab_name string,
+    published struct<pulled_at: timestamp_ntz, pull_id: bigint, row_count: bigint>,
+    pulls_seen bigint, pulls_rejected bigint"""
 
 
 def sheet_refresh_stream(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     *,
     files_per_batch: int | None = None,
+    max_parts: int = MAX_PARTS,
 ) -> DataFrame:
     """Keep every published tab up to date with newly landed pulls, and report each tab's state.
 
-    Tabs go to `<target>/tabs`, where only a newer readable pull replaces one. All pulls are
-    listed in `<target>/pulls`, the unreadable ones with their body under `status=quarantined`.
+    Tabs go to `<target>/tabs`, where only a newer readable pull replaces one, and their states to
+    `<target>/states`. A batch writes only what it changes, and after `max_parts` batches both are
+    compacted. All pulls are listed in `<target>/pulls`, the unreadable ones with their body under
+    `status=quarantined`.
     """
     folder = output_folder(spark, target)
-    tabs, log = tabs_table(spark, f"{folder}/tabs"), Location(spark, f"{folder}/pulls")
-    pulls = stream_table(spark, source, "sheet_pulls", files_per_batch)
-    process_landed(pulls, folder, lambda batch, _: apply_pulls(batch, tabs, log.path))
-    if not log.exists():
-        return tab_states(spark.createDataFrame([], LOG_SCHEMA))
-    return tab_states(spark.read.schema(LOG_SCHEMA).parquet(log.path))
+    tabs = KeyedTable(spark, f"{folder}/tabs", TAB_KEY, PULL_ORDER, file_format=JSON)
+    states, log = KeyedTable(spark, f"{folder}/states", TAB_KEY), Location(spark, f"{folder}/pulls")
+
+    def apply_batch(pulls: DataFrame, batch_id: int) -> None:
+        """The states are committed last, and every step before that can be repeated."""
+        if batch_id <= states.last_batch:
+            return
+        entries = write_through(_log_entries(pulls, batch_id))
+        changed = write_through(_new_states(_unseen(entries, log), states.read(STATE_SCHEMA)))
+        winners = broadcast_if_small(changed.select("published.pull_id"))
+        newer = latest(pulls.join(winners, "pull_id", "left_semi"), TAB_KEY, PULL_ORDER)
+        tabs.put(tab_records(parse_sheets(newer)), batch_id)
+        entries.write.parquet(log.path, mode="append", partitionBy=["status", "yyyymm"])
+        states.put(changed, batch_id)
+
+    process_landed(stream_table(spark, source, "sheet_pulls", files_per_batch), folder, apply_batch)
+    for table in (tabs, states):
+        table.compact(max_parts)
+    report = (*TAB_KEY, "published.pull_id", "published.row_count", "pulls_seen", "pulls_rejected")
+    return states.read(STATE_SCHEMA).select(*report).fillna({"row_count": 0})
 
 
-def apply_pulls(pulls: DataFrame, tabs: PublishedTable, log_path: str) -> None:
-    """Publish and log a batch. A replay is harmless: it looks like pulls delivered twice."""
+def _log_entries(pulls: DataFrame, batch_id: int) -> DataFrame:
     accepted = F.col("status") == ACCEPTED
     judged = pulls.withColumn("status", F.when(is_readable(), ACCEPTED).otherwise(QUARANTINED))
-    judged.persist()
-    try:
-        readable = judged.where(accepted)
-        # One name per kind of tab, however many territories there are.
-        if names := [name for (name,) in readable.select("tab_name").distinct().collect()]:
-            publish_tabs(tabs, parse_sheets(latest(readable, TAB_KEY, PULL_ORDER)), names)
-        entries = judged.withColumns(
-            {
-                "row_count": F.when(accepted, F.json_array_length("body")).cast("bigint"),
-                "body": F.when(~accepted, F.col("body")),
-            }
-        )
-        entries.write.parquet(log_path, mode="append", partitionBy="status")
-    finally:
-        judged.unpersist()
+    return judged.withColumns(
+        {
+            "row_count": F.when(accepted, F.json_array_length("body")).cast("bigint"),
+            "body": F.when(~accepted, F.col("body")),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            "yyyymm": month_of("pulled_at"),
+        }
+    )
+
 
+def _unseen(entries: DataFrame, log: Location) -> DataFrame:
+    """The batch's distinct pulls that no earlier batch had.
 
-def tab_states(log: DataFrame) -> DataFrame:
-    """Per territory and tab, the published pull and how many distinct pulls came and failed."""
-    recency = F.when(F.col("status") == ACCEPTED, F.struct(*PULL_ORDER))
+    A repeated pull has its original's time, so only the log of the batch's months is read.
+    """
+    distinct = entries.drop("body").distinct()
+    if not log.exists():
+        return distinct
+    first, last, batch_id = entries.agg(F.min("yyyymm"), F.max("yyyymm"), F.max("batch_id")).first()
+    logged = entries.sparkSession.read.schema(LOG_SCHEMA).parquet(log.path)
+    earlier = logged.where(F.col("yyyymm").between(first, last) & (F.col("batch_id") < batch_id))
+    return distinct.join(earlier, "pull_id", "left_anti")
+
+
+def _new_states(entries: DataFrame, states: DataFrame) -> DataFrame:
+    """The states of just those tabs that have new log entries."""
+    accepted = F.col("status") == ACCEPTED
+    steps = entries.select(
+        *TAB_KEY,
+        F.when(accepted, F.struct(*PULL_ORDER, "row_count")).alias("published"),
+        F.lit(1).alias("pulls_seen"),
+        (~accepted).cast("int").alias("pulls_rejected"),
+    )
     return (
-        log.drop("body")
-        .distinct()
+        states.join(entries, list(TAB_KEY), "left_semi")
+        .unionByName(steps)
         .groupBy(*TAB_KEY)
         .agg(
-            F.max_by("pull_id", recency).alias("pull_id"),
-            or_zero(F.max_by("row_count", recency)).alias("row_count"),
-            F.count("*").alias("pulls_seen"),
-            F.count_if(F.col("status") == QUARANTINED).alias("pulls_rejected"),
+            F.max("published").alias("published"),
+            *(F.sum(name).alias(name) for name in ("pulls_seen", "pulls_rejected")),
         )
     )

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from planfold.sinks.published import PublishedTable
 from planfold.sources.tables import read_table
 from planfold.streaming.pnl_totals import pnl_totals_stream
 from planfold.streaming.scenario_refresh import scenario_refresh_stream
@@ -59,12 +60,38 @@ def test_only_newer_files_replace_a_scenario(spark, tables, target):
     clears = export(4, "plan", PLAN_HEADER, territory=2, day=7)
     is_ignored = export(5, "plan", territory=3, day=7)
     tables.add("export_files", plan(6, 1, day=5), plan(6, 1, day=5), clears, is_ignored)
-    with stopped_at_commit(2):
+    with stopped_at_commit(1):
         store()
     tables.add("export_files", plan(7, 1, day=4), plan(8, 2, day=6), plan(3, 3, day=5))
     assert_same_rows(store(), [(1, "PLANO", 6, 1), (3, "PLANO", 3, 1), (1, "ACTUAL", 9, 7)])
-    after = manifest(f"{target}/store")["parts"]
-    assert all(after[part] == before[part] for part in before if part.startswith("ACTUAL"))
+    assert before.items() < manifest(f"{target}/store")["parts"].items()
+
+
+def test_one_new_delivery_writes_only_its_own_territory(spark, tables, target):
+    def land_and_refresh(first_id: int, territories: range) -> None:
+        ids = list(enumerate(territories, first_id))
+        plans = (export(at, "plan", PLAN_HEADER, "202601|QR|1", territory=own) for at, own in ids)
+        tables.add("export_files", *plans)
+        tables.add("sheet_pulls", *(pull(at, "x", sheet("a", [1]), own) for at, own in ids))
+        for job in (scenario_refresh_stream, sheet_refresh_stream):
+            assert job(spark, tables.path, f"{target}/{job.__name__}").count() == 200
+
+    tables.add("dim_aliases")
+    land_and_refresh(0, range(200))
+    land_and_refresh(1000, range(7, 8))
+    written = list(Path(target).glob("*/*/manifests"))
+    assert {path.parent.name for path in written} == {"store", "tabs", "states"}
+    for path in written:
+        added = PublishedTable(spark, str(path.parent)).read(["1"]).collect()
+        assert {row.territory_id for row in added} == {7}
+        assert manifest(path.parent)["rows_written"] == len(added)
+
+
+def test_a_stop_before_the_states_are_committed_counts_no_pull_twice(spark, tables, target):
+    tables.add("sheet_pulls", pull(1, "x", sheet("a", [1])), pull(2, "x", "[{"))
+    with stopped_at_commit(2):
+        sheet_refresh_stream(spark, tables.path, target)
+    assert_same_rows(sheet_refresh_stream(spark, tables.path, target), [(1, "x", 1, 1, 2, 1)])
 
 
 def test_tabs_survive_late_repeated_and_broken_pulls(spark, tables, target):
@@ -90,4 +117,5 @@ def test_tabs_survive_late_repeated_and_broken_pulls(spark, tables, target):
 def test_batching_and_arrival_order_do_not_matter(spark, sample, tmp_path, job, table):
     read_table(spark, sample, "dim_aliases").write.parquet(f"{tmp_path}/dim_aliases.parquet")
     read_table(spark, sample, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
-    assert_meets_spec(job(spark, str(tmp_path), files_per_batch=1), job.__name__, sample)
+    result = job(spark, str(tmp_path), files_per_batch=1, max_parts=2)
+    assert_meets_spec(result, job.__name__, sample)
