@@ -1,6 +1,7 @@
 """Every job on the sample plus odd rows: its result against its SQL, and the shape of its plan."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -14,13 +15,17 @@ from tests.support.roughen import write_rough_copy
 
 JOBS = all_jobs()
 SPECIFIED = [name for name in JOBS if has_spec(name)]
+JOB_SETTING = "planfold.tests.job"
 
 
 @dataclass
 class Outcome:
+    """`plan` is that of the result, and `all_plans` adds those of all that the job has written."""
+
     columns: list[str]
     rows: list
     plan: str
+    all_plans: str
 
 
 @pytest.fixture(scope="module")
@@ -33,14 +38,29 @@ def rough_sample(sample, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def outcomes(request, spark, rough_sample):
     """The selected jobs, run a few at a time because small jobs spend most of it on planning."""
+    written = defaultdict(list)
 
     def run(name: str) -> Outcome:
-        result = JOBS[name](spark, rough_sample)
-        return Outcome(result.columns, result.collect(), physical_plan(result))
+        # The batches of a stream inherit this setting, and so can be traced to their job.
+        session = spark.newSession()
+        session.conf.set(JOB_SETTING, name)
+        result = JOBS[name](session, rough_sample)
+        rows, plan = result.collect(), physical_plan(result)
+        return Outcome(result.columns, rows, plan, "".join([plan, *written[name]]))
+
+    def recording(action):
+        def recorded(frame, *arguments):
+            written[frame.sparkSession.conf.get(JOB_SETTING)].append(physical_plan(frame))
+            return action(frame, *arguments)
+
+        return recorded
 
     tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
-    with ThreadPoolExecutor(5) as pool:
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(frames, "write", property(recording(frames.write.fget)))
+        patch.setattr(frames, "checkpoint", recording(frames.checkpoint))
         yield {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
@@ -56,18 +76,39 @@ def test_rows_equal_the_sql_statement(job, outcomes, rough_sample):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_plan_has_no_cross_join_and_stays_in_the_jvm(job, outcomes):
-    plan = outcomes[job].result().plan
+    plan = outcomes[job].result().all_plans
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_every_window_is_partitioned(job, outcomes):
-    windows = re.findall(r"windowspecdefinition\(([^,]*),", outcomes[job].result().plan)
+    windows = re.findall(r"windowspecdefinition\(([^,]*),", outcomes[job].result().all_plans)
     assert not [first for first in windows if re.search(" ASC | DESC |specifiedwindowframe", first)]
 
 
-@pytest.mark.parametrize("job", ["export_load_audit", "method_mix_share", "sheet_role_detection"])
+@pytest.mark.parametrize("job", JOBS)
+def test_no_shuffle_is_keyed_by_a_whole_body(job, outcomes):
+    assert not re.search(r"hashpartitioning\([^)]*body#", outcomes[job].result().all_plans)
+
+
+@pytest.mark.parametrize("job", ["pnl_unit_economics", "scenario_refresh_stream"])
+def test_the_plans_of_written_tables_are_seen(job, outcomes):
+    outcome = outcomes[job].result()
+    assert "Generate" in outcome.all_plans and "Generate" not in outcome.plan
+
+
+@pytest.mark.parametrize("job", ["sheet_role_detection"])
+def test_current_pulls_are_parsed_into_cells_once(job, outcomes):
+    (executed, *_) = outcomes[job].result().plan.partition("== Initial Plan")
+    assert executed.count("Generate") == 3, "into rows, into the analysed rows and into figures"
+
+
+@pytest.mark.parametrize("job", ["export_load_audit"])
 def test_input_that_is_used_twice_is_scanned_once(job, outcomes):
     executed = re.findall(r"(?s)== Final Plan ==(.*?)== Initial Plan", outcomes[job].result().plan)
-    scans = re.findall(r"Scan \w+", "".join(executed))
-    assert scans == ["Scan parquet"] or set(scans) == {"Scan ExistingRDD"}, "reuse or checkpoint"
+    assert re.findall(r"Scan \w+", "".join(executed)) == ["Scan parquet"]
+
+
+@pytest.mark.parametrize("job", ["method_mix_share"])
+def test_sums_that_are_used_twice_come_from_one_scan(job, outcomes):
+    assert outcomes[job].result().all_plans.count("scenario_facts.parquet") == 1
