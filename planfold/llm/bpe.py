@@ -73,6 +73,26 @@ def decode(encoded: DataFrame, codec: "BytePairCodec") -> DataFrame:
     return encoded.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
 
 
+def round_trip(docs: DataFrame, codec: "BytePairCodec") -> DataFrame:
+    """`encode` and `decode` in one Python worker, where calling both would take two.
+
+    Also adds `packed_ids`, the ids as little-endian 32-bit integers, as trainers read them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((codec, codec.spellings))
+    types = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        own_codec, spellings = shared.value
+        ids = own_codec.encode(texts)
+        packed = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids])
+        decoded = _spell(ids, spellings).cast(pa.string())
+        return pa.StructArray.from_arrays([ids, packed, decoded], list(types))
+
+    returns = f"struct<{', '.join(map(': '.join, types.items()))}>"
+    trips = docs.withColumn("decoded", map_texts(docs.sparkSession, there_and_back, returns))
+    return trips.withColumns({name: F.col("decoded")[name] for name in types})
+
+
 def _spell(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     known = np.where((ids >= 0) & (ids < len(spellings)), ids, len(spellings) - 1)

@@ -1,9 +1,7 @@
 """Each corpus operator as a job over a whole table, with one compact row for each input row."""
 
-from collections.abc import Iterator, Sequence
-from hashlib import sha256
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,23 +82,15 @@ def token_id_digests(
     spark: SparkSession, source: Source, *, tokenizer: str = BYTE_PAIR_TOKENIZER
 ) -> DataFrame:
     """Encode and decode each document, and give digests by which two runs can be compared."""
-    codec = bpe.BytePairCodec(tokenizer)
-    encoded = bpe.encode(read_table(spark, source, "documents"), codec)
-    return bpe.decode(encoded, codec).select("doc_id", *round_trip_digests())
+    trips = bpe.round_trip(read_table(spark, source, "documents"), bpe.BytePairCodec(tokenizer))
+    return trips.select("doc_id", *round_trip_digests())
 
 
 def round_trip_digests() -> list[Column]:
-    """`n_tokens`, and SHA-256 of `token_ids` as little-endian 32-bit integers and of `decoded`."""
-
-    @F.arrow_udf("string")
-    def ids_digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            yield pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
-
+    """The number of tokens, and SHA-256 of the packed ids and of the decoded text."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
