@@ -41,9 +41,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> Da
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
     """Each document's `token_ids`, none for a null text, with digests of ids and decoded text."""
-    codec = bpe.BytePairCodec(BYTE_PAIR_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, codec), codec)
-    return decoded.select("doc_id", *round_trip_digests(), "lang", "source", "token_ids")
+    trips = bpe.round_trip(docs, bpe.BytePairCodec(BYTE_PAIR_TOKENIZER))
+    return trips.select("doc_id", *round_trip_digests(), "lang", "source", "token_ids")
 
 
 STAGES = [
