@@ -1,9 +1,7 @@
 """Near-duplicate documents: an exact Jaccard self-join on word shingles, and its components.
 
-Sets meet on token-combination prefixes (see `prefixes`), and every candidate is verified. The
-pairs within a group of near copies are never listed. Each set is first tried against the pivots
-of its signatures, which joins most groups with a link or two per member. Then only pairs that
-share a signature but still lie in different components remain, and all of those are tried.
+`shingle_sets` orders each text's shingles by their frequency in the corpus, `prefixes` turns the
+rarest into signatures, and `set_links` verifies the sets that meet on one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,18 +9,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planfold.llm.arrays import offsets_of
 from planfold.llm.graph import link_components
 from planfold.llm.prefixes import PrefixScheme
+from planfold.llm.set_links import links_across_components, links_with_pivots
 from planfold.llm.shingle_sets import shared_sets, shingle_corpus
 from planfold.llm.tasks import materialize, row_key, slices
 from planfold.operators.lookups import broadcast_if_small
 
-PIVOTS_PER_SET = 2
-
 
 def jaccard_components(
     docs: DataFrame,
@@ -39,7 +36,8 @@ def jaccard_components(
     pairs, from `class_starts[1]` on in triples, and so on, which affects only the work.
 
     Returns for every input row, repeated ones too: `doc_id`, `n_shingles`, `component_id` (the
-    smallest doc_id that links lead to) and `key` (see `row_key`). Other columns are ignored.
+    smallest doc_id that links lead to), `kept` (whether the row is that first document, a tie going
+    by the texts' hashes) and `key` (see `row_key`). Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -51,17 +49,15 @@ def jaccard_components(
     )
     sets = materialize(indexed.withColumn("node", F.monotonically_increasing_id()))
 
-    links = materialize(_verified(_pairs_with_pivots(_postings(sets), scheme), sets, scheme))
-    placed = _postings(_with_components(sets, link_components(links)), "component")
-    remaining = materialize(_pairs_across_components(placed, scheme))
-    links = links.union(materialize(_verified(remaining, sets, scheme)))
+    links = links_with_pivots(sets, scheme.threshold)
+    partly_joined = _with_components(sets, link_components(links))
+    links = links.union(links_across_components(partly_joined, scheme.threshold))
     return _label_members(corpus.members, _with_components(sets, link_components(links)))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep of each component the document with the smallest doc_id, once, with all its columns."""
-    groups = jaccard_components(docs, **options)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("key")
+    firsts = jaccard_components(docs, **options).where("kept").select("key")
     rows = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     once = rows.withColumn("copy", copy).where(F.col("copy") == 1)
@@ -89,108 +85,25 @@ def _index_sets(blocks: Iterator[pa.RecordBatch], scheme: PrefixScheme) -> Itera
         )
 
 
-def _postings(sets: DataFrame, *carried: str) -> DataFrame:
-    return sets.select("node", "size", *carried, F.inline(F.arrays_zip("signature", "bound")))
-
-
-def _reaches(overlap: Column, scheme: PrefixScheme) -> Column:
-    """Whether an overlap between sets of `size` and `other_size` meets the threshold."""
-    top, bottom = scheme.threshold.as_integer_ratio()
-    return overlap.cast("long") * (top + bottom) >= (F.col("size") + F.col("other_size")) * top
-
-
-def _pairs_with_pivots(postings: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Pair each set with the pivots that promise the most company.
-
-    A signature's pivot is the set with the fewest rarer tokens, which in a group of near copies
-    is the one closest to their original.
-    """
-    rarer_tokens = F.col("size") - F.col("bound")
-    remoteness = F.shiftleft(rarer_tokens, 32) + F.pmod(F.xxhash64("node"), 1 << 32)
-    pivots = postings.groupBy("signature").agg(
-        *(F.min_by(name, remoteness).alias(f"other_{name}") for name in ("node", "size", "bound")),
-        F.count("*").alias("company"),
-    )
-    promising = Window.partitionBy("node").orderBy(F.desc("company"), "other_node")
-    return (
-        postings.join(materialize(pivots.where(F.col("company") > 1)), "signature")
-        .where(F.col("node") != F.col("other_node"))
-        .where(_reaches(F.least("bound", "other_bound"), scheme))
-        .groupBy("node", "other_node")
-        .agg(F.sum("company").alias("company"))
-        .withColumn("choice", F.row_number().over(promising))
-        .where(F.col("choice") <= PIVOTS_PER_SET)
-        .select("node", "other_node")
-    )
-
-
-def _pairs_across_components(postings: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Every candidate pair whose sets are not yet connected.
-
-    One of the two lies outside the signature's largest component, so only such outsiders probe,
-    and the members of a large group never meet each other.
-    """
-    contested = (
-        postings.groupBy("signature", "component")
-        .count()
-        .groupBy("signature")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
-        .drop("components")
-    )
-    met = materialize(postings.join(broadcast_if_small(materialize(contested)), "signature"))
-    in_largest = F.col("component") == F.col("largest")
-    outsiders = met.where(~in_largest).select(
-        "signature",
-        *(F.col(name).alias(f"other_{name}") for name in ("node", "size", "bound", "component")),
-    )
-    return (
-        met.join(outsiders, "signature")
-        .where(in_largest | (F.col("component") < F.col("other_component")))
-        .where(_reaches(F.least("bound", "other_bound"), scheme))
-        .select("node", "other_node")
-        .distinct()
-    )
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The pairs that are links, as `a` and `b`."""
-
-    @F.arrow_udf("long")
-    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(map(_count_common, left, right), pa.int64())
-
-    own = sets.select("node", "size", "tokens")
-    return (
-        pairs.join(own, "node")
-        .join(own.toDF("other_node", "other_size", "other_tokens"), "other_node")
-        .where(_reaches(overlap("tokens", "other_tokens"), scheme))
-        .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-    )
-
-
-def _count_common(left: pa.BinaryScalar, right: pa.BinaryScalar) -> int:
-    # A stable sort merges the two sorted runs in one pass.
-    both = np.sort(np.frombuffer(left.as_py() + right.as_py(), "<u8"), kind="stable")
-    return np.count_nonzero(both[1:] == both[:-1])
-
-
 def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
-    joined = sets.join(components, "node", "left")
+    joined = sets.join(broadcast_if_small(components), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _label_members(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Carry the components over to the documents, under the smallest doc_id of each."""
+    """Carry the components over to the documents, under the first document of each."""
     set_key = ["digest", "size"]
-    copies = members.where(F.col("size") > 0).groupBy(*set_key).agg(F.min("key.id").alias("first"))
+    nulls_last = F.struct(F.isnull("key.id"), "key")
+    copies = members.where("size > 0").groupBy(*set_key).agg(F.min(nulls_last).alias("first"))
     placed = materialize(copies.join(sets.select(*set_key, "component"), set_key, "left"))
     names = placed.groupBy("component").agg(F.min("first").alias("first"))
     linked = placed.drop("first").join(materialize(names), "component")
     named = placed.where(F.isnull("component")).unionByName(linked)
+    first = F.coalesce("first.key", "key")
     return members.join(named, set_key, "left").select(
         F.col("key.id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
-        F.coalesce("first", "key.id").alias("component_id"),
+        first["id"].alias("component_id"),
+        (first == F.col("key")).alias("kept"),
         "key",
     )

@@ -22,6 +22,7 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, b FROM reachable JOIN links ON a = other
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id,
+       component_id = doc_id AS kept
 FROM reachable LEFT JOIN sizes USING (doc_id)
-GROUP BY ALL
+GROUP BY doc_id, size

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from planfold.llm import jaccard
+from planfold.llm import set_links
 from planfold.llm.graph import link_components
 from planfold.llm.jaccard import drop_near_duplicates, jaccard_components
 from planfold.llm.jobs import near_duplicate_groups
@@ -29,7 +29,8 @@ def brute_force(texts, width=5, percent=75):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if a and 100 * len(a & b) >= percent * len(a | b)
     ]
-    return list(zip(range(len(sets)), map(len, sets), smallest_linked(len(sets), links)))
+    firsts = smallest_linked(len(sets), links)
+    return [(at, len(sets[at]), first, at == first) for at, first in enumerate(firsts)]
 
 
 def edited_family(seed, length, members, most_edits):
@@ -69,27 +70,37 @@ def test_odd_texts(spark):
     assert_same_rows(jaccard_components(documents(spark, texts)).drop("key"), brute_force(texts))
 
 
-def test_one_document_of_each_group_stays_even_if_rows_repeat(spark):
-    text, other = prose(50, 1), prose(50, 2)
-    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (3, other), (None, "x"), (8, None)]
-    docs = table(spark, DOCUMENTS, rows)
+def test_one_document_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
+    text, other, tied = (prose(50, seed) for seed in range(3))
+    going = [(5, text), (None, text), (3, f"{text} more")]
+    staying = [(3, f"{text} more"), (3, other), (None, "x"), (8, None)]
+    docs = table(spark, DOCUMENTS, [*going, *staying, (9, tied), (9, f"{tied} more")])
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), rows[2:])
+    rows = [row[:2] for row in kept.collect()]
+    assert kept.columns == docs.columns and len(rows) == len(staying) + 1
+    assert_same_rows([row for row in rows if row[0] != 9], staying)
 
 
-def test_a_large_group_takes_few_verifications(spark, monkeypatch):
-    verify, counts = jaccard._verified, []
+def test_blocks_alone_find_every_link(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "PIVOTS_PER_SET", 0)
+    monkeypatch.setattr(set_links, "TOKENS_PER_BLOCK", 10 * set_links.SET_WEIGHT)
+    texts = [*edited_family(4, 60, 200, 4), *edited_family(5, 5000, 6, 150)]
+    assert_same_rows(jaccard_components(documents(spark, texts)).drop("key"), brute_force(texts))
+
+
+def test_neither_a_large_group_nor_a_shared_template_is_compared_exhaustively(spark, monkeypatch):
+    form_blocks, outsiders = set_links._blocks, []
 
-    def counting(pairs, *others):
-        counts.append(pairs.count())
-        return verify(pairs, *others)
+    def counting(postings):
+        outsiders.append(postings.where("is_outsider").count())
+        return form_blocks(postings)
 
-    monkeypatch.setattr(jaccard, "_verified", counting)
-    original = prose(100, "original")
-    found = jaccard_components(documents(spark, (f"{original} {n}" for n in range(1500))))
-    assert found.where("component_id = 0").count() == 1500
-    assert sum(counts) <= jaccard.PIVOTS_PER_SET * 1500
+    monkeypatch.setattr(set_links, "_blocks", counting)
+    template = prose(94, "template")
+    # Two of them link if their own words add up to at most 30.
+    texts = [f"{template} {prose(10 + n % 20, n)}" for n in range(1000)]
+    found = jaccard_components(documents(spark, texts))
+    assert found.where("component_id = 0").count() == 550 and outsiders == [0]
 
 
 @settings(deadline=None, max_examples=300)
