@@ -6,6 +6,7 @@ to page, and would delete a sentence that two articles both have. Explicit marku
 the last word on the lines that it marks (see `html_lines`).
 """
 
+import re
 from collections.abc import Iterator
 from os.path import commonprefix
 
@@ -20,13 +21,15 @@ from planfold.llm.html_lines import Standing, page_lines
 from planfold.llm.tasks import map_texts, materialize, text_slices
 from planfold.llm.urls import host_of, path_of
 
-# A neighbour with this share of a page's text, furniture aside, is a copy and shows no template.
+# A neighbour is a copy, and shows no template, if it has all of a page's text, furniture aside, or
+# this share of it under the same title.
 COPY_SHARE = 0.9
 
-_OUTLINE = "struct<hashes: array<long>, lengths: array<int>, standings: binary>"
+_OUTLINE = "struct<title: long, hashes: array<long>, lengths: array<int>, standings: binary>"
 _DIFFERENCE = pa.struct(
     {"side": pa.int32(), "n_shared": pa.int64(), "deleted": pa.list_(pa.int32())}
 )
+_TITLE = re.compile("<title>[^<]*|$", re.IGNORECASE)
 _URL_ORDER = ("host", "path", "key")
 
 
@@ -113,14 +116,15 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
 
 
 def _outlines(pages: pa.Array) -> list[tuple]:
-    return [
-        (
-            [xxh64_intdigest(line.text.encode()) >> 1 for line in lines],
-            [len(line.text) for line in lines],
-            bytes(line.standing for line in lines),
-        )
-        for lines in map(page_lines, pages.to_pylist())
-    ]
+    def hashed(text: str) -> int:
+        return xxh64_intdigest(text.encode()) >> 1
+
+    def outline(html: str) -> tuple:
+        texts, standings = list(zip(*page_lines(html))) or ((), ())
+        title = hashed(_TITLE.search(html)[0])
+        return title, list(map(hashed, texts)), list(map(len, texts)), bytes(standings)
+
+    return list(map(outline, pages.to_pylist()))
 
 
 def _packed_lines(pages: pa.Array) -> list[bytes]:
@@ -139,7 +143,8 @@ def _difference(page: dict, *neighbours: dict | None) -> tuple[int | None, int,
     sides.sort(key=lambda side: -len(commonprefix([page["path"], neighbours[side]["path"]])))
     for side in sides:
         shared = common_subsequence(page["hashes"], neighbours[side]["hashes"])
-        if sum(content[at] for at in shared) < COPY_SHARE * sum(content):
+        copy_share = COPY_SHARE if page["title"] == neighbours[side]["title"] else 1
+        if sum(content[at] for at in shared) < copy_share * sum(content):
             deleted = [at for at in shared if page["standings"][at] == Standing.UNDECIDED]
             return side, len(shared), deleted
     return None, 0, []

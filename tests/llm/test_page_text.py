@@ -91,6 +91,18 @@ def test_copies_lone_pages_and_nulls(spark):
     ]
 
 
+def test_the_title_tells_a_heavy_template_from_a_near_copy(spark):
+    template, story = prose(300, "template"), prose(300, "story")
+    pages = {
+        "http://a/1": "<title>One</title>" + unmarked_page(template, "Short."),
+        "http://a/2": "<title>Two</title>" + unmarked_page(template, "Brief."),
+        **{f"http://b/{at}": f"<title>Same</title><p>{story}<p>{at}" for at in (1, 2)},
+    }
+    rows = table(spark, PAGES, [(at, *page) for at, page in enumerate(pages.items())])
+    texts = in_id_order(extract_main_text(rows), "text")
+    assert texts == ["Short.", "Brief.", f"{story} 1", f"{story} 2"]
+
+
 def test_the_job_returns_the_articles_of_the_sample(spark, sample):
     def article(html):
         inner = html.partition("<article>")[2].partition("</article>")[0]
