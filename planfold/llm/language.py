@@ -84,7 +84,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in a known language with at least `min_score`."""
+    """The rows, unchanged, whose text is in a known language with at least `min_score`.
+
+    A model that has learned no language has no ground to reject a text that has letters.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(_LETTER))
     judged = docs.select(
         F.struct("*").alias("row"), _judgement(docs.sparkSession, model).alias("language")
     )

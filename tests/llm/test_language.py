@@ -54,9 +54,10 @@ def test_undetermined_and_mixed_texts_are_rejected(spark, model):
     assert keep_identified(docs, model, min_score=0.7).collect() == docs.take(1)
 
 
-def test_without_labels_everything_is_undetermined(spark):
-    result = language_predictions(spark, {"documents": documents(spark, ["some text"])})
-    assert result.first()[2:] == ("und", 0.0)
+def test_without_labels_everything_is_undetermined_but_no_text_is_rejected(spark):
+    docs = documents(spark, ["some text", "123"])
+    assert language_predictions(spark, {"documents": docs}).first()[2:] == ("und", 0.0)
+    assert keep_identified(docs, fit_language_model(docs)).collect() == docs.take(1)
 
 
 def test_held_out_accuracy_without_ever_seeing_those_labels(spark, sample):
