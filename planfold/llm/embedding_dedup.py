@@ -10,24 +10,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planfold.llm.arrays import owners_of, runs
 from planfold.llm.cap_filters import CapFilters
 from planfold.llm.graph import link_components, smallest_reachable
 from planfold.llm.tasks import materialize, ship_package
+from planfold.operators.lookups import broadcast_if_small
+
+# A bucket is cut into parts of so many vectors, and is *crowded* if it needs more than one.
+SMALLEST_PART, LARGEST_PART = 64, 2048
 
 _VECTORS_PER_DECODING = 512
 _TILE_KEY = ("bucket", "low", "high")
 
 
 def embedding_components(
-    embeddings: DataFrame,
-    *,
-    threshold: float = 0.98,
-    filters: CapFilters = CapFilters(),
-    tile_side: int = 256,
+    embeddings: DataFrame, *, threshold: float = 0.98, filters: CapFilters = CapFilters()
 ) -> DataFrame:
     """Link rows (`vec_id`, `embedding`, `label`) of one label whose cosine reaches `threshold`.
 
@@ -57,7 +57,7 @@ def embedding_components(
         )
     )
     found = materialize(
-        _tiles(nodes, tile_side).mapInArrow(
+        _tiles(nodes, _shared_buckets(nodes)).mapInArrow(
             lambda batches: _compare_tiles(batches, threshold), "a long, b long, n_links long"
         )
     )
@@ -109,24 +109,51 @@ def _decode(vectors: pa.Array, filters: CapFilters) -> list[np.ndarray]:
     return [decoded[row] for row in range(len(values))]
 
 
-def _tiles(nodes: DataFrame, tile_side: int) -> DataFrame:
-    """The vectors of every filter that has two or more, sorted into tiles.
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """For each `node`, the `buckets`, a label's filters, in which it isn't alone.
 
-    A filter's vectors are dealt into parts of about `tile_side`, and tile (`low`, `high`) gets
-    those two parts. Vectors are attached only after the lone ones have dropped out.
+    A large cluster fills dozens of buckets with the same vectors. So that it is compared only
+    once, a crowded bucket joins the one that is the most crowded for most of its members.
     """
-    postings = nodes.select("*", F.explode("filters").alias("filter")).select(
-        "node", "filter", F.xxhash64("label", F.size("embedding"), "filter").alias("bucket")
+    bucket = F.xxhash64("label", F.size("embedding"), "filter").alias("bucket")
+    postings = nodes.withColumn("filter", F.explode("filters")).select("node", bucket)
+    sizes = materialize(postings.groupBy("bucket").count().where("count > 1"))
+    shared = materialize(postings.join(broadcast_if_small(sizes), "bucket"))
+    most_crowded = F.max(F.struct("count", "bucket")).over(Window.partitionBy("node"))
+    merges = materialize(
+        shared.where(F.col("count") > SMALLEST_PART)
+        .withColumn("into", most_crowded["bucket"])
+        .groupBy("bucket", "into")
+        .agg((F.count("*") * 2 > F.max("count")).alias("has_majority"))
+        .where("has_majority")
+    )
+    return materialize(
+        shared.join(broadcast_if_small(merges), "bucket", "left")
+        .groupBy("node")
+        .agg(F.collect_set(F.coalesce("into", "bucket")).alias("buckets"))
     )
-    sizes = postings.groupBy("bucket").count().where(F.col("count") > 1)
-    parts = F.ceil(F.col("count") / tile_side)
+
+
+def _tiles(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The vectors of every bucket, sorted into tiles; tile (`low`, `high`) has those two parts.
+
+    Parts grow with the root of their bucket, which balances the copies of a vector that are sent
+    against the number of tiles that can be compared at once.
+    """
+    each_bucket = F.explode("buckets").alias("bucket")
+    part_size = F.least(F.greatest(2 * F.sqrt("count"), F.lit(SMALLEST_PART)), F.lit(LARGEST_PART))
+    parts = F.ceil(F.col("count") / part_size).alias("parts")
+    sizes = buckets.select(each_bucket).groupBy("bucket").count()
+    cuts = materialize(sizes.select("bucket", parts).where("parts > 1"))
     return (
-        postings.join(materialize(sizes), "bucket")
-        .join(nodes.select("node", "embedding", "filters", "copies"), "node")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        buckets.join(nodes.select("node", "embedding", "copies"), "node")
+        .select("*", each_bucket)
+        .join(broadcast_if_small(cuts), "bucket", "left")
+        .fillna({"parts": 1})
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("count", "other")
+        .drop("parts", "other")
         .repartition(*_TILE_KEY)
         .sortWithinPartitions(*_TILE_KEY)
     )
@@ -157,7 +184,7 @@ def _in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _compare(tile: dict[str, np.ndarray], threshold: float) -> np.ndarray:
     """Rows of node, a node it is connected to, and the links that this tile counts for it.
 
-    A pair counts only in the first filter that it shares.
+    A pair counts only in the first bucket that it shares.
     """
     units = _unit_rows(np.stack(tile["embedding"]))
     linked = np.triu(units @ units.T >= threshold, 1)
@@ -166,11 +193,11 @@ def _compare(tile: dict[str, np.ndarray], threshold: float) -> np.ndarray:
     if not linked.any():
         return np.empty((3, 0), np.int64)
 
-    filters = np.concatenate(tile["filters"])
-    is_earlier = filters < tile["filter"][0]
-    earlier, columns = np.unique(filters[is_earlier], return_inverse=True)
+    buckets = np.concatenate(tile["buckets"])
+    is_earlier = buckets < tile["bucket"][0]
+    earlier, columns = np.unique(buckets[is_earlier], return_inverse=True)
     holds = np.zeros((len(units), len(earlier)), np.float32)
-    holds[owners_of([len(own) for own in tile["filters"]])[is_earlier], columns] = 1
+    holds[owners_of([len(own) for own in tile["buckets"]])[is_earlier], columns] = 1
     linked &= holds @ holds.T == 0
 
     n_links = (linked | linked.T) @ tile["copies"]

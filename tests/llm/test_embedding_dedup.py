@@ -44,12 +44,12 @@ def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_do_not():
 
 def test_links_and_components_equal_brute_force_across_tiles(spark):
     generator = np.random.default_rng(2)
-    centres = np.repeat(generator.normal(size=(12, 64)), [150, 30, *[3] * 10], axis=0)
+    centres = np.repeat(generator.normal(size=(12, 64)), [600, 30, *[3] * 10], axis=0)
     vectors = (centres + 0.14 * generator.normal(size=centres.shape)).astype(np.float32).tolist()
     vectors += vectors[:20]
     labels = generator.integers(0, 2, len(vectors)).tolist()
     rows = table(spark, EMBEDDINGS, zip(range(len(vectors)), vectors, labels))
-    found = embedding_components(rows, filters=CapFilters(codes=64), tile_side=32)
+    found = embedding_components(rows, filters=CapFilters(codes=64))
     assert_same_rows(found, brute_force(vectors, labels))
 
 
