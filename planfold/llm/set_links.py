@@ -22,7 +22,7 @@ from planfold.llm.tasks import materialize
 from planfold.operators.lookups import broadcast_if_small
 
 PIVOTS_PER_SET = 2
-# A block holds about so many tokens, a set counting for at least `SET_WEIGHT` of them.
+# A block holds at most about so many tokens, a set counting for at least `SET_WEIGHT` of them.
 TOKENS_PER_BLOCK = 500_000
 SET_WEIGHT = 256
 
@@ -87,9 +87,12 @@ def links_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .distinct()
     )
     members = F.collect_list(F.struct("node", "size", "tokens")).alias("members")
-    packed = sets.join(broadcast_if_small(blocks), "node").groupBy("block").agg(members)
+    packed = materialize(
+        sets.join(broadcast_if_small(blocks), "node").groupBy("block").agg(members)
+    )
     return materialize(
-        tiles.join(packed, "block")
+        materialize(tiles)
+        .join(packed, "block")
         .join(_as_others(packed), "other_block")
         .mapInArrow(lambda batches: _compare_blocks(batches, threshold), "a long, b long")
     )
@@ -142,13 +145,17 @@ def _contested(postings: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _blocks(postings: DataFrame) -> DataFrame:
-    """Each node's `block`. Nodes are grouped by their most crowded signature, outsiders apart."""
+    """Each node's `block`. Nodes are grouped by their most crowded signature, outsiders apart.
+
+    A group is cut by the root of its size, so that its tiles grow in number with it.
+    """
     group = ["anchor", "is_outsider"]
     nodes = postings.groupBy("node", "size").agg(
         F.max(F.struct("crowd", "signature"))["signature"].alias("anchor"),
         F.bool_or("is_outsider").alias("is_outsider"),
     )
-    parts = F.ceil(F.sum(F.greatest("size", F.lit(SET_WEIGHT))) / TOKENS_PER_BLOCK)
+    tokens = F.sum(F.greatest("size", F.lit(SET_WEIGHT)))
+    parts = F.ceil(F.greatest(tokens / TOKENS_PER_BLOCK, F.sqrt(F.count("*")) / 3))
     groups = materialize(nodes.groupBy(*group).agg(parts.alias("parts")))
     block = F.xxhash64(*group, F.pmod(F.xxhash64("node"), "parts")).alias("block")
     return nodes.join(broadcast_if_small(groups), group).select("node", "is_outsider", block)
