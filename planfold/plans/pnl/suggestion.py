@@ -31,8 +31,9 @@ TRAIT_WEIGHTS = {"name": 1.0, "word": 1.0, "letters": 0.25, "sign": 1.0, "size":
 HEADING_WEIGHT = 0.5
 # The share of positive values from which a field is income, and up to which it is cost.
 INCOME_SHARE, COST_SHARE = 0.7, 0.3
-# The scores from which a suggestion earns each label.
-CONFIDENCE = ((0.6, "strong"), (0.15, "fair"), (0.0, "weak"))
+# The score from which a line is suggested at all, and those from which it earns each label.
+MIN_SCORE = 0.05
+CONFIDENCE = ((0.6, "strong"), (0.15, "fair"), (MIN_SCORE, "weak"))
 
 
 def pnl_line_suggestion(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,7 +108,7 @@ def _similarities(fields: DataFrame, centroids: DataFrame) -> DataFrame:
         shared.withColumn("length", length)
         .groupBy(*FIELD, "line_class", "line_no")
         .agg(
-            F.when(shares_a_word & (score > 0), score).alias("score"),
+            F.when(shares_a_word & (score >= MIN_SCORE), score).alias("score"),
             F.array_join(F.sort_array(F.collect_list(telling)), ", ").alias("evidence"),
         )
         .withColumn("line_no", F.when(F.col("score").isNotNull(), F.col("line_no")))
