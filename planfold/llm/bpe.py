@@ -24,11 +24,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from planfold.llm.arrays import offsets_of, ranges
 from planfold.llm.chunks import Chunks, byte_class, read_tokenizer_file
-from planfold.llm.tasks import map_texts, ship_package, slices
+from planfold.llm.tasks import map_texts, prepare_workers, slices
 
 # How many encoded chunks and tested pairs a Python worker remembers.
-CACHED_CHUNKS = 250_000
-CACHED_PAIRS = 150_000
+CACHED_CHUNKS = 200_000
+CACHED_PAIRS = 100_000
 
 # Vocabularies write these bytes as themselves, and the others as the code points from 256 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -60,7 +60,7 @@ def decode(encoded: DataFrame, codec: "BytePairCodec") -> DataFrame:
 
     A null list is empty, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(codec.spellings)
 
     @F.arrow_udf("binary")

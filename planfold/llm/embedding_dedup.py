@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from planfold.llm.arrays import owners_of, runs
 from planfold.llm.cap_filters import CapFilters
 from planfold.llm.graph import link_components, smallest_reachable
-from planfold.llm.tasks import materialize, ship_package
+from planfold.llm.tasks import materialize, prepare_workers
 from planfold.operators.lookups import broadcast_if_small
 
 # A bucket is cut into parts of so many vectors, and is *crowded* if it needs more than one.
@@ -39,7 +39,7 @@ def embedding_components(
     link with nothing. Nor do vectors of different lengths link. Repeated rows link with each
     other, and other columns are ignored.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select("vec_id", "label", "embedding", _identity().alias("identity"))
     distinct = (
         rows.where(F.isnotnull("identity"))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from planfold.llm.tasks import materialize, ship_package
+from planfold.llm.tasks import materialize, prepare_workers
 from planfold.operators.components import connected_components
 
 LINKS_PER_TASK = 1_000_000
@@ -19,7 +19,7 @@ def link_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     contracts at most about `links_per_task` links into stars, which also drops their cycles. If
     that took several tasks, their stars are merged by distributed label propagation.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     tasks = links.count() // links_per_task + 1
     dealt = links.select("a", "b").repartition(tasks)
     stars = materialize(dealt.mapInArrow(_contract, "a long, b long"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planfold.llm.arrays import mix, offsets_of, owners_of, ranges, runs
-from planfold.llm.tasks import materialize, row_key, ship_package, text_slices, whole_text
+from planfold.llm.tasks import materialize, prepare_workers, row_key, text_slices, whole_text
 from planfold.llm.words import Words, shingle_hashes, spelling_table
 
 TOKEN_BITS = 48
@@ -128,7 +128,7 @@ def shingle_corpus(docs: DataFrame, width: int) -> ShingledCorpus:
     once, and a heavy token, which the first pass has ranked, is spread over all tasks.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(row_key("doc_id", "text").alias("key"), whole_text().alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     first_pass = materialize(

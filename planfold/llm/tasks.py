@@ -20,15 +20,22 @@ from planfold.functions.columns import ColumnOrName
 from planfold.storage import Location, output_folder, write_through
 
 # A task works on about this much text at a time, however large Spark's batches are.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet = WeakSet()
 _supplying = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Hand this package to the executors, once, as an archive in the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Hand this package to the executors, once, as an archive in the shared folder.
+
+    Unless the session has chosen a size for Arrow batches, it also gets a small one. A batch is
+    held several times over outside the JVM's heap, where an executor has little room to spare.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
     with _supplying:
         if spark.sparkContext in _supplied_contexts:
             return
@@ -66,7 +73,7 @@ def map_texts(
     column: ColumnOrName = "text",
 ) -> Column:
     """A column of type `returns`, for which `compute` turns each slice of texts into values."""
-    ship_package(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -74,6 +81,7 @@ def map_texts(
         for texts in batches:
             for rows in text_slices(texts):
                 yield pa.array(compute(texts[rows]), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would compute it once more for every filter on its result.
     return by_slice.asNondeterministic()(whole_text(column))
