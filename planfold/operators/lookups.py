@@ -1,6 +1,7 @@
 """Joins against mappings and dictionaries."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -12,28 +13,31 @@ from planfold.storage import Location, write_through
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame is read from files, and they hold at most `BROADCAST_LIMIT_BYTES` in all."""
+    files = frame.inputFiles()
+    sizes = (Location(frame.sparkSession, unquote(uri)).size() for uri in files)
+    return bool(files) and all(total <= BROADCAST_LIMIT_BYTES for total in accumulate(sizes))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if the files behind it are known to be small enough.
 
     Otherwise Spark plans a shuffle join, and splits its heavy keys at run time.
     """
-    files, size = lookup.inputFiles(), 0
-    for uri in files:
-        size += Location(lookup.sparkSession, unquote(uri)).size()
-        if size > BROADCAST_LIMIT_BYTES:
-            return lookup
-    return F.broadcast(lookup) if files else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def broadcast_if_measured_small(summary: DataFrame) -> DataFrame:
     """Like `broadcast_if_small`, but a summary of large files is written to learn its own size."""
-    marked = broadcast_if_small(summary)
-    return broadcast_if_small(write_through(summary)) if marked is summary else marked
+    return broadcast_if_small(summary if is_small(summary) else write_through(summary))
 
 
 def require_unique(lookup: DataFrame, keys: Sequence[str], what: str) -> None:
     """Refuse a lookup that repeats a key, since joining it would multiply amounts."""
-    examples = lookup.groupBy(*keys).count().where("count > 1").select(*keys).take(5)
+    # In a single partition, the keys are counted without a shuffle.
+    entries = lookup.coalesce(1) if is_small(lookup) else lookup
+    examples = entries.groupBy(*keys).count().where("count > 1").select(*keys).take(5)
     if examples:
         listed = ", ".join("/".join(map(str, row)) for row in examples)
         raise DataQualityError(f"{what} lists a key more than once: {listed}")
@@ -51,8 +55,8 @@ class Vocabulary:
 
     def look_up(self, frame: DataFrame, dimension: str, spelling: str, into: str) -> DataFrame:
         """Add column `into`: the canonical form of column `spelling`, or null without an entry."""
-        keyed = frame.withColumn("_entry", _entry_key(F.lit(dimension), spelling))
-        return keyed.join(self._entries.toDF("_entry", into), "_entry", "left").drop("_entry")
+        is_entry = _entry_key(F.lit(dimension), spelling) == F.col("_entry")
+        return frame.join(self._entries.toDF("_entry", into), is_entry, "left").drop("_entry")
 
     def translate(
         self, frame: DataFrame, *kept: str, **fallbacks: Column | str | None

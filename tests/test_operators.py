@@ -12,6 +12,8 @@ from planfold.operators.periods import months_earlier
 from planfold.operators.ranking import latest, top_overall, without_superseded
 from planfold.operators.reshape import densify
 from planfold.operators.sparse import aggregate_sparse, unpivot_sparse
+from planfold.sources.exports import current_files
+from planfold.sources.sheets import current_sheets
 from planfold.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.outputs import physical_plan
@@ -69,6 +71,23 @@ def test_older_deliveries_are_tried_only_where_a_newer_one_fails(spark, count, o
     assert_same_rows(kept.drop("body"), [("b", 1), ("b", 2), *(("a", at) for at in of_a)])
 
 
+@pytest.mark.parametrize("limit", [0, 64 * 1024])
+@pytest.mark.parametrize(
+    "table, current, id_column",
+    [("export_files", current_files, "export_id"), ("sheet_pulls", current_sheets, "pull_id")],
+)
+def test_the_current_deliveries_do_not_depend_on_the_size_of_the_history(
+    spark, sample, monkeypatch, limit, table, current, id_column
+):
+    deliveries = read_table(spark, sample, table)
+    assert lookups.is_small(deliveries)
+    tried_whole = current(deliveries).select(id_column).collect()
+    assert 0 < len(tried_whole) < deliveries.count()
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", limit)
+    assert not lookups.is_small(deliveries)
+    assert_same_rows(current(deliveries).select(id_column), tried_whole)
+
+
 def test_top_overall_ranks_ties_by_name(spark):
     frame = spark.sql("FROM VALUES ('d', 5), ('b', 5), ('c', 5), ('z', 9), ('a', 1) t(name, size)")
     top = top_overall(frame, "size", "name", 3, rank="place")
