@@ -29,6 +29,8 @@ STRIDES = {
     width: max(width // 4, 1) for width in (1, 3, 5, 7, 11, 15, 23, 31, 47, 63, 95, 127, MAX_WINDOW)
 }
 INDEX_BYTES = 64 * 1024 * 1024
+# What a benchmark word takes in a compact index: its window, its shingle and their entries.
+BYTES_PER_WORD = 64
 
 _LEAKS = "array<struct<item_id: long, start: long, end: long, similarity: double>>"
 _SPELLING = spelling_table("".join(map(chr, range(32))) + string.punctuation + "\x7f")
@@ -46,7 +48,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
     Null and empty texts have no leaks, and items shorter than a shingle match nothing. Repeated
     items count once, and every row of `docs` is judged alone. The benchmark is broadcast if its
-    index stays within `index_bytes`; a larger one is searched in parts, one pass for each.
+    index stays within `index_bytes`, which by default holds a million words; a larger one is
+    searched in parts, one pass for each.
     """
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "leaks"]
     return _with_leaks(docs, benchmark, **options).select(*others, "leaks")
@@ -74,9 +77,10 @@ def _with_leaks(
         return map_texts(spark, lambda texts: index.value.search(texts), _LEAKS, "row.text")
 
     found = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    words_per_part = index_bytes // HammingIndex.bytes_per_fingerprint(radius)
+    words_per_part = index_bytes // BYTES_PER_WORD
     for number, items in enumerate(_parts(_weighted(benchmark, shingle_words), words_per_part)):
-        index = spark.sparkContext.broadcast(ItemIndex(items, shingle_words, threshold, radius))
+        part = ItemIndex(items, shingle_words, threshold, radius, index_bytes)
+        index = spark.sparkContext.broadcast(part)
         found = materialize(found) if number else found
         found = found.withColumn("leaks", F.sort_array(F.concat("leaks", search(index))))
     return found
@@ -120,9 +124,14 @@ def _plain_words(texts: pa.Array) -> Words:
 
 
 class ItemIndex:
-    """Weighted benchmark items, and for each window size a Hamming index of their windows."""
+    """Weighted benchmark items, and for each window size a Hamming index of their windows.
 
-    def __init__(self, items: list[Row], shingle_words: int, threshold: float, radius: int):
+    The indexes are expanded if `max_bytes` leaves room for it, which changes only their speed.
+    """
+
+    def __init__(
+        self, items: list[Row], shingle_words: int, threshold: float, radius: int, max_bytes: int
+    ):
         self._shingle_words, self._threshold = shingle_words, threshold
         self._ids = [item.item_id for item in items]
         self._held = [(np.array(item.shingle), np.array(item.weight)) for item in items]
@@ -132,11 +141,15 @@ class ItemIndex:
         room_needed = [width + stride - 1 for width, stride in STRIDES.items()]
         widths = np.array(list(STRIDES))[np.searchsorted(room_needed, features, side="right") - 1]
         hasher = WindowHasher(shingle_hashes(words.hashes, FEATURE_WORDS))
+        n_words = len(words.hashes)
+        room = max_bytes - n_words * BYTES_PER_WORD
+        expanded = HammingIndex.expanded_bytes(n_words, radius) <= room
         self._indexes = {}
         for width in np.unique(widths).tolist():
             windows = np.where(widths == width, features - width + 1, 0)
             fingerprints = hasher.fingerprints(ranges(words.bounds[:-1], windows), width)
-            self._indexes[width] = HammingIndex.of(fingerprints, radius), owners_of(windows)
+            index = HammingIndex.of(fingerprints, radius, expanded=expanded)
+            self._indexes[width] = index, owners_of(windows)
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         words = _plain_words(texts)
@@ -161,10 +174,10 @@ class ItemIndex:
             for width, (index, items) in self._indexes.items():
                 low, high = np.searchsorted(starts[width], [first, first + _WORDS_PER_PASS])
                 here = starts[width][low:high]
-                windows, entries = index.neighbours(hasher.fingerprints(here - first, width))
-                texts = np.searchsorted(words.bounds, here[windows], side="right") - 1
-                for text, item, position in zip(texts, items[entries], here[windows].tolist()):
-                    found[text, item].add(position)
+                for windows, entries in index.neighbours(hasher.fingerprints(here - first, width)):
+                    texts = np.searchsorted(words.bounds, here[windows], side="right") - 1
+                    for text, item, position in zip(texts, items[entries], here[windows].tolist()):
+                        found[text, item].add(position)
         return found
 
     def _best_passage(

@@ -1,16 +1,19 @@
 """SimHash fingerprints of windows, and an index that finds all within a Hamming radius."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from planfold.llm.arrays import offsets_of, ranges
+from planfold.llm.tasks import slices
 
 # Votes are counted in one byte per bit.
 MAX_WINDOW = 255
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
+_CANDIDATES_PER_LOT = 1 << 16
 
 
 class WindowHasher:
@@ -33,39 +36,42 @@ class HammingIndex:
     """Multi-index hashing, after Norouzi, Punjani and Fleet (CVPR 2012).
 
     Two fingerprints within `radius` differ by at most `radius // 4` bits in one of their four
-    16-bit blocks. Each block has a table that lists a fingerprint under all values that near, so
-    four lookups find every neighbour.
+    16-bit blocks, and each block has a table. An *expanded* index lists a fingerprint under all
+    values that near, so four lookups find every neighbour. A compact one lists it once and looks
+    up all those values instead. It finds the same, and the lookups pay off once tables are full.
     """
 
     fingerprints: np.ndarray
     radius: int
+    probes: np.ndarray
     tables: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def of(cls, fingerprints: np.ndarray, radius: int) -> "HammingIndex":
-        flips, tables = _flips(radius), []
+    def of(cls, fingerprints: np.ndarray, radius: int, *, expanded: bool) -> "HammingIndex":
+        flips, tables = _flips(radius if expanded else 0), []
         for block in _blocks(fingerprints):
             near = (block[:, None] ^ flips).ravel()
             entries = (np.argsort(near, kind="stable") // len(flips)).astype(np.int32)
             offsets = offsets_of(np.bincount(near, minlength=_BLOCK_VALUES))
             tables.append((offsets.astype(np.int32), entries))
-        return cls(fingerprints, radius, tables)
+        return cls(fingerprints, radius, _flips(0 if expanded else radius), tables)
 
     @staticmethod
-    def bytes_per_fingerprint(radius: int) -> int:
-        return 8 + _BLOCKS * 4 * len(_flips(radius))
+    def expanded_bytes(fingerprints: int, radius: int) -> int:
+        return fingerprints * _BLOCKS * 4 * len(_flips(radius))
 
-    def neighbours(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of queries and fingerprints within the radius; a pair may repeat."""
-        found = []
+    def neighbours(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions of queries and fingerprints within the radius, in lots; a pair may repeat."""
         for block, (offsets, entries) in zip(_blocks(queries), self.tables):
-            starts = offsets.take(block)
-            counts = offsets[1:].take(block) - starts
-            listed = entries.take(ranges(starts, counts))
-            differing = np.repeat(queries, counts) ^ self.fingerprints.take(listed)
-            near = np.flatnonzero(np.bitwise_count(differing) <= self.radius)
-            found.append([np.searchsorted(np.cumsum(counts), near, side="right"), listed[near]])
-        return tuple(np.hstack(found))
+            for values in self.probes[:, None] ^ block:
+                starts = offsets.take(values)
+                counts = offsets[1:].take(values) - starts
+                for lot in slices(counts, _CANDIDATES_PER_LOT):
+                    listed = entries.take(ranges(starts[lot], counts[lot]))
+                    apart = np.repeat(queries[lot], counts[lot]) ^ self.fingerprints.take(listed)
+                    if len(near := np.flatnonzero(np.bitwise_count(apart) <= self.radius)):
+                        askers = np.searchsorted(np.cumsum(counts[lot]), near, side="right")
+                        yield lot.start + askers, listed[near]
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
+import pickle
+
 import numpy as np
 import pytest
 
-from planfold.llm.decontamination import drop_contaminated, find_benchmark_leaks
+from planfold.llm.decontamination import BYTES_PER_WORD, drop_contaminated, find_benchmark_leaks
 from planfold.llm.jobs import benchmark_leak_report
 from planfold.llm.simhash import HammingIndex, WindowHasher
 from tests.llm.support import documents, in_id_order, prose, sample_rows, table, words
@@ -23,17 +25,42 @@ def test_fingerprints_are_the_majority_of_their_window():
         assert WindowHasher(features).fingerprints(np.array([start]), width).tolist() == [expected]
 
 
+@pytest.mark.parametrize("expanded", [True, False])
 @pytest.mark.parametrize("radius", [0, 3, 6, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, expanded):
     generator = np.random.default_rng(radius)
     stored = generator.integers(0, 2**64, 300, np.uint64)
     noise = np.packbits(generator.random((3000, 64)) < radius / 64).view(np.uint64)
     queries = np.tile(stored, 10) ^ noise
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert {*zip(*HammingIndex.of(stored, radius).neighbours(queries))} == {*zip(*expected)}
+    lots = HammingIndex.of(stored, radius, expanded=expanded).neighbours(queries)
+    assert {pair for lot in lots for pair in zip(*lot)} == {*zip(*expected)}
+
+
+def test_a_crowded_value_is_searched_whole_in_bounded_lots():
+    same = np.full(1000, 7, np.uint64)
+    lots = list(HammingIndex.of(same, 3, expanded=False).neighbours(same))
+    assert max(len(queries) for queries, _ in lots) < 100_000
+    assert np.bincount(np.hstack([queries * 1000 + stored for queries, stored in lots])).min() == 4
+
+
+def test_a_large_benchmark_takes_one_broadcast_of_bounded_size(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    items = [prose(40, number) for number in range(2500)]
+    found = leaks_of(spark, [items[0], prose(40, "clean"), f"So {items[-1]}"], items)
+    assert [[leak[0] for leak in own] for own in found] == [[0], [], [2499]]
+    assert len(sizes) == 1 and sizes[0] <= 40 * 2500 * BYTES_PER_WORD
 
 
-@pytest.mark.parametrize("options", [{}, {"radius": 0, "index_bytes": 50_000}])
+@pytest.mark.parametrize(
+    "options", [{}, {"index_bytes": 500_000}, {"radius": 0, "index_bytes": 50_000}]
+)
 def test_verbatim_items_of_every_length_are_found_at_every_offset(spark, options):
     items = [prose(length, length) for length in (*range(5, 70), 130, 400, 900)]
     cases = [(at, f"é😀 {prose(offset, 'x')}") for at in range(len(items)) for offset in range(12)]
