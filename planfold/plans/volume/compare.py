@@ -15,7 +15,8 @@ from planfold.plans.volume.headline import last_actual_month, named_periods
 from planfold.plans.volume.selection import Filters, passes, read_volume
 from planfold.sources.tables import Source
 
-# 'ytd', 'ytg', the plan year or the one before as text, or a first and a last month (None: open).
+# 'ytd', 'ytg', the plan 'year', all from its January 'onward', the number of that year or the one
+# before as text, or a first and a last month (None: open).
 type Period = str | Sequence[int | None]
 
 BU_OF_PRODUCT = {"QR": "QR", "POS": "POS", "TTP": "POS"}
@@ -35,9 +36,9 @@ def scenario_compare(
     source: Source,
     *,
     scenario_a: str = ACTUAL,
-    period_a: Period = (PLAN_YEAR * 100 + 1, None),
+    period_a: Period = "onward",
     scenario_b: str = PLAN,
-    period_b: Period = str(PLAN_YEAR),
+    period_b: Period = "year",
     year: int = PLAN_YEAR,
     last_closed_month: int = LAST_CLOSED_MONTH,
     segments: Selection = CORE_SEGMENTS,
@@ -74,6 +75,7 @@ def scenario_compare(
 def _within(period: Period, year: int) -> Column:
     if isinstance(period, str | int):
         periods = named_periods(year, F.col("last_actual"))
+        periods |= {"year": periods[str(year)], "onward": (year * 100 + 1, None)}
         if str(period) not in periods:
             raise ValueError(f"period {period!r} is not two months or one of {list(periods)}")
         period = periods[str(period)]

@@ -1,5 +1,6 @@
-"""Options that narrow a job must give what the job gives on input that was narrowed beforehand."""
+"""An option must give what the job gives on input that was narrowed or renamed to match."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -86,3 +87,26 @@ def test_an_option_equals_narrowing_the_input(both_ways, case):
     by_option, by_input = both_ways[case].result()
     assert by_option
     assert_same_rows(by_option, by_input)
+
+
+@pytest.mark.parametrize(
+    "name, option, table, column",
+    [
+        ("rate_ytg_delta", "forecast", "scenario_facts", "scenario"),
+        ("volume_trend_forecast", "forecast", "scenario_facts", "scenario"),
+        ("top_method_trend", "forecast", "scenario_facts", "scenario"),
+        ("scenario_compare", "scenario_a", "scenario_facts", "scenario"),
+        ("scenario_compare", "scenario_b", "scenario_facts", "scenario"),
+        ("ledger_version_extract", "country", "version_ledger", "country"),
+        ("ledger_monthly_publish", "country", "version_ledger", "country"),
+        ("ledger_collapse_audit", "country", "version_ledger", "country"),
+    ],
+)
+def test_an_option_follows_a_value_that_was_renamed(spark, sample, name, option, table, column):
+    job = all_jobs()[name]
+    usual = inspect.signature(job).parameters[option].default
+    renamed = read_table(spark, sample, table).replace(usual, "renamed", column)
+    result = job(spark, with_tables(sample, **{table: renamed}), **{option: "renamed"})
+    expected = job(spark, sample).collect()
+    assert expected
+    assert_same_rows(result.replace("renamed", usual), expected)
