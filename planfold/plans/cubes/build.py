@@ -12,6 +12,7 @@ from planfold.plans.cubes.cells import (
     ACTUAL_SCENARIO,
     DIMENSIONS,
     actual_cells,
+    cube_files,
     cube_months,
     version_cells,
     versions_of,
@@ -19,7 +20,7 @@ from planfold.plans.cubes.cells import (
 from planfold.plans.cubes.series import cube_series, nest_series
 from planfold.sinks.published import JSON, PublishedTable
 from planfold.sources.documents import GRAINS, SERIES_KEY, document_series, is_readable
-from planfold.sources.exports import VOLUME_MEASURE, amount_cells, current_files, data_lines
+from planfold.sources.exports import VOLUME_MEASURE, amount_cells, data_lines
 from planfold.sources.tables import SCHEMAS, Source, read_table
 from planfold.storage import output_folder
 
@@ -128,7 +129,7 @@ def lend_to_forecasts(actuals: DataFrame, year: int) -> DataFrame:
 
 def revision_cells(exports: DataFrame, aliases: DataFrame, year: int) -> DataFrame:
     """The volumes of the current revision files; dimensions without a proper name are null."""
-    files = current_files(exports, "revision")
+    files = cube_files(exports, "revision")
     lines = (
         data_lines(files, [*DIMENSIONS, "book", "measure"], trimmed=True)
         .where(F.col("measure") == VOLUME_MEASURE)

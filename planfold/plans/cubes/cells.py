@@ -10,12 +10,16 @@ from planfold.functions.columns import first_match, recode
 from planfold.functions.months import months_of_years
 from planfold.functions.numbers import money_sum
 from planfold.operators.lookups import Vocabulary
+from planfold.operators.spreading import current_text_bytes, spread
 from planfold.sources.exports import amount_cells, current_files, data_lines
 from planfold.sources.tables import Source, read_table
 
 DIMENSIONS = ("bu", "segment", "product", "pay_method", "channel", "portfolio")
 CELL_KEY = ("territory_id", "scenario", "yyyymm", *DIMENSIONS)
 ACTUAL_SCENARIO = "actual"
+CUBE_FEEDS = ("actual_pivot", "versions", "revision")
+# Little, because a line of an export counts in up to three scenarios at ten grains.
+EXPORT_BYTES_PER_TASK = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -43,12 +47,22 @@ def cube_months(year: int) -> list[int]:
     return months_of_years(year - 1, year)
 
 
+def cube_files(exports: DataFrame, feed: str) -> DataFrame:
+    """The current files of one of the `CUBE_FEEDS`, in as many tasks as their size calls for.
+
+    All these feeds are partitioned alike, so their cells are summed where they are parsed.
+    """
+    delivered = exports.where(F.col("feed").isin(*CUBE_FEEDS))
+    size = current_text_bytes(delivered, ["territory_id", "feed"])
+    return spread(current_files(exports, feed), ["territory_id"], size, EXPORT_BYTES_PER_TASK)
+
+
 def actual_cells(
     exports: DataFrame, aliases: DataFrame, year: int, last_closed_month: int
 ) -> DataFrame:
     """The non-zero amounts of closed months in the pivoted actuals, not yet summed."""
     vocabulary = Vocabulary(aliases, "pivot")
-    lines = data_lines(current_files(exports, "actual_pivot"), DIMENSIONS, trimmed=True)
+    lines = data_lines(cube_files(exports, "actual_pivot"), DIMENSIONS, trimmed=True)
     lines = vocabulary.look_up(lines, "bu", "product", into="bu_of_product")
     lines = vocabulary.translate(
         lines.withColumn("bu", F.coalesce(_unless_empty("bu"), "bu_of_product", F.lit(""))),
@@ -67,7 +81,7 @@ def version_cells(exports: DataFrame, aliases: DataFrame, year: int) -> DataFram
     first_months = {version.title: version.first_own_month(year) for version in versions_of(year)}
     meanings = [*DIMENSIONS, "version", "book"]
     lines = (
-        data_lines(current_files(exports, "versions"), meanings, trimmed=True)
+        data_lines(cube_files(exports, "versions"), meanings, trimmed=True)
         .withColumns(
             {
                 "scenario": recode("version", scenarios),

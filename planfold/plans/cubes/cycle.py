@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from planfold.defaults import LAST_CLOSED_MONTH, PLAN_YEAR
 from planfold.functions.columns import first_match
 from planfold.functions.numbers import MONEY, or_zero
+from planfold.operators.spreading import spread
 from planfold.plans.cubes.build import cube_scenario_refresh, scenario_cube_build
+from planfold.plans.cubes.cells import cube_months
 from planfold.sources.documents import GRAINS, SERIES_KEY, document_series
 from planfold.sources.tables import Source, read_table
-from planfold.storage import output_folder
+from planfold.storage import output_folder, stored_bytes
 
 # For each grain of two dimensions, the grain of its first one.
 PARENT_GRAINS = {
@@ -18,6 +20,7 @@ PARENT_GRAINS = {
     for parent in GRAINS
     if len(dimensions) == 2 and GRAINS[parent] == dimensions[:1]
 }
+DOCUMENT_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def cube_cycle_run(
@@ -39,24 +42,34 @@ def cube_cycle_run(
     scenario_cube_build(spark, source, folder, year=year, last_closed_month=last_closed_month)
     cube_scenario_refresh(spark, source, folder, scenario=scenario, year=year)
     documents = read_table(spark, {"cube_documents": f"{folder}/documents"}, "cube_documents")
-    return against_parents(document_series(documents, MONEY))
+    return against_parents(document_series(documents, MONEY), len(cube_months(year)))
 
 
-def against_parents(series: DataFrame) -> DataFrame:
-    """Unroll series into months, with `parent_amount` and `unassigned`, both null for the total."""
-    month, grain = ("territory_id", "scenario", "yyyymm"), F.col("grain")
+def against_parents(series: DataFrame, month_count: int) -> DataFrame:
+    """Unroll series into months, with `parent_amount` and `unassigned`, both null for the total.
 
-    def amount_at(parent: str, *keys: str) -> Column:
-        own = F.when(grain == parent, F.col("amount"))
-        return or_zero(F.max(own).over(Window.partitionBy(*month, *keys)))
+    The windows take whole series of `month_count` amounts, so the unrolled rows are never sorted.
+    """
+    scenario, grain = ("territory_id", "scenario"), F.col("grain")
+
+    def amounts_at(parent: str, *keys: str) -> Column:
+        own = F.when(grain == parent, F.col("amounts"))
+        found = F.first(own, ignorenulls=True).over(Window.partitionBy(*scenario, *keys))
+        return F.coalesce(found, F.array())
 
-    parents = [(grain == own, amount_at(parent, "key1")) for own, parent in PARENT_GRAINS.items()]
-    parent_amount = first_match([*parents, (grain != "total", amount_at("total"))])
-    siblings = Window.partitionBy(*month, grain, F.when(grain.isin(*PARENT_GRAINS), F.col("key1")))
-    # One shuffle, of whole series, serves all windows; a scenario is bounded by its document.
+    parents = [(grain == own, amounts_at(parent, "key1")) for own, parent in PARENT_GRAINS.items()]
+    parent_key = F.when(grain.isin(*PARENT_GRAINS), F.col("key1"))
+    siblings = Window.partitionBy(*scenario, "grain", "parent_key")
+    sums = (F.sum(F.get("amounts", position)).over(siblings) for position in range(month_count))
+    months = F.inline(F.arrays_zip("months", "amounts", "parent_amounts", "sibling_sums"))
+    # One shuffle serves all windows; a scenario is bounded by its document.
     return (
-        series.repartition("territory_id", "scenario")
-        .select(*SERIES_KEY, F.inline(F.arrays_zip("months", "amounts")).alias("yyyymm", "amount"))
-        .withColumn("parent_amount", parent_amount)
-        .withColumn("unassigned", F.col("parent_amount") - F.sum("amount").over(siblings))
+        spread(series, scenario, stored_bytes(series), DOCUMENT_BYTES_PER_TASK)
+        .withColumn("parent_amounts", first_match(parents, amounts_at("total")))
+        .withColumn("parent_key", parent_key)
+        .withColumn("sibling_sums", F.array(*sums))
+        .select(*SERIES_KEY, months.alias("yyyymm", "amount", "parent_amount", "assigned"))
+        .withColumn("parent_amount", F.when(grain != "total", or_zero("parent_amount")))
+        .withColumn("unassigned", F.col("parent_amount") - F.col("assigned"))
+        .drop("assigned")
     )

@@ -38,9 +38,10 @@ def cube_series(cells: DataFrame, grains: Sequence[str], months: Sequence[int])
 def nest_series(series: DataFrame, grains: Sequence[str]) -> DataFrame:
     """One row per territory and scenario, with its series nested by key in the struct `grains`.
 
-    A scenario comes from at most two export files, which bounds what is gathered here.
+    A scenario comes from at most two export files, which bounds what is gathered here. Series
+    that are partitioned by territory, as their files are, need no shuffle.
     """
-    nested = series.withColumnRenamed("amounts", "inner").repartition("territory_id")
+    nested = series.withColumnRenamed("amounts", "inner")
     *outer, key = SERIES_KEY
     while key != "scenario":
         nested = nested.groupBy(*outer).agg(gather_map(key, "inner").alias("inner"))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,11 @@ class Location:
         return self._files.globStatus((self / pattern)._handle) or []
 
 
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame is read from; 0 if there are none."""
+    return sum(Location(frame.sparkSession, unquote(uri)).size() for uri in frame.inputFiles())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from planfold.operators import lookups
 from planfold.session import build_session
 from tests.support.tables import Tables
 
@@ -27,6 +28,13 @@ def tables(spark, tmp_path) -> Tables:
     return Tables(tmp_path / "source")
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> None:
+    """Plan as for input that is too large to be taken whole, and that fills all the cores."""
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 16 * 1024)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

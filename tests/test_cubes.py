@@ -11,7 +11,7 @@ from planfold.plans.cubes.readback import cube_document_check, cube_document_exp
 from planfold.sinks.published import PublishedTable
 from planfold.sources.documents import GRAINS
 from tests.support.compare import assert_meets_spec, assert_same_rows
-from tests.support.outputs import json_records
+from tests.support.outputs import data_files, json_records, physical_plan
 from tests.support.tables import alias, export
 
 DOCUMENT = {
@@ -127,6 +127,29 @@ def test_all_ten_grains_survive_the_round_trip(spark, tables, target):
     )
 
 
+def test_series_are_held_against_their_parents_before_they_are_unrolled(spark, tables):
+    tables.add("dim_aliases", alias("refresh", "bu", "P", "POS"))
+    actuals = ("PRODUTO_MACRO|CUST_SEGMENT_CROSS|202.502", "QR|SMB|10", "QR||-10")
+    tables.add("export_files", export(1, "actual_pivot", *actuals))
+    months = cube_cycle_run(spark, tables.path)
+    after_unrolling = physical_plan(months).partition("Generate")[0]
+    assert "Sort" not in after_unrolling and "Exchange" not in after_unrolling
+    orphan = months.where("scenario = 'actual' AND grain = 'by_bu_by_seg' AND yyyymm = 202502")
+    assert_same_rows(orphan.select("amount", "parent_amount", "unassigned"), [(10, 0, -10)])
+
+
+def test_the_cycle_takes_as_many_tasks_as_its_input_needs(
+    spark, sample, target, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("planfold.plans.cubes.cells.EXPORT_BYTES_PER_TASK", 4096)
+    monkeypatch.setattr("planfold.plans.cubes.cycle.DOCUMENT_BYTES_PER_TASK", 16 * 1024)
+    months = cube_cycle_run(spark, sample, target)
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(data_files(f"{target}/documents")) > usual_tasks
+    assert months.rdd.getNumPartitions() > usual_tasks
+    assert_meets_spec(months, "cube_cycle_run", sample)
+
+
 def test_short_lists_and_the_open_month_read_as_zero(spark, documents):
     rows = cube_document_explode(spark, documents.path)
     actual = rows.where("territory_id = 1 AND scenario = 'actual' AND amount <> 0")

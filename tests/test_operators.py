@@ -12,6 +12,7 @@ from planfold.operators.periods import months_earlier
 from planfold.operators.ranking import latest, top_overall, without_superseded
 from planfold.operators.reshape import densify
 from planfold.operators.sparse import aggregate_sparse, unpivot_sparse
+from planfold.operators.spreading import current_text_bytes
 from planfold.sources.exports import current_files
 from planfold.sources.sheets import current_sheets
 from planfold.sources.tables import read_table
@@ -88,6 +89,13 @@ def test_the_current_deliveries_do_not_depend_on_the_size_of_the_history(
     assert_same_rows(current(deliveries).select(id_column), tried_whole)
 
 
+def test_the_current_text_does_not_grow_with_the_history(spark):
+    rows = "('a', 'xx'), ('a', 'xxx'), ('b', 'é'), ('c', NULL)"
+    deliveries = spark.sql(f"FROM VALUES {rows} t(key, body)")
+    assert current_text_bytes(deliveries, ["key"]) == 5
+    assert current_text_bytes(deliveries.limit(0), ["key"]) == 0
+
+
 def test_top_overall_ranks_ties_by_name(spark):
     frame = spark.sql("FROM VALUES ('d', 5), ('b', 5), ('c', 5), ('z', 9), ('a', 1) t(name, size)")
     top = top_overall(frame, "size", "name", 3, rank="place")
