@@ -13,6 +13,7 @@ from planfold.functions.numbers import MONEY, money_sum
 from planfold.functions.text import position_of
 from planfold.operators.periods import months_earlier
 from planfold.operators.slicing import ALL, Selection, chosen
+from planfold.operators.spreading import spread
 from planfold.plans.sheets.roles import is_detail, sheet_role_detection
 from planfold.sinks.published import JSON, PublishedTable
 from planfold.sources.sheets import TAB_KEY
@@ -21,6 +22,7 @@ from planfold.storage import output_folder, write_through
 
 SIDES = ("plan", "actual")
 SERIES_KEY = (*TAB_KEY, "metric_name", "dim_no", "dim_name", "dim_value")
+CELLS_PER_TASK = 200_000
 
 
 def sheet_dashboard_run(
@@ -50,6 +52,8 @@ def sheet_dashboard_run(
         .groupBy(*TAB_KEY, "metric_name", "dimension_names", "dimension_values", "yyyymm")
         .agg(*named(sums))
     )
+    # Shuffled before a cell is repeated for each choice; all that follows stays within a tab.
+    cells = spread(cells, TAB_KEY, cells.count(), CELLS_PER_TASK)
     PublishedTable(spark, f"{folder}/choices", JSON).replace(_filter_choices(cells))
 
     for name, selection in (filters or {}).items():

@@ -13,10 +13,12 @@ from planfold.functions.months import parse_month_label
 from planfold.functions.numbers import plain_number
 from planfold.functions.text import or_empty, position_of
 from planfold.operators.ranking import latest, without_superseded
+from planfold.operators.spreading import current_text_bytes, spread
 
 TAB_KEY = ("territory_id", "tab_name")
 PULL_ORDER = ("pulled_at", "pull_id")
 ROW_NUMBER = "row_number"
+PULL_BYTES_PER_TASK = 8 * 1024 * 1024
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -30,13 +32,17 @@ def is_readable() -> Column:
 
 
 def current_sheets(pulls: DataFrame, *tabs: str) -> DataFrame:
-    """Parse the newest readable pull of each territory's tabs; of all tabs if none is named."""
+    """Parse the newest readable pull of each territory's tabs; of all tabs if none is named.
+
+    A task gets a few megabytes of pulls, which bounds what it later sorts and sums by tab.
+    """
     if tabs:
         pulls = pulls.where(F.col("tab_name").isin(*tabs))
     # Partitioning a single tab by territory alone spares later aggregations their shuffle.
     keys = ["territory_id"] if len(tabs) == 1 else TAB_KEY
     readable = without_superseded(pulls, keys, PULL_ORDER, is_readable())
-    return parse_sheets(latest(readable, keys, PULL_ORDER))
+    newest = latest(readable, keys, PULL_ORDER)
+    return parse_sheets(spread(newest, keys, current_text_bytes(pulls, keys), PULL_BYTES_PER_TASK))
 
 
 def parse_sheets(readable_pulls: DataFrame) -> DataFrame:

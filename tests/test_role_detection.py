@@ -14,7 +14,7 @@ from planfold.plans.sheets.roles import (
 )
 from planfold.sql_specs import spec_sql
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.outputs import json_records
+from tests.support.outputs import data_files, json_records
 from tests.support.tables import pull, sheet
 
 UNNAMED = [f"col_{number}" for number in range(1, 5)]
@@ -155,6 +155,29 @@ def test_a_dashboard_shows_each_choice_and_looks_back_before_its_range(spark, ta
     assert [own["values"] for own in choices["dimensions"]] == [["Blue", "Red"], ["", "QR"]]
 
 
+@pytest.fixture
+def many_tabs(tables, as_if_large, monkeypatch):
+    """Sixty territories with one tab each, where a task is to take three tabs."""
+    body = sheet(["Team", "Tipo", "Jan 26", "Feb 26"], ["Blue", "Meta", 4], ["Blue", "Real", 2, 3])
+    pulls = [pull(own, "leads", body, territory=own) for own in range(60)]
+    for first in range(20):
+        tables.add("sheet_pulls", *pulls[first::20])
+    monkeypatch.setattr("planfold.sources.sheets.PULL_BYTES_PER_TASK", 3 * len(body))
+    return tables.path
+
+
+def test_a_dashboard_takes_as_many_tasks_as_its_cells_need(spark, many_tabs, target, monkeypatch):
+    assert sheet_role_detection(spark, many_tabs).rdd.getNumPartitions() == 20
+    monkeypatch.setattr("planfold.plans.sheets.dashboard.CELLS_PER_TASK", 4)
+    series = sheet_dashboard_run(spark, many_tabs, target)
+    assert 20 < len(data_files(f"{target}/series")) <= 30
+    months = [(202601, -2, None), (202602, None, 1)]
+    assert_same_rows(
+        series.select("territory_id", "dim_no", "yyyymm", "gap", "mom_change"),
+        [(own, dim_no, *month) for own in range(60) for dim_no in (0, 1) for month in months],
+    )
+
+
 @pytest.fixture(scope="module")
 def detected(spark, sample):
     return sheet_role_detection(spark, sample, tab_scenarios={"unit_cost": "plan"}).collect()
