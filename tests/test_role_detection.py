@@ -178,6 +178,15 @@ def test_a_dashboard_takes_as_many_tasks_as_its_cells_need(spark, many_tabs, tar
     )
 
 
+def test_kpi_cards_take_as_many_tasks_as_their_tabs_need(spark, many_tabs):
+    cards = sheet_kpi_cards(spark, many_tabs)
+    assert cards.rdd.getNumPartitions() == 20
+    assert_same_rows(
+        cards.select("territory_id", "mean_actual", "attainment_pct", "label_rank"),
+        [(own, 2.5, 50.0, 1) for own in range(60)],
+    )
+
+
 @pytest.fixture(scope="module")
 def detected(spark, sample):
     return sheet_role_detection(spark, sample, tab_scenarios={"unit_cost": "plan"}).collect()
