@@ -127,8 +127,8 @@ def parse_any_month(text: ColumnOrName, year: int) -> Column:
     label = F.regexp_replace(text, r"\A(\d{4})-(\d\d)\z", "$1$2")
     label = F.regexp_replace(label, r"\A(\p{L}{3})[-/](?:20)?(\d\d)\z", "$1 $2")
     month = F.coalesce(parse_month_label(label), parse_month_name(text, year))
-    # Most cells are figures, which this one test turns away.
-    return F.when(text.rlike(r"\A(20|\p{L})"), month)
+    # Most cells are figures or longer words, which this one test turns away.
+    return F.when(text.rlike(r"\A(?:20|\p{L} *\p{L} *\p{L}(?!\p{L}))"), month)
 
 
 def short_label(month: ColumnOrName) -> Column:

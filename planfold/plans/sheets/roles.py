@@ -33,7 +33,13 @@ def sheet_column_roles(spark: SparkSession, source: Source, *, year: int = PLAN_
 
     This is the reading on which `sheet_role_detection` relies, laid out for checking.
     """
-    columns = _current_tabs(spark, source, year).select(*TAB_KEY, F.inline("columns"))
+    # A plain `inline` makes Spark test for an empty list first, with a copy of the whole vote in
+    # which every column's role is worked out anew for other columns.
+    columns = (
+        _current_tabs(spark, source, year)
+        .select(*TAB_KEY, F.inline_outer("columns"))
+        .where(F.isnotnull("position"))
+    )
     column_no = (F.col("position") + 1).alias("column_no")
     return columns.select(*TAB_KEY, column_no, "column_name", "role")
 

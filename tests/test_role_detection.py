@@ -14,7 +14,7 @@ from planfold.plans.sheets.roles import (
 )
 from planfold.sql_specs import spec_sql
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.outputs import data_files, json_records
+from tests.support.outputs import data_files, json_records, physical_plan
 from tests.support.tables import pull, sheet
 
 UNNAMED = [f"col_{number}" for number in range(1, 5)]
@@ -54,6 +54,15 @@ def test_roles_of_unknown_columns(spark, unknown_tabs):
     )
 
 
+def test_the_cells_vote_once_for_each_column(spark, tables):
+    without_keys = '[{"row_number": 2}, {"row_number": 3, "Visits": 8}]'
+    tables.add("sheet_pulls", pull(1, "plain", sheet(["Visits"], [8])), pull(2, "x", without_keys))
+    roles = sheet_column_roles(spark, tables.path)
+    after_gathering = physical_plan(roles).partition("ObjectHashAggregate")[0]
+    assert "Filter" not in after_gathering.partition("Generate")[2]
+    assert_same_rows(roles, [(1, "plain", 1, "Visits", "metric")])
+
+
 def test_every_figure_is_loaded_or_listed_with_a_reason(spark, unknown_tabs):
     loaded = sheet_role_detection(spark, unknown_tabs, tab_scenarios={"plain": "plan"})
     columns = "metric_name scenario scenario_source dimension_values[0] is_total yyyymm amount"
