@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planfold.operators.lookups import is_small
@@ -14,11 +14,15 @@ def spread(frame: DataFrame, keys: Sequence[str], size: int, per_task: int) -> D
 
     Spark sizes tasks by their compressed bytes, which say little about what they parse, unroll
     and sort. Here more input makes more tasks instead of larger ones. For keys that are many and
-    each bounded, such as tabs. Input that doesn't fill the cores is left to Spark.
+    each bounded, such as tabs. Only input that fits into one task is left to Spark.
     """
-    tasks = math.ceil(size / per_task)
-    if tasks <= frame.sparkSession.sparkContext.defaultParallelism:
+    if size <= per_task:
         return frame.repartition(*keys)
+    spark = frame.sparkSession
+    tasks = max(math.ceil(size / per_task), spark.sparkContext.defaultParallelism)
+    # Spark drops a shuffle that equals the one before it, and then merges that one's partitions.
+    if tasks == _usual_partitions(spark):
+        tasks += 1
     return frame.repartition(tasks, *keys)
 
 
@@ -31,3 +35,9 @@ def current_text_bytes(deliveries: DataFrame, keys: Sequence[str]) -> int:
         return 0
     longest = deliveries.groupBy(*keys).agg(F.max(F.octet_length("body")).alias("bytes"))
     return longest.agg(F.sum("bytes")).first()[0] or 0
+
+
+def _usual_partitions(spark: SparkSession) -> int:
+    """How many partitions a join, window or grouping starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,8 +12,8 @@ from planfold.functions.numbers import change_pct, ratio, sum_where
 from planfold.functions.text import or_empty, position_of
 from planfold.operators.periods import months_earlier
 from planfold.plans.sheets.roles import is_detail, sheet_role_detection
-from planfold.sources.sheets import TAB_KEY
-from planfold.sources.tables import Source
+from planfold.sources.sheets import TAB_KEY, spread_as_pulled
+from planfold.sources.tables import Source, read_pulls
 
 
 def sheet_kpi_cards(
@@ -50,7 +50,10 @@ def sheet_kpi_cards(
             *(F.sum(side).alias(side) for side in sides),
             *(sum_where(side, is_paired).alias(f"paired_{side}") for side in sides),
         )
-        .withColumn("change_pct", change_pct("actual", months_earlier("actual", 1, series)))
+    )
+    # The tasks that parse and sum the tabs hold enough; others sort the months and rank the cards.
+    monthly = spread_as_pulled(monthly, metric, read_pulls(spark, source)).withColumn(
+        "change_pct", change_pct("actual", months_earlier("actual", 1, series))
     )
     actual_month = F.when(F.col("actual").isNotNull(), F.col("yyyymm"))
     cards = {

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from planfold.defaults import PLAN_YEAR
 from planfold.functions.columns import first_match, recode
 from planfold.functions.text import matches, position_of
-from planfold.operators.reshape import union_all
 from planfold.plans.sheets.layout import (
     DIMENSION,
     METRIC,
@@ -21,9 +20,8 @@ from planfold.plans.sheets.layout import (
     scenario_named_in,
 )
 from planfold.sources.sheets import TAB_KEY, current_sheets
-from planfold.sources.tables import Source, has_table, read_table
+from planfold.sources.tables import Source, read_pulls
 
-PULL_TABLES = ("sheet_pulls", "adhoc_pulls")
 UNKNOWN = "unknown"
 CELL_KEY = (*TAB_KEY, "sheet_row", "column_no")
 
@@ -80,9 +78,7 @@ def is_detail() -> Column:
 
 
 def _current_tabs(spark: SparkSession, source: Source, year: int) -> DataFrame:
-    present = [name for name in PULL_TABLES if has_table(spark, source, name)] or PULL_TABLES
-    pulls = union_all(read_table(spark, source, name) for name in present)
-    return analyse_tabs(current_sheets(pulls), year)
+    return analyse_tabs(current_sheets(read_pulls(spark, source)), year)
 
 
 def _all_figures(tabs: DataFrame, tab_scenarios: Mapping[str, str]) -> DataFrame:

@@ -4,7 +4,7 @@ Cells are parsed as variants, which keep the column order and tell the number 5.
 '5.0'. A window or list over one tab is bounded by that one pull, however busy the territory.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,12 @@ def current_sheets(pulls: DataFrame, *tabs: str) -> DataFrame:
     keys = ["territory_id"] if len(tabs) == 1 else TAB_KEY
     readable = without_superseded(pulls, keys, PULL_ORDER, is_readable())
     newest = latest(readable, keys, PULL_ORDER)
-    return parse_sheets(spread(newest, keys, current_text_bytes(pulls, keys), PULL_BYTES_PER_TASK))
+    return parse_sheets(spread_as_pulled(newest, keys, pulls))
+
+
+def spread_as_pulled(frame: DataFrame, keys: Sequence[str], pulls: DataFrame) -> DataFrame:
+    """Partition rows that stem from the current `pulls`, with a task for every few megabytes."""
+    return spread(frame, keys, current_text_bytes(pulls, TAB_KEY), PULL_BYTES_PER_TASK)
 
 
 def parse_sheets(readable_pulls: DataFrame) -> DataFrame:

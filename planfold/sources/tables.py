@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planfold.operators.reshape import union_all
 from planfold.sinks.keyed import read_published
 from planfold.sinks.published import PublishedTable
 from planfold.sources.landing import LANDED_TABLES, landed_files
@@ -17,6 +18,8 @@ from planfold.storage import Location
 type Source = str | Mapping[str, DataFrame | str]
 OTHER_TABLES = "*"
 
+PULL_TABLES = ("sheet_pulls", "adhoc_pulls")
+
 # `unit_economics` has these columns and any number of metrics. The metrics are taken from the
 # files, because a fixed list would silently leave a new one out of the P&L.
 OPERATION_COLUMNS = """
@@ -100,6 +103,12 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return reader.option("mergeSchema", name == "unit_economics").parquet(table.path)
 
 
+def read_pulls(spark: SparkSession, source: Source) -> DataFrame:
+    """The scheduled and the ad hoc pulls, as far as the source has them."""
+    present = [name for name in PULL_TABLES if has_table(spark, source, name)] or PULL_TABLES
+    return union_all(read_table(spark, source, name) for name in present)
+
+
 def read_operations(
     spark: SparkSession, source: Source, first_date: date, last_date: date
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from planfold.operators.periods import months_earlier
 from planfold.operators.ranking import latest, top_overall, without_superseded
 from planfold.operators.reshape import densify
 from planfold.operators.sparse import aggregate_sparse, unpivot_sparse
-from planfold.operators.spreading import current_text_bytes
+from planfold.operators.spreading import current_text_bytes, spread
 from planfold.sources.exports import current_files
 from planfold.sources.sheets import current_sheets
 from planfold.sources.tables import read_table
@@ -96,6 +96,24 @@ def test_the_current_text_does_not_grow_with_the_history(spark):
     assert current_text_bytes(deliveries.limit(0), ["key"]) == 0
 
 
+@pytest.mark.parametrize(
+    "setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"]
+)
+def test_spread_keeps_its_tasks_after_a_shuffle_into_as_many(spark, as_if_large, setting):
+    session = spark.newSession()
+    session.conf.set(f"spark.sql.{setting}", 20)
+    newest = latest(session.range(400).selectExpr("id", "id % 200 AS key"), ["key"], ["id"])
+    sums = spread(newest, ["key"], size=200, per_task=10).groupBy("key").sum("id")
+    assert sums.rdd.getNumPartitions() == 21
+    assert_same_rows(sums, [(key, key + 200) for key in range(200)])
+
+
+def test_spread_keeps_its_tasks_where_there_are_more_cores(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 30)
+    assert spread(spark.range(200), ["id"], size=200, per_task=10).rdd.getNumPartitions() == 30
+    assert spread(spark.range(200), ["id"], size=200, per_task=200).rdd.getNumPartitions() == 1
+
+
 def test_top_overall_ranks_ties_by_name(spark):
     frame = spark.sql("FROM VALUES ('d', 5), ('b', 5), ('c', 5), ('z', 9), ('a', 1) t(name, size)")
     top = top_overall(frame, "size", "name", 3, rank="place")

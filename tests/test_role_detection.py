@@ -196,6 +196,20 @@ def test_kpi_cards_take_as_many_tasks_as_their_tabs_need(spark, many_tabs):
     )
 
 
+def test_kpi_cards_are_summed_and_ranked_in_separate_bounded_tasks(spark, many_tabs):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 20)
+    assert sheet_role_detection(session, many_tabs).rdd.getNumPartitions() == 21
+    cards = sheet_kpi_cards(session, many_tabs)
+    last_stage = physical_plan(cards).partition("Exchange")[0]
+    assert last_stage.count("Window") == 2 and "Generate" not in last_stage
+    assert cards.rdd.getNumPartitions() == 21
+    assert_same_rows(
+        cards.select("territory_id", "mean_actual", "last_change_pct", "label_rank"),
+        [(own, 2.5, 50.0, 1) for own in range(60)],
+    )
+
+
 @pytest.fixture(scope="module")
 def detected(spark, sample):
     return sheet_role_detection(spark, sample, tab_scenarios={"unit_cost": "plan"}).collect()
